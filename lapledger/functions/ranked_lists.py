@@ -41,3 +41,8 @@ def entry_id(entry: Column, field: str) -> Column:
 def entry_ids(entry: Column) -> list[Column]:
     """Both ids of a decoded entry, as named columns."""
     return [entry_id(entry, field).alias(field) for field in ID_FIELDS]
+
+
+def driver_ids(column: str) -> Column:
+    """A stored list as an array of driver ids, with null where there is none."""
+    return F.transform(decode_list(column), lambda entry: entry_id(entry, "driver_id"))

@@ -1,4 +1,4 @@
-"""Choosing one row per key, and stacking relations.
+"""Choosing one row per key, joining on keys that may be null, and stacking relations.
 
 Source order is always an explicit column. The choice is an aggregate rather than a window, so a
 hot key is reduced on the map side and never meets in one task.
@@ -31,6 +31,13 @@ def last_row_per_key(rows: DataFrame, keys: Sequence[str], order: str | Column)
     return _pick(rows, keys, order, F.max_by)
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """An equi-join in which a null key matches a null key. The keys come from the left side."""
+    renamed = {key: f"_right_{key}" for key in keys}
+    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """Pile up relations by column name. Repeats stay, and a column that one lacks is null."""
     return reduce(lambda pile, rows: pile.unionByName(rows, allowMissingColumns=True), frames)

@@ -20,6 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from lapledger.operators.keyed import join_null_safe
 from lapledger.runtime import checkpoint, measured
 
 SLICE_ROWS_SETTING = "spark.lapledger.sliceRows"
@@ -109,9 +110,7 @@ def _find_slice(located: DataFrame, order: Sequence[str], most_cuts: int) -> Dat
 
 
 def _attach(rows: DataFrame, bounded: DataFrame, keys: Sequence[str]) -> DataFrame:
-    renamed = bounded.withColumnsRenamed({key: f"_key_{key}" for key in keys})
-    same_key = [F.col(key).eqNullSafe(F.col(f"_key_{key}")) for key in keys]
-    return rows.join(F.broadcast(renamed), same_key, "left")
+    return join_null_safe(rows, F.broadcast(bounded), keys, "left")
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:

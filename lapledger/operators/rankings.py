@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapledger.functions.ranked_lists import decode_list, entry_id, entry_ids
+from lapledger.functions.ranked_lists import decode_list, driver_ids, entry_ids
 
 
 def last_positions(updates: DataFrame, session: Sequence[str] = ("session_key",)) -> DataFrame:
@@ -60,10 +60,8 @@ def paired_entries(meetings: DataFrame) -> DataFrame:
     Both lists sit in the same row, so each qualifying entry looks its driver up in the race list
     and nothing is shuffled. `constructor_id` is the qualifying entry's.
     """
-    finishers = F.transform(decode_list("race_positions"), lambda entry: entry_id(entry, "driver_id"))
-    starters = list_entries(
-        meetings.withColumn("finishers", finishers).drop("race_positions"), "quali_positions"
-    )
+    decoded = meetings.withColumn("finishers", driver_ids("race_positions")).drop("race_positions")
+    starters = list_entries(decoded, "quali_positions")
     places = F.transform(
         "finishers", lambda finisher, index: F.when(finisher == F.col("driver_id"), index + 1)
     )

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.functions.cells import integer
+from lapledger.operators.keyed import stack_labelled
 from lapledger.schemas import TableSpec
 
 _INTEGER_TYPES = ("int", "bigint")
@@ -65,3 +66,13 @@ def screen_for_table(
     faults = {**null_faults(spec), **(more_faults or {}), "repeated_key": F.col("_copies") > 1}
     screened = screen(rows.join(shared_keys, list(spec.key), "left"), faults)
     return Screened(*(part.drop("_copies") for part in screened))
+
+
+def rejection_records(rejected: Mapping[str, DataFrame], *kept: str) -> DataFrame:
+    """Rejected rows of several tables in one layout, each whole row as a JSON `record`."""
+
+    def records(rows: DataFrame) -> DataFrame:
+        record = F.to_json(F.struct(*rows.drop("reason").columns), {"ignoreNullFields": "false"})
+        return rows.select(*kept, "reason", record.alias("record"))
+
+    return stack_labelled("table_name", {name: records(rows) for name, rows in rejected.items()})

@@ -13,6 +13,10 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+# A cached partition with fewer rows than this costs more to schedule than to scan.
+_RESIDENT_ROWS = 50_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,16 +37,16 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/lapledger/{label}-{uuid.uuid4().hex}"
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute `rows` once into Parquet, so that later readers get pruning and true sizes."""
     spark = rows.sparkSession
     path = run_folder(spark, "stage")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by))
     return spark.read.schema(rows.schema).parquet(path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and cut their lineage; lighter than `stage` inside a loop."""
+    """Compute a small result once. Cheaper than `stage`, but Spark learns nothing of its size."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
@@ -57,6 +61,12 @@ def measured(
     return result, observation.get
 
 
+def stage_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Stage `rows` and count them on the way, as a loop does to learn when it is done."""
+    staged, figures = measured(stage, rows, rows_staged=F.count("*"))
+    return staged, figures["rows_staged"]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` in the executors' cache for the length of a `with` block."""
@@ -67,6 +77,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def resident(rows: DataFrame, *keys: str) -> Iterator[DataFrame]:
+    """Hold `rows` partitioned by `keys`, so that a loop's joins move only their other side."""
+    staged, count = stage_counted(rows)
+    most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    with cached(staged.repartition(min(most, count // _RESIDENT_ROWS + 1), *keys)) as held:
+        yield held
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -69,8 +69,9 @@ ARCHIVE_TABLES = (ARCHIVE_CONSTRUCTORS, ARCHIVE_DRIVERS, ARCHIVE_TRACKS, ARCHIVE
 def _fact_table(name: str, extra_columns: str = "") -> TableSpec:
     return TableSpec(
         name,
-        "id bigint, file_id bigint, line_id bigint, season_id bigint, year int, track_code string, "
-        f"driver_code string, constructor_code string, position string{extra_columns}",
+        "id bigint, file_name string, file_id bigint, line_id bigint, season_id bigint, year int, "
+        "track_code string, driver_code string, constructor_code string, position string"
+        + extra_columns,
         key=("id",),
         required=("id", "track_code", "driver_code", "constructor_code"),
         partition_by=("year",),

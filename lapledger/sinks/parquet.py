@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.filesystem import FileSystem
+from lapledger.operators.keyed import join_null_safe
 from lapledger.runtime import measured
 from lapledger.schemas import TableSpec
 from lapledger.sources.tables import no_rows
@@ -59,8 +60,9 @@ class ParquetTable:
         )
 
     def insert_new(self, rows: DataFrame) -> int:
-        """Add those of `rows`, which have distinct keys, whose key is not stored yet."""
-        return self.append(rows.join(self.read(), list(self.spec.key), "left_anti"))
+        """Add the rows whose key is not stored yet. Without a key, whole rows are compared."""
+        keys = self.spec.key or self.spec.columns
+        return self.append(join_null_safe(rows, self.read().select(*keys), keys, "left_anti"))
 
     def replace_partition(self, value: int, rows: DataFrame) -> int:
         """Make `rows` the whole content of one partition, even if there are none."""

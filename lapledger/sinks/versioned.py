@@ -28,7 +28,7 @@ class VersionedTable:
     """A table in which a version replaces all earlier rows of the keys that it mentions.
 
     The key may cover many rows, such as a whole season. Without a key, versions only add rows.
-    Once `max_changes` versions have piled up on a keyed table, the next is written as a full
+    Once more than `max_changes` versions have piled up on a keyed table, they are compacted into a
     snapshot, and readers no longer open the folders before it.
     """
 
@@ -45,12 +45,15 @@ class VersionedTable:
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a version."""
         commits = self._since_snapshot(before)
-        return self._current(self._scan(commits), self._scan(commits[1:])).select(self.spec.columns)
+        rows = self._scan(commits).where(~F.col("_cleared"))
+        if self.spec.key and len(commits) > 1:
+            rows = self._without_superseded(rows, self._scan(commits[1:]))
+        return rows.select(self.spec.columns)
 
     def read_version(self, version: int) -> DataFrame:
-        """The rows that one version added to a table without a key."""
-        commits = [commit for commit in self._commits() if commit.version == version]
-        return self._scan(commits).select(self.spec.columns)
+        """The rows that one version brought."""
+        commits = [each for each in self._commits() if each[:2] == (version, False)]
+        return self._scan(commits).where(~F.col("_cleared")).select(self.spec.columns)
 
     def commit(self, version: int, rows: DataFrame, cleared: DataFrame | None = None) -> None:
         """Store `rows` as `version`, unless it is stored already.
@@ -59,19 +62,17 @@ class VersionedTable:
         """
         if version < self.next_version():
             return
-        changes = in_table_layout(rows, self.spec).withColumn("_cleared", F.lit(False))
-        if cleared is not None:
-            changes = stack([changes, cleared.select(*self.spec.key, F.lit(True).alias("_cleared"))])
-        changes = changes.withColumn("_version", F.lit(version).cast("long"))
-
-        commits = self._since_snapshot()
-        is_snapshot = bool(self.spec.key) and len(commits) >= self._max_changes
-        if is_snapshot:
-            changes = self._current(
-                stack([self._scan(commits), changes]), stack([self._scan(commits[1:]), changes])
-            )
-        name = f"{version:012d}-{'snapshot' if is_snapshot else 'changes'}-{uuid.uuid4().hex}"
-        changes.write.parquet(f"{self.path}/{name}")
+        self._write(version, "changes", rows, cleared)
+        if self.spec.key and len(self._since_snapshot()) > self._max_changes:
+            self._write(version, "snapshot", self.read(), None)
+
+    def _write(self, version: int, label: str, rows: DataFrame, cleared: DataFrame | None) -> None:
+        parts = [in_table_layout(rows, self.spec).withColumn("_cleared", F.lit(False))]
+        if cleared is not None and self._commits():
+            parts.append(cleared.select(*self.spec.key, F.lit(True).alias("_cleared")))
+        name = f"{version:012d}-{label}-{uuid.uuid4().hex}"
+        versioned = stack(parts).withColumn("_version", F.lit(version).cast("long"))
+        versioned.write.parquet(f"{self.path}/{name}")
         self._files.touch(f"{self.path}/_committed/{name}")
 
     def _commits(self) -> list[_Commit]:
@@ -91,13 +92,10 @@ class VersionedTable:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*[commit.path for commit in commits])
 
-    def _current(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        """Drop what `changes` supersede. Only they are aggregated, never the large first version."""
-        if not self.spec.key:
-            return rows
-        newest = changes.groupBy(*[F.col(key).alias(f"_new_{key}") for key in self.spec.key]).agg(
-            F.max("_version").alias("_new_version")
-        )
-        superseded = [F.col(key).eqNullSafe(F.col(f"_new_{key}")) for key in self.spec.key]
-        superseded.append(F.col("_version") < F.col("_new_version"))
-        return rows.where(~F.col("_cleared")).join(newest, superseded, "left_anti")
+    def _without_superseded(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        """Only the later versions are aggregated, so a large first one is merely filtered."""
+        keys = [F.col(key).alias(f"_new_{key}") for key in self.spec.key]
+        newest = changes.groupBy(*keys).agg(F.max("_version").alias("_new_version"))
+        same_key = [F.col(key).eqNullSafe(F.col(f"_new_{key}")) for key in self.spec.key]
+        is_older = F.col("_version") < F.col("_new_version")
+        return rows.join(newest, [*same_key, is_older], "left_anti")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lapledger.filesystem import FileSystem
 from lapledger.functions.cells import file_year
 from lapledger.operators.ordered import row_number, scan
+from lapledger.sources.tables import read_input
 
 CODE_KINDS = ("driver_codes", "constructor_codes", "track_codes")
 RESULT_KINDS = ("qualifying", "race")
@@ -47,6 +48,18 @@ def never_fetched(downloads: DataFrame, request: Sequence[str] = REQUEST) -> Dat
     return attempts.where(~F.col("fetched")).select(*request)
 
 
+def has_download_table(spark: SparkSession, folder: str) -> bool:
+    """Whether `folder` is a data folder with a `landed_files` table, and not one of loose files."""
+    return FileSystem(spark, folder).exists(f"{folder}/landed_files.parquet")
+
+
+def read_downloads(spark: SparkSession, folder: str) -> DataFrame:
+    """The `landed_files` table of a data folder or, without one, the files in the folder."""
+    if has_download_table(spark, folder):
+        return read_input(spark, folder, "landed_files")
+    return read_folder(spark, folder)
+
+
 def has_season_folders(spark: SparkSession, folder: str) -> bool:
     """Whether `folder` keeps its files in one subfolder per season."""
     return any(name.startswith("season_id=") for name in FileSystem(spark, folder).names(folder))
