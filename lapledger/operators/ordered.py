@@ -53,11 +53,10 @@ def scan(
     first if it is costly to compute.
     """
     cuts, most_cuts = _cut_points(rows, keys, order)
-    if keys and not most_cuts:
-        whole = Window.partitionBy(*keys).orderBy(*order)
-        return rows.withColumns(
-            {name: each.merge(each.local(whole), F.lit(None)) for name, each in columns.items()}
-        )
+    if not most_cuts:
+        whole = Window.partitionBy(*(keys or ["_slice"])).orderBy(*order)
+        uncut = {name: each.merge(each.local(whole), F.lit(None)) for name, each in columns.items()}
+        return (rows if keys else _with_slice(rows, F.lit(0))).withColumns(uncut).drop("_slice")
 
     group = [*keys, "_is_cut"]
     within = Window.partitionBy(*group, "_slice").orderBy(*order)
@@ -105,8 +104,12 @@ def _find_slice(located: DataFrame, order: Sequence[str], most_cuts: int) -> Dat
     for bit in reversed(range(most_cuts.bit_length())):
         passed = F.get("_cuts", found + (2**bit - 1)) <= F.struct(*order)
         search = search.withColumn("_found", found + F.when(passed, 2**bit).otherwise(0))
-    # The generator keeps the optimizer from expanding the steps into one exponential expression.
-    return search.withColumn("_slice", F.explode(F.array(found)))
+    return _with_slice(search, found)
+
+
+def _with_slice(rows: DataFrame, number: Column) -> DataFrame:
+    # The generator keeps the optimizer from expanding the search into one exponential expression.
+    return rows.withColumn("_slice", F.explode(F.array(number)))
 
 
 def _attach(rows: DataFrame, bounded: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -73,7 +73,8 @@ def flooding_cars(updates: DataFrame, share: float = FLOODING_SHARE) -> DataFram
             F.expr(f"approx_top_k_accumulate(car, {TRACKED_CARS})").alias("sketch"),
         )
     )
-    merged = sketches.agg(
+    # A constant key gives no row for an empty log, where a global aggregate would fail.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.sum("total").alias("total"),
         F.expr(f"approx_top_k_combine(sketch, {TRACKED_CARS})").alias("sketch"),
     )

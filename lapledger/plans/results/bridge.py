@@ -1,10 +1,9 @@
 """Season files in the shape of the nested model, so that every report also runs on them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapledger.functions.ranked_lists import ID_FIELDS, collect_ranked, encode_list
-from lapledger.operators.keyed import first_row_per_key
 from lapledger.plans.archive import Archive
 from lapledger.plans.results.entries import entries_of, stored_names
 from lapledger.plans.seasons.files import SeasonFiles
@@ -58,14 +57,16 @@ def _numbered(entries: DataFrame, codes: DataFrame, kind: str) -> DataFrame:
 def _ranked_lists(entries: DataFrame) -> DataFrame:
     """Both lists per meeting. Of two drivers on one position, the lower id keeps it."""
     meeting = ["season_id", "track_code"]
-    claims = entries.unpivot([*meeting, "year", *ID_FIELDS], list(_LISTS), "list", "position")
-    holders = first_row_per_key(claims, [*meeting, "list", "position"], "driver_id")
-    held = F.when(F.col("driver_id").isNotNull(), F.col("position"))
-    ranked = [
-        encode_list(collect_ranked(F.when(F.col("list") == name, held), F.struct(*ID_FIELDS))).alias(
-            column
-        )
-        for name, column in _LISTS.items()
-    ]
-    lists = holders.groupBy(*meeting).agg(F.max("year").alias("year"), *ranked)
-    return lists.withColumnRenamed("track_code", "circuit_key")
+    year = F.max("year").alias("year")
+    slots = (
+        entries.unpivot([*meeting, "year", *ID_FIELDS], list(_LISTS), "list", "position")
+        .groupBy(*meeting, "list", "position")
+        .agg(year, F.min_by(F.struct(*ID_FIELDS), "driver_id").alias("holder"))
+    )
+
+    def ranked(name: str) -> Column:
+        is_held = (F.col("list") == name) & F.col("holder").isNotNull()
+        return encode_list(collect_ranked(F.when(is_held, F.col("position")), F.col("holder")))
+
+    lists = [ranked(name).alias(column) for name, column in _LISTS.items()]
+    return slots.groupBy(*meeting).agg(year, *lists).withColumnRenamed("track_code", "circuit_key")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lapledger.functions.cells import UNKNOWN, rank
 from lapledger.functions.scoring import PODIUM_PLACES, POINTS_SCALE, places_gained, points
-from lapledger.plans.seasons.codes import dimension
+from lapledger.plans.seasons.codes import dimension, file_pairs
 from lapledger.plans.seasons.files import SeasonFiles
 from lapledger.schemas import RACE_RESULTS
 
@@ -54,7 +54,8 @@ def entries_of(files: SeasonFiles) -> DataFrame:
 
 def stored_names(codes: DataFrame, kind: str) -> DataFrame:
     """A dimension as `<kind>_code` and `<kind>_name`, ready to join to facts."""
-    return dimension(codes, kind).select(F.col(f"{kind}_id").alias(f"{kind}_code"), f"{kind}_name")
+    names = dimension(file_pairs(codes), kind)
+    return names.select(F.col(f"{kind}_id").alias(f"{kind}_code"), f"{kind}_name")
 
 
 def season_standings(files: SeasonFiles, scale: Sequence[int] = POINTS_SCALE) -> DataFrame:

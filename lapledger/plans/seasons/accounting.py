@@ -5,15 +5,9 @@ from pyspark.sql import functions as F
 
 from lapledger.functions.cells import is_blank
 from lapledger.operators.keyed import stack
-from lapledger.plans.seasons.codes import name_codes, screen_pairs
+from lapledger.plans.seasons.codes import file_pairs, screen_pairs
 from lapledger.plans.seasons.store import SeasonStore
-from lapledger.schemas import (
-    DIMENSIONS,
-    QUALIFYING_CELLS,
-    QUALIFYING_RESULTS,
-    RACE_CELLS,
-    RACE_RESULTS,
-)
+from lapledger.schemas import QUALIFYING_CELLS, QUALIFYING_RESULTS, RACE_CELLS, RACE_RESULTS
 
 _FIGURES = ("blank_rows", "attempted", "stored", "rejected", "ignored")
 
@@ -26,8 +20,7 @@ def account_for_load(
     Stored and rejected rows are counted in the written tables and the others in the input. The
     query fails if the two sides do not add up.
     """
-    codes = codes.where(F.col("kind").isin(*DIMENSIONS))
-    one = F.lit(1)
+    pairs, one = file_pairs(codes), F.lit(1)
 
     def from_lines(lines: DataFrame, table: str, cells: tuple[str, ...]) -> DataFrame:
         blank = is_blank(cells).cast("int")
@@ -36,12 +29,12 @@ def account_for_load(
     def from_codes(rows: DataFrame, **figures: Column) -> DataFrame:
         return _tally(rows, F.concat("kind", F.lit("s")), "kind", **figures)
 
-    names_per_code = screen_pairs(codes).accepted.groupBy("kind", "code").count()
+    names_per_code = screen_pairs(pairs).accepted.groupBy("kind", "code").count()
     tallies = stack(
         [
             from_lines(qualifying_lines, QUALIFYING_RESULTS.name, QUALIFYING_CELLS),
             from_lines(race_lines, RACE_RESULTS.name, RACE_CELLS),
-            from_codes(name_codes(codes, ["file_id"]), attempted=one),
+            from_codes(pairs, attempted=one),
             from_codes(names_per_code, ignored=F.col("count") - 1),
             from_codes(store.dimensions(), stored=one),
             _tally(store.facts(), F.col("fact_table"), "file_name", stored=one),

@@ -6,7 +6,7 @@ a code, and a later line corrects an earlier one.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.functions.cells import or_unknown
@@ -19,9 +19,10 @@ def name_codes(codes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """One row per kind and name, with the `code` and `line_id` of its last line, even a null code.
 
     `first_line` is where the name first appears. `scope` names the columns that tell separate code
-    files apart.
+    files apart. Lines of unknown kinds are ignored.
     """
-    return codes.groupBy(*scope, "kind", "name").agg(
+    known = codes.where(F.col("kind").isin(*NAME_CELLS))
+    return known.groupBy(*scope, "kind", "name").agg(
         F.max_by("code", "line_id").alias("code"),
         F.max("line_id").alias("line_id"),
         F.min("line_id").alias("first_line"),
@@ -31,36 +32,48 @@ def name_codes(codes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 def with_codes(lines: DataFrame, codes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Add `track_code`, `driver_code` and `constructor_code`; UNKNOWN where there is none.
 
-    Each lookup has one row per name, so no line is dropped or doubled. Spark broadcasts a lookup
-    while it is small, and otherwise splits the partitions of much-used names.
+    The lookup has one row per kind and name, so no line is dropped or doubled. All three joins share
+    it. Spark broadcasts it while it is small, and otherwise splits the partitions of hot names.
     """
-    listed = name_codes(codes, scope)
+    lookup = name_codes(codes, scope).select(*scope, _lookup_key(F.col("kind"), "name"), "code")
     for kind, cell in NAME_CELLS.items():
-        lookup = listed.where(F.col("kind") == kind).select(
-            *scope, F.col("name").alias(cell), F.col("code").alias(f"{kind}_code")
-        )
-        lines = join_null_safe(lines, lookup, [*scope, cell], "left")
-    return lines.withColumns({f"{kind}_code": or_unknown(f"{kind}_code") for kind in NAME_CELLS})
+        asked = lines.select("*", _lookup_key(F.lit(kind), cell))
+        found = asked.join(lookup, [*scope, "lookup_key"], "left")
+        lines = found.select(*lines.columns, or_unknown("code").alias(f"{kind}_code"))
+    return lines
 
 
-def screen_pairs(codes: DataFrame) -> Screened:
-    """Each code file's names with their codes. A pair that lacks either is rejected."""
-    faults = {"null_code": F.col("code").isNull(), "null_name": F.col("name").isNull()}
-    return screen(name_codes(codes, ["file_id"]), faults)
+def _lookup_key(kind: Column, name: str) -> Column:
+    """A null name gives the bare kind, so it matches a listed null name and no other."""
+    return F.concat_ws(":", kind, name).alias("lookup_key")
 
 
-def code_names(codes: DataFrame) -> DataFrame:
+def file_pairs(codes: DataFrame) -> DataFrame:
+    """The names of each code file with their codes: what is offered to the dimensions."""
+    return name_codes(codes, ["file_id"])
+
+
+def pair_faults() -> dict[str, Column]:
+    return {"null_code": F.col("code").isNull(), "null_name": F.col("name").isNull()}
+
+
+def screen_pairs(pairs: DataFrame) -> Screened:
+    """Reject the pairs that lack a code or a name."""
+    return screen(pairs, pair_faults())
+
+
+def code_names(pairs: DataFrame) -> DataFrame:
     """One row per kind and code, with the first `name` that has it and that name's `file_id`."""
     first = first_row_per_key(
-        screen_pairs(codes).accepted, ["kind", "code"], F.struct("file_id", "first_line")
+        screen_pairs(pairs).accepted, ["kind", "code"], F.struct("file_id", "first_line")
     )
     return first.select("kind", "code", "name", "file_id")
 
 
-def dimension(codes: DataFrame, kind: str) -> DataFrame:
+def dimension(pairs: DataFrame, kind: str) -> DataFrame:
     """The rows of one dimension table."""
     return (
-        code_names(codes)
+        code_names(pairs)
         .where(F.col("kind") == kind)
         .select(F.col("code").alias(f"{kind}_id"), F.col("name").alias(f"{kind}_name"), "file_id")
     )

@@ -5,15 +5,15 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.functions.cells import file_year
 from lapledger.operators.ordered import row_number, scan
-from lapledger.plans.seasons.codes import dimension, name_codes, screen_pairs
+from lapledger.plans.seasons.codes import dimension, file_pairs, pair_faults, screen_pairs
 from lapledger.plans.seasons.files import SeasonFiles
 from lapledger.plans.seasons.store import REJECTED_CODES, REJECTED_LINES, SeasonStore
-from lapledger.runtime import run_together
+from lapledger.runtime import checkpoint, measured, run_together
 from lapledger.schemas import DIMENSIONS, FACT_TABLES, QUALIFYING_RESULTS, RACE_RESULTS, TableSpec
 
 logger = logging.getLogger(__name__)
@@ -63,33 +63,29 @@ def replace_year(store: SeasonStore, files: SeasonFiles, year: int) -> dict[str,
         numbered = with_ids(lines, store.last_id(spec))
         return store.table(spec).replace_partition(year, files.coded(numbered))
 
-    for spec in FACT_TABLES:
-        store.retire_ids(spec)
+    store.retire_ids()
     rejected = files.lines(RACE_RESULTS).rejected.where(file_year("file_name") == year)
     return _write_facts(store, replace, rejected)
 
 
 def load_dimensions(store: SeasonStore, codes: DataFrame) -> dict[str, LoadCounts]:
     """Insert the codes that are not stored yet. Stored rows are never changed or removed."""
-    codes = codes.where(F.col("kind").isin(*DIMENSIONS))
 
-    def insert(kind: str) -> int:
-        return store.table(DIMENSIONS[kind]).insert_new(dimension(codes, kind))
+    def tally(kind: str) -> Column:
+        is_kind, is_faulty = F.col("kind") == kind, F.greatest(*pair_faults().values())
+        return F.array(F.count_if(is_kind), F.count_if(is_kind & is_faulty))
 
-    def count_pairs() -> dict[str, int]:
-        return dict(name_codes(codes, ["file_id"]).groupBy("kind").count().collect())
+    tallies = {kind: tally(kind) for kind in DIMENSIONS}
+    pairs, offered = measured(checkpoint, file_pairs(codes), **tallies)
 
-    attempted, rejected, *inserted = run_together(
-        store.spark,
-        count_pairs,
-        partial(quarantine_codes, store, codes),
-        *[partial(insert, kind) for kind in DIMENSIONS],
-    )
-    counts = {}
-    for (kind, spec), stored in zip(DIMENSIONS.items(), inserted):
-        refused = rejected.get(kind, 0)
-        counts[spec.name] = LoadCounts(stored, refused, attempted.get(kind, 0) - stored - refused)
-    return report(counts)
+    def insert(kind: str) -> LoadCounts:
+        attempted, rejected = offered[kind]
+        stored = store.table(DIMENSIONS[kind]).insert_new(dimension(pairs, kind))
+        return LoadCounts(stored, rejected, ignored=attempted - stored - rejected)
+
+    inserts = [partial(insert, kind) for kind in DIMENSIONS]
+    *counts, _ = run_together(store.spark, *inserts, partial(quarantine_pairs, store, pairs))
+    return _report({spec.name: each for spec, each in zip(DIMENSIONS.values(), counts)})
 
 
 def with_ids(lines: DataFrame, last_id: int) -> DataFrame:
@@ -104,14 +100,12 @@ def quarantine_lines(store: SeasonStore, rejected: DataFrame) -> int:
     return rejected.count()
 
 
-def quarantine_codes(store: SeasonStore, codes: DataFrame) -> dict[str, int]:
-    """Keep the rejected pairs of the code files, each once; return their number per kind."""
-    rejected = screen_pairs(codes).rejected.where(F.col("kind").isin(*DIMENSIONS))
-    store.table(REJECTED_CODES).insert_new(rejected)
-    return dict(rejected.groupBy("kind").count().collect())
+def quarantine_pairs(store: SeasonStore, pairs: DataFrame) -> None:
+    """Keep the rejected pairs of the code files, each once however often it is loaded."""
+    store.table(REJECTED_CODES).insert_new(screen_pairs(pairs).rejected)
 
 
-def report(counts: Mapping[str, LoadCounts]) -> dict[str, LoadCounts]:
+def _report(counts: Mapping[str, LoadCounts]) -> dict[str, LoadCounts]:
     """Log the counts of a load and hand them on."""
     for table, each in counts.items():
         logger.info(
@@ -130,7 +124,7 @@ def _write_facts(
         partial(write, RACE_RESULTS),
         partial(quarantine_lines, store, rejected),
     )
-    return report(
+    return _report(
         {
             QUALIFYING_RESULTS.name: LoadCounts(qualifying),
             RACE_RESULTS.name: LoadCounts(race, refused),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lapledger.functions.cells import file_year
 from lapledger.plans.seasons import corrections, load
 from lapledger.plans.seasons.accounting import account_for_load
+from lapledger.plans.seasons.codes import file_pairs
 from lapledger.plans.seasons.delivery import deliver, delivery_receipt
 from lapledger.plans.seasons.files import SeasonFiles, read_lines, screen_lines
 from lapledger.plans.seasons.resume import resume_load
@@ -145,10 +146,11 @@ def rejected_rows(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Quarantine the race lines and code lines that break a rule, each with its reason."""
     store = _open_store(spark, output_dir)
     lines = screen_lines(read_lines(spark, data_dir, "race_lines"), RACE_RESULTS)
+    pairs = file_pairs(read_lines(spark, data_dir, "code_lines"))
     run_together(
         spark,
         partial(load.quarantine_lines, store, lines.rejected),
-        partial(load.quarantine_codes, store, read_lines(spark, data_dir, "code_lines")),
+        partial(load.quarantine_pairs, store, pairs),
     )
     return store.rejections().drop("source")
 

@@ -33,16 +33,17 @@ class SeasonStore:
 
     def last_id(self, spec: TableSpec) -> int:
         """The highest id that a fact table has ever held, or 0."""
-        return self._highest_id(spec).first()["id"] or 0
+        ids = self._ids_ever_held(spec)
+        return (ids.agg(F.max("id")).first()[0] or 0) if ids.inputFiles() else 0
 
-    def retire_ids(self, spec: TableSpec) -> None:
-        """Record the highest id before facts are removed, so that it is never given again."""
-        self.table(RETIRED_IDS).append(self._highest_id(spec))
+    def retire_ids(self) -> None:
+        """Record the highest ids before facts are removed, so that they are never given again."""
+        highest = self.facts().groupBy("fact_table").agg(F.max("id").alias("id"))
+        self.table(RETIRED_IDS).append(highest)
 
-    def _highest_id(self, spec: TableSpec) -> DataFrame:
+    def _ids_ever_held(self, spec: TableSpec) -> DataFrame:
         retired = self.table(RETIRED_IDS).read().where(F.col("fact_table") == spec.name)
-        ids = stack([self.table(spec).read().select("id"), retired.select("id")])
-        return ids.agg(F.lit(spec.name).alias("fact_table"), F.max("id").alias("id"))
+        return self.table(spec).read().select("id").union(retired.select("id"))
 
     def facts(self) -> DataFrame:
         """Both fact tables, told apart by `fact_table`."""
