@@ -20,6 +20,11 @@ class FileSystem:
         entries = self._system.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def file_size(self, path: str) -> int | None:
+        """The size in bytes of a single file; None for a folder."""
+        status = self._system.getFileStatus(self._path(path))
+        return status.getLen() if status.isFile() else None
+
     def make_folder(self, folder: str) -> None:
         self._system.mkdirs(self._path(folder))
 

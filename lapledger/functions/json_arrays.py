@@ -17,12 +17,17 @@ def _whole_array(text: Column, element_type: str) -> Column:
     envelope it does neither, and the envelope's last field proves that the text was used up.
     """
     envelope = F.from_json(
-        F.concat(F.lit('{"items":'), text, F.lit(',"closed":true}')),
-        f"items array<{element_type}>, closed boolean, fault string",
+        F.concat(F.lit('{"arrays":['), text, F.lit('],"closed":true}')),
+        f"arrays array<array<{element_type}>>, closed boolean, fault string",
         _STRICT,
     )
-    sound = F.filter(F.array(envelope), lambda parsed: parsed.closed & parsed.fault.isNull())
-    return F.get(sound, 0).getField("items")
+
+    def unwrap(parsed: Column) -> Column:
+        is_sound = parsed.closed & parsed.fault.isNull() & (F.array_size(parsed.arrays) == 1)
+        return F.when(is_sound, parsed.arrays[0])
+
+    # As the argument of a function, the envelope is parsed once however often it is used.
+    return F.transform(F.array(envelope), unwrap)[0]
 
 
 def array_length(column: str) -> Column:

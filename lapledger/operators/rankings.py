@@ -60,13 +60,20 @@ def paired_entries(meetings: DataFrame) -> DataFrame:
     Both lists sit in the same row, so each qualifying entry looks its driver up in the race list
     and nothing is shuffled. `constructor_id` is the qualifying entry's.
     """
-    decoded = meetings.withColumn("finishers", driver_ids("race_positions")).drop("race_positions")
-    starters = list_entries(decoded, "quali_positions")
-    places = F.transform(
-        "finishers", lambda finisher, index: F.when(finisher == F.col("driver_id"), index + 1)
+    finishers, driver = F.col("finishers"), F.col("driver_id")
+    known = F.array_compact(finishers)
+    decoded = (
+        meetings.withColumn("finishers", driver_ids("race_positions"))
+        .withColumn("has_repeats", F.array_size(F.array_distinct(known)) < F.array_size(known))
+        .drop("race_positions")
     )
+    every_place = F.transform(finishers, lambda other, index: F.when(other == driver, index + 1))
+    only_place = F.array(F.array_position(finishers, driver))
     return (
-        starters.withColumn("race_position", F.explode(F.array_compact(places).cast("array<long>")))
+        list_entries(decoded, "quali_positions")
+        .withColumn("places", F.when(F.col("has_repeats"), every_place).otherwise(only_place))
+        .withColumn("race_position", F.explode_outer("places"))
+        .where(F.col("race_position") > 0)
         .withColumnRenamed("position", "quali_position")
-        .drop("finishers")
+        .drop("finishers", "has_repeats", "places")
     )

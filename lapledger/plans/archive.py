@@ -2,20 +2,25 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lapledger.operators.keyed import first_row_per_key
 from lapledger.operators.rankings import list_entries
-from lapledger.sources.tables import matching, read_input
+from lapledger.sources.tables import matching, read_for_decoding, read_input
 
-_INPUT_NAMES = {
-    "constructors": "archive_constructors",
-    "drivers": "archive_drivers",
-    "tracks": "archive_tracks",
-    "race_results": "archive_results",
-}
+_RACES_PER_BLOCK = 32
+
+
+def race_block() -> Column:
+    """With `season_id`, a key that keeps neighbouring races together but splits a long season.
+
+    The same drivers meet all season, so their rows then combine in one task before any shuffle.
+    """
+    return F.floor(F.col("race_id") / _RACES_PER_BLOCK)
 
 
 @dataclass(frozen=True)
@@ -30,7 +35,16 @@ class Archive:
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> Self:
-        return cls(lambda name: read_input(spark, data_dir, _INPUT_NAMES[name]))
+        """The archive tables of a data folder."""
+
+        @cache
+        def table(name: str) -> DataFrame:
+            if name != "race_results":
+                return read_input(spark, data_dir, f"archive_{name}")
+            keys = F.col("season_id"), race_block()
+            return read_for_decoding(spark, data_dir, "archive_results", *keys)
+
+        return cls(table)
 
     @classmethod
     def of(cls, **tables: DataFrame) -> Self:

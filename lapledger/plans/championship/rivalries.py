@@ -7,17 +7,14 @@ pairs stay a fixed multiple of the entries, and they are summed before they are
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapledger.plans.archive import Archive
-
-# The same rivals meet all season, so neighbouring races share a task and their pairs combine there.
-_RACES_PER_BLOCK = 32
+from lapledger.plans.archive import Archive, race_block
 
 
 def race_fields(archive: Archive) -> DataFrame:
     """One row per race: its `year` and its known drivers as `cars`, in finishing order."""
     return (
         archive.with_driver(archive.race_entries())
-        .withColumn("block", F.floor(F.col("race_id") / _RACES_PER_BLOCK))
+        .withColumn("block", race_block())
         .repartition("season_id", "block")
         .groupBy("season_id", "block", "race_id", "year")
         .agg(F.sort_array(F.collect_list(F.struct("position", "driver_name"))).alias("cars"))

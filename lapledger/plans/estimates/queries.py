@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapledger.plans.archive import Archive
 from lapledger.plans.estimates import clusters, predictions, sketches
 from lapledger.plans.results.queries import meeting_entries
 from lapledger.runtime import run_folder
@@ -50,7 +51,7 @@ def predict_retirement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_season_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the latest year's final points from the halfway mark of each season."""
-    return predictions.final_points(read_input(spark, data_dir, "archive_results"))
+    return predictions.final_points(Archive.read(spark, data_dir).race_results)
 
 
 def cluster_tracks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,20 +27,16 @@ def prestige(archive: Archive, iterations: int = ITERATIONS, damping: float = DA
     shares = defeats.join(totals, "loser").select(
         "loser", "winner", (F.col("count") / F.col("total")).alias("share")
     )
-    everyone = drivers.withColumn("received", F.lit(0.0))
-    with resident(shares, "loser") as links:
+    # A link to oneself that carries nothing keeps a driver who has beaten nobody in the table.
+    idle = drivers.selectExpr("driver_name AS loser", "driver_name AS winner", "0D AS share")
+    with resident(stack([shares, idle]), "loser") as links:
         for _ in range(iterations):
-            handed = links.join(scores.toDF("loser", "score"), "loser").selectExpr(
-                "winner AS driver_name", "score * share AS received"
-            )
-            received, figures = measured(
-                stage,
-                stack([everyone, handed]).groupBy("driver_name").agg(F.sum("received").alias("received")),
-                handed_on=F.sum("received"),
+            received = (
+                links.join(scores.toDF("loser", "score"), "loser")
+                .groupBy(F.col("winner").alias("driver_name"))
+                .agg((damping * F.sum(F.col("score") * F.col("share"))).alias("score"))
             )
+            received, figures = measured(stage, received, total=F.sum("score"))
             # Whatever did not travel along a link, damped or held by the never beaten, is shared.
-            even_share = (1 - damping * figures["handed_on"]) / count
-            scores = received.select(
-                "driver_name", (even_share + damping * F.col("received")).alias("score")
-            )
+            scores = received.withColumn("score", F.col("score") + (1 - figures["total"]) / count)
     return scores

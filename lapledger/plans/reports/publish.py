@@ -11,6 +11,7 @@ from lapledger.operators.keyed import stack_labelled
 from lapledger.plans.archive import Archive
 from lapledger.plans.reports import duels, gains, listings, standings
 from lapledger.runtime import run_together
+from lapledger.sinks.parquet import replace_folder
 
 
 def all_reports(
@@ -47,9 +48,8 @@ def write_reports(
     """
 
     def write(name: str) -> DataFrame:
-        folder = f"{output_dir}/{name}"
-        reports[name].write.parquet(folder, mode="overwrite")
-        written = spark.read.schema(reports[name].schema).parquet(folder)
+        replace_folder(reports[name], output_dir, name)
+        written = spark.read.schema(reports[name].schema).parquet(f"{output_dir}/{name}")
         return written.agg(F.count("*").alias("row_count"))
 
     counts = run_together(spark, *[partial(write, name) for name in reports])

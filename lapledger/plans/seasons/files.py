@@ -75,14 +75,19 @@ class SeasonFiles:
         return cls._parse(chosen, ("season_id",))
 
     @classmethod
-    def from_folder(
+    def from_csv(
         cls,
         spark: SparkSession,
         folder: str,
         expected: Sequence[str] = (),
         skip_missing: bool = False,
     ) -> Self:
-        """All CSV files in a folder. Without season subfolders, the code files serve every year."""
+        """The downloads of a data folder, or else all CSV files in the folder.
+
+        Loose code files serve every year, unless the folder has a subfolder for each season.
+        """
+        if landed.has_download_table(spark, folder):
+            return cls.from_downloads(landed.read_downloads(spark, folder), skip_missing)
         files = landed.read_folder(spark, folder, expected)
         _check_complete(files, ("season_id", "file_name"), skip_missing)
         return cls._parse(files, ("season_id",) if landed.has_season_folders(spark, folder) else ())

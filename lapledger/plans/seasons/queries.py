@@ -22,7 +22,7 @@ from lapledger.schemas import RACE_RESULTS
 from lapledger.sinks.database import Database, embedded_database
 from lapledger.sinks.versioned import VersionedTable
 from lapledger.sources.csv_files import RESULT_HEADERS, code_rows, result_rows
-from lapledger.sources.downloads import has_download_table, read_downloads
+from lapledger.sources.downloads import read_downloads
 from lapledger.sources.tables import read_input
 
 
@@ -50,10 +50,7 @@ def load_season_files(
 
     Without `skip_missing`, a file that never arrived stops the load before anything is written.
     """
-    if has_download_table(spark, data_dir):
-        files = SeasonFiles.from_downloads(read_downloads(spark, data_dir), skip_missing)
-    else:
-        files = SeasonFiles.from_folder(spark, data_dir)
+    files = SeasonFiles.from_csv(spark, data_dir, skip_missing=skip_missing)
     store = _open_store(spark, output_dir)
     load.load(store, files)
     return _stored_facts(store, "file_id")

@@ -76,7 +76,8 @@ def used_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def meeting_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The position updates behind each meeting's two lists."""
     feeds = Feeds.read(spark, data_dir)
-    return feeds.positions.join(build.meeting_sessions(feeds), "session_key").select(
+    sessions = build.meeting_sessions(feeds.meetings, session_keys(feeds.sessions))
+    return feeds.positions.join(sessions, "session_key").select(
         "season_id", "meeting_key", "wanted", "session_key", "seq", "driver_number", "position"
     )
 

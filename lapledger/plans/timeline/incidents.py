@@ -31,7 +31,9 @@ class Thresholds:
     # Cars that must have jumped two or more places for a silence to be an outage.
     jumped_cars: int = 2
     # A retiring car loses this many places and ends behind this share of the field.
+    # It does so in several moves, as a single jump is more likely a gap in the feed.
     places_lost: int = 4
+    losing_moves: int = 2
     back_of_field: float = 0.75
     # Faulty updates that make a faulty minute, and the delay from which a delivery is late.
     faulty_updates: int = 3
@@ -116,11 +118,13 @@ def _retirements(steps: DataFrame, thresholds: Thresholds) -> DataFrame:
             F.min("recorded_at").alias("started_at"),
             F.max("recorded_at").alias("ended_at"),
             F.sum(position - held).alias("magnitude"),
+            F.count("*").alias("moves"),
             F.max(position).alias("position"),
         )
     )
     return (
         slides.where(F.col("magnitude") >= thresholds.places_lost)
+        .where(F.col("moves") >= thresholds.losing_moves)
         .join(fields, "session_key")
         .where(position > thresholds.back_of_field * F.col("cars"))
         .withColumn("incident", F.lit("retirement"))

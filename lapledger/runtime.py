@@ -33,8 +33,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, label: str) -> str:
-    """A path inside the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/lapledger/{label}-{uuid.uuid4().hex}"
+    """A new path inside this application's part of the shared folder."""
+    application = f"{shared_folder(spark)}/lapledger-{spark.sparkContext.applicationId}"
+    return f"{application}/{label}-{uuid.uuid4().hex}"
 
 
 def stage(rows: DataFrame, *partition_by: str) -> DataFrame:

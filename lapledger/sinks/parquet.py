@@ -1,5 +1,6 @@
 """Plain Parquet tables that any Spark job can read."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,18 +24,33 @@ def in_table_layout(rows: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def write_counted(
-    rows: DataFrame, path: str, mode: str = "error", partition_by: Sequence[str] = ()
-) -> int:
-    """Write Parquet and return the number of rows, counted by the writing tasks themselves."""
+def append_counted(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
+    """Add Parquet files to a folder and return their rows, counted by the writing tasks."""
 
     def write(observed: DataFrame) -> None:
-        observed.write.parquet(path, mode, partitionBy=list(partition_by))
+        observed.write.parquet(path, "append", partitionBy=list(partition_by))
 
     _, figures = measured(write, rows, written=F.count("*"))
     return figures["written"]
 
 
+def replace_folder(rows: DataFrame, parent: str, name: str) -> int:
+    """Make `rows` the content of `<parent>/<name>` and return their number.
+
+    The new folder is complete before it is swapped in, so a failed write leaves the old one in
+    place. The old one is then kept under `<parent>/_replaced`, where Spark's readers do not look.
+    """
+    files = FileSystem(rows.sparkSession, parent)
+    edition = uuid.uuid4().hex
+    target, incoming = f"{parent}/{name}", f"{parent}/_incoming-{edition}"
+    written = append_counted(rows, incoming)
+    if files.exists(target):
+        files.make_folder(f"{parent}/_replaced")
+        files.move(target, f"{parent}/_replaced/{name}-{edition}")
+    files.move(incoming, target)
+    return written
+
+
 class ParquetTable:
     """The folder `<root>/<table name>`, always read and written under the table's schema."""
 
@@ -49,23 +65,27 @@ class ParquetTable:
         self._files.make_folder(self.path)
 
     def read(self) -> DataFrame:
-        if not self._files.names(self.path):
+        if self._is_untouched():
             return no_rows(self.spark, self.spec.schema)
         return self.spark.read.schema(self.spec.schema).parquet(self.path).select(self.spec.columns)
 
     def append(self, rows: DataFrame) -> int:
         """Add rows and return how many were written."""
-        return write_counted(
-            in_table_layout(rows, self.spec), self.path, "append", self.spec.partition_by
-        )
+        return append_counted(in_table_layout(rows, self.spec), self.path, self.spec.partition_by)
 
     def insert_new(self, rows: DataFrame) -> int:
         """Add the rows whose key is not stored yet. Without a key, whole rows are compared."""
+        if self._is_untouched():
+            return self.append(rows)
         keys = self.spec.key or self.spec.columns
-        return self.append(join_null_safe(rows, self.read().select(*keys), keys, "left_anti"))
+        new = join_null_safe(in_table_layout(rows, self.spec), self.read(), keys, "left_anti")
+        return self.append(new)
 
     def replace_partition(self, value: int, rows: DataFrame) -> int:
         """Make `rows` the whole content of one partition, even if there are none."""
         (column,) = self.spec.partition_by
         inside = in_table_layout(rows, self.spec).where(F.col(column) == value).drop(column)
-        return write_counted(inside, f"{self.path}/{column}={value:d}", "overwrite")
+        return replace_folder(inside, self.path, f"{column}={value:d}")
+
+    def _is_untouched(self) -> bool:
+        return not self._files.names(self.path)

@@ -1,16 +1,32 @@
 """The input tables: one Parquet file or folder per table inside a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapledger.filesystem import FileSystem
 from lapledger.schemas import INPUT_SCHEMAS
 
+_SMALL_FILE_BYTES = 64 * 2**20
+_DECODE_TASK_BYTES = 100 * 2**10
+
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<data_dir>/<name>.parquet` under its declared schema."""
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_for_decoding(spark: SparkSession, data_dir: str, name: str, *keys: Column) -> DataFrame:
+    """Read a table whose text is costly to decode, so that all cores share the work.
+
+    Spark sizes its tasks by compressed bytes, so a single small file gets only one or two. Such a
+    file is spread out by `keys`. Larger tables already have tasks enough and are not shuffled.
+    """
+    rows = read_input(spark, data_dir, name)
+    size = FileSystem(spark, data_dir).file_size(f"{data_dir}/{name}.parquet") or 0
+    tasks = min(size // _DECODE_TASK_BYTES, spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, *keys) if tasks > 1 and size < _SMALL_FILE_BYTES else rows
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """A typed, empty relation that the optimizer removes from any plan that uses it."""
     return spark.range(0).select(F.inline(F.array().cast(f"array<struct<{schema}>>"))).limit(0)

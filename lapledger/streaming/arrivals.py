@@ -1,9 +1,10 @@
 """Recognising updates that an earlier batch has already brought, however long ago."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapledger.operators.keyed import join_null_safe
 from lapledger.sinks.versioned import VersionedTable
 
 
@@ -16,8 +17,11 @@ def time_range(batch: DataFrame, margin_micros: int = 0) -> Column:
     )
 
 
-def first_arrivals(batch: DataFrame, seen: VersionedTable, batch_id: int) -> DataFrame:
-    """The distinct rows of a batch, in the columns of `seen`, that no earlier batch has stored."""
-    columns = seen.spec.columns
-    earlier = seen.read(before=batch_id).where(time_range(batch))
-    return join_null_safe(batch.select(columns).distinct(), earlier, columns, "left_anti")
+def first_arrivals(
+    batch: DataFrame, seen: VersionedTable, batch_id: int, identity: Sequence[str]
+) -> DataFrame:
+    """A batch's distinct rows, in the columns of `seen`, whose `identity` no earlier batch stored."""
+    earlier = seen.read(before=batch_id)
+    if batch_id:
+        earlier = earlier.where(time_range(batch))
+    return batch.select(seen.spec.columns).distinct().join(earlier, list(identity), "left_anti")

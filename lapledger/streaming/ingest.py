@@ -24,6 +24,7 @@ class RaceLineIngest(StreamJob):
     """Appends race lines to a coded fact table, and quarantines those with a bad grid slot."""
 
     input_name = "race_lines"
+    static_names = ("code_lines",)
     result = TableSpec(
         "race_results",
         "line_id bigint, season_id bigint, year int, track_code string, driver_code string, "
@@ -100,8 +101,9 @@ class CleanUpdates(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         valid, invalid = screen(batch, update_faults())
         clean = self.table(self.result)
+        new = first_arrivals(valid, clean, batch_id, self.result.columns)
         run_together(
             self.spark,
-            lambda: clean.commit(batch_id, first_arrivals(valid, clean, batch_id)),
+            partial(clean.commit, batch_id, new),
             partial(self.table(self.rejected).commit, batch_id, invalid),
         )

@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -10,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lapledger.runtime import cached
 from lapledger.schemas import INPUT_SCHEMAS, TableSpec
 from lapledger.sinks.versioned import VersionedTable
+from lapledger.sources.tables import read_input
 
 # State grows with the number of cars, so it is kept on disk and not on the executors' heap.
 _STATE_SETTINGS = {
@@ -28,13 +30,19 @@ class StreamJob(ABC):
     """
 
     input_name: str
+    static_names: tuple[str, ...] = ()
     result: TableSpec
-    output_mode = "append"
+    keeps_state = False
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str, data_dir: str) -> Self:
+        """The job, with whatever static tables it looks up taken from a data folder."""
+        return cls(spark, root, *[read_input(spark, data_dir, name) for name in cls.static_names])
+
     def table(self, spec: TableSpec) -> VersionedTable:
         return VersionedTable(self.spark, self.root, spec)
 
@@ -59,7 +67,7 @@ class StreamJob(ABC):
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         writer = (
             self.prepare(reader.parquet(inbox, recursiveFileLookup=True))
-            .writeStream.outputMode(self.output_mode)
+            .writeStream.outputMode("update" if self.keeps_state else "append")
             .option("checkpointLocation", f"{self.root}/progress")
             .foreachBatch(self._take)
         )
@@ -69,13 +77,19 @@ class StreamJob(ABC):
             return writer.start()
 
     def _take(self, batch: DataFrame, batch_id: int) -> None:
+        # A batch belongs to a session without adaptive execution. Starting the plan from the job's
+        # own session gives the joins their size checks and skew handling back.
+        def store(rows: DataFrame) -> None:
+            nothing = self.spark.range(0).select().limit(0)
+            self.store(nothing.unionByName(rows, allowMissingColumns=True), batch_id)
+
+        if not self.keeps_state:
+            store(batch)
+            return
+        # Spark saves its state as the batch is read. That must happen once, even if it is stored.
         with cached(batch):
-            # Spark saves its state only if the batch is read, which a repeated one may not be.
             batch.count()
-            # A batch belongs to a session without adaptive execution. Starting the plan from the
-            # job's own session gives the joins their size checks and skew handling back.
-            nothing = self.spark.range(0).select().limit(0)
-            self.store(nothing.unionByName(batch, allowMissingColumns=True), batch_id)
+            store(batch)
 
 
 @contextmanager

@@ -29,7 +29,7 @@ class _FeedMonitor(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         seen = self.table(self.seen)
-        seen.commit(batch_id, first_arrivals(batch, seen, batch_id))
+        seen.commit(batch_id, first_arrivals(batch, seen, batch_id, ["seq"]))
         changes = self.changes(seen.read_version(batch_id), batch_id)
         self.table(self.result).commit(batch_id, changes)
 

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapledger.plans.feeds.records import Feeds
 from lapledger.runtime import run_folder
 from lapledger.sources.tables import read_input
 from lapledger.streaming import ingest, live, monitors
@@ -10,17 +9,14 @@ from lapledger.streaming.job import StreamJob
 from lapledger.streaming.replay import replay
 
 
-def _replayed(
-    spark: SparkSession, data_dir: str, job_type: type[StreamJob], *static: object
-) -> DataFrame:
-    job = job_type(spark, run_folder(spark, job_type.result.name), *static)
+def _replayed(spark: SparkSession, data_dir: str, job_type: type[StreamJob]) -> DataFrame:
+    job = job_type.open(spark, run_folder(spark, job_type.result.name), data_dir)
     return replay(job, read_input(spark, data_dir, job.input_name))
 
 
 def stream_season_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load race lines continuously into a coded fact table, exactly once across restarts."""
-    codes = read_input(spark, data_dir, "code_lines")
-    return _replayed(spark, data_dir, ingest.RaceLineIngest, codes)
+    return _replayed(spark, data_dir, ingest.RaceLineIngest)
 
 
 def stream_response_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,13 +36,12 @@ def stream_final_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_places_gained(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the places gained since qualifying as each race unfolds."""
-    sessions = read_input(spark, data_dir, "feed_sessions")
-    return _replayed(spark, data_dir, live.LivePlacesGained, sessions)
+    return _replayed(spark, data_dir, live.LivePlacesGained)
 
 
 def stream_live_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep constructor standings current as race positions change."""
-    return _replayed(spark, data_dir, live.LiveStandings, Feeds.read(spark, data_dir))
+    return _replayed(spark, data_dir, live.LiveStandings)
 
 
 def stream_update_rates(spark: SparkSession, data_dir: str) -> DataFrame:

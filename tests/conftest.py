@@ -4,6 +4,7 @@ import pytest
 
 from lapledger import build_session
 from lapledger.operators.ordered import SLICE_ROWS_SETTING
+from tests.tables import AwkwardTables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -11,7 +12,8 @@ def spark():
     # No result may depend on the session's time zone, so the tests run in an awkward one.
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }
     session = build_session("local[*]", settings)
@@ -25,6 +27,11 @@ def data_root():
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), **AwkwardTables(seed=2).all())
+
+
 @pytest.fixture
 def tiny_slices(spark):
     """Cut ordered groups every few rows, so that small inputs cross many slice boundaries."""

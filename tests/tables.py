@@ -47,8 +47,17 @@ ODD_ELEMENTS = [None, None, 3, "text", [1], {}, '{"driver_id":1,"driver_number":
 ODD_NUMBERS = [None, "2", " 2", 1.0, 2.5, True, [1], {"id": 1}, 2**63]
 
 
+def write_files(folder, texts):
+    """Write text files by relative path, and return the folder's path."""
+    for name, text in texts.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
 def write_tables(folder, **tables):
     """Write the given input tables from rows of values, and return the folder's path."""
+    folder.mkdir(parents=True, exist_ok=True)
     for name, rows in tables.items():
         fields = [column.split() for column in INPUT_SCHEMAS[name].split(",")]
         schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in fields])
