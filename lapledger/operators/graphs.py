@@ -9,6 +9,7 @@ no pass has more links than the one before. No component is ever gathered in one
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapledger.operators.joins import look_up
 from lapledger.runtime import stage, stage_counted
 
 
@@ -45,8 +46,10 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
         F.explode(F.array("one", "other")).alias("node"),
         F.least(ticket("one"), ticket("other")).alias("offer"),
     )
-    nearest = offers.groupBy("node").agg(F.min("offer").node.alias("leader"))
-    return _follow(nearest, "leader", nearest)
+    nearest = offers.groupBy("node").agg(F.min("offer").node.alias("neighbour"))
+    # Going on to the neighbour's own choice merges more nodes per pass.
+    onward = look_up(nearest, nearest.toDF("neighbour", "leader"), ["neighbour"])
+    return onward.select("node", "leader")
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:

@@ -21,10 +21,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lapledger.operators.keyed import join_null_safe
-from lapledger.runtime import checkpoint, measured
+from lapledger.runtime import checkpoint, measured, slice_rows
 
-SLICE_ROWS_SETTING = "spark.lapledger.sliceRows"
-DEFAULT_SLICE_ROWS = 32_768
 MAX_CUTS = 65_535
 
 
@@ -81,11 +79,10 @@ def _cut_points(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> tuple[DataFrame, int]:
     """The sorted `_cuts` of each group that drew several, and the most that any group has."""
-    slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     draw = F.xxhash64(*keys, *order)
     cuts = (
         rows.select(*keys, *order)
-        .where(draw % slice_rows == 0)
+        .where(draw % slice_rows(rows.sparkSession) == 0)
         .orderBy(draw)
         .limit(MAX_CUTS)
         .groupBy(*keys)

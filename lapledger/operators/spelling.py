@@ -13,6 +13,8 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapledger.runtime import shuffle_partitions
+
 MAX_EDITS = 2
 SEGMENTS = 8
 
@@ -41,7 +43,10 @@ def _each(pairs: Sequence[tuple[int, int]], *names: str) -> Column:
 def _signatures(
     texts: DataFrame, keys: Sequence[str], shifts: Sequence[tuple[int, int]]
 ) -> DataFrame:
-    """One key per pair of spoilt segments and per change in length that each may have had."""
+    """One key per pair of spoilt segments and per change in length that each may have had.
+
+    The texts are spread out first, as Spark would size the tasks by the texts and not their keys.
+    """
     first, second = F.col("first"), F.col("second")
     early, total = F.col("early_shift"), F.col("early_shift") + F.col("late_shift")
     length = F.col("listed_length")
@@ -63,6 +68,7 @@ def _signatures(
     return (
         texts.select(*keys, "text")
         .distinct()
+        .repartition(shuffle_partitions(texts.sparkSession), "text")
         .select("*", _each(shifts, "early_shift", "late_shift"))
         .withColumn("listed_length", F.length("text") - total)
         .where(length >= 0)

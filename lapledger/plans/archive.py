@@ -8,6 +8,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapledger.operators.joins import look_up
 from lapledger.operators.keyed import first_row_per_key
 from lapledger.operators.rankings import list_entries
 from lapledger.sources.tables import matching, read_for_decoding, read_input
@@ -93,6 +94,6 @@ class Archive:
         """One track per season and circuit, so that a circuit listed twice doubles no meeting."""
         return first_row_per_key(self.tracks, ["season_id", "circuit_key"], "track_id")
 
-    def meetings_with_track(self) -> DataFrame:
-        """The meetings with their track's columns. Those without a track drop out."""
-        return self.race_results.join(self.circuits(), ["season_id", "circuit_key"])
+    def meetings_with_track(self, how: str = "inner") -> DataFrame:
+        """The meetings with their track's columns. By default those without a track drop out."""
+        return look_up(self.race_results, self.circuits(), ["season_id", "circuit_key"], how)

@@ -14,8 +14,9 @@ _CAREER_ORDER = ["date", "season_id", "race_id", "position"]
 
 
 def recent_form(archive: Archive) -> DataFrame:
-    """At every start: the previous finish, the mean of the last five and the run of points finishes."""
-    starts = stage(archive.with_driver(archive.race_entries()).select("driver_name", *_CAREER_ORDER))
+    """At every start: the previous finish, the mean of the last five and the scoring streak."""
+    starts = archive.with_driver(archive.race_entries())
+    starts = stage(starts.select("driver_name", *_CAREER_ORDER))
     position = F.col("position")
     career = scan(
         starts,
@@ -39,7 +40,7 @@ def recent_form(archive: Archive) -> DataFrame:
 
 
 def team_stints(archive: Archive) -> DataFrame:
-    """Each driver's unbroken spells with one team, valid from the first race until the next spell."""
+    """Each driver's unbroken spells with one team, each valid until the next one begins."""
     starts = archive.with_names(archive.race_entries())
     starts = stage(starts.select("driver_name", "constructor_name", *_CAREER_ORDER))
     return collapse_runs(starts, ["driver_name"], _CAREER_ORDER, "constructor_name").select(

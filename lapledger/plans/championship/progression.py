@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from lapledger.functions.ranked_lists import driver_ids
 from lapledger.functions.scoring import POINTS_SCALE, points
+from lapledger.operators.joins import look_up
 from lapledger.operators.ordered import following, running_sum, scan
 from lapledger.runtime import stage
 
 
 def championship_rounds(race_results: DataFrame) -> DataFrame:
-    """The meetings that have a finisher, with `round_no` by date and their `finishers` as ids.
+    """The meetings that have a finisher: `round_no` of `rounds` by date, and `finishers` as ids.
 
-    The result is staged, so the stored lists are decoded only once.
+    They are staged, so the stored lists are decoded only once.
     """
     meetings = race_results.select(
         "season_id", "race_id", "date", driver_ids("race_positions").alias("finishers")
@@ -25,24 +26,25 @@ def championship_rounds(race_results: DataFrame) -> DataFrame:
         ["date", "race_id"],
         round_no=running_sum(F.col("was_raced").cast("int")),
     )
-    return stage(numbered.where("was_raced").select("season_id", "round_no", "race_id", "finishers"))
+    raced = stage(numbered.where("was_raced").drop("was_raced", "date"))
+    lengths = raced.groupBy("season_id").agg(F.count("*").alias("rounds"))
+    return look_up(raced, lengths, ["season_id"])
 
 
 def round_scores(rounds: DataFrame, scale: Sequence[int] = POINTS_SCALE) -> DataFrame:
     """Each driver's `round_points` and best `position` in the rounds they finished."""
     position = F.col("index") + 1
     return (
-        rounds.select("season_id", "round_no", F.posexplode("finishers").alias("index", "driver_id"))
+        rounds.select("*", F.posexplode("finishers").alias("index", "driver_id"))
         .dropna(subset="driver_id")
-        .groupBy("season_id", "driver_id", "round_no")
-        .agg(F.sum(points(position, scale)).alias("round_points"), F.min(position).alias("position"))
+        .groupBy("season_id", "driver_id", "round_no", "rounds")
+        .agg(
+            F.sum(points(position, scale)).alias("round_points"),
+            F.min(position).alias("position"),
+        )
     )
 
 
-def season_lengths(rounds: DataFrame) -> DataFrame:
-    return rounds.groupBy("season_id").agg(F.count("*").alias("rounds"))
-
-
 def running_totals(rounds: DataFrame, scale: Sequence[int] = POINTS_SCALE) -> DataFrame:
     """Every driver's `total_points` after each round since their first.
 
@@ -59,8 +61,7 @@ def running_totals(rounds: DataFrame, scale: Sequence[int] = POINTS_SCALE) -> Da
     )
     holds_until = F.coalesce(F.col("next_race") - 1, "rounds")
     return (
-        totals.join(season_lengths(rounds), "season_id")
-        .withColumn("round_no", F.explode(F.sequence(raced, holds_until)))
+        totals.withColumn("round_no", F.explode(F.sequence(raced, holds_until)))
         .withColumn(
             "round_points", F.when(F.col("round_no") == raced, F.col("round_points")).otherwise(0)
         )
@@ -74,7 +75,7 @@ def standings_by_round(rounds: DataFrame, scale: Sequence[int] = POINTS_SCALE) -
     by_points = Window.partitionBy(*table).orderBy(F.desc("total_points"))
     return (
         running_totals(rounds, scale)
-        .join(rounds.drop("finishers"), table)
+        .join(rounds.select(*table, "race_id"), table)
         .select(
             *table,
             "driver_id",

@@ -95,9 +95,8 @@ def rollup(archive: Archive, scale: Sequence[int] = POINTS_SCALE) -> DataFrame:
         .groupBy("season_id", "year", "driver_id", "constructor_id")
         .agg(*[figure.alias(name) for name, figure in figures.items()])
     )
-    level = F.coalesce(
-        *[F.when(F.grouping_id() == _grouping_id(kept), name) for name, kept in _ROLLUP_LEVELS.items()]
-    )
+    levels = {_grouping_id(kept): name for name, kept in _ROLLUP_LEVELS.items()}
+    level = F.coalesce(*[F.when(F.grouping_id() == bits, name) for bits, name in levels.items()])
     totals = (
         archive.with_names(seasons)
         .groupingSets(list(_ROLLUP_LEVELS.values()), *_ROLLUP_COLUMNS)

@@ -40,9 +40,10 @@ def race_duels(fields: DataFrame) -> DataFrame:
 
 
 def records(archive: Archive) -> DataFrame:
-    """The record between every two drivers who have met, the first name in code point order first."""
+    """The record between every two drivers who have met, their names in code point order."""
     first_won = F.col("winner") < F.col("loser")
-    pair = F.least("winner", "loser").alias("driver1"), F.greatest("winner", "loser").alias("driver2")
+    names = ("winner", "loser")
+    pair = F.least(*names).alias("driver1"), F.greatest(*names).alias("driver2")
     return (
         race_duels(race_fields(archive))
         .groupBy(*pair)

@@ -5,7 +5,6 @@ outcomes cannot reach a feature or a coefficient.
 """
 
 from collections.abc import Iterable, Mapping
-from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
@@ -13,6 +12,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapledger.operators.joins import Lookup
 from lapledger.runtime import measured, stage
 
 # With fewer labelled rows than this, a simple rule does better than a fitted model.
@@ -56,7 +56,10 @@ def fold(*keys: str) -> Column:
 
 def with_features(rows: DataFrame, tables: Iterable[DataFrame]) -> DataFrame:
     """Join feature tables, each of which has its keys first and one feature last."""
-    return reduce(lambda joined, table: joined.join(table, table.columns[:-1], "left"), tables, rows)
+    joined = rows
+    for table in tables:
+        joined = Lookup(table, table.columns[:-1], asked=rows).join(joined, "left")
+    return joined
 
 
 def regress(rows: DataFrame, features: Mapping[str, Column], fallback: Column) -> DataFrame:

@@ -4,11 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.functions.scoring import PODIUM_PLACES
-from lapledger.plans.championship.progression import (
-    championship_rounds,
-    round_scores,
-    season_lengths,
-)
+from lapledger.plans.championship.progression import championship_rounds, round_scores
 from lapledger.plans.estimates.learning import (
     classify,
     fold,
@@ -77,15 +73,13 @@ def final_points(race_results: DataFrame) -> DataFrame:
     The model predicts points per remaining race. It pulls a lucky or unlucky first half towards
     what the finishing positions say about the driver's pace.
     """
-    rounds = championship_rounds(race_results)
     years = race_results.groupBy("season_id").agg(F.max("year").alias("year"))
-    seasons = season_lengths(rounds).join(years, "season_id")
     half, earned = F.col("half"), F.col("half_points")
     early = F.col("round_no") <= half
     halves = (
-        round_scores(rounds)
-        .join(seasons.withColumn("half", F.floor(F.col("rounds") / 2)), "season_id")
-        .groupBy("season_id", "driver_id", "year", "rounds", "half")
+        round_scores(championship_rounds(race_results))
+        .withColumn("half", F.floor(F.col("rounds") / 2))
+        .groupBy("season_id", "driver_id", "rounds", "half")
         .agg(
             F.sum(F.when(early, F.col("round_points"))).alias("half_points"),
             F.sum("round_points").alias("final_points"),
@@ -93,6 +87,7 @@ def final_points(race_results: DataFrame) -> DataFrame:
             F.avg(F.when(early, F.col("position"))).alias("mean_position"),
         )
         .where(F.col("finishes") > 0)
+        .join(years, "season_id")
     )
     remaining = F.col("rounds") - half
     rows = hold_out_last_year(halves, F.lit(True), (F.col("final_points") - earned) / remaining)

@@ -29,11 +29,12 @@ def constructors(feed_drivers: DataFrame) -> DataFrame:
 
 def driver_records(feed_drivers: DataFrame) -> DataFrame:
     """Every record of the drivers feed under the dimension's column names, repeats included."""
-    return feed_drivers.withColumnsRenamed({"driver_number": "driver_id", "full_name": "driver_name"})
+    names = {"driver_number": "driver_id", "full_name": "driver_name"}
+    return feed_drivers.withColumnsRenamed(names)
 
 
 def drivers(feed_drivers: DataFrame) -> DataFrame:
-    """Each car number's last record in a season, with the `constructor_id` of that record's team."""
+    """Each car number's last record in a season, with the `constructor_id` of its team."""
     numbered = driver_records(feed_drivers).where(F.col("driver_id").isNotNull())
     teams = constructors(feed_drivers).withColumnRenamed("constructor_name", "team_name")
     return (

@@ -70,4 +70,5 @@ def _records(downloads: DataFrame, kind: str, asked_by: str | None = None) -> Da
     records = response_elements(responses, kind).where("is_record")
     if asked_by:
         records = records.withColumn(asked_by, number)
-    return records.withColumnRenamed("element_no", "seq").drop("file_id", "request_key", "is_record")
+    records = records.drop("file_id", "request_key", "is_record")
+    return records.withColumnRenamed("element_no", "seq")

@@ -39,7 +39,7 @@ def unreadable_lists(race_results: DataFrame) -> DataFrame:
 def season_faults(archive: Archive) -> DataFrame:
     """Per season: repeated and trackless meetings, holes, empty lists and unknown ids."""
     meetings = (
-        archive.race_results.join(archive.circuits(), ["season_id", "circuit_key"], "left")
+        archive.meetings_with_track("left")
         .groupBy("season_id")
         .agg(
             F.count("*").alias("meetings"),

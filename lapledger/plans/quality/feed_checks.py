@@ -94,5 +94,6 @@ def _unlisted_cars(cars: DataFrame, feeds: Feeds) -> DataFrame:
         .distinct()
     )
     entrant = ["season_id", "driver_number"]
-    looked_up = cars.join(seasons, "session_key").join(_known(feeds.drivers, *entrant), entrant, "left")
+    entrants = _known(feeds.drivers, *entrant)
+    looked_up = cars.join(seasons, "session_key").join(entrants, entrant, "left")
     return _tally_not_found(looked_up.groupBy(*CAR, "count").agg(F.max("found").alias("found")))

@@ -82,7 +82,10 @@ def feed_against_files(
         race_lines.withColumn("car", plain_number("car_no").cast("long"))
         .dropna(subset=car)
         .groupBy(*car)
-        .agg(F.min_by("position", "line_id").alias("file_position"), F.min("line_id").alias("line_id"))
+        .agg(
+            F.min_by("position", "line_id").alias("file_position"),
+            F.min("line_id").alias("line_id"),
+        )
         .join(meetings.select("season_id").distinct(), "season_id")
     )
     official = plain_number("file_position")

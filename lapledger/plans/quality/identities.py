@@ -16,13 +16,16 @@ from pyspark.sql import functions as F
 from lapledger.functions.cells import file_year, has_text, plain_number
 from lapledger.functions.names import plain_spelling
 from lapledger.operators.graphs import connected_components
-from lapledger.operators.keyed import join_null_safe, stack, stack_labelled
+from lapledger.operators.joins import look_up
+from lapledger.operators.keyed import stack, stack_labelled
 from lapledger.operators.spelling import near_matches
 from lapledger.runtime import stage
 
 # A number that a season's files or feed give a name this often is no slip and no one-off drive.
 REGULAR_MENTIONS = 4
 
+_APPEARANCE = ("source", "season_id", "car_no", "name")
+
 
 def appearances(lines: DataFrame, feed_drivers: DataFrame, archive_drivers: DataFrame) -> DataFrame:
     """One row per source, season, car number and name as written."""
@@ -34,11 +37,13 @@ def appearances(lines: DataFrame, feed_drivers: DataFrame, archive_drivers: Data
             file_year("file_name").alias("year"),
         ),
         "feeds": feed_drivers.withColumnsRenamed({"driver_number": "car_no", "full_name": "name"}),
-        "archive": archive_drivers.withColumnsRenamed({"driver_id": "car_no", "driver_name": "name"}),
+        "archive": archive_drivers.withColumnsRenamed(
+            {"driver_id": "car_no", "driver_name": "name"}
+        ),
     }
     return (
         stack_labelled("source", sources)
-        .groupBy("source", "season_id", "car_no", "name")
+        .groupBy(*_APPEARANCE)
         .agg(
             F.count("*").alias("mentions"),
             F.max(F.when(has_text("country_code"), F.upper("country_code"))).alias("country_code"),
@@ -53,13 +58,15 @@ def resolve(seen: DataFrame, codes: DataFrame) -> DataFrame:
     """Give each of the `appearances` a `person_id`, with that person's usual name and country."""
     seen = stage(seen)
     families = _spelling_families(seen, codes).toDF("text", "family")
-    related = seen.join(families, "text", "left").withColumn("family", F.coalesce("family", "text"))
-    people = _part_by_number(stage(_fill_countries(related)))
-    person = F.to_json(F.struct("family", "country_code", "own_number"))
-    identified = stage(people.withColumn("person_id", F.md5(person)))
+    related = seen.join(families, "text", "left")
+    related = stage(related.withColumn("family", F.coalesce("family", "text")))
+    label = F.to_json(F.struct("family", "country_code"))
+    people = _part_by_number(stage(_fill_countries(related).withColumn("label", label)))
+    person_id = F.md5(F.concat_ws(" ", "label", "own_number"))
+    identified = stage(people.withColumn("person_id", person_id))
     names = _most_mentioned(identified, ["person_id"], F.trim("name"), "person_name")
-    return identified.join(names, "person_id").select(
-        "source", "season_id", "car_no", "name", "mentions", "person_id", "person_name", "country_code"
+    return look_up(identified, names, ["person_id"]).select(
+        *_APPEARANCE, "mentions", "person_id", "person_name", "country_code"
     )
 
 
@@ -67,8 +74,8 @@ def _spelling_families(seen: DataFrame, codes: DataFrame) -> DataFrame:
     coded = codes.where((F.col("kind") == "driver") & has_text("code"))
     clues = stack(
         [
-            seen.select("text", F.concat(F.lit("car "), "car_no").alias("clue")),
-            coded.select(plain_spelling("name").alias("text"), F.concat(F.lit("code "), "code").alias("clue")),
+            seen.selectExpr("text", "'car ' || car_no AS clue"),
+            coded.select(plain_spelling("name").alias("text"), F.expr("'code ' || code AS clue")),
         ]
     )
     clues = clues.dropna().distinct()
@@ -91,29 +98,27 @@ def _fill_countries(related: DataFrame) -> DataFrame:
     country = F.col("country_code")
     by_number = _most_mentioned(related, ["family", "car_no"], country, "of_number")
     by_family = _most_mentioned(related, ["family"], country, "of_family")
+    with_number = look_up(related, by_number, ["family", "car_no"], "left")
     return (
-        related.join(by_number, ["family", "car_no"], "left")
-        .join(by_family, "family", "left")
+        look_up(with_number, by_family, ["family"], "left")
         .withColumn("country_code", F.coalesce(country, "of_number", "of_family"))
         .drop("of_number", "of_family")
     )
 
 
 def _part_by_number(related: DataFrame) -> DataFrame:
-    """Add `own_number` where one name and country stands for several people; null elsewhere."""
-    namesakes = ["family", "country_code"]
-    regular = F.when(
-        (F.col("mentions") >= REGULAR_MENTIONS) | (F.col("source") == "archive"), F.col("car_no")
-    )
+    """Add `own_number` where a `label` stands for several people at once; null elsewhere."""
+    is_regular = (F.col("mentions") >= REGULAR_MENTIONS) | (F.col("source") == "archive")
+    regular = F.when(is_regular, F.col("car_no"))
     season_if_no_year = F.when(F.col("year").isNull(), F.col("season_id"))
     shared = (
-        related.groupBy(*namesakes, "year", season_if_no_year)
+        related.groupBy("label", "year", season_if_no_year)
         .agg((F.min(regular) != F.max(regular)).alias("is_shared"))
         .where("is_shared")
-        .select(*namesakes, "is_shared")
+        .select("label", "is_shared")
         .distinct()
     )
-    in_season = [*namesakes, "season_id"]
-    usual = _most_mentioned(related, in_season, F.col("car_no"), "usual_number")
-    marked = join_null_safe(join_null_safe(related, shared, namesakes, "left"), usual, in_season, "left")
-    return marked.withColumn("own_number", F.when(F.col("is_shared"), F.coalesce(regular, "usual_number")))
+    usual = _most_mentioned(related, ["label", "season_id"], F.col("car_no"), "usual_number")
+    with_usual = look_up(related, usual, ["label", "season_id"], "left")
+    own_number = F.when(F.col("is_shared"), F.coalesce(regular, "usual_number"))
+    return look_up(with_usual, shared, ["label"], "left").withColumn("own_number", own_number)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lapledger.functions.cells import has_text
 from lapledger.functions.names import ascii_folded
 from lapledger.operators.graphs import connected_components
+from lapledger.operators.joins import look_up
 from lapledger.operators.keyed import first_row_per_key, stack
 from lapledger.operators.spelling import near_matches
 from lapledger.plans.seasons.codes import name_codes
@@ -13,7 +14,9 @@ from lapledger.runtime import stage
 from lapledger.schemas import NAME_CELLS
 
 
-def uncoded_names(qualifying_lines: DataFrame, race_lines: DataFrame, codes: DataFrame) -> DataFrame:
+def uncoded_names(
+    qualifying_lines: DataFrame, race_lines: DataFrame, codes: DataFrame
+) -> DataFrame:
     """The names that load as UNKNOWN, why, and in how many lines and seasons they appear."""
     cells = [F.col(cell).alias(kind) for kind, cell in NAME_CELLS.items()]
     used = (
@@ -54,18 +57,16 @@ def tied_names(codes: DataFrame) -> DataFrame:
 
     Only a name with several codes joins codes together, so the graph is over those few codes.
     """
-    links = codes.where(has_text("name") & has_text("code")).select(
-        "kind", "name", F.struct("kind", "code").alias("node")
-    )
+    linking = codes.where(has_text("name") & has_text("code"))
+    links = linking.select("kind", "name", F.struct("kind", "code").alias("node")).distinct()
     first_codes = links.groupBy("kind", "name").agg(F.min("node").alias("first"))
-    components = connected_components(links.join(first_codes, ["kind", "name"]).select("node", "first"))
-    grouped = links.join(components, "node", "left").withColumn(
-        "component", F.coalesce("component", "node")
-    )
+    ties = look_up(links, first_codes, ["kind", "name"]).select("node", "first")
+    labelled = links.join(connected_components(ties), "node", "left")
+    grouped = stage(labelled.withColumn("component", F.coalesce("component", "node")))
     groups = grouped.groupBy("component").agg(
         F.min("node.code").alias("group_code"),
         F.count_distinct("name").alias("name_count"),
         F.count_distinct("node.code").alias("code_count"),
     )
     members = grouped.select("kind", "name", "component").distinct()
-    return members.join(groups, "component").drop("component")
+    return look_up(members, groups, ["component"]).drop("component")

@@ -54,7 +54,7 @@ def archive_integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def unnest_ranked_lists(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Decode the stored lists into one long table, and write the unreadable ones to `output_dir`."""
+    """Decode the stored lists into one long table; the unreadable ones go to `output_dir`."""
     meetings = Archive.read(spark, data_dir).race_results
     root = output_dir or run_folder(spark, "lists")
     report = ParquetTable(spark, root, archive_checks.UNREADABLE_LISTS)

@@ -8,9 +8,10 @@ of Chronopoulos and Gear (1989), which needs one join and one set of sums per st
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapledger.operators.joins import Joiner, resident
 from lapledger.operators.keyed import stack
 from lapledger.plans.archive import Archive
-from lapledger.runtime import measured, resident, stage
+from lapledger.runtime import measured, stage
 
 PENALTY = 20.0
 TOLERANCE = 0.002
@@ -54,12 +55,12 @@ def fit_effects(
         F.lit(0.0).alias("direction"),
         F.lit(0.0).alias("response"),
     )
-    with resident(links, *_UNKNOWN) as held:
-        solved = _solve(start, held, penalty, tolerance)
+    with resident(links, *_UNKNOWN) as links_from:
+        solved = _solve(start, links_from, penalty, tolerance)
     return solved.select(*_UNKNOWN, "entries", F.col("estimate").alias("expected_position"))
 
 
-def _solve(state: DataFrame, links: DataFrame, penalty: float, tolerance: float) -> DataFrame:
+def _solve(state: DataFrame, links_from: Joiner, penalty: float, tolerance: float) -> DataFrame:
     residual = F.col("residual")
     nudge = residual / (F.col("entries") + penalty)
     # The equations' matrix times the nudges: its diagonal gives the residual back.
@@ -68,7 +69,7 @@ def _solve(state: DataFrame, links: DataFrame, penalty: float, tolerance: float)
     for _ in range(MAX_STEPS):
         state, sums = measured(
             stage,
-            _add_partner_sums(state.withColumn("nudge", nudge), links),
+            _add_partner_sums(state.withColumn("nudge", nudge), links_from),
             fit=F.sum(residual * nudge),
             curvature=F.sum(product * nudge),
             error=F.max(F.abs(residual)) / penalty,
@@ -92,9 +93,9 @@ def _solve(state: DataFrame, links: DataFrame, penalty: float, tolerance: float)
     raise RuntimeError(f"the effects did not converge in {MAX_STEPS} steps")
 
 
-def _add_partner_sums(state: DataFrame, links: DataFrame) -> DataFrame:
+def _add_partner_sums(state: DataFrame, links_from: Joiner) -> DataFrame:
     """Add `from_partners`: the nudges of an unknown's partners, weighted by shared entries."""
-    sent = links.join(state.select(*_UNKNOWN, "nudge"), _UNKNOWN).selectExpr(
+    sent = links_from(state.select(*_UNKNOWN, "nudge")).selectExpr(
         "partner_kind AS kind", "partner_name AS name", "entries * nudge AS from_partners"
     )
     both = stack([state.drop("nudge"), sent])

@@ -13,6 +13,9 @@ RACE_WEIGHT = 16
 # A lead of this many rating points means odds of ten to one.
 TENFOLD_LEAD = 400
 
+_RACE = ("season_id", "race_id")
+_RATINGS_SCHEMA = "driver_name string, year int, races bigint, rating double"
+
 
 def yearly_ratings(archive: Archive) -> DataFrame:
     """Each driver's `rating` after every year in which they had rivals, with that year's `races`.
@@ -21,10 +24,10 @@ def yearly_ratings(archive: Archive) -> DataFrame:
     years run in turn.
     """
     entries = archive.with_driver(archive.race_entries())
-    entries = stage(entries.select("season_id", "race_id", "position", "driver_name", "year"), "year")
+    entries = stage(entries.select(*_RACE, "position", "driver_name", "year"), "year")
     years = sorted(row.year for row in entries.select("year").distinct().collect())
 
-    ratings = no_rows(entries.sparkSession, "driver_name string, year int, races bigint, rating double")
+    ratings = no_rows(entries.sparkSession, _RATINGS_SCHEMA)
     history = [ratings]
     for year in years:
         results = _score_races(entries.where(F.col("year") == year), ratings)
@@ -52,7 +55,7 @@ def _score_races(entries: DataFrame, ratings: DataFrame) -> DataFrame:
     rating = F.coalesce("rating", F.lit(START_RATING)).alias("rating")
     fields = (
         entries.join(ratings.select("driver_name", "rating"), "driver_name", "left")
-        .groupBy("season_id", "race_id")
+        .groupBy(*_RACE)
         .agg(F.collect_list(F.struct("driver_name", "position", rating)).alias("cars"))
     )
     car = F.col("car")

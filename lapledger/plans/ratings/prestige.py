@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapledger.operators.joins import look_up, resident
 from lapledger.operators.keyed import stack
 from lapledger.plans.archive import Archive
 from lapledger.plans.championship.rivalries import race_duels, race_fields
-from lapledger.runtime import measured, resident, stage, stage_counted
+from lapledger.runtime import measured, stage, stage_counted
 
 DAMPING = 0.85
 ITERATIONS = 20
@@ -24,15 +25,15 @@ def prestige(archive: Archive, iterations: int = ITERATIONS, damping: float = DA
 
     defeats = stage(race_duels(fields).groupBy("loser", "winner").count())
     totals = defeats.groupBy("loser").agg(F.sum("count").alias("total"))
-    shares = defeats.join(totals, "loser").select(
+    shares = look_up(defeats, totals, ["loser"]).select(
         "loser", "winner", (F.col("count") / F.col("total")).alias("share")
     )
     # A link to oneself that carries nothing keeps a driver who has beaten nobody in the table.
     idle = drivers.selectExpr("driver_name AS loser", "driver_name AS winner", "0D AS share")
-    with resident(stack([shares, idle]), "loser") as links:
+    with resident(stack([shares, idle]), "loser") as links_from:
         for _ in range(iterations):
             received = (
-                links.join(scores.toDF("loser", "score"), "loser")
+                links_from(scores.toDF("loser", "score"))
                 .groupBy(F.col("winner").alias("driver_name"))
                 .agg((damping * F.sum(F.col("score") * F.col("share"))).alias("score"))
             )

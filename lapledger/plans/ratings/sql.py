@@ -30,7 +30,8 @@ FROM (SELECT DISTINCT driver_name FROM archive_drivers) LEFT JOIN reached USING
 
 ELO_RATINGS = f"""
 WITH RECURSIVE cars AS MATERIALIZED (
-    SELECT season_id, race_id, position, driver_name, year, dense_rank() OVER (ORDER BY year) AS turn
+    SELECT season_id, race_id, position, driver_name, year,
+           dense_rank() OVER (ORDER BY year) AS turn
     {DRIVER_ENTRIES}
 ), ratings(turn, driver_name, races, rating) AS (
     SELECT DISTINCT 1::BIGINT, driver_name, 0::BIGINT, 1500::DOUBLE FROM cars

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapledger.runtime import resident, stage
+from lapledger.operators.joins import resident
+from lapledger.runtime import stage
 
 ITERATIONS = 20
 
@@ -19,19 +20,18 @@ def fit_strengths(duels: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
         "stack(2, driver1, driver2, driver1_ahead, driver2, driver1, driver2_ahead)"
         " AS (driver_name, opponent, won)",
     )
-    pairs = both_ways.groupBy("driver_name", "opponent").agg(
-        F.sum("met").alias("met"), F.sum("won").alias("won")
-    )
+    sums = F.sum("met").alias("met"), F.sum("won").alias("won")
+    pairs = stage(both_ways.groupBy("driver_name", "opponent").agg(*sums))
     own, other = F.col("own"), F.col("other")
     updated = (F.sum("won") + 1) / (2 / (F.max(own) + 1) + F.sum(F.col("met") / (own + other)))
     figures = F.sum("met").alias("duels"), F.sum("won").alias("wins")
 
-    with resident(pairs, "opponent") as held:
-        drivers = held.groupBy("driver_name").agg(*figures, F.lit(1.0).alias("strength"))
+    with resident(pairs, "opponent") as duels_against:
+        drivers = pairs.groupBy("driver_name").agg(*figures, F.lit(1.0).alias("strength"))
         for _ in range(iterations):
             strengths = drivers.select("driver_name", "strength")
             drivers = stage(
-                held.join(strengths.toDF("opponent", "other"), "opponent")
+                duels_against(strengths.toDF("opponent", "other"))
                 .join(strengths.toDF("driver_name", "own"), "driver_name")
                 .groupBy("driver_name")
                 .agg(*figures, updated.alias("strength"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lapledger.functions.cells import has_text
 from lapledger.operators.graphs import connected_components
+from lapledger.operators.joins import look_up, resident
 from lapledger.operators.keyed import stack
 from lapledger.plans.archive import Archive
 from lapledger.runtime import stage, stage_counted
@@ -19,15 +20,15 @@ _MAX_WAVES = 16
 
 def squads(drivers: DataFrame) -> DataFrame:
     """One row per `driver_name` and `squad`."""
-    in_team = drivers.where(has_text("team_name"))
-    return in_team.select("driver_name", F.concat_ws(" ", "season_id", "team_name").alias("squad")).distinct()
+    squad = F.concat_ws(" ", "season_id", "team_name").alias("squad")
+    return drivers.where(has_text("team_name")).select("driver_name", squad).distinct()
 
 
 def groups(drivers: DataFrame) -> DataFrame:
     """Each driver's group of everyone linked through teammates, and their own `teammates`."""
     members = stage(squads(drivers))
     anchors = members.groupBy("squad").agg(F.min("driver_name").alias("anchor"))
-    components = connected_components(members.join(anchors, "squad").select("driver_name", "anchor"))
+    components = connected_components(look_up(members, anchors, ["squad"]).drop("squad"))
     placed = stage(
         drivers.select("driver_name")
         .distinct()
@@ -38,9 +39,10 @@ def groups(drivers: DataFrame) -> DataFrame:
         F.min("driver_name").alias("group_name"), F.count("*").alias("group_size")
     )
     return (
-        placed.join(sizes, "component")
+        look_up(placed, sizes, ["component"])
         .join(count_teammates(members), "driver_name", "left")
-        .select("driver_name", "group_name", "group_size", F.zeroifnull("teammates").alias("teammates"))
+        .select("driver_name", "group_name", "group_size", "teammates")
+        .fillna(0, "teammates")
     )
 
 
@@ -51,13 +53,13 @@ def count_teammates(members: DataFrame) -> DataFrame:
     are listed, and those who are also in the largest one are left out.
     """
     sizes = members.groupBy("squad").agg(F.count("*").alias("size"))
-    largest = (
-        members.join(sizes, "squad")
+    largest = stage(
+        look_up(members, sizes, ["squad"])
         .groupBy("driver_name")
-        .agg(F.max_by("squad", F.struct("size", "squad")).alias("largest"), F.max("size").alias("size"))
+        .agg(F.max_by("squad", "size").alias("largest"), F.max("size").alias("size"))
     )
     elsewhere = (
-        members.join(largest, "driver_name")
+        look_up(members, largest, ["driver_name"])
         .where(F.col("squad") != F.col("largest"))
         .join(members.toDF("mate", "squad"), "squad")
         .join(members.toDF("mate", "largest"), ["mate", "largest"], "left_anti")
@@ -75,7 +77,7 @@ def winner_distances(archive: Archive) -> DataFrame:
     A breadth-first search from all winners at once. Each wave holds the drivers first reached at
     its distance, and the search ends with the first empty wave.
     """
-    members = stage(squads(archive.drivers))
+    members = squads(archive.drivers)
     winners = archive.with_driver(archive.race_entries().where(F.col("position") == 1))
     wave, size = stage_counted(
         winners.select("driver_name", F.col("driver_name").alias("nearest_winner")).distinct()
@@ -83,14 +85,15 @@ def winner_distances(archive: Archive) -> DataFrame:
     distance = 0
     reached = wave.withColumn("distance", F.lit(distance))
     nearest = F.min("nearest_winner").alias("nearest_winner")
-    while size:
-        distance += 1
-        touched = members.join(wave, "driver_name").groupBy("squad").agg(nearest)
-        newcomers = members.join(touched, "squad").join(reached, "driver_name", "left_anti")
-        wave, size = stage_counted(newcomers.groupBy("driver_name").agg(nearest))
-        reached = stack([reached, wave.withColumn("distance", F.lit(distance))])
-        if distance % _MAX_WAVES == 0:
-            reached = stage(reached)
+    with resident(members, "driver_name") as squads_of, resident(members, "squad") as members_of:
+        while size:
+            distance += 1
+            touched = squads_of(wave).groupBy("squad").agg(nearest)
+            met = members_of(touched).groupBy("driver_name").agg(nearest)
+            wave, size = stage_counted(met.join(reached, "driver_name", "left_anti"))
+            reached = stack([reached, wave.withColumn("distance", F.lit(distance))])
+            if distance % _MAX_WAVES == 0:
+                reached = stage(reached)
     everyone = archive.drivers.select("driver_name").distinct()
     return everyone.join(reached, "driver_name", "left").select(
         "driver_name", "distance", "nearest_winner"

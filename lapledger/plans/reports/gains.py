@@ -10,6 +10,7 @@ from lapledger.plans.archive import Archive
 DEFAULT_TRACK = "Monaco"
 TOP_COUNT = 10
 
+_NAMES = ("driver_name", "constructor_name")
 _POSITIONS = ("quali_position", "race_position", "positions_gained")
 
 
@@ -26,14 +27,14 @@ def changes_at_track(archive: Archive, track: str = DEFAULT_TRACK) -> DataFrame:
     meetings = archive.meetings_with_track().where(F.col("track_name") == track)
     return (
         _changes(archive, meetings)
-        .select("season_id", "race_id", "track_name", "driver_name", "constructor_name", *_POSITIONS)
+        .select("season_id", "race_id", "track_name", *_NAMES, *_POSITIONS)
         .orderBy("quali_position", "season_id", "race_id", "race_position")
     )
 
 
 def largest_gains(archive: Archive, count: int = TOP_COUNT) -> DataFrame:
     """The `count` largest gains in a single race, ties broken by the names."""
-    names = ("driver_name", "constructor_name", "track_name")
+    names = (*_NAMES, "track_name")
     return (
         _changes(archive, archive.meetings_with_track())
         .select(*names, *_POSITIONS)

@@ -17,8 +17,9 @@ def list_elements(column: str) -> str:
         FROM (SELECT *, {json_elements(column)} AS elements FROM archive_results))"""
 
 
-QUALIFYING_ENTRIES = f"FROM ({list_elements('quali_positions')}) WHERE json_type(element) = 'OBJECT'"
-RACE_ENTRIES = f"FROM ({list_elements('race_positions')}) WHERE json_type(element) = 'OBJECT'"
+_IS_ENTRY = "json_type(element) = 'OBJECT'"
+QUALIFYING_ENTRIES = f"FROM ({list_elements('quali_positions')}) WHERE {_IS_ENTRY}"
+RACE_ENTRIES = f"FROM ({list_elements('race_positions')}) WHERE {_IS_ENTRY}"
 DRIVER_ENTRIES = f"FROM ({RACE_ENTRIES}) JOIN archive_drivers USING (season_id, driver_id)"
 NAMED_ENTRIES = f"{DRIVER_ENTRIES} JOIN archive_constructors USING (season_id, constructor_id)"
 

@@ -31,7 +31,8 @@ def entries_of(files: SeasonFiles) -> DataFrame:
     fact = F.struct("file_id", "line_id", "year", "constructor_code", "position", "starting_grid")
     is_race = F.col("fact_table") == RACE_RESULTS.name
     both = facts.groupBy(*ENTRY_KEY).agg(
-        F.min(F.when(~is_race, fact)).alias("qualifying"), F.min(F.when(is_race, fact)).alias("race")
+        F.min(F.when(~is_race, fact)).alias("qualifying"),
+        F.min(F.when(is_race, fact)).alias("race"),
     )
     race, latest = F.col("race"), F.coalesce("race", "qualifying")
     status = (
@@ -41,6 +42,7 @@ def entries_of(files: SeasonFiles) -> DataFrame:
         .when(race.position == "DQ", DISQUALIFIED)
         .otherwise("other")
     )
+    gains = {"positions_gained": places_gained(), "grid_gain": places_gained("starting_grid")}
     return both.select(
         *ENTRY_KEY,
         latest.year.alias("year"),
@@ -49,7 +51,7 @@ def entries_of(files: SeasonFiles) -> DataFrame:
         race.starting_grid.alias("starting_grid"),
         rank("race.position").alias("race_position"),
         status.alias("race_status"),
-    ).withColumns({"positions_gained": places_gained(), "grid_gain": places_gained("starting_grid")})
+    ).withColumns(gains)
 
 
 def stored_names(codes: DataFrame, kind: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapledger.functions.timing import gap_ms, lap_time_ms, laps_down, race_time_ms
+from lapledger.operators.joins import look_up
 from lapledger.operators.keyed import first_row_per_key
 
 SEGMENTS = ("q1", "q2", "q3")
@@ -18,13 +19,14 @@ _MEETING = ["season_id", "track"]
 
 def qualifying_gaps(lines: DataFrame) -> DataFrame:
     """Each line's segment times and best lap, and its gap to the best lap of the meeting."""
+    times = [lap_time_ms(segment).alias(f"{segment}_ms") for segment in SEGMENTS]
     timed = (
         lines.dropna(subset="track")
-        .select("line_id", *_MEETING, "driver", *[lap_time_ms(q).alias(f"{q}_ms") for q in SEGMENTS])
+        .select("line_id", *_MEETING, "driver", *times)
         .withColumn("best_ms", F.least(*[f"{segment}_ms" for segment in SEGMENTS]))
     )
     fastest = timed.groupBy(*_MEETING).agg(F.min("best_ms").alias("fastest_ms"))
-    return timed.join(fastest, _MEETING, "left").select(
+    return look_up(timed, fastest, _MEETING, "left").select(
         *timed.columns, (F.col("best_ms") - F.col("fastest_ms")).alias("gap_ms")
     )
 
@@ -52,7 +54,7 @@ def finish_times(lines: DataFrame) -> DataFrame:
         .when(mark.isin("DNF", "DNS", "DSQ"), mark)
         .otherwise("unknown")
     )
-    return decoded.join(winners, _MEETING, "left").select(
+    return look_up(decoded, winners, _MEETING, "left").select(
         "line_id",
         outcome.alias("outcome"),
         "laps_down",

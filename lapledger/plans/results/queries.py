@@ -9,7 +9,7 @@ from lapledger.sources.tables import read_input
 
 
 def meeting_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per driver and meeting, with qualifying, grid and race positions and places gained."""
+    """One row per driver and meeting: qualifying, grid and race positions, and places gained."""
     return entries.entries_of(SeasonFiles.read(spark, data_dir))
 
 

@@ -51,7 +51,8 @@ WHERE position IS NOT NULL GROUP BY ALL"""
 MEETINGS_FROM_FILES = f"""
 WITH entries AS ({MEETING_ENTRIES}),
 ids AS (
-    SELECT season_id, kind, code, row_number() OVER (PARTITION BY season_id, kind ORDER BY code) AS id
+    SELECT season_id, kind, code,
+           row_number() OVER (PARTITION BY season_id, kind ORDER BY code) AS id
     FROM (SELECT DISTINCT season_id, unnest(['track', 'driver', 'constructor']) AS kind,
                  unnest([track_code, driver_code, constructor_code]) AS code FROM entries)
     JOIN ({CODE_DIMENSIONS}) USING (kind, code)
@@ -134,8 +135,8 @@ SELECT line_id,
             WHEN time_retired[:3] IN ('DNF', 'DNS', 'DSQ') THEN time_retired[:3]
             ELSE 'unknown' END AS outcome,
        laps_down, if(own IS NULL, behind, 0) AS gap_ms,
-       coalesce(own, behind + arg_min(own, line_id) OVER (PARTITION BY season_id, track)) AS total_ms
-FROM decoded"""
+       coalesce(own, behind + arg_min(own, line_id) OVER meeting) AS total_ms
+FROM decoded WINDOW meeting AS (PARTITION BY season_id, track)"""
 
 TEAMMATE_PACE_GAPS = f"""
 WITH cars AS (

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.functions.cells import or_unknown
-from lapledger.operators.keyed import first_row_per_key, join_null_safe
+from lapledger.operators.joins import Lookup
+from lapledger.operators.keyed import first_row_per_key
 from lapledger.operators.validation import Screened, screen
 from lapledger.schemas import NAME_CELLS
 
@@ -32,20 +33,22 @@ def name_codes(codes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 def with_codes(lines: DataFrame, codes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Add `track_code`, `driver_code` and `constructor_code`; UNKNOWN where there is none.
 
-    The lookup has one row per kind and name, so no line is dropped or doubled. All three joins share
-    it. Spark broadcasts it while it is small, and otherwise splits the partitions of hot names.
+    The three joins share one lookup. It has one row per kind and name, so no line is dropped or
+    doubled.
     """
-    lookup = name_codes(codes, scope).select(*scope, _lookup_key(F.col("kind"), "name"), "code")
-    for kind, cell in NAME_CELLS.items():
-        asked = lines.select("*", _lookup_key(F.lit(kind), cell))
-        found = asked.join(lookup, [*scope, "lookup_key"], "left")
+    keys = {kind: _lookup_key(F.lit(kind), cell) for kind, cell in NAME_CELLS.items()}
+    listed = name_codes(codes, scope).withColumn("key", _lookup_key(F.col("kind"), "name"))
+    asked = lines.withColumn("key", F.explode(F.array(*keys.values())))
+    lookup = Lookup(listed.select(*scope, "key", "code"), [*scope, "key"], asked)
+    for kind, key in keys.items():
+        found = lookup.join(lines.withColumn("key", key), "left")
         lines = found.select(*lines.columns, or_unknown("code").alias(f"{kind}_code"))
     return lines
 
 
 def _lookup_key(kind: Column, name: str) -> Column:
     """A null name gives the bare kind, so it matches a listed null name and no other."""
-    return F.concat_ws(":", kind, name).alias("lookup_key")
+    return F.concat_ws(":", kind, name)
 
 
 def file_pairs(codes: DataFrame) -> DataFrame:

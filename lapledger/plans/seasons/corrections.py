@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapledger.operators.joins import look_up
 from lapledger.operators.keyed import first_row_per_key, stack
 from lapledger.runtime import measured
 from lapledger.schemas import TableSpec
@@ -47,18 +48,12 @@ def merge_editions(table: VersionedTable, downloads: DataFrame) -> MergeCounts:
     """
     stored = table.read()
     applied = stored.groupBy("season_id").agg(F.max("edition").alias("applied"))
-    editions = (
-        successful(downloads, ["race"])
-        .join(applied, "season_id", "left")
-        .where(F.col("applied").isNull() | (F.col("file_id") > F.col("applied")))
+    editions = look_up(successful(downloads, ["race"]), applied, ["season_id"], "left").where(
+        F.col("applied").isNull() | (F.col("file_id") > F.col("applied"))
     )
     newest = editions.groupBy("season_id").agg(F.max("file_id").alias("edition"))
-    history = stack([stored.join(newest, "season_id", "left_semi"), _edition_entries(editions)])
-    merged = (
-        _fold(history)
-        .join(newest, "season_id")
-        .withColumn("withdrawn", F.col("last_file_id") < F.col("edition"))
-    )
+    history = stack([stored.drop("edition"), _edition_entries(editions)])
+    merged = _fold(look_up(history, newest, ["season_id"]))
 
     was_withdrawn, withdrawn = F.col("was_withdrawn"), F.col("withdrawn")
     _, figures = measured(
@@ -98,13 +93,14 @@ def _fold(history: DataFrame) -> DataFrame:
     earlier = F.lag(content).over(Window.partitionBy(*_ENTRY).orderBy("last_file_id"))
     return (
         history.withColumn("differs", F.coalesce(earlier != content, F.lit(False)))
-        .groupBy(*_ENTRY)
+        .groupBy(*_ENTRY, "edition")
         .agg(
             F.max_by("position", "last_file_id").alias("position"),
             F.max_by("team", "last_file_id").alias("team"),
             F.min("first_file_id").alias("first_file_id"),
             F.max("last_file_id").alias("last_file_id"),
             (F.sum("revisions") + F.count_if("differs")).alias("revisions"),
+            (F.max("last_file_id") < F.col("edition")).alias("withdrawn"),
             F.bool_or("differs").alias("revised"),
             F.bool_or("withdrawn").alias("was_withdrawn"),
         )

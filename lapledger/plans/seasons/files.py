@@ -15,6 +15,7 @@ from lapledger.plans.seasons.codes import with_codes
 from lapledger.runtime import run_together, stage
 from lapledger.schemas import (
     FACT_TABLES,
+    NAME_CELLS,
     QUALIFYING_CELLS,
     QUALIFYING_RESULTS,
     RACE_CELLS,
@@ -39,10 +40,11 @@ def read_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def screen_lines(lines: DataFrame, spec: TableSpec) -> Screened:
-    """Give lines a fact table's types and their `year`; reject those that do not convert."""
+    """Reduce lines to their names and a fact table's typed columns; reject what does not fit."""
     accepted, rejected = screen(lines, type_faults(lines, spec))
     typed = accepted.withColumns({**conversions(lines, spec), "year": file_year("file_name")})
-    return Screened(typed, rejected)
+    needed = {*spec.columns, *NAME_CELLS.values()}
+    return Screened(typed.select([name for name in typed.columns if name in needed]), rejected)
 
 
 @dataclass(frozen=True)
@@ -109,13 +111,7 @@ class SeasonFiles:
 
     def facts(self) -> DataFrame:
         """What a load would store in each `fact_table`, without ids and still with the names."""
-        shared = ["file_id", "line_id", "season_id", "year", "track", "driver", "team", "position"]
-        tables = {
-            spec.name: self.lines(spec).accepted.select(
-                *shared, *({"starting_grid"} & set(spec.columns))
-            )
-            for spec in FACT_TABLES
-        }
+        tables = {spec.name: self.lines(spec).accepted for spec in FACT_TABLES}
         return self.coded(stack_labelled("fact_table", tables))
 
 

@@ -14,7 +14,7 @@ from lapledger.plans.seasons.codes import dimension, file_pairs, pair_faults, sc
 from lapledger.plans.seasons.files import SeasonFiles
 from lapledger.plans.seasons.store import REJECTED_CODES, REJECTED_LINES, SeasonStore
 from lapledger.runtime import checkpoint, measured, run_together
-from lapledger.schemas import DIMENSIONS, FACT_TABLES, QUALIFYING_RESULTS, RACE_RESULTS, TableSpec
+from lapledger.schemas import DIMENSIONS, QUALIFYING_RESULTS, RACE_RESULTS, TableSpec
 
 logger = logging.getLogger(__name__)
 

@@ -68,7 +68,7 @@ def load_code_dimensions(
 def insert_new_codes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the dimensions, then add the codes that downloaded code files bring; stored rows win."""
+    """Store the dimensions, then add the new codes of downloaded code files; stored rows win."""
     store = _open_store(spark, output_dir)
     _, downloaded = run_together(
         spark,
@@ -165,7 +165,7 @@ def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_season_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read all result files, downloaded or in a folder, into one table tagged with file and year."""
+    """Read all result files, downloaded or in a folder, into one table with file and year."""
     return result_rows(read_downloads(spark, data_dir)).select(
         "file_id",
         F.col("line_id").alias("row_no"),

@@ -83,7 +83,7 @@ def meeting_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def position_slots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The filled slots of every session's ranked list, with the number of cars that claimed each."""
+    """The filled slots of every session's ranked list, and how many cars claimed each."""
     return position_holders(last_positions(read_input(spark, data_dir, "feed_positions")))
 
 

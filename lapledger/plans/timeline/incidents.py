@@ -14,11 +14,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapledger.operators.joins import look_up
 from lapledger.operators.keyed import first_row_per_key, stack
 from lapledger.plans.timeline.updates import CAR, is_bad_position, with_previous_position
 from lapledger.runtime import run_together, stage
 
 _MINUTE_MICROS = 60_000_000
+_TRACK_INCIDENTS = ("retirement", "stoppage")
 
 
 @dataclass(frozen=True)
@@ -71,7 +73,7 @@ def find_incidents(
             "session_key",
             "session_name",
             "incident",
-            F.when(incident.isin("retirement", "stoppage"), "track").otherwise("feed").alias("cause"),
+            F.when(incident.isin(*_TRACK_INCIDENTS), "track").otherwise("feed").alias("cause"),
             "driver_number",
             "started_at",
             "ended_at",
@@ -107,11 +109,11 @@ def _minutes(updates: DataFrame) -> DataFrame:
 def _retirements(steps: DataFrame, thresholds: Thresholds) -> DataFrame:
     position, held = F.col("position"), F.col("held")
     step = F.struct("recorded_at", "seq", "position")
-    peaks = steps.groupBy(*CAR).agg(F.max(F.when(held.isNull() | (position < held), step)).alias("peak"))
+    last_gain = F.max(F.when(held.isNull() | (position < held), step))
+    peaks = steps.groupBy(*CAR).agg(last_gain.alias("peak"))
     fields = peaks.groupBy("session_key").agg(F.count("*").alias("cars"))
     slides = (
-        steps.where(position > held)
-        .join(peaks, CAR)
+        look_up(steps.where(position > held), peaks, CAR)
         .where(step > F.col("peak"))
         .groupBy(*CAR)
         .agg(

@@ -51,7 +51,8 @@ def _interval_start(at: Column, length: int) -> Column:
 def _with_partners(moves: DataFrame, reach: int) -> DataFrame:
     """Add `partners`: the opposite moves of other cars over the same place within reach."""
     at, gains, block = F.col("at"), F.col("gains"), reach * _BLOCK_REACHES
-    blocks = F.array_distinct(F.array(*[_interval_start(at + side, block) for side in (-reach, reach)]))
+    edges = [_interval_start(at + side, block) for side in (-reach, reach)]
+    blocks = F.array_distinct(F.array(*edges))
 
     def opposite_moves(*group: str) -> Column:
         ordered = Window.partitionBy(*_CONTEST, "block", *group).orderBy(at)
@@ -82,8 +83,8 @@ def _rivals_passed(moves: DataFrame, reach: int) -> DataFrame:
     ticks = moves.groupBy(
         *_CONTEST, "driver_number", "gains", _interval_start(F.col("at"), reach).alias("tick")
     ).agg(F.min("at").alias("first"), F.max("at").alias("last"))
-    tick = F.col("tick")
-    passers = ticks.where("gains").withColumn("tick", F.explode(F.array(tick - reach, tick, tick + reach)))
+    neighbours = F.array(*[F.col("tick") + side for side in (-reach, 0, reach)])
+    passers = ticks.where("gains").withColumn("tick", F.explode(neighbours))
     passed = ticks.where("NOT gains").select(
         *_CONTEST, "tick", F.struct("driver_number", "first", "last").alias("rival")
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapledger.operators.joins import look_up
 from lapledger.operators.ordered import collapse_runs, running_max, scan
 from lapledger.plans.timeline.updates import CAR, TIME_ORDER, usable, usable_once
 
@@ -25,16 +26,19 @@ def leaders(updates: DataFrame) -> DataFrame:
     """Who led each session, in how many spells and for how long. The last lead runs to the end."""
     in_front = usable_once(updates.where(F.col("position") == 1))
     spells = collapse_runs(in_front, ["session_key"], TIME_ORDER, "driver_number")
+    start, end = F.unix_micros("first_at"), F.unix_micros("next_at")
+    cars = spells.groupBy(*CAR).agg(
+        F.sum(end - start).alias("ended_spells"),
+        F.max(F.when(end.isNull(), start)).alias("last_spell_start"),
+        F.count("*").alias("spells"),
+    )
     ends = usable(updates).groupBy("session_key").agg(F.max("recorded_at").alias("session_end"))
-    duration = F.unix_micros(F.coalesce("next_at", "session_end")) - F.unix_micros("first_at")
-    return (
-        spells.join(ends, "session_key")
-        .groupBy(*CAR)
-        .agg(
-            F.sum(duration).alias("lead_micros"),
-            F.count("*").alias("spells"),
-            F.bool_or(F.col("next_at").isNull()).alias("led_last"),
-        )
+    last_spell = F.unix_micros("session_end") - F.col("last_spell_start")
+    return cars.join(ends, "session_key").select(
+        *CAR,
+        (F.zeroifnull("ended_spells") + F.zeroifnull(last_spell)).alias("lead_micros"),
+        "spells",
+        last_spell.isNotNull().alias("led_last"),
     )
 
 
@@ -56,7 +60,7 @@ def quarter_snapshots(updates: DataFrame) -> DataFrame:
         for quarter, cutoff in cutoffs.items()
     ]
     return (
-        timed.join(spans, "session_key")
+        look_up(timed, spans, ["session_key"])
         .groupBy(*CAR, "start", "stop")
         .agg(F.array(*snapshots).alias("snapshots"))
         .select(*CAR, F.inline_outer("snapshots"))
@@ -70,11 +74,13 @@ def lateness(updates: DataFrame) -> DataFrame:
     timed = usable_once(updates).withColumn("at", F.unix_micros("recorded_at"))
     arrivals = scan(timed, ["session_key"], ["seq"], newest=running_max(F.col("at")))
     late_by = F.col("newest") - F.col("at")
+    last_delivered = F.max_by("position", "seq")
+    last_in_time = F.max_by("position", F.struct("at", "seq"))
     cars = arrivals.groupBy(*CAR).agg(
         F.count("*").alias("updates"),
         F.count_if(late_by > 0).alias("late"),
         F.max(late_by).alias("late_by"),
-        (F.max_by("position", "seq") != F.max_by("position", F.struct("at", "seq"))).alias("disputed"),
+        (last_delivered != last_in_time).alias("disputed"),
     )
     return cars.groupBy("session_key").agg(
         F.sum("updates").alias("updates"),

@@ -15,8 +15,23 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-# A cached partition with fewer rows than this costs more to schedule than to scan.
-_RESIDENT_ROWS = 50_000
+SLICE_ROWS_SETTING = "spark.lapledger.sliceRows"
+DEFAULT_SLICE_ROWS = 32_768
+
+
+def slice_rows(spark: SparkSession) -> int:
+    """About how many rows of one key may stay together before the key is split over tasks."""
+    return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -78,15 +93,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-@contextmanager
-def resident(rows: DataFrame, *keys: str) -> Iterator[DataFrame]:
-    """Hold `rows` partitioned by `keys`, so that a loop's joins move only their other side."""
-    staged, count = stage_counted(rows)
-    most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    with cached(staged.repartition(min(most, count // _RESIDENT_ROWS + 1), *keys)) as held:
-        yield held
-
-
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -86,7 +86,7 @@ def read_folder(spark: SparkSession, folder: str, expected: Sequence[str] = ())
     system = FileSystem(spark, folder)
     absent = [path for name in expected if not system.exists(path := f"{folder}/{name}")]
     if absent:
-        failures = spark.createDataFrame([(path, 404) for path in absent], "path string, status int")
+        failures = spark.range(1).select(F.explode(F.lit(absent)).alias("path"))
         files = files.unionByName(failures, allowMissingColumns=True)
 
     name = F.substring_index("path", "/", -1)

@@ -20,7 +20,7 @@ def time_range(batch: DataFrame, margin_micros: int = 0) -> Column:
 def first_arrivals(
     batch: DataFrame, seen: VersionedTable, batch_id: int, identity: Sequence[str]
 ) -> DataFrame:
-    """A batch's distinct rows, in the columns of `seen`, whose `identity` no earlier batch stored."""
+    """A batch's distinct rows, in the columns of `seen`, whose `identity` it does not hold yet."""
     earlier = seen.read(before=batch_id)
     if batch_id:
         earlier = earlier.where(time_range(batch))

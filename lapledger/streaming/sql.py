@@ -61,6 +61,6 @@ WITH marked AS (
 )
 SELECT session_key, min(recorded_at) AS started_at, max(recorded_at) AS ended_at,
        count(*) AS updates
-FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY session_key ORDER BY recorded_at) AS burst
-      FROM marked)
+FROM (SELECT *, count(*) FILTER (opens) OVER in_time AS burst
+      FROM marked WINDOW in_time AS (PARTITION BY session_key ORDER BY recorded_at))
 GROUP BY session_key, burst"""

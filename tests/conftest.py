@@ -1,10 +1,12 @@
 import os
+from contextlib import contextmanager
 
 import pytest
 
 from lapledger import build_session
-from lapledger.operators.ordered import SLICE_ROWS_SETTING
-from tests.tables import AwkwardTables, write_tables
+from lapledger.runtime import SLICE_ROWS_SETTING
+from tests.awkward import AwkwardTables
+from tests.tables import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -32,9 +34,19 @@ def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **AwkwardTables(seed=2).all())
 
 
-@pytest.fixture
-def tiny_slices(spark):
-    """Cut ordered groups every few rows, so that small inputs cross many slice boundaries."""
-    spark.conf.set(SLICE_ROWS_SETTING, "3")
-    yield
-    spark.conf.unset(SLICE_ROWS_SETTING)
+@pytest.fixture(scope="session")
+def as_if_huge(spark):
+    """A context in which small inputs take the routes of huge ones: sliced, salted, shuffled."""
+    settings = {SLICE_ROWS_SETTING: "5", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+    @contextmanager
+    def context():
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            for key in settings:
+                spark.conf.unset(key)
+
+    return context

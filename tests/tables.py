@@ -1,19 +1,14 @@
-"""Writing small input tables, and a set of them that is as awkward as the schemas allow.
+"""Writing the small inputs that tests build."""
 
-Every name, file and response here is made up for the tests, the corrupt ones on purpose.
-"""
-
-import csv
-import io
-import json
-import random
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 from lapledger.schemas import INPUT_SCHEMAS
 
+START = datetime(2030, 3, 1, 12, tzinfo=UTC)
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -21,31 +16,6 @@ _ARROW_TYPES = {
     "timestamp": pa.timestamp("us", "UTC"),
 }
 
-START = datetime(2030, 3, 1, 12, tzinfo=UTC)
-SEASONS = [7, 7, 8, 2**40]
-DRIVERS = ["Ada", "ada", "Ada ", "Bo", "Cy", 'D"i, Jr', "Zoé", "Zoé", "\U0001f3c1", "Ａ", "AD"]
-TEAMS = ["Red", "Red", "red", "Blue", "Blue", " ", "", "Grün, \"A\"", "Long " * 90]
-TRACKS = ["Monaco", "Monaco", "monaco", "Monaco ", "Alpha", "Béta", "Gamma"]
-CODES = ["AD", "BO", "CY", "DI", "EL", "FA", "GU", "Red", "UNKNOWN", "", None]
-POSITIONS = [*"123456", "10", "11", "007", "0", "NC", "NC", "DQ", "nc", " 1", "1\n", "12345", "٣"]
-GRID_SLOTS = [*"123456789", " 4 ", "+5", "-1", "0" * 30 + "7", "PL", "-", "", "1.0", "\t2", "2147483648"]
-LAP_TIMES = [
-    *("1:22.400", "01:22.4", "1:22:40", "1:21.999", "12:00.05", "0:59.001", "1:23.5"),
-    *("1:60.000", "123:00.0", "1:22.4000", " 1:22.4", "1:22.4\n", "0.00095", "DNF", ""),
-]
-FINISHES = [
-    *("1:35:26.931", "12:35:26.931", "59:01.002", "1:02.003", "1:60:00.000", "+1.500", "+12345.678"),
-    *("+123456.000", "+1.5", "+1 lap", "+12 laps", "+1234 laps", "DNF", "DNS (ill)", "DSQ", "dnf", ""),
-]
-FILE_NAMES = [
-    *("Formula1_2022.csv", "x_Formula1_2023_Formula1_2024.csv", "Formula1_20245.csv"),
-    *("Formula1_99_Formula1_2022.csv", "formula1_2025.csv"),
-]
-SESSION_NAMES = ["Qualifying", "Race", "Sprint Qualifying", "Race 2", "Qualifying Race", "race", None]
-BROKEN_JSON = ["", "null", "<html></html>", '{"driver_id":1}', '[{"driver_id":1},{"dri', "[] []", "[1]]"]
-ODD_ELEMENTS = [None, None, 3, "text", [1], {}, '{"driver_id":1,"driver_number":1}']
-ODD_NUMBERS = [None, "2", " 2", 1.0, 2.5, True, [1], {"id": 1}, 2**63]
-
 
 def write_files(folder, texts):
     """Write text files by relative path, and return the folder's path."""
@@ -64,181 +34,3 @@ def write_tables(folder, **tables):
         records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
         pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
     return str(folder)
-
-
-class AwkwardTables:
-    """Values drawn from small pools, so that keys clash, rows repeat and nulls turn up everywhere."""
-
-    def __init__(self, seed):
-        self.random = random.Random(seed)
-
-    def all(self):
-        return {name: getattr(self, name)() for name in INPUT_SCHEMAS}
-
-    def pick(self, values, nulls=0.08):
-        return None if self.random.random() < nulls else self.random.choice(values)
-
-    def numbered(self, rows):
-        """Put a unique id, with gaps of every size, before each row; then shuffle."""
-        numbered, last_id = [], -50
-        for row in rows:
-            last_id += self.random.choice([1, 1, 7, 2**45])
-            numbered.append((last_id, *row))
-        self.random.shuffle(numbered)
-        return numbered
-
-    def _lines(self, *pools):
-        pools = (TRACKS, POSITIONS, ["1", "2", "3", "04", "5", "x"], DRIVERS, TEAMS, *pools)
-        return self.numbered(
-            (
-                self.pick([*SEASONS, 9], 0),
-                self.pick(FILE_NAMES, 0),
-                *[self.pick(pool, nulls=1 if line % 40 == 0 else 0.08) for pool in pools],
-            )
-            for line in range(400)
-        )
-
-    def qualifying_lines(self):
-        return self._lines(LAP_TIMES, LAP_TIMES, LAP_TIMES, ["9"])
-
-    def race_lines(self):
-        return self._lines(GRID_SLOTS, ["50"], FINISHES, ["0", "25", "26", "0.5"], ["No"], LAP_TIMES)
-
-    def code_lines(self):
-        pools = {"driver": DRIVERS, "constructor": TEAMS, "track": TRACKS, "tyre": TEAMS}
-        return self.numbered(
-            (kind, self.pick(CODES, 0), self.pick(names))
-            for _ in range(18)
-            for kind, names in pools.items()
-        )
-
-    def _driver_record(self):
-        return self.pick(range(1, 7)), self.pick(DRIVERS), self.pick(TEAMS), self.pick(["XL", ""])
-
-    def _meeting_record(self):
-        return (
-            self.pick([2023, 2024]),
-            self.pick(range(100, 108)),
-            self.pick([10, 20, 30]),
-            self.pick(TRACKS),
-            self.pick(["Xland", "Ýland"]),
-            self.pick(["Town"]),
-            self.pick(["2030-03-01", "2030-04-01"]),
-        )
-
-    def feed_drivers(self):
-        return self.numbered((self.pick(SEASONS, 0), *self._driver_record()) for _ in range(50))
-
-    def feed_meetings(self):
-        return self.numbered((self.pick([*SEASONS, 5], 0), *self._meeting_record()) for _ in range(40))
-
-    def feed_sessions(self):
-        return self.numbered(
-            (self.pick(range(101, 110), 0), self.pick(range(1, 11)), self.pick(SESSION_NAMES))
-            for _ in range(45)
-        )
-
-    def feed_positions(self):
-        pauses = [0, 0, 1, 250_000, 500_000, 1_000_000, 1_000_001, -3_000_000] * 4
-        pauses += [600_000_000, 600_000_001, 31_000_000]
-        rows = []
-        for session, count in enumerate([900, 80, 80, 40, 40, 20, 9, 3, 1, 1, 1], start=2):
-            now = START
-            for _ in range(count):
-                now += timedelta(microseconds=self.random.choice(pauses))
-                position = self.pick([1, 1, 2, 2, 2, 3, 3, 4, 6, 12, 0, -1], 0.04)
-                rows.append((session, self.pick(range(1, 8), 0.04), position, self.pick([now], 0.04)))
-        rows = self.numbered([*rows, (20, None, 1, START), (21, 1, None, None)])
-        return rows + self.random.choices(rows, k=150)
-
-    def _csv(self, pools):
-        headers = [header for header in pools if self.random.random() < 0.93] + ["Checked"]
-        self.random.shuffle(headers)
-        text = io.StringIO()
-        writer = csv.writer(text, lineterminator=self.random.choice(["\n", "\r\n"]))
-        writer.writerow(headers)
-        for _ in range(self.random.choice([0, 12, 25, 25])):
-            row = [self.pick(pools.get(header, ["two\nlines", ""])) for header in headers]
-            writer.writerow(self.random.choice([row] * 9 + [row[:2], [], ["", ""], [*row, "extra"]]))
-        return text.getvalue().rstrip(self.random.choice(["", "\r\n"]))
-
-    def _json(self, make_record, most):
-        if self.random.random() < 0.12:
-            return self.random.choice(BROKEN_JSON)
-        elements = []
-        for _ in range(self.random.choice([0, most // 2, most, most, most])):
-            record = {
-                field: self.pick(ODD_NUMBERS) if type(value) is int and self.random.random() < 0.1 else value
-                for field, value in make_record().items()
-                if self.random.random() < 0.96
-            }
-            elements.append(self.pick(ODD_ELEMENTS) if self.random.random() < 0.1 else record)
-        return json.dumps(elements, indent=self.random.choice([None, 1]))
-
-    def landed_files(self):
-        names = {"Track": TRACKS, "Position": POSITIONS, "Driver": DRIVERS[:5], "Team": TEAMS}
-        dates = ["2030-03-01T12:00:00.123456+05:30", "2030-03-01T12:00:00Z", "2030-03-01T12:00:00"]
-        dates += ["2030-02-30T12:00:00Z", "soon"]
-
-        def record(table, make):
-            fields = [column.split()[0] for column in INPUT_SCHEMAS[table].split(",")]
-            return lambda: dict(zip(fields[2:], make()))
-
-        def session():
-            return {"session_key": self.pick([1, 2, 3]), "session_name": self.pick(SESSION_NAMES)}
-
-        def update():
-            position = self.pick([1, 2, 3, 5, 0, 2**31])
-            return {"driver_number": self.pick(range(1, 7)), "position": position, "date": self.pick(dates)}
-
-        race = {**names, "Starting Grid": GRID_SLOTS, "+1 Pt": ["No"], "Fastest Lap Time": LAP_TIMES}
-        requests = [
-            ("qualifying", [None], lambda: self._csv({**names, "Q1": LAP_TIMES})),
-            ("race", [None, None, "again"], lambda: self._csv(race)),
-            ("driver_codes", [None], lambda: self._csv({"Unique Code": [*CODES, "NEW"], "Driver Name": DRIVERS})),
-            ("constructor_codes", [None], lambda: self._csv({"Unique Code": CODES, "Constructor Name": TEAMS})),
-            ("track_codes", [None], lambda: self._csv({"Unique Code": CODES, "Track Name": TRACKS, "Driver Name": DRIVERS})),
-            ("drivers", [None, "1"], lambda: self._json(record("feed_drivers", self._driver_record), 12)),
-            ("meetings", [None], lambda: self._json(record("feed_meetings", self._meeting_record), 12)),
-            ("sessions", ["100", "101", "102", "0103", None], lambda: self._json(session, 6)),
-            ("position", ["1", "2", "+3", None], lambda: self._json(update, 14)),
-            ("weather", [None], lambda: self._csv({"Rain": ["yes"]})),
-        ]
-        rows = [
-            (season, kind, key, self.pick(FILE_NAMES, 0), self.pick([200] * 5 + [404]), START, self.pick([body()]))
-            for season in SEASONS + [1, 2]
-            for kind, keys, body in requests
-            for key in keys
-            for _ in range(self.random.randint(1, 2))
-        ]
-        self.random.shuffle(rows)
-        return self.numbered(rows)
-
-    def _per_season(self, count, make_row):
-        seasons = [1, 2, 3, 7, 2**41]
-        return [(season, number, *make_row()) for season in seasons for number in range(1, count + 1)]
-
-    def archive_constructors(self):
-        return self._per_season(4, lambda: [self.pick(TEAMS, 0)])
-
-    def archive_drivers(self):
-        loners = [(4, 1, "Ed", "Solo", None), (4, 2, "Flo", "Solo", None), (4, 3, "Gus", "", None)]
-        return loners + self._per_season(7, lambda: [self.pick(DRIVERS, 0), self.pick(TEAMS), None])
-
-    def archive_tracks(self):
-        return self._per_season(
-            6, lambda: [self.pick(TRACKS, 0), self.pick(["10", "20", "30", "010"], 0), self.pick(["Xland"]), None]
-        )
-
-    def archive_results(self):
-        def entry():
-            return {"driver_id": self.pick(range(1, 9), 0), "constructor_id": self.pick(range(1, 6), 0)}
-
-        def meeting():
-            year = self.pick([2014, 2015, 2018], 0)
-            keys = self.pick(["100", "101", "102"], 0), self.pick(["10", "20", "30", "40"], 0)
-            date = f"{year}-0{self.pick([3, 4], 0)}-01"
-            return *keys, date, year, self._json(entry, 8), self._json(entry, 13)
-
-        lone_driver = [(5, race, "1", "10", "2014", 2014, "[]", '[{"driver_id":1}]') for race in (1, 2, 3)]
-        return [*self._per_season(9, meeting), *lone_driver, (6, 1, "1", "10", "2014", 2014, "", "[null]")]

@@ -7,8 +7,8 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from lapledger.plans.estimates import queries, sketches
 from lapledger.plans.championship.sql import CHAMPIONSHIP_PROGRESSION
+from lapledger.plans.estimates import queries, sketches
 from lapledger.plans.results.sql import MEETING_ENTRIES, QUALIFYING_LAP_TIMES
 from tests.compare import as_tuples, assert_same_table, rows_of, run_sql
 
@@ -37,7 +37,7 @@ def test_distinct_drivers_are_close(spark, data_dir):
     exact = run_sql(
         data_dir,
         """SELECT track, count(*), count(DISTINCT driver) FROM race_lines
-        WHERE track NOTNULL AND driver NOTNULL GROUP BY ROLLUP (track) ORDER BY track NULLS FIRST""",
+        WHERE track NOTNULL AND driver NOTNULL GROUP BY ROLLUP (track) ORDER BY 1 NULLS FIRST""",
     )
     estimates = rows_of(queries.approx_track_drivers(spark, data_dir))
     for estimate, truth in zip(estimates, as_tuples(exact), strict=True):
@@ -64,7 +64,7 @@ def test_flooding_cars_stand_out_among_more_cars_than_a_sketch_holds(spark):
     # Of every 10,000 rows, car 1 sends 3,300, car 2 sends 21 and car 3 sends 9.
     updates = spark.range(1_000_000, numPartitions=300).selectExpr(
         "if(id % 10000 < 3330, -5, id) AS session_key",
-        "CASE WHEN id % 10000 < 3300 THEN 1 WHEN id % 10000 < 3321 THEN 2 ELSE 3 END AS driver_number",
+        "if(id % 10000 < 3300, 1, if(id % 10000 < 3321, 2, 3)) AS driver_number",
     )
     found = rows_of(sketches.flooding_cars(updates))
     assert [row[:2] for row in found] == [(-5, 1), (-5, 2)]

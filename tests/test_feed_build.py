@@ -170,10 +170,11 @@ def test_a_rerun_replaces_a_report_and_an_empty_one_keeps_its_columns(spark, arc
     assert written.columns == ["driver_name", "constructor_name", "podium_count"]
 
 
-def test_publishing_replaces_whole_seasons_and_quarantines_bad_rows(spark, feeds, archive, tmp_path):
+def test_publishing_replaces_seasons_and_quarantines_bad_rows(spark, feeds, archive, tmp_path):
     store = ArchiveStore(spark, str(tmp_path))
     store.replace_seasons(archive)
-    store.replace_seasons(Archive(lambda name: archive.table(name).withColumn("season_id", F.lit(9))))
+    other_season = Archive(lambda name: archive.table(name).withColumn("season_id", F.lit(9)))
+    store.replace_seasons(other_season)
 
     rebuilt = Archive.of(
         constructors=archive.constructors.limit(0),

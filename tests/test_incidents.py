@@ -34,7 +34,7 @@ SESSIONS = {
     "recovery Race": GRID + swaps(1, 20) + slide(1_200) + [(1_250, 3, 7), (1_250, 8, 8)],
     "stoppage Race": GRID + swaps(1, 20) + swaps(51, 70),
     "outage Race": GRID + swaps(1, 20) + [(3_060, 8, 4), (3_060, 4, 8)] + swaps(51, 70),
-    "corrupt Race": GRID + swaps(1, 20) + [(1_230, car, None) for car in range(1, 9)] + swaps(21, 40),
+    "corrupt Race": GRID + swaps(1, 20) + [(1_230, 5, None)] * 8 + swaps(21, 40),
     "late Race": GRID + swaps(1, 20) + swaps(23, 40) + [(1_270, car, car) for car in range(4, 9)],
 }
 

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapledger.operators import ordered
+from lapledger.runtime import DEFAULT_SLICE_ROWS, SLICE_ROWS_SETTING
 
 
 def sample_rows():
@@ -25,11 +26,11 @@ def in_order(rows):
     return groups
 
 
-@pytest.fixture(params=[1, 4, 50, ordered.DEFAULT_SLICE_ROWS])
+@pytest.fixture(params=[1, 4, 50, DEFAULT_SLICE_ROWS])
 def frame(spark, request):
-    spark.conf.set(ordered.SLICE_ROWS_SETTING, str(request.param))
+    spark.conf.set(SLICE_ROWS_SETTING, str(request.param))
     yield spark.createDataFrame(sample_rows(), "key string, at int, seq long, value int")
-    spark.conf.unset(ordered.SLICE_ROWS_SETTING)
+    spark.conf.unset(SLICE_ROWS_SETTING)
 
 
 def test_running_columns_do_not_depend_on_the_slices(frame):

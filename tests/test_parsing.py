@@ -50,7 +50,8 @@ def test_very_wide_and_very_long_csv_records_are_read_whole(spark):
 
 def test_only_one_complete_json_array_is_readable(spark):
     lengths = {" [ ] ": 0, "[1,null,[2],{}]\n": 4}
-    unreadable = ["", "null", "{}", '"[]"', "[1", "[1,]", "[1] x", "[1][2]", "[1],[2]", "[1]]", "[1]}"]
+    unreadable = ["", "null", "{}", '"[]"', "[1", "[1,]"]
+    unreadable += ["[1] x", "[1][2]", "[1],[2]", "[1]]", "[1]}"]
     unreadable += ["['a']", "[NaN]", "[01]", '[{"a":tru},{"a":2}]', "<html>[]</html>", None]
     unreadable += ['[1],"more":2', '[1],"closed":true}', '[1],"items":[2]']
     lengths |= dict.fromkeys(unreadable)
@@ -74,7 +75,8 @@ IDS = st.integers(-(2**63), 2**63 - 1)
 def test_a_ranked_list_survives_a_round_trip(spark, slots):
     entries = sorted((position, *ids) for position, ids in slots.items())
     rows = spark.createDataFrame(entries, "position int, driver_id long, constructor_id long")
-    stored = rows.agg(encode_list(collect_ranked(rows.position, F.struct(*ID_FIELDS))).alias("list"))
+    ranked = collect_ranked(rows.position, F.struct(*ID_FIELDS))
+    stored = rows.agg(encode_list(ranked).alias("list"))
     assert rows_of(list_entries(stored, "list")) == entries
 
 

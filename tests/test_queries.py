@@ -8,7 +8,6 @@ from contextlib import redirect_stdout
 import pytest
 
 from lapledger.cli import named_queries
-from lapledger.operators.ordered import SLICE_ROWS_SETTING
 from lapledger.plans.championship import queries as championship
 from lapledger.plans.championship import sql as championship_sql
 from lapledger.plans.feeds import queries as feeds
@@ -130,15 +129,14 @@ UNSCALABLE = re.compile(
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
-def data_dir(request, spark, data_root, awkward_dir, tmp_path_factory):
+def data_dir(request, as_if_huge, data_root, awkward_dir, tmp_path_factory):
     if request.param == "sample":
         yield f"{data_root}/sf0.001"
     elif request.param == "empty":
         yield write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(INPUT_SCHEMAS, ()))
     else:
-        spark.conf.set(SLICE_ROWS_SETTING, "5")
-        yield awkward_dir
-        spark.conf.unset(SLICE_ROWS_SETTING)
+        with as_if_huge():
+            yield awkward_dir
 
 
 @pytest.fixture(scope="module")

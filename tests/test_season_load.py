@@ -25,8 +25,13 @@ FILES = {
     "codes drivers.csv": "Driver Name,Unique Code\nAda,AD07\nBo,BO03\nCy,CY09\n",
     "codes tracks.csv": "\N{BYTE ORDER MARK}Unique Code,Track Name\nALPHAX,Alpha",
     "Formula1_2030_race.csv": (
-        "Track,Position,Driver,Team,Starting Grid\nAlpha,1,Ada,Red Racing,2\n"
-        "Alpha,2,Bo,red racing,1\n,,,,\nAlpha,NC,Cy,Green,3\nOmega,DQ,Zed,Blue,\nAlpha,3,Zed,Blue,PL\n"
+        "Track,Position,Driver,Team,Starting Grid\n"
+        "Alpha,1,Ada,Red Racing,2\n"
+        "Alpha,2,Bo,red racing,1\n"
+        ",,,,\n"
+        "Alpha,NC,Cy,Green,3\n"
+        "Omega,DQ,Zed,Blue,\n"
+        "Alpha,3,Zed,Blue,PL\n"
     ),
     "Formula1_2031_Race.csv": "Driver,Team,Track,Position\nBo,Blue,Alpha,1\n",
     "Formula1_2030_qualifying.csv": "Track,Position,Driver,Team\nAlpha,2,Ada,Red Works\n",
@@ -116,7 +121,8 @@ def test_season_folders_keep_their_own_codes(spark, tmp_path):
 
 
 def test_reports_run_on_season_files(files):
-    assert rows_of(driver_points(as_archive(files))) == [("Ada", "Red Works", 25), ("Bo", "Blue", 25)]
+    standings = driver_points(as_archive(files))
+    assert rows_of(standings) == [("Ada", "Red Works", 25), ("Bo", "Blue", 25)]
 
 
 def test_accounting_fails_when_the_tables_lack_rows(spark, store, awkward_dir):
