@@ -12,7 +12,7 @@ YEAR_PATTERN = r"Formula1_([0-9]{4})"
 
 def file_year(file_name: str | Column, pattern: str = YEAR_PATTERN) -> Column:
     """The year in a file name: the first group of the first match of `pattern`."""
-    return F.regexp_extract(file_name, pattern, 1).try_cast("int")
+    return F.nullif(F.regexp_extract(file_name, pattern, 1), F.lit("")).try_cast("int")
 
 
 def is_blank(cells: Iterable[str]) -> Column:

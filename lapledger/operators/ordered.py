@@ -14,13 +14,16 @@ are both bounded by `MAX_CUTS`, so they are broadcast. Any choice of cut points
 result.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lapledger.operators.keyed import join_null_safe
+from lapledger.operators.keyed import join_null_safe, stack
 from lapledger.runtime import checkpoint, measured, slice_rows
 
 MAX_CUTS = 65_535
@@ -42,62 +45,105 @@ class Running:
 
 
 def scan(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    drop_copies: bool = False,
+    **columns: Running,
 ) -> DataFrame:
     """Add `columns`, each computed per group of `keys` in ascending `order`.
 
-    `order` must tell the rows of a group apart. Without keys, the whole table is one group.
-    The cut points are picked at once, and `rows` is read up to three times in all, so stage it
-    first if it is costly to compute.
+    `order` must tell the rows of a group apart, except that with `drop_copies` a row may be
+    repeated and then counts once. Without keys, the whole table is one group. The cut points are
+    drawn at once, and `rows` is read several times, so stage it first if it is costly to compute.
     """
-    cuts, most_cuts = _cut_points(rows, keys, order)
-    if not most_cuts:
-        whole = Window.partitionBy(*(keys or ["_slice"])).orderBy(*order)
-        uncut = {name: each.merge(each.local(whole), F.lit(None)) for name, each in columns.items()}
-        return (rows if keys else _with_slice(rows, F.lit(0))).withColumns(uncut).drop("_slice")
-
-    group = [*keys, "_is_cut"]
-    within = Window.partitionBy(*group, "_slice").orderBy(*order)
-    across = Window.partitionBy(*group).orderBy("_slice")
-    local, summary, carry, merged = {}, [], {}, []
-    for name, each in columns.items():
-        local_name, carry_name = f"_local_{name}", f"_carry_{name}"
-        local[local_name] = each.local(within)
-        summary.append(each.summary(F.col(local_name), F.struct(*order)).alias(carry_name))
-        carry[carry_name] = each.carry(F.col(carry_name), across)
-        merged.append(each.merge(F.col(local_name), F.col(carry_name)).alias(name))
-
-    located = _attach(rows, cuts, keys) if keys else rows.withColumn("_cuts", cuts.scalar())
-    sliced = _find_slice(located, order, most_cuts).select(*rows.columns, "_is_cut", "_slice")
-    windowed = sliced.withColumns(local)
-    carries = windowed.where("_is_cut").groupBy(*group, "_slice").agg(*summary).withColumns(carry)
-    stitched = _attach(windowed, carries.drop("_is_cut"), [*keys, "_slice"])
-    return stitched.select(*rows.columns, *merged)
-
-
-def _cut_points(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> tuple[DataFrame, int]:
-    """The sorted `_cuts` of each group that drew several, and the most that any group has."""
-    draw = F.xxhash64(*keys, *order)
-    cuts = (
-        rows.select(*keys, *order)
-        .where(draw % slice_rows(rows.sparkSession) == 0)
-        .orderBy(draw)
+    return stack(scan_parts(rows, keys, order, drop_copies, **columns))
+
+
+def scan_parts(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    drop_copies: bool = False,
+    **columns: Running,
+) -> list[DataFrame]:
+    """The result of `scan`, with the short groups and the sliced ones apart.
+
+    The short ones are still partitioned by `keys`, so aggregating them needs no further shuffle.
+    """
+    cuts = _draw_cuts(rows, keys, order, drop_copies)
+    if drop_copies and cuts.hit_copies:
+        # No cut can part the copies of a row. There are many, so merge them on the map side first.
+        return scan_parts(rows.distinct(), keys, order, **columns)
+
+    def in_windows(part: DataFrame, group: Sequence[str]) -> DataFrame:
+        window = Window.partitionBy(*group).orderBy(*order)
+        if drop_copies:
+            is_copy = reduce(and_, [F.lag(name).over(window) == F.col(name) for name in order])
+            part = part.withColumn("_is_copy", is_copy).where("_is_copy IS NOT TRUE")
+        return part.withColumns({name: each.local(window) for name, each in columns.items()})
+
+    def whole(part: DataFrame, group: Sequence[str]) -> DataFrame:
+        no_carry = {f"_carry_{name}": F.lit(None) for name in columns}
+        return finished(in_windows(part, group).withColumns(no_carry))
+
+    def sliced(part: DataFrame) -> DataFrame:
+        located = _find_slice(part, order, cuts.most).select(*rows.columns, "_slice")
+        return finished(_with_carries(in_windows(located, [*keys, "_slice"]), keys, order, columns))
+
+    def finished(part: DataFrame) -> DataFrame:
+        merged = [
+            each.merge(F.col(name), F.col(f"_carry_{name}")).alias(name)
+            for name, each in columns.items()
+        ]
+        return part.select(*rows.columns, *merged)
+
+    if not cuts.most:
+        return [whole(rows, keys) if keys else whole(_with_slice(rows, F.lit(0)), ["_slice"])]
+    if not keys:
+        return [sliced(rows.withColumn("_cuts", cuts.points.scalar()))]
+    points = F.broadcast(cuts.points)
+    return [
+        whole(join_null_safe(rows, points, keys, "left_anti"), keys),
+        sliced(join_null_safe(rows, points, keys, "inner")),
+    ]
+
+
+class _Cuts(NamedTuple):
+    points: DataFrame
+    most: int
+    hit_copies: bool
+
+
+def _draw_cuts(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], has_copies: bool
+) -> _Cuts:
+    """The sorted `_cuts` of each group that drew several, and the `most` that any group has."""
+    # Copies draw separately, so that a row with very many of them turns up more than once.
+    lot = F.xxhash64(F.monotonically_increasing_id()) if has_copies else F.xxhash64(*keys, *order)
+    drawn = (
+        rows.select(*keys, F.struct(*order).alias("_place"), lot.alias("_lot"))
+        .where(F.col("_lot") % slice_rows(rows.sparkSession) == 0)
+        .orderBy("_lot")
         .limit(MAX_CUTS)
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
-        .where(F.size("_cuts") > 1)
+        .agg(F.sort_array(F.collect_set("_place")).alias("_cuts"), F.count("*").alias("_draws"))
+        .where(F.col("_draws") > 1)
     )
-    stored, figures = measured(checkpoint, cuts, most=F.max(F.size("_cuts")))
-    return stored, figures["most"] or 0
+    points, figures = measured(
+        checkpoint,
+        drawn,
+        most=F.zeroifnull(F.max(F.size("_cuts"))),
+        hit_copies=F.count_if(F.size("_cuts") < F.col("_draws")) > 0,
+    )
+    return _Cuts(points.drop("_draws"), **figures)
 
 
-def _find_slice(located: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:
-    """Add `_slice`, the number of the group's cut points at or before the row, and `_is_cut`."""
+def _find_slice(rows: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:
+    """Add `_slice`, the number of the group's `_cuts` at or before the row."""
     # A binary search, unrolled so that it stays in generated code and never copies the array.
     found = F.col("_found")
-    search = located.withColumns({"_found": F.lit(0), "_is_cut": F.col("_cuts").isNotNull()})
+    search = rows.withColumn("_found", F.lit(0))
     for bit in reversed(range(most_cuts.bit_length())):
         passed = F.get("_cuts", found + (2**bit - 1)) <= F.struct(*order)
         search = search.withColumn("_found", found + F.when(passed, 2**bit).otherwise(0))
@@ -109,8 +155,18 @@ def _with_slice(rows: DataFrame, number: Column) -> DataFrame:
     return rows.withColumn("_slice", F.explode(F.array(number)))
 
 
-def _attach(rows: DataFrame, bounded: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return join_null_safe(rows, F.broadcast(bounded), keys, "left")
+def _with_carries(
+    slices: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]
+) -> DataFrame:
+    """Add `_carry_<name>` for each column: what the group's other slices contribute to it."""
+    # Without keys, all the summaries, at most one more than there are cuts, form one group.
+    across = Window.partitionBy(*(keys or [F.col("_slice") >= 0])).orderBy("_slice")
+    summaries, carries = [], []
+    for name, each in columns.items():
+        summaries.append(each.summary(F.col(name), F.struct(*order)).alias(name))
+        carries.append(each.carry(F.col(name), across).alias(f"_carry_{name}"))
+    carried = slices.groupBy(*keys, "_slice").agg(*summaries).select(*keys, "_slice", *carries)
+    return join_null_safe(slices, F.broadcast(carried), [*keys, "_slice"], "left")
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:
@@ -226,7 +282,11 @@ def streak(holds: Column) -> Running:
 
 
 def collapse_runs(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    drop_copies: bool = False,
 ) -> DataFrame:
     """One row per maximal run of equal `value` in each group.
 
@@ -234,10 +294,13 @@ def collapse_runs(
     leading order column on a run's first and last row, and `next_at` is where the next run starts.
     """
     moment = F.col(order[0])
-    numbered = scan(rows, keys, order, run_no=run_number(F.col(value)), next_at=following(moment))
-    return numbered.groupBy(*keys, "run_no", value).agg(
-        F.count("*").alias("length"),
-        F.min(moment).alias("first_at"),
-        F.max(moment).alias("last_at"),
-        F.when(F.count("next_at") == F.count("*"), F.max("next_at")).alias("next_at"),
+    columns = {"run_no": run_number(F.col(value)), "next_at": following(moment)}
+    return stack(
+        part.groupBy(*keys, "run_no", value).agg(
+            F.count("*").alias("length"),
+            F.min(moment).alias("first_at"),
+            F.max(moment).alias("last_at"),
+            F.when(F.count("next_at") == F.count("*"), F.max("next_at")).alias("next_at"),
+        )
+        for part in scan_parts(rows, keys, order, drop_copies, **columns)
     )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lapledger.operators.joins import look_up
 from lapledger.operators.keyed import first_row_per_key, stack
 from lapledger.plans.timeline.updates import CAR, is_bad_position, with_previous_position
-from lapledger.runtime import run_together, stage
+from lapledger.runtime import stage
 
 _MINUTE_MICROS = 60_000_000
 _TRACK_INCIDENTS = ("retirement", "stoppage")
@@ -50,11 +50,9 @@ def find_incidents(
     `magnitude` is the places lost, the seconds of silence or the number of faulty updates.
     `driver_number` is set for retirements only.
     """
-    steps, minutes = run_together(
-        updates.sparkSession,
-        lambda: stage(with_previous_position(updates)),
-        lambda: stage(_minutes(updates)),
-    )
+    steps = stage(with_previous_position(updates))
+    corrupt = updates.dropna(subset="recorded_at").where(_is_corrupt()).distinct()
+    minutes = stage(_minutes(stack([steps, corrupt])))
     names = first_row_per_key(
         sessions.select("session_key", "seq", "session_name"), ["session_key"], "seq"
     )
@@ -86,23 +84,22 @@ def _is_race(name: Column) -> Column:
     return name.rlike("(?i)race|sprint") & ~name.rlike("(?i)qualifying|shootout")
 
 
+def _is_corrupt() -> Column:
+    return is_bad_position() | F.col("driver_number").isNull()
+
+
 def _minute() -> Column:
     return F.floor(F.unix_micros("recorded_at") / _MINUTE_MICROS).alias("minute")
 
 
 def _minutes(updates: DataFrame) -> DataFrame:
     """One row per session and minute, so that a window over a session is bounded by its length."""
-    return (
-        updates.dropna(subset="recorded_at")
-        .distinct()
-        .groupBy("session_key", _minute())
-        .agg(
-            F.min("recorded_at").alias("first_at"),
-            F.max("recorded_at").alias("last_at"),
-            F.count("*").alias("updates"),
-            F.count_if(is_bad_position() | F.col("driver_number").isNull()).alias("corrupt"),
-            F.min("seq").alias("first_seq"),
-        )
+    return updates.groupBy("session_key", _minute()).agg(
+        F.min("recorded_at").alias("first_at"),
+        F.max("recorded_at").alias("last_at"),
+        F.count("*").alias("updates"),
+        F.count_if(_is_corrupt()).alias("corrupt"),
+        F.min("seq").alias("first_seq"),
     )
 
 

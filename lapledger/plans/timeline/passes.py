@@ -1,26 +1,40 @@
 """Passes: one car moves up a place while another moves down to the place it left.
 
-Joining the two kinds of move would produce every pair within a second, which grows with the square
-of a session's update rate. Passes are counted with running totals instead, and rivals are found
-from one summary per car and second.
+Joining single moves would produce every pair within a second, which grows with the square of a
+session's update rate. So a car's moves over one place within one second are bundled into a row.
+Rows can then only multiply with the size of the field, and two bundles' pairs are counted without
+being listed.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.plans.timeline.updates import CAR, with_previous_position
 from lapledger.runtime import stage
 
 REACH_MICROS = 1_000_000
-# Moves are counted in blocks of this many reaches, plus one reach of the neighbouring blocks.
-_BLOCK_REACHES = 64
+# Moves meet within blocks of this many reaches. A gain near an edge also joins the next block.
+_BLOCK_REACHES = 8
 
-_CONTEST = ["session_key", "place"]
+_CONTEST = ["session_key", "place", "block"]
 
 
 def count_passes(updates: DataFrame, reach: int = REACH_MICROS) -> DataFrame:
     """Passes made and suffered, and distinct rivals passed, for moves at most `reach` apart."""
-    position, held = F.col("position"), F.col("held")
+    roles = passes_between(updates, reach).selectExpr(
+        "session_key",
+        "stack(2, passer, passes, NULL, passed, NULL, passes) AS (driver_number, made, suffered)",
+    )
+    return roles.groupBy(*CAR).agg(
+        F.zeroifnull(F.sum("made")).alias("passes_made"),
+        F.zeroifnull(F.sum("suffered")).alias("passes_suffered"),
+        F.count("made").alias("rivals_passed"),
+    )
+
+
+def passes_between(updates: DataFrame, reach: int = REACH_MICROS) -> DataFrame:
+    """The number of `passes` for each session, `passer` and `passed` car."""
+    position, held, at = F.col("position"), F.col("held"), F.col("at")
     moves = stage(
         with_previous_position(updates)
         .where(F.abs(position - held) == 1)
@@ -31,68 +45,47 @@ def count_passes(updates: DataFrame, reach: int = REACH_MICROS) -> DataFrame:
             F.unix_micros("recorded_at").alias("at"),
         )
     )
-    gains, partners = F.col("gains"), F.col("partners")
-    totals = (
-        _with_partners(moves, reach)
-        .where(partners > 0)
-        .groupBy(*CAR)
-        .agg(
-            F.sum(F.when(gains, partners).otherwise(0)).alias("passes_made"),
-            F.sum(F.when(~gains, partners).otherwise(0)).alias("passes_suffered"),
-        )
+    block = reach * _BLOCK_REACHES
+    in_reach = F.array_distinct(F.array(_floor(at - reach, block), _floor(at + reach, block)))
+    gains = _bundles(moves.where("gains").withColumn("block", F.explode(in_reach)), reach)
+    losses = _bundles(moves.where("NOT gains").withColumn("block", _floor(at, block)), reach)
+    return (
+        gains.toDF(*_CONTEST, "passer", "gained_at")
+        .join(losses.toDF(*_CONTEST, "passed", "lost_at").hint("merge"), _CONTEST)
+        .where(F.col("passer") != F.col("passed"))
+        .groupBy("session_key", "passer", "passed")
+        .agg(F.sum(_pairs_within(F.col("gained_at"), F.col("lost_at"), reach)).alias("passes"))
+        .where(F.col("passes") > 0)
     )
-    return totals.join(_rivals_passed(moves, reach), CAR, "left").fillna(0, "rivals_passed")
-
 
-def _interval_start(at: Column, length: int) -> Column:
-    return at - F.pmod(at, F.lit(length))
 
+def _floor(at: Column, step: int) -> Column:
+    return at - F.pmod(at, F.lit(step))
 
-def _with_partners(moves: DataFrame, reach: int) -> DataFrame:
-    """Add `partners`: the opposite moves of other cars over the same place within reach."""
-    at, gains, block = F.col("at"), F.col("gains"), reach * _BLOCK_REACHES
-    edges = [_interval_start(at + side, block) for side in (-reach, reach)]
-    blocks = F.array_distinct(F.array(*edges))
-
-    def opposite_moves(*group: str) -> Column:
-        ordered = Window.partitionBy(*_CONTEST, "block", *group).orderBy(at)
-
-        def within_reach(kind: Column) -> Column:
-            until_after, until_before = (
-                F.count_if(kind).over(ordered.rangeBetween(Window.unboundedPreceding, end))
-                for end in (reach, -reach - 1)
-            )
-            return until_after - until_before
-
-        return F.when(gains, within_reach(~gains)).otherwise(within_reach(gains))
 
+def _bundles(moves: DataFrame, reach: int) -> DataFrame:
+    """The times of each car's moves in a contest, one row for each stretch of one reach."""
     return (
-        moves.withColumn("block", F.explode(blocks))
-        .withColumn("nearby", opposite_moves())
-        .withColumn("partners", F.col("nearby") - opposite_moves("driver_number"))
-        .where(F.col("block") == _interval_start(at, block))
+        moves.repartition(*_CONTEST)
+        .groupBy(*_CONTEST, "driver_number", _floor(F.col("at"), reach).alias("stretch"))
+        .agg(F.collect_list("at"))
+        .drop("stretch")
     )
 
 
-def _rivals_passed(moves: DataFrame, reach: int) -> DataFrame:
-    """The distinct cars that each car has passed.
+def _pairs_within(ones: Column, others: Column, reach: int) -> Column:
+    """The number of pairs, one time from each array, that are at most `reach` apart."""
 
-    Time is cut into ticks of one reach. Two cars' moves in the same tick always meet, and in
-    neighbouring ticks they meet if their nearest moves do.
-    """
-    ticks = moves.groupBy(
-        *_CONTEST, "driver_number", "gains", _interval_start(F.col("at"), reach).alias("tick")
-    ).agg(F.min("at").alias("first"), F.max("at").alias("last"))
-    neighbours = F.array(*[F.col("tick") + side for side in (-reach, 0, reach)])
-    passers = ticks.where("gains").withColumn("tick", F.explode(neighbours))
-    passed = ticks.where("NOT gains").select(
-        *_CONTEST, "tick", F.struct("driver_number", "first", "last").alias("rival")
-    )
-    rival = F.col("rival")
-    return (
-        passers.join(passed, [*_CONTEST, "tick"])
-        .where(rival.driver_number != F.col("driver_number"))
-        .where((rival.first - F.col("last") <= reach) & (F.col("first") - rival.last <= reach))
-        .groupBy(*CAR)
-        .agg(F.count_distinct(rival.driver_number).alias("rivals_passed"))
+    def ranks(shift: int) -> Column:
+        # Merged into one order, with the lowest bit marking `ones`, an element's index is the
+        # number of `others` up to it plus a part that is the same for every shift.
+        marked = F.transform(ones, lambda at: (at + shift) * 2 + 1)
+        merged = F.sort_array(F.concat(marked, F.transform(others, lambda at: at * 2)))
+        indexes = F.transform(merged, lambda at, index: at.bitwiseAND(1) * index)
+        return F.aggregate(indexes, F.lit(0).cast("long"), lambda total, index: total + index)
+
+    widest = F.greatest(
+        F.array_max(ones) - F.array_min(others), F.array_max(others) - F.array_min(ones)
     )
+    every_pair = F.array_size(ones).cast("long") * F.array_size(others)
+    return F.when(widest <= reach, every_pair).otherwise(ranks(reach) - ranks(-reach - 1))

@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.operators.joins import look_up
-from lapledger.operators.ordered import collapse_runs, running_max, scan
-from lapledger.plans.timeline.updates import CAR, TIME_ORDER, usable, usable_once
+from lapledger.operators.keyed import stack
+from lapledger.operators.ordered import collapse_runs, running_max, scan_parts
+from lapledger.plans.timeline.updates import CAR, TIME_ORDER, usable
 
 _QUARTERS = (1, 2, 3, 4)
 
 
 def stints(updates: DataFrame) -> DataFrame:
     """The spans for which each car held each position. The last one has no end."""
-    return collapse_runs(usable_once(updates), CAR, TIME_ORDER, "position").select(
+    return collapse_runs(usable(updates), CAR, TIME_ORDER, "position", drop_copies=True).select(
         *CAR,
         F.col("run_no").alias("stint_no"),
         "position",
@@ -24,8 +25,8 @@ def stints(updates: DataFrame) -> DataFrame:
 
 def leaders(updates: DataFrame) -> DataFrame:
     """Who led each session, in how many spells and for how long. The last lead runs to the end."""
-    in_front = usable_once(updates.where(F.col("position") == 1))
-    spells = collapse_runs(in_front, ["session_key"], TIME_ORDER, "driver_number")
+    in_front = usable(updates).where(F.col("position") == 1)
+    spells = collapse_runs(in_front, ["session_key"], TIME_ORDER, "driver_number", drop_copies=True)
     start, end = F.unix_micros("first_at"), F.unix_micros("next_at")
     cars = spells.groupBy(*CAR).agg(
         F.sum(end - start).alias("ended_spells"),
@@ -71,8 +72,13 @@ def quarter_snapshots(updates: DataFrame) -> DataFrame:
 
 def lateness(updates: DataFrame) -> DataFrame:
     """Per session: updates that arrived behind a later one, and cars whose result that changes."""
-    timed = usable_once(updates).withColumn("at", F.unix_micros("recorded_at"))
-    arrivals = scan(timed, ["session_key"], ["seq"], newest=running_max(F.col("at")))
+    timed = usable(updates).withColumn("at", F.unix_micros("recorded_at"))
+    newest = running_max(F.col("at"))
+    parts = scan_parts(timed, ["session_key"], ["seq"], drop_copies=True, newest=newest)
+    return stack(map(_summarise_lateness, parts))
+
+
+def _summarise_lateness(arrivals: DataFrame) -> DataFrame:
     late_by = F.col("newest") - F.col("at")
     last_delivered = F.max_by("position", "seq")
     last_in_time = F.max_by("position", F.struct("at", "seq"))
