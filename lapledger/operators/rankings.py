@@ -25,10 +25,12 @@ def position_holders(finals: DataFrame, session: Sequence[str] = ("session_key",
     """The one driver who holds each position, and how many `claims` there were to it.
 
     A last position that is null or below 1 is no claim. In a clash, the driver who first appeared
-    later wins.
+    later wins. A session is down to one row per car here, so the shuffle is by session alone and
+    also serves the join or aggregate that follows.
     """
     return (
         finals.where(F.col("position") >= 1)
+        .repartition(*session)
         .groupBy(*session, "position")
         .agg(
             F.max_by("driver_number", "first_seq").alias("driver_number"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lapledger.filesystem import FileSystem
 from lapledger.functions.cells import file_year
 from lapledger.operators.ordered import row_number, scan
-from lapledger.sources.tables import read_input
+from lapledger.sources.tables import read_for_decoding
 
 CODE_KINDS = ("driver_codes", "constructor_codes", "track_codes")
 RESULT_KINDS = ("qualifying", "race")
@@ -56,7 +56,7 @@ def has_download_table(spark: SparkSession, folder: str) -> bool:
 def read_downloads(spark: SparkSession, folder: str) -> DataFrame:
     """The `landed_files` table of a data folder or, without one, the files in the folder."""
     if has_download_table(spark, folder):
-        return read_input(spark, folder, "landed_files")
+        return read_for_decoding(spark, folder, "landed_files", F.col("file_id"))
     return read_folder(spark, folder)
 
 

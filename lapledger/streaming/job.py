@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_SETTINGS_LOCK = Lock()
 
 
 class StreamJob(ABC):
@@ -59,9 +61,16 @@ class StreamJob(ABC):
         """Bring the tables up to date with one batch of the prepared stream."""
 
     def start(
-        self, inbox: str, available_now: bool = False, max_files_per_batch: int | None = None
+        self,
+        inbox: str,
+        available_now: bool = False,
+        max_files_per_batch: int | None = None,
+        state_partitions: int | None = None,
     ) -> StreamingQuery:
-        """Follow `inbox` from the saved progress on. With `available_now`, stop once caught up."""
+        """Follow `inbox` from the saved progress on. With `available_now`, stop once caught up.
+
+        `state_partitions`, by default the session's shuffle partitions, is fixed by the first start.
+        """
         reader = self.spark.readStream.schema(INPUT_SCHEMAS[self.input_name])
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
@@ -73,7 +82,9 @@ class StreamJob(ABC):
         )
         if available_now:
             writer = writer.trigger(availableNow=True)
-        with _state_on_disk(self.spark):
+        if not self.keeps_state:
+            return writer.start()
+        with _state_settings(self.spark, state_partitions):
             return writer.start()
 
     def _take(self, batch: DataFrame, batch_id: int) -> None:
@@ -93,13 +104,23 @@ class StreamJob(ABC):
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the user has left unset, for a query to copy as it starts."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Set up the state store just long enough for a starting query to copy the settings.
+
+    A state store that the user has chosen is left alone.
+    """
+    with _SETTINGS_LOCK:
+        before = spark.conf.getAll
+        settings = {key: value for key, value in _STATE_SETTINGS.items() if key not in before}
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key in settings:
+                if key in before:
+                    spark.conf.set(key, before[key])
+                else:
+                    spark.conf.unset(key)
