@@ -20,6 +20,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _SETTINGS_LOCK = Lock()
 
@@ -69,7 +70,7 @@ class StreamJob(ABC):
     ) -> StreamingQuery:
         """Follow `inbox` from the saved progress on. With `available_now`, stop once caught up.
 
-        `state_partitions`, by default the session's shuffle partitions, is fixed by the first start.
+        The first start fixes `state_partitions`, by default at the session's shuffle partitions.
         """
         reader = self.spark.readStream.schema(INPUT_SCHEMAS[self.input_name])
         if max_files_per_batch:
