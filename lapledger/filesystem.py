@@ -1,5 +1,7 @@
 """The few folder operations that the jobs need, on whatever file system Spark is set up for."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -8,7 +10,7 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, root: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._system = self._path(str(root)).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
@@ -28,9 +30,14 @@ class FileSystem:
     def make_folder(self, folder: str) -> None:
         self._system.mkdirs(self._path(folder))
 
-    def touch(self, path: str) -> None:
-        """Create an empty file; fails if it exists."""
-        self._system.create(self._path(path), False).close()
+    def write_new(self, path: str, text: str = "") -> None:
+        """Create a small file; fails if it exists."""
+        with closing(self._system.create(self._path(path), False)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self, path: str) -> str:
+        with closing(self._system.open(self._path(path))) as stream:
+            return stream.readAllBytes().decode()
 
     def move(self, source: str, target: str) -> None:
         if not self._system.rename(self._path(source), self._path(target)):

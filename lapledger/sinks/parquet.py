@@ -61,8 +61,12 @@ class ParquetTable:
         self._files = FileSystem(spark, root)
 
     def create(self) -> None:
-        """Create the table if it is absent. Stored rows stay."""
-        self._files.make_folder(self.path)
+        """Create the table if it is absent. One that exists must have the same columns."""
+        declaration = f"{self.path}/_schema.ddl"
+        if not self._files.exists(declaration):
+            self._files.write_new(declaration, self.spec.schema)
+        elif (stored := self._files.read_text(declaration)) != self.spec.schema:
+            raise ValueError(f"{self.path} holds ({stored}), not ({self.spec.schema})")
 
     def read(self) -> DataFrame:
         if self._is_untouched():
@@ -88,4 +92,4 @@ class ParquetTable:
         return replace_folder(inside, self.path, f"{column}={value:d}")
 
     def _is_untouched(self) -> bool:
-        return not self._files.names(self.path)
+        return all(name.startswith(("_", ".")) for name in self._files.names(self.path))

@@ -73,7 +73,7 @@ class VersionedTable:
         name = f"{version:012d}-{label}-{uuid.uuid4().hex}"
         versioned = stack(parts).withColumn("_version", F.lit(version).cast("long"))
         versioned.write.parquet(f"{self.path}/{name}")
-        self._files.touch(f"{self.path}/_committed/{name}")
+        self._files.write_new(f"{self.path}/_committed/{name}")
 
     def _commits(self) -> list[_Commit]:
         return [

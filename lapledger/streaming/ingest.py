@@ -65,28 +65,29 @@ class ResponseIngest(StreamJob):
     rejected = TableSpec("rejected_downloads", f"reason string, {INPUT_SCHEMAS['landed_files']}")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        unasked = F.when(F.col("request_key").isNull(), "null_request_key")
-        responses = stream.where(F.col("kind") == "position")
-        return responses.withColumn("reason", F.coalesce(skip_reason(), unasked))
+        return stream.where(F.col("kind") == "position")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        good, rejected = batch.where("reason IS NULL"), batch.where("reason IS NOT NULL")
-        stored = self.table(self.in_use).read(before=batch_id).withColumnRenamed("file_id", "used")
-        newer = (
-            good.groupBy(*_REQUEST)
-            .agg(F.max("file_id").alias("file_id"))
-            .join(stored, list(_REQUEST), "left")
-            .where("used IS NULL OR file_id > used")
-        )
-        with cached(newer):
-            updates = response_elements(good.join(newer, "file_id", "left_semi"), "position")
+        unasked = F.when(F.col("request_key").isNull(), "null_request_key")
+        with cached(batch.withColumn("reason", F.coalesce(skip_reason(), unasked))) as judged:
+            rejected = judged.where("reason IS NOT NULL")
             run_together(
                 self.spark,
-                partial(self.table(self.result).commit, batch_id, updates, cleared=newer),
-                partial(self.table(self.in_use).commit, batch_id, newer),
+                partial(self._replace_older, judged.where("reason IS NULL"), batch_id),
                 partial(self.table(self.rejected).commit, batch_id, rejected),
             )
 
+    def _replace_older(self, good: DataFrame, batch_id: int) -> None:
+        in_use = self.table(self.in_use)
+        newest = good.groupBy(*_REQUEST).agg(F.max("file_id").alias("file_id"))
+        stored = in_use.read(before=batch_id).withColumnRenamed("file_id", "used")
+        compared = newest.join(stored, list(_REQUEST), "left")
+        in_use.commit(batch_id, compared.where("used IS NULL OR file_id > used"))
+
+        newer = in_use.read_version(batch_id)
+        updates = response_elements(good.join(newer, "file_id", "left_semi"), "position")
+        self.table(self.result).commit(batch_id, updates, cleared=newer)
+
 
 class CleanUpdates(StreamJob):
     """Appends each valid update once, however often and under whichever `seq` it is sent."""

@@ -4,9 +4,8 @@ from lapledger.cli import main
 from lapledger.plans.seasons.store import SeasonStore
 from lapledger.streaming.live import LivePositions
 from tests.compare import rows_of
+from tests.examples import FILES, RESPONSES
 from tests.tables import write_files, write_tables
-from tests.test_feed_build import RESPONSES
-from tests.test_season_load import FILES
 
 
 def test_a_folder_of_csv_files_is_loaded_once_with_resume(spark, tmp_path):

@@ -15,50 +15,10 @@ from lapledger.plans.reports.publish import all_reports, write_reports
 from lapledger.sources.downloads import read_folder
 from lapledger.sources.responses import count_skipped
 from tests.compare import rows_of
+from tests.examples import RESPONSES
 from tests.tables import write_files
 
 
-def response(fields, *records):
-    return json.dumps([dict(zip(fields.split(), record)) for record in records])
-
-
-def updates(text):
-    return response("driver_number position", *[json.loads(f"[{pair}]") for pair in text.split()])
-
-
-RESPONSES = {
-    "drivers.json": response(
-        "driver_number full_name team_name",
-        (7, "Ada", "Red"),
-        (3, "Bo", "Red"),
-        (9, "Cy", "Blue"),
-        (5, "Di", "Red"),
-        (5, "Di", "Blue"),
-        (8, "Ed", ""),
-    ),
-    "meetings.json": response(
-        "year meeting_key circuit_key circuit_short_name country_name date_start",
-        (2030, 100, 10, "Alpha", "Xland", "2030-03-01"),
-        (2030, 101, 20, "Beta", "Wland", "2030-04-01"),
-        (2030, 102, 30, "Gamma", None, "2030-05-01"),
-    ),
-    "sessions_100.json": response(
-        "session_key session_name", (1, "Practice"), (2, "Qualifying"), (3, "Race")
-    ),
-    "sessions_101.json": response(
-        "session_key session_name", (4, "Sprint Qualifying"), (5, "Qualifying"), (6, "Race")
-    ),
-    "sessions_102.json": response("session_key session_name", (7, "Race")),
-    "position_2.json": updates("7,2 3,1 9,3 5,4 7,1 3,2"),
-    "position_3.json": updates("9,1 7,2 8,3 3,5"),
-    "position_4.json": updates("3,1 7,2 9,3 5,4"),
-    "position_5.json": updates("7,1"),
-    "position_6.json": updates("7,3 5,1 9,2 3,4 7,2 8,5 8,null"),
-    # Made up for the test: a response that was cut off.
-    "position_7.json": updates("7,1 3,2")[:-9],
-}
-
-
 @pytest.fixture(scope="module")
 def folder(tmp_path_factory):
     return write_files(tmp_path_factory.mktemp("responses"), RESPONSES)

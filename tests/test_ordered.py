@@ -87,6 +87,19 @@ def test_runs_are_merged_across_slices(frame):
     assert {tuple(row) for row in result.collect()} == expected
 
 
+@pytest.mark.parametrize("extra_copies", [0, 5_000])
+def test_copies_of_a_row_count_once(spark, frame, extra_copies):
+    flood = spark.createDataFrame(sample_rows()[:1] * extra_copies, frame.schema)
+    repeated = frame.union(frame.where("value = 3")).union(flood)
+    result = ordered.scan(
+        repeated, ["key"], ["at", "seq"], drop_copies=True, number=ordered.row_number()
+    )
+    groups = in_order(sample_rows()).values()
+    assert sorted((row.seq, row.number) for row in result.collect()) == sorted(
+        (row[2], number) for group in groups for number, row in enumerate(group, 1)
+    )
+
+
 def test_no_rows_give_no_rows(spark):
     assert ordered.scan(spark.range(0), [], ["id"], number=ordered.row_number()).collect() == []
 

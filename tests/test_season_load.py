@@ -15,28 +15,9 @@ from lapledger.schemas import RACE_RESULTS
 from lapledger.sinks.versioned import VersionedTable
 from lapledger.sources.tables import read_input
 from tests.compare import assert_same_table, rows_of, run_sql
+from tests.examples import FILES
 from tests.tables import START, write_files, write_tables
 
-FILES = {
-    "codes constructors.csv": (
-        "Unique Code,Constructor Name\r\nRED,Red Works\r\nBLU,Blue\r\nRED,Red Racing\r\n"
-        "OLD,Green\r\nGRN,Green\r\n,Uncoded\r\n"
-    ),
-    "codes drivers.csv": "Driver Name,Unique Code\nAda,AD07\nBo,BO03\nCy,CY09\n",
-    "codes tracks.csv": "\N{BYTE ORDER MARK}Unique Code,Track Name\nALPHAX,Alpha",
-    "Formula1_2030_race.csv": (
-        "Track,Position,Driver,Team,Starting Grid\n"
-        "Alpha,1,Ada,Red Racing,2\n"
-        "Alpha,2,Bo,red racing,1\n"
-        ",,,,\n"
-        "Alpha,NC,Cy,Green,3\n"
-        "Omega,DQ,Zed,Blue,\n"
-        "Alpha,3,Zed,Blue,PL\n"
-    ),
-    "Formula1_2031_Race.csv": "Driver,Team,Track,Position\nBo,Blue,Alpha,1\n",
-    "Formula1_2030_qualifying.csv": "Track,Position,Driver,Team\nAlpha,2,Ada,Red Works\n",
-    "notes.txt": "not a season file",
-}
 RACE_FACTS = [
     (1, 2030, "ALPHAX", "AD07", "RED", "1", 2),
     (2, 2030, "ALPHAX", "BO03", "UNKNOWN", "2", 1),

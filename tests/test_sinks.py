@@ -31,6 +31,13 @@ def test_stored_rows_win_over_new_ones(spark, names, tmp_path):
     assert rows_of(table.read()) == [("A", "first"), ("B", "new")]
 
 
+def test_a_table_cannot_be_created_again_with_other_columns(spark, tmp_path):
+    for _ in range(2):
+        ParquetTable(spark, str(tmp_path), NAMES).create()
+    with pytest.raises(ValueError, match="holds"):
+        ParquetTable(spark, str(tmp_path), replace(NAMES, schema="code int")).create()
+
+
 def test_a_failed_replacement_leaves_the_folder_as_it_was(spark, names, tmp_path):
     replace_folder(names(("A", "old")), str(tmp_path), "names")
     with pytest.raises(PySparkException):
