@@ -1,5 +1,7 @@
 """Strict decoding of JSON arrays held in text columns."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,19 +43,23 @@ def null_elements(column: str) -> Column:
     return F.array_size(F.filter(elements, lambda element: element.isNull()))
 
 
-def object_array(column: str, fields: str) -> Column:
+def object_array(
+    column: str, fields: str, read_object: Callable[[Column], Column] | None = None
+) -> Column:
     """One struct of `fields` (DDL) per element, or null when the text is not one complete array.
 
     An element that is no object keeps its index as a null, and a field of the wrong type is null.
-    Only arrays with such faults take the slower route, element by element.
+    Only arrays with such faults take the slower route, on which `read_object`, if given, turns the
+    text of each object into the struct.
     """
     text, struct_type = F.col(column), f"struct<{fields}>"
+    read_object = read_object or (lambda element: F.from_json(element, struct_type))
     # Read as text, a string that starts with a brace looks like an object. A second copy, in
     # which such strings start with a space, tells the two apart.
     marked = F.replace(text, F.lit('"{'), F.lit('" {'))
     one_by_one = F.zip_with(
         _whole_array(text, "string"),
         _whole_array(marked, "string"),
-        lambda element, mark: F.when(mark.startswith("{"), F.from_json(element, struct_type)),
+        lambda element, mark: F.when(mark.startswith("{"), read_object(element)),
     )
     return F.coalesce(_whole_array(text, struct_type), one_by_one)

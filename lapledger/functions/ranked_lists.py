@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lapledger.functions.json_arrays import object_array
 
+LIST_COLUMNS = ("quali_positions", "race_positions")
 ID_FIELDS = ("driver_id", "constructor_id")
 
 
@@ -28,21 +29,18 @@ def encode_list(ranked: Column) -> Column:
 
 
 def decode_list(column: str) -> Column:
-    """A stored list with its ids still as text (see `entry_id`); null when it is unreadable."""
-    return object_array(column, ", ".join(f"{field} string" for field in ID_FIELDS))
+    """A stored list as an array of id pairs; null when it is unreadable. Quoted ids count."""
+    return object_array(column, _id_fields("bigint"), _read_entry)
 
 
-def entry_id(entry: Column, field: str) -> Column:
-    """An id of a decoded entry. It may have been stored as a number or as quoted digits."""
-    text = entry[field]
-    return F.when(text.rlike(r"\A-?[0-9]+\z"), text.try_cast("long"))
+def _id_fields(data_type: str) -> str:
+    return ", ".join(f"{field} {data_type}" for field in ID_FIELDS)
 
 
-def entry_ids(entry: Column) -> list[Column]:
-    """Both ids of a decoded entry, as named columns."""
-    return [entry_id(entry, field).alias(field) for field in ID_FIELDS]
-
-
-def driver_ids(column: str) -> Column:
-    """A stored list as an array of driver ids, with null where there is none."""
-    return F.transform(decode_list(column), lambda entry: entry_id(entry, "driver_id"))
+def _read_entry(element: Column) -> Column:
+    entry = F.from_json(element, _id_fields("string"))
+    ids = [
+        F.regexp_substr(entry[field], F.lit(r"\A-?[0-9]+\z")).try_cast("long").alias(field)
+        for field in ID_FIELDS
+    ]
+    return F.struct(*ids)

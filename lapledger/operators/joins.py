@@ -106,6 +106,6 @@ def resident(rows: DataFrame, *keys: str) -> Iterator[Joiner]:
     spark = rows.sparkSession
     staged, count = stage_counted(rows)
     salting = _Salting(staged, keys)
-    partitions = min(shuffle_partitions(spark), count // slice_rows(spark) + 1)
+    partitions = min(shuffle_partitions(spark), count // slice_rows(spark) + 2)
     with cached(salting.deal(staged).repartition(partitions, *salting.keys)) as held:
         yield lambda table: held.join(salting.copy(table), salting.keys).drop("_salt")

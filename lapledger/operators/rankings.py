@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapledger.functions.ranked_lists import decode_list, driver_ids, entry_ids
+from lapledger.functions.ranked_lists import decode_list
 
 
 def last_positions(updates: DataFrame, session: Sequence[str] = ("session_key",)) -> DataFrame:
@@ -39,19 +39,25 @@ def position_holders(finals: DataFrame, session: Sequence[str] = ("session_key",
     )
 
 
+def ranked_list(meetings: DataFrame, list_column: str) -> Column:
+    """A list column as an array, whether it is still stored text or has been decoded already."""
+    is_text = dict(meetings.dtypes)[list_column] == "string"
+    return decode_list(list_column) if is_text else F.col(list_column)
+
+
 def list_entries(meetings: DataFrame, list_column: str) -> DataFrame:
     """One row per entry of a stored list: `position`, `driver_id` and `constructor_id`.
 
     Holes use up their position and give no row. An unreadable list gives no rows.
     """
-    entry = F.col("entry")
+    elements = F.posexplode(ranked_list(meetings, list_column))
     return (
-        meetings.select("*", F.posexplode(decode_list(list_column)).alias("index", "entry"))
-        .where(entry.isNotNull())
+        meetings.select("*", elements.alias("index", "entry"))
+        .where(F.col("entry").isNotNull())
         .select(
             *[column for column in meetings.columns if column != list_column],
             (F.col("index") + 1).cast("long").alias("position"),
-            *entry_ids(entry),
+            "entry.*",
         )
     )
 
@@ -65,7 +71,7 @@ def paired_entries(meetings: DataFrame) -> DataFrame:
     finishers, driver = F.col("finishers"), F.col("driver_id")
     known = F.array_compact(finishers)
     decoded = (
-        meetings.withColumn("finishers", driver_ids("race_positions"))
+        meetings.withColumn("finishers", ranked_list(meetings, "race_positions").driver_id)
         .withColumn("has_repeats", F.array_size(F.array_distinct(known)) < F.array_size(known))
         .drop("race_positions")
     )

@@ -8,9 +8,11 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapledger.functions.ranked_lists import LIST_COLUMNS
 from lapledger.operators.joins import look_up
 from lapledger.operators.keyed import first_row_per_key
-from lapledger.operators.rankings import list_entries
+from lapledger.operators.rankings import list_entries, ranked_list
+from lapledger.runtime import stage
 from lapledger.sources.tables import matching, read_for_decoding, read_input
 
 _RACES_PER_BLOCK = 32
@@ -53,7 +55,14 @@ class Archive:
 
     def for_year(self, year: int | None) -> Self:
         """Only the meetings of one year; all of them for None."""
-        meetings = matching(self.race_results, year=year)
+        return self.with_meetings(matching(self.race_results, year=year))
+
+    def decoded(self) -> Self:
+        """With the stored lists decoded once and staged, for several queries to share."""
+        lists = {column: ranked_list(self.race_results, column) for column in LIST_COLUMNS}
+        return self.with_meetings(stage(self.race_results.withColumns(lists)))
+
+    def with_meetings(self, meetings: DataFrame) -> Self:
         return type(self)(lambda name: meetings if name == "race_results" else self.table(name))
 
     @property

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapledger.functions.ranked_lists import driver_ids
 from lapledger.functions.scoring import POINTS_SCALE, points
 from lapledger.operators.joins import look_up
 from lapledger.operators.ordered import following, running_sum, scan
+from lapledger.operators.rankings import ranked_list
 from lapledger.runtime import stage
 
 
@@ -17,11 +17,10 @@ def championship_rounds(race_results: DataFrame) -> DataFrame:
 
     They are staged, so the stored lists are decoded only once.
     """
-    meetings = race_results.select(
-        "season_id", "race_id", "date", driver_ids("race_positions").alias("finishers")
-    ).withColumn("was_raced", F.array_max("finishers").isNotNull())
+    finishers = ranked_list(race_results, "race_positions").driver_id
+    meetings = race_results.select("season_id", "race_id", "date", finishers.alias("finishers"))
     numbered = scan(
-        meetings,
+        meetings.withColumn("was_raced", F.array_max("finishers").isNotNull()),
         ["season_id"],
         ["date", "race_id"],
         round_no=running_sum(F.col("was_raced").cast("int")),

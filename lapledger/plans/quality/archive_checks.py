@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.functions.json_arrays import array_length, null_elements
-from lapledger.functions.ranked_lists import decode_list, entry_ids
+from lapledger.functions.ranked_lists import decode_list
 from lapledger.operators.rankings import list_entries
 from lapledger.plans.archive import Archive
 from lapledger.schemas import TableSpec
@@ -78,7 +78,7 @@ def _count_by_ids(race_results: DataFrame) -> DataFrame:
         .select("*", F.posexplode_outer("list").alias("index", "entry"))
     )
     opens_list = F.zeroifnull("index") == 0
-    return elements.groupBy("season_id", *entry_ids(F.col("entry"))).agg(
+    return elements.groupBy("season_id", "entry.driver_id", "entry.constructor_id").agg(
         F.count("entry").alias("entries"),
         F.sum(F.when(opens_list, F.col("holes")).otherwise(0)).alias("holes"),
         F.count_if(opens_list & F.col("is_empty")).alias("empty_lists"),

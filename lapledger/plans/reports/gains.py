@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from lapledger.functions.scoring import places_gained
 from lapledger.operators.rankings import paired_entries
 from lapledger.plans.archive import Archive
+from lapledger.runtime import fits_broadcast
 
 DEFAULT_TRACK = "Monaco"
 TOP_COUNT = 10
 
+_PILOT_SHARE = 0.01
 _NAMES = ("driver_name", "constructor_name")
 _POSITIONS = ("quali_position", "race_position", "positions_gained")
 
@@ -33,11 +35,23 @@ def changes_at_track(archive: Archive, track: str = DEFAULT_TRACK) -> DataFrame:
 
 
 def largest_gains(archive: Archive, count: int = TOP_COUNT) -> DataFrame:
-    """The `count` largest gains in a single race, ties broken by the names."""
-    names = (*_NAMES, "track_name")
-    return (
-        _changes(archive, archive.meetings_with_track())
-        .select(*names, *_POSITIONS)
-        .orderBy(F.desc("positions_gained"), *names, "quali_position")
-        .limit(count)
-    )
+    """The `count` largest gains in a single race, ties broken by the names.
+
+    If the names are too many to broadcast, a pilot run on a few meetings finds a gain that `count`
+    rows are sure to reach. Smaller gains cannot be in the result, so they skip the shuffles.
+    """
+    gain = F.col("positions_gained")
+
+    def best(changes: DataFrame) -> DataFrame:
+        names = (*_NAMES, "track_name")
+        ranked = changes.select(*names, *_POSITIONS).orderBy(gain.desc(), *names, "quali_position")
+        return ranked.limit(count)
+
+    changes = _changes(archive, archive.meetings_with_track())
+    if not fits_broadcast(archive.drivers):
+        few = archive.with_meetings(archive.race_results.sample(_PILOT_SHARE, seed=0))
+        pilot = best(_changes(archive, few.meetings_with_track()))
+        found, reached = pilot.agg(F.count("*"), F.min(gain)).first()
+        if found == count:
+            changes = changes.where(gain >= F.lit(reached))
+    return best(changes)

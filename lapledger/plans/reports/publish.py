@@ -23,7 +23,7 @@ def all_reports(
     scale: Sequence[int] = POINTS_SCALE,
 ) -> dict[str, DataFrame]:
     """The eleven reports by name. `listed` supplies other constructors and tracks to list."""
-    listed = listed or archive
+    archive, listed = archive.decoded(), listed or archive
     return {
         "list_constructors": listed.constructors,
         "driver_roster": listings.roster(archive),

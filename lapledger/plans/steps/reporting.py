@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapledger.functions.ranked_lists import decode_list, driver_ids, encode_list, entry_ids
+from lapledger.functions.ranked_lists import decode_list, encode_list
 from lapledger.functions.scoring import PODIUM_PLACES, places_gained, points
 from lapledger.operators.rankings import paired_entries
 from lapledger.plans.archive import Archive
@@ -27,17 +27,14 @@ def decoded_list_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 def listed_driver_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each race list as plain driver ids, whether they were stored as numbers or quoted."""
     meetings = Archive.read(spark, data_dir).race_results
-    return meetings.select(*_MEETING, driver_ids("race_positions").alias("driver_ids"))
+    return meetings.select(*_MEETING, decode_list("race_positions").driver_id.alias("driver_ids"))
 
 
 def tidied_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each race list written again as a build would write it, without quotes or stray elements."""
-    tidy = F.transform(
-        decode_list("race_positions"),
-        lambda entry: F.when(entry.isNotNull(), F.struct(*entry_ids(entry))),
-    )
+    tidy = encode_list(decode_list("race_positions"))
     meetings = Archive.read(spark, data_dir).race_results
-    return meetings.select(*_MEETING, encode_list(tidy).alias("race_positions"))
+    return meetings.select(*_MEETING, tidy.alias("race_positions"))
 
 
 def race_entries(spark: SparkSession, data_dir: str) -> DataFrame:

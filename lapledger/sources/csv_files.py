@@ -50,9 +50,9 @@ def csv_rows(files: DataFrame, headers: Mapping[str, Sequence[str | Column]]) ->
         "records",
         *[index_in(F.col("header"), names).alias(cell) for cell, names in headers.items()],
     )
-    data = F.slice("records", 2, F.array_size("records"))
-    lines = indexed.select(*kept, *headers, F.posexplode(data).alias("index", "record"))
-    return lines.withColumn("cells", csv_text.cells(F.col("record"))).select(
+    data = F.transform(F.slice("records", 2, F.array_size("records")), csv_text.cells)
+    lines = indexed.select(*kept, *headers, F.posexplode(data).alias("index", "cells"))
+    return lines.select(
         *kept,
         (F.col("index") + 1).cast("long").alias("line_id"),
         *[F.nullif(F.get("cells", F.col(cell)), F.lit("")).alias(cell) for cell in headers],
