@@ -9,9 +9,11 @@ no pass has more links than the one before. No component is ever gathered in one
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapledger.operators.joins import look_up
+from lapledger.operators.joins import Lookup
 from lapledger.runtime import stage, stage_counted
 
+_EXTRA_HOPS = 3
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Label each `node` of the two-column `links` with a `component`, which is one of its nodes.
@@ -46,10 +48,12 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
         F.explode(F.array("one", "other")).alias("node"),
         F.least(ticket("one"), ticket("other")).alias("offer"),
     )
-    nearest = offers.groupBy("node").agg(F.min("offer").node.alias("neighbour"))
-    # Going on to the neighbour's own choice merges more nodes per pass.
-    onward = look_up(nearest, nearest.toDF("neighbour", "leader"), ["neighbour"])
-    return onward.select("node", "leader")
+    nearest = offers.groupBy("node").agg(F.min("offer").node.alias("leader"))
+    # Going on to the neighbour's own choice, and so on, merges more nodes per pass.
+    onward = Lookup(nearest.toDF("leader", "next"), ["leader"], asked=nearest)
+    for _ in range(_EXTRA_HOPS):
+        nearest = onward.join(nearest).selectExpr("node", "next AS leader")
+    return nearest
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:

@@ -86,14 +86,12 @@ def _unmatched(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
 
 
 def _unlisted_cars(cars: DataFrame, feeds: Feeds) -> DataFrame:
-    seasons = (
-        feeds.sessions.select("session_key", "meeting_key")
-        .distinct()
-        .join(feeds.meetings.select("meeting_key", "season_id").distinct(), "meeting_key")
-        .select("session_key", "season_id")
-        .distinct()
-    )
-    entrant = ["season_id", "driver_number"]
-    entrants = _known(feeds.drivers, *entrant)
-    looked_up = cars.join(seasons, "session_key").join(entrants, entrant, "left")
+    """Cars and entry lists meet at the meeting, so sessions are never multiplied by seasons."""
+    meetings = feeds.meetings.select("meeting_key", "season_id").distinct()
+    numbers = feeds.drivers.select("season_id", "driver_number").distinct()
+    entrant = ["meeting_key", "driver_number"]
+    entrants = _known(meetings.join(numbers, "season_id"), *entrant)
+    sessions = feeds.sessions.select("session_key", "meeting_key").distinct()
+    held = sessions.join(meetings, "meeting_key", "left_semi")
+    looked_up = cars.join(held, "session_key").join(entrants, entrant, "left")
     return _tally_not_found(looked_up.groupBy(*CAR, "count").agg(F.max("found").alias("found")))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.functions.cells import has_text
+from lapledger.operators.joins import look_up
 from lapledger.operators.rankings import last_positions, position_holders
 from lapledger.plans.archive import Archive
 from lapledger.plans.feeds import build, dimensions
@@ -77,7 +78,7 @@ def meeting_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The position updates behind each meeting's two lists."""
     feeds = Feeds.read(spark, data_dir)
     sessions = build.meeting_sessions(feeds.meetings, session_keys(feeds.sessions))
-    return feeds.positions.join(sessions, "session_key").select(
+    return look_up(feeds.positions, sessions, ["session_key"]).select(
         "season_id", "meeting_key", "wanted", "session_key", "seq", "driver_number", "position"
     )
 
