@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapledger.filesystem import FileSystem
 from lapledger.functions.scoring import PODIUM_PLACES, POINTS_SCALE
 from lapledger.plans.archive import Archive
 from lapledger.plans.feeds.records import Feeds
@@ -78,10 +79,16 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("lapledger").setLevel(logging.INFO)
-    options.run(SparkSession.getActiveSession() or build_session(options.master), options)
+    spark = SparkSession.getActiveSession() or build_session(options.master)
+    # An absent store reads as empty, so a mistyped path would otherwise pass for one.
+    if not FileSystem(spark, options.source).exists(options.source):
+        raise SystemExit(f"lapledger: {options.source} does not exist")
+    options.run(spark, options)
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
+    if options.resume and options.replace_year is not None:
+        raise SystemExit("lapledger: --resume and --replace-year exclude each other")
     if options.input == "tables":
         files = SeasonFiles.read(spark, options.source)
     else:
@@ -99,7 +106,7 @@ def _deliver(spark: SparkSession, options: argparse.Namespace) -> None:
     credentials = {"user": options.user, "password": os.environ.get(PASSWORD_VARIABLE)}
     given = {name: value for name, value in credentials.items() if value is not None}
     database = Database(spark, options.url, given, options.connections)
-    deliver(SeasonStore(spark, options.store), database)
+    deliver(SeasonStore(spark, options.source), database)
     delivery_receipt(database).show(truncate=False)
 
 
@@ -113,15 +120,22 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> None:
     ArchiveStore(spark, options.store).publish(built, seasons_of(feeds))
 
 
-def _report(spark: SparkSession, options: argparse.Namespace) -> None:
+def _open_archive(spark: SparkSession, options: argparse.Namespace) -> Archive:
     if options.input == "store":
-        archive = ArchiveStore(spark, options.source).read()
-    elif options.input == "tables":
-        archive = Archive.read(spark, options.source)
-    else:
-        archive = as_archive(SeasonFiles.from_csv(spark, options.source))
+        return ArchiveStore(spark, options.source).read()
+    if options.input == "tables":
+        return Archive.read(spark, options.source)
+    return as_archive(SeasonFiles.from_csv(spark, options.source))
+
+
+def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    _open_archive(spark, options).create_views()
+    spark.sql(options.statement).show(options.rows, truncate=40)
+
+
+def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     reports = all_reports(
-        archive.for_year(options.year),
+        _open_archive(spark, options).for_year(options.year),
         track=options.track,
         top_count=options.top,
         podium_places=options.podium,
@@ -132,11 +146,11 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     job = STREAM_JOBS[options.job].open(spark, options.store, options.data)
-    job.start(options.inbox, options.once, options.files_per_batch).awaitTermination()
+    job.start(options.source, options.once, options.files_per_batch).awaitTermination()
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = named_queries()[options.name](spark, options.data, **dict(options.set))
+    result = named_queries()[options.name](spark, options.source, **dict(options.set))
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -171,7 +185,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--replace-year", type=int, metavar="YEAR", help="reload one year in place of its facts")
 
     add = command("deliver", _deliver, "copy loaded tables to a relational database")
-    add("store", help="folder of the stored tables")
+    add("source", help="folder of the stored tables")
     add("url", help="JDBC address")
     add("--user", help=f"database user; the password is read from ${PASSWORD_VARIABLE}")
     add("--connections", type=int, default=8, help="connections per table")
@@ -193,9 +207,15 @@ def _parser() -> argparse.ArgumentParser:
     add("--podium", type=int, default=PODIUM_PLACES, help="places that count as a podium")
     add("--scale", type=int, nargs="+", default=POINTS_SCALE, help="points from first place down")
 
+    add = command("sql", _sql, "run Spark SQL on the archive's tables and list entries")
+    add("source", help="archive store, data folder or folder of CSV files")
+    add("statement")
+    add("--input", choices=["store", "tables", "csv"], default="store", help="what the source is")
+    add("--rows", type=int, default=20, help="rows to print")
+
     add = command("stream", _stream, "keep a table current from an inbox of Parquet files")
     add("job", choices=STREAM_JOBS)
-    add("inbox", help="folder in which new files arrive")
+    add("source", help="inbox: the folder in which new files arrive")
     add("store", help="folder of the job's tables and progress")
     add("--data", default=".", help="data folder with the codes or feeds that the job looks up")
     add("--once", action="store_true", help="stop when the files that are there now are done")
@@ -203,7 +223,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add = command("query", _query, "run any named query on a data folder")
     add("name", choices=named_queries(), metavar="name", help="see the list command")
-    add("data", help="data folder")
+    add("source", help="data folder")
     add("--set", type=_parameter, nargs="+", default=[], metavar="NAME=VALUE", help="parameters")
     add("--output", help="new folder to write the result to, as Parquet")
     add("--rows", type=int, default=20, help="rows to print when there is no --output")

@@ -17,23 +17,22 @@ def _digits(text: Column) -> Column:
     return F.translate(text, "+:.", "").try_cast("long")
 
 
-def _clock_ms(digits: Column) -> Column:
-    """Milliseconds from a clock reading with its separators removed, as in hmmssSSS."""
-    hours, minutes = F.floor(digits / 10_000_000), F.floor(digits / 100_000) % 100
-    return hours * 3_600_000 + minutes * 60_000 + digits % 100_000
-
-
 def lap_time_ms(cell: str) -> Column:
     """A lap time such as 1:22.400, 01:22.4 or 1:22:400."""
     text = F.col(cell)
-    full_length = F.instr(text, ":") + len("ss.SSS")
-    return F.when(text.rlike(_LAP_TIME), _clock_ms(_digits(F.rpad(text, full_length, "0"))))
+    colon = F.instr(text, ":")
+    minutes = F.left(text, colon - 1).try_cast("long")
+    seconds = F.substring(text, colon + 1, 2).try_cast("long")
+    thousandths = F.rpad(F.substring(text, colon + 4, 3), 3, "0").try_cast("long")
+    return F.when(text.rlike(_LAP_TIME), minutes * 60_000 + seconds * 1_000 + thousandths)
 
 
 def race_time_ms(cell: str) -> Column:
     """A winner's time, h:mm:ss.SSS or m:ss.SSS."""
     text = F.col(cell)
-    return F.when(text.rlike(_RACE_TIME), _clock_ms(_digits(text)))
+    clock = _digits(text)
+    hours, minutes = F.floor(clock / 10_000_000), F.floor(clock / 100_000) % 100
+    return F.when(text.rlike(_RACE_TIME), hours * 3_600_000 + minutes * 60_000 + clock % 100_000)
 
 
 def gap_ms(cell: str) -> Column:
@@ -50,7 +49,7 @@ def laps_down(cell: str) -> Column:
 
 def instant(column: str) -> Column:
     """ISO 8601 text with an offset. Text without one is null, as its time zone would be a guess."""
-    text = F.translate(column, ",", ".")
+    text = F.replace(column, F.lit(","), F.lit("."))
     after_minutes = len("yyyy-MM-ddTHH:mm") + 1
     has_seconds = F.substring(text, after_minutes, 1) == ":"
     complete = F.when(has_seconds, text).otherwise(F.overlay(text, F.lit(":00"), after_minutes, 0))

@@ -13,6 +13,7 @@ from lapledger.operators.joins import look_up
 from lapledger.operators.keyed import first_row_per_key
 from lapledger.operators.rankings import list_entries, ranked_list
 from lapledger.runtime import stage
+from lapledger.schemas import ARCHIVE_TABLES
 from lapledger.sources.tables import matching, read_for_decoding, read_input
 
 _RACES_PER_BLOCK = 32
@@ -87,6 +88,13 @@ class Archive:
     def race_entries(self) -> DataFrame:
         return list_entries(self.race_results.drop("quali_positions"), "race_positions")
 
+    def create_views(self) -> None:
+        """Make the four tables, `qualifying_entries` and `race_entries` available to Spark SQL."""
+        for spec in ARCHIVE_TABLES:
+            self.table(spec.name).createOrReplaceTempView(spec.name)
+        self.qualifying_entries().createOrReplaceTempView("qualifying_entries")
+        self.race_entries().createOrReplaceTempView("race_entries")
+
     def with_driver(self, rows: DataFrame, *more_columns: str) -> DataFrame:
         """Add `driver_name`. Rows of unknown drivers drop out."""
         key = ["season_id", "driver_id"]

@@ -1,5 +1,7 @@
 """The command line, from files to reports."""
 
+import pytest
+
 from lapledger.cli import main
 from lapledger.plans.seasons.store import SeasonStore
 from lapledger.streaming.live import LivePositions
@@ -23,12 +25,25 @@ def test_responses_are_built_published_and_reported(spark, tmp_path):
     assert rows_of(standings) == [("Blue", 7), ("Red", 1)]
 
 
+def test_a_mistyped_store_does_not_yield_empty_reports(spark, tmp_path):
+    with pytest.raises(SystemExit, match="does not exist"):
+        main(["report", str(tmp_path / "absent"), str(tmp_path / "reports")])
+    assert not (tmp_path / "reports").exists()
+
+
 def test_a_stream_catches_up_and_stops(spark, tmp_path):
     inbox = write_tables(tmp_path / "inbox", feed_positions=[(1, 3, 7, 2), (2, 3, 7, 1)])
     main(["stream", "positions", inbox, str(tmp_path / "job"), "--once"])
     assert rows_of(LivePositions(spark, str(tmp_path / "job")).read()) == [(3, 7, 2, 1, None, 2, 1)]
 
 
+def test_sql_sees_the_tables_and_their_list_entries(spark, tmp_path, capsys):
+    winners = """SELECT concat_ws('+', sort_array(collect_list(driver_name)))
+    FROM race_entries JOIN drivers USING (season_id, driver_id) WHERE position = 1"""
+    main(["sql", write_files(tmp_path, FILES), winners, "--input", "csv"])
+    assert "Ada+Bo" in capsys.readouterr().out
+
+
 def test_a_query_takes_parameters(spark, data_root, tmp_path):
     output = str(tmp_path / "gains")
     main(["query", "top_gainers", f"{data_root}/sf0.001", "--set", "count=3", "--output", output])
