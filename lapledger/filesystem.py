@@ -9,7 +9,8 @@ class FileSystem:
     """Hadoop's file system for `root`, so that local, HDFS and object store paths all work."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(str(root)).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -20,7 +21,10 @@ class FileSystem:
         if not self.exists(folder):
             return []
         entries = self._system.listStatus(self._path(folder))
-        return sorted(entry.getPath().getName() for entry in entries)
+        # Joined in the JVM, as fetching the entries one by one costs a call for each.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        lines = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n").splitlines()
+        return sorted(line.rpartition("/")[2] for line in lines)
 
     def file_size(self, path: str) -> int | None:
         """The size in bytes of a single file; None for a folder."""

@@ -63,7 +63,6 @@ def replace_year(store: SeasonStore, files: SeasonFiles, year: int) -> dict[str,
         numbered = with_ids(lines, store.last_id(spec))
         return store.table(spec).replace_partition(year, files.coded(numbered))
 
-    store.retire_ids()
     rejected = files.lines(RACE_RESULTS).rejected.where(file_year("file_name") == year)
     return _write_facts(store, replace, rejected)
 

@@ -7,6 +7,7 @@ therefore gives every line the same id again, and only the ids that are missing
 
 from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.operators.keyed import stack
@@ -45,16 +46,13 @@ def _load_wave(store: SeasonStore, files: SeasonFiles, share: float) -> None:
 
 def start_wave(store: SeasonStore, files: SeasonFiles, share: float) -> int:
     """Record the files of the next wave and return their number."""
+
+    def files_for(spec: TableSpec) -> DataFrame:
+        wave = {"fact_table": F.lit(spec.name), "last_id": F.lit(store.last_id(spec))}
+        return files.lines(spec).accepted.withColumns(wave).select(STARTED_FILES.columns)
+
     started = store.table(STARTED_FILES)
-    listed = stack(
-        files.lines(spec).accepted.select(
-            F.lit(spec.name).alias("fact_table"),
-            "season_id",
-            "file_name",
-            F.lit(store.last_id(spec)).alias("last_id"),
-        )
-        for spec in FACT_TABLES
-    )
+    listed = stack(run_together(store.spark, *[partial(files_for, spec) for spec in FACT_TABLES]))
     waiting = listed.distinct().join(started.read(), _FILE, "left_anti")
     if share < 1:
         turn = F.hash(*_FILE)

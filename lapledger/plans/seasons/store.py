@@ -13,7 +13,6 @@ REJECTED_LINES = TableSpec(
 REJECTED_CODES = TableSpec(
     "rejected_codes", f"reason string, file_id bigint, {INPUT_SCHEMAS['code_lines']}"
 )
-RETIRED_IDS = TableSpec("retired_ids", "fact_table string, id bigint")
 
 
 class SeasonStore:
@@ -32,18 +31,17 @@ class SeasonStore:
             self.table(spec).create()
 
     def last_id(self, spec: TableSpec) -> int:
-        """The highest id that a fact table has ever held, or 0."""
-        ids = self._ids_ever_held(spec)
-        return (ids.agg(F.max("id")).first()[0] or 0) if ids.inputFiles() else 0
+        """The highest id that a fact table has ever held, or 0.
 
-    def retire_ids(self) -> None:
-        """Record the highest ids before facts are removed, so that they are never given again."""
-        highest = self.facts().groupBy("fact_table").agg(F.max("id").alias("id"))
-        self.table(RETIRED_IDS).append(highest)
-
-    def _ids_ever_held(self, spec: TableSpec) -> DataFrame:
-        retired = self.table(RETIRED_IDS).read().where(F.col("fact_table") == spec.name)
-        return self.table(spec).read().select("id").union(retired.select("id"))
+        It is recorded as it is found, so it outlives facts that are replaced, and the next search
+        can skip all older files on their Parquet statistics.
+        """
+        record = self.table(TableSpec(f"{spec.name}_last_id", "id bigint"))
+        recorded = _highest_id(record.read())
+        found = _highest_id(self.table(spec).read().where(F.col("id") > recorded))
+        if found:
+            record.append(self.spark.range(found, found + 1, numPartitions=1))
+        return found or recorded
 
     def facts(self) -> DataFrame:
         """Both fact tables, told apart by `fact_table`."""
@@ -80,3 +78,7 @@ class SeasonStore:
                 ),
             ]
         ).select("target_table", "source", "line_id", "reason", "detail")
+
+
+def _highest_id(rows: DataFrame) -> int:
+    return rows.agg(F.zeroifnull(F.max("id"))).first()[0] if rows.inputFiles() else 0

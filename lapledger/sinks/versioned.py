@@ -18,9 +18,11 @@ from lapledger.sinks.parquet import in_table_layout
 from lapledger.sources.tables import no_rows
 
 
-class _Commit(NamedTuple):
-    version: int
-    is_snapshot: bool
+class _Folder(NamedTuple):
+    """Holds the versions `first` to `last`: a single one, or several that were compacted."""
+
+    first: int
+    last: int
     path: str
 
 
@@ -28,69 +30,85 @@ class VersionedTable:
     """A table in which a version replaces all earlier rows of the keys that it mentions.
 
     The key may cover many rows, such as a whole season. Without a key, versions only add rows.
-    Once more than `max_changes` versions have piled up on a keyed table, they are compacted into a
-    snapshot, and readers no longer open the folders before it.
+    Every `compact_every` versions, folders are merged so that readers have only a few to open.
     """
 
-    def __init__(self, spark: SparkSession, root: str, spec: TableSpec, max_changes: int = 32):
+    def __init__(self, spark: SparkSession, root: str, spec: TableSpec, compact_every: int = 32):
+        if compact_every < 2:
+            raise ValueError("compact_every must be at least 2")
         self.spark = spark
         self.spec = spec
         self.path = f"{root}/{spec.name}"
-        self._max_changes = max_changes
+        self._compact_every = compact_every
         self._files = FileSystem(spark, root)
 
     def next_version(self) -> int:
-        return max((commit.version for commit in self._commits()), default=-1) + 1
+        return max((folder.last for folder in self._committed()), default=-1) + 1
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a version."""
-        commits = self._since_snapshot(before)
-        rows = self._scan(commits).where(~F.col("_cleared"))
-        if self.spec.key and len(commits) > 1:
-            rows = self._without_superseded(rows, self._scan(commits[1:]))
-        return rows.select(self.spec.columns)
+        return self._rows(self._live(before))
 
     def read_version(self, version: int) -> DataFrame:
         """The rows that one version brought."""
-        commits = [each for each in self._commits() if each[:2] == (version, False)]
-        return self._scan(commits).where(~F.col("_cleared")).select(self.spec.columns)
+        folders = self._committed()
+        return self._rows([folder for folder in folders if folder.first == folder.last == version])
 
     def commit(self, version: int, rows: DataFrame, cleared: DataFrame | None = None) -> None:
         """Store `rows` as `version`, unless it is stored already.
 
         The keys in `cleared` lose their earlier rows even if `rows` has none for them.
         """
-        if version < self.next_version():
-            return
-        self._write(version, "changes", rows, cleared)
-        if self.spec.key and len(self._since_snapshot()) > self._max_changes:
-            self._write(version, "snapshot", self.read(), None)
-
-    def _write(self, version: int, label: str, rows: DataFrame, cleared: DataFrame | None) -> None:
+        stored_versions = self.next_version()
+        if version >= stored_versions:
+            self._write(version, version, rows, cleared if stored_versions else None)
+            self._compact(version)
+
+    def _compact(self, version: int) -> None:
+        """A keyed table is rewritten whole. Appends merge in tiers, so old rows seldom move."""
+        span = 1
+        while (version + 1) % (span * self._compact_every) == 0:
+            span *= self._compact_every
+        if span > 1:
+            first = 0 if self.spec.key else version + 1 - span
+            merged = self._rows([folder for folder in self._live() if folder.first >= first])
+            self._write(first, version, merged, None)
+
+    def _write(self, first: int, last: int, rows: DataFrame, cleared: DataFrame | None) -> None:
         parts = [in_table_layout(rows, self.spec).withColumn("_cleared", F.lit(False))]
-        if cleared is not None and self._commits():
+        if cleared is not None:
             parts.append(cleared.select(*self.spec.key, F.lit(True).alias("_cleared")))
-        name = f"{version:012d}-{label}-{uuid.uuid4().hex}"
-        versioned = stack(parts).withColumn("_version", F.lit(version).cast("long"))
+        name = f"{first:012d}-{last:012d}-{uuid.uuid4().hex}"
+        versioned = stack(parts).withColumn("_version", F.lit(last).cast("long"))
         versioned.write.parquet(f"{self.path}/{name}")
         self._files.write_new(f"{self.path}/_committed/{name}")
 
-    def _commits(self) -> list[_Commit]:
+    def _committed(self) -> list[_Folder]:
         return [
-            _Commit(int(name.partition("-")[0]), "-snapshot-" in name, f"{self.path}/{name}")
+            _Folder(*map(int, name.split("-")[:2]), f"{self.path}/{name}")
             for name in self._files.names(f"{self.path}/_committed")
         ]
 
-    def _since_snapshot(self, before: int | None = None) -> list[_Commit]:
-        commits = [each for each in self._commits() if before is None or each.version < before]
-        snapshots = [index for index, commit in enumerate(commits) if commit.is_snapshot]
-        return commits[max(snapshots, default=0) :]
+    def _live(self, before: int | None = None) -> list[_Folder]:
+        """The fewest folders that hold every version before `before`, oldest first."""
+        live = []
+        for folder in sorted(self._committed(), key=lambda each: (-each.last, each.first)):
+            if before is None or folder.last < before:
+                live.insert(0, folder)
+                before = folder.first
+        return live
+
+    def _rows(self, folders: list[_Folder]) -> DataFrame:
+        rows = self._scan(folders).where(~F.col("_cleared"))
+        if self.spec.key and len(folders) > 1:
+            rows = self._without_superseded(rows, self._scan(folders[1:]))
+        return rows.select(self.spec.columns)
 
-    def _scan(self, commits: list[_Commit]) -> DataFrame:
+    def _scan(self, folders: list[_Folder]) -> DataFrame:
         schema = f"{self.spec.schema}, _cleared boolean, _version bigint"
-        if not commits:
+        if not folders:
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*[commit.path for commit in commits])
+        return self.spark.read.schema(schema).parquet(*[folder.path for folder in folders])
 
     def _without_superseded(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         """Only the later versions are aggregated, so a large first one is merely filtered."""

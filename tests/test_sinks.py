@@ -19,6 +19,10 @@ def names(spark):
     return lambda *rows: spark.createDataFrame(list(rows), NAMES.schema)
 
 
+def folders_read(table):
+    return len({path.rsplit("/", 2)[1] for path in table.read().inputFiles()})
+
+
 def failing(rows):
     return rows.where(F.assert_true(F.col("code") != "B").isNull())
 
@@ -45,9 +49,9 @@ def test_a_failed_replacement_leaves_the_folder_as_it_was(spark, names, tmp_path
     assert rows_of(spark.read.parquet(str(tmp_path / "names"))) == [("A", "old")]
 
 
-@pytest.mark.parametrize("max_changes", [2, 32])
-def test_versions_replace_and_clear_whole_keys(spark, names, tmp_path, max_changes):
-    table = VersionedTable(spark, str(tmp_path), NAMES, max_changes)
+@pytest.mark.parametrize(("compact_every", "folders"), [(3, 2), (32, 4)])
+def test_versions_replace_and_clear_whole_keys(spark, names, tmp_path, compact_every, folders):
+    table = VersionedTable(spark, str(tmp_path), NAMES, compact_every)
     table.commit(0, names(("A", "1"), ("A", "2"), ("B", "3"), (None, "4")))
     table.commit(1, names(("A", "5"), (None, "6")))
     table.commit(2, names(("C", "7")), cleared=names(("B", ""), ("C", "")))
@@ -58,8 +62,17 @@ def test_versions_replace_and_clear_whole_keys(spark, names, tmp_path, max_chang
     assert rows_of(table.read(before=3)) == [(None, "6"), ("A", "5"), ("C", "7")]
     assert rows_of(table.read(before=2)) == [(None, "6"), ("A", "5"), ("B", "3")]
     assert rows_of(table.read_version(2)) == [("C", "7")]
-    folders = {path.rsplit("/", 2)[1] for path in table.read().inputFiles()}
-    assert len(folders) == min(4, max_changes)
+    assert folders_read(table) == folders
+
+
+def test_appends_are_compacted_in_tiers(spark, names, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), replace(NAMES, key=()), compact_every=2)
+    rows = [("A", str(version)) for version in range(7)]
+    for version, row in enumerate(rows):
+        table.commit(version, names(row))
+    assert rows_of(table.read()) == rows
+    assert rows_of(table.read(before=3)) == rows[:3]
+    assert folders_read(table) == 3
 
 
 def test_a_failed_version_is_never_seen_and_can_be_written_again(spark, names, tmp_path):
