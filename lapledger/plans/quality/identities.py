@@ -55,7 +55,10 @@ def appearances(lines: DataFrame, feed_drivers: DataFrame, archive_drivers: Data
 
 
 def resolve(seen: DataFrame, codes: DataFrame) -> DataFrame:
-    """Give each of the `appearances` a `person_id`, with that person's usual name and country."""
+    """Give each of the `appearances` a `person_id`, with that person's usual name and country.
+
+    The same input always gives the same ids, but a new spelling can change a person's id.
+    """
     seen = stage(seen)
     families = _spelling_families(seen, codes).toDF("text", "family")
     related = seen.join(families, "text", "left")

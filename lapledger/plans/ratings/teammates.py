@@ -15,7 +15,7 @@ from lapledger.plans.archive import Archive
 from lapledger.runtime import stage, stage_counted
 
 # How many waves of a search may pile up as a union before they are staged as one table.
-_MAX_WAVES = 16
+_WAVES_PER_STAGE = 16
 
 
 def squads(drivers: DataFrame) -> DataFrame:
@@ -92,7 +92,7 @@ def winner_distances(archive: Archive) -> DataFrame:
             met = members_of(touched).groupBy("driver_name").agg(nearest)
             wave, size = stage_counted(met.join(reached, "driver_name", "left_anti"))
             reached = stack([reached, wave.withColumn("distance", F.lit(distance))])
-            if distance % _MAX_WAVES == 0:
+            if distance % _WAVES_PER_STAGE == 0:
                 reached = stage(reached)
     everyone = archive.drivers.select("driver_name").distinct()
     return everyone.join(reached, "driver_name", "left").select(

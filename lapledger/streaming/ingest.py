@@ -69,11 +69,11 @@ class ResponseIngest(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         unasked = F.when(F.col("request_key").isNull(), "null_request_key")
-        with cached(batch.withColumn("reason", F.coalesce(skip_reason(), unasked))) as judged:
-            rejected = judged.where("reason IS NOT NULL")
+        with cached(batch.withColumn("reason", F.coalesce(skip_reason(), unasked))) as marked:
+            rejected = marked.where("reason IS NOT NULL")
             run_together(
                 self.spark,
-                partial(self._replace_older, judged.where("reason IS NULL"), batch_id),
+                partial(self._replace_older, marked.where("reason IS NULL"), batch_id),
                 partial(self.table(self.rejected).commit, batch_id, rejected),
             )
 
