@@ -14,6 +14,7 @@ from lapledger.operators.keyed import stack
 from lapledger.plans.archive import Archive
 from lapledger.runtime import stage, stage_counted
 
+PAIRED_SQUAD_SIZE = 32
 # How many waves of a search may pile up as a union before they are staged as one table.
 _WAVES_PER_STAGE = 16
 
@@ -46,29 +47,31 @@ def groups(drivers: DataFrame) -> DataFrame:
     )
 
 
-def count_teammates(members: DataFrame) -> DataFrame:
+def count_teammates(members: DataFrame, paired_up_to: int = PAIRED_SQUAD_SIZE) -> DataFrame:
     """Each member's distinct teammates.
 
-    A driver's largest squad is counted by its size alone. Only the members of their other squads
-    are listed, and those who are also in the largest one are left out.
+    Only squads of at most `paired_up_to` drivers are paired. Drivers who belong to the same larger
+    squads form a *circle*, whose members are listed once for all of them.
     """
-    sizes = members.groupBy("squad").agg(F.count("*").alias("size"))
-    largest = stage(
-        look_up(members, sizes, ["squad"])
-        .groupBy("driver_name")
-        .agg(F.max_by("squad", "size").alias("largest"), F.max("size").alias("size"))
-    )
-    elsewhere = (
-        look_up(members, largest, ["driver_name"])
-        .where(F.col("squad") != F.col("largest"))
-        .join(members.toDF("mate", "squad"), "squad")
-        .join(members.toDF("mate", "largest"), ["mate", "largest"], "left_anti")
-        .groupBy("driver_name")
-        .agg(F.count_distinct("mate").alias("others"))
-    )
-    return largest.join(elsewhere, "driver_name", "left").select(
-        "driver_name", (F.col("size") - 1 + F.zeroifnull("others")).alias("teammates")
-    )
+    sized = look_up(members, members.groupBy("squad").count(), ["squad"])
+    is_small = F.col("count") <= paired_up_to
+    mates = members.toDF("mate", "squad")
+    close = sized.where(is_small).join(mates, "squad")
+    tallies = []
+
+    large, large_memberships = stage_counted(sized.where(~is_small))
+    if large_memberships:
+        fingerprint = [F.bit_xor(F.xxhash64(F.lit(seed), "squad")) for seed in (1, 2)]
+        circles = stage(large.groupBy("driver_name").agg(F.array(*fingerprint).alias("circle")))
+        circle_squads = large.join(circles, "driver_name").select("circle", "squad").distinct()
+        in_circle = circle_squads.join(mates, "squad").select("circle", "mate").distinct()
+        tallies.append(look_up(circles, in_circle.groupBy("circle").count(), ["circle"]))
+        close = close.join(circles, "driver_name", "left")
+        close = close.join(in_circle, ["circle", "mate"], "left_anti")
+
+    tallies.append(close.groupBy("driver_name").agg(F.count_distinct("mate").alias("count")))
+    others = F.sum("count") - 1
+    return stack(tallies).groupBy("driver_name").agg(others.alias("teammates"))
 
 
 def winner_distances(archive: Archive) -> DataFrame:

@@ -28,13 +28,28 @@ def test_components_of_a_long_chain_a_hub_and_loose_pairs(spark):
     ]
 
 
-def test_a_huge_squad_is_counted_without_pairing_its_members(spark):
-    crowd = spark.range(100_000).selectExpr("string(id) AS driver_name", "'crowd' AS squad")
+def test_huge_squads_are_counted_without_pairing_their_members(spark):
+    crowds = spark.range(100_000).selectExpr(
+        "string(id) AS driver_name", "explode(array('this year', 'next year')) AS squad"
+    )
     others = spark.createDataFrame([("1", "small"), ("2", "small"), ("outsider", "small")])
-    counts = count_teammates(crowd.union(others)).groupBy("teammates").count()
+    counts = count_teammates(crowds.union(others)).groupBy("teammates").count()
     assert rows_of(counts) == [(2, 1), (99_999, 99_998), (100_000, 2)]
 
 
+@pytest.mark.parametrize("paired_up_to", [0, 4, 100])
+def test_teammate_counts_do_not_depend_on_which_squads_are_paired(spark, paired_up_to):
+    rng = random.Random(4)
+    squads = [set(rng.sample(range(40), rng.randint(1, 9))) for _ in range(20)]
+    members = [(driver, number) for number, squad in enumerate(squads) for driver in squad]
+    expected = {
+        (driver, len(set().union(*[squad for squad in squads if driver in squad])) - 1)
+        for driver, _ in members
+    }
+    frame = spark.createDataFrame(members, "driver_name long, squad long")
+    assert rows_of(count_teammates(frame, paired_up_to)) == sorted(expected)
+
+
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
 def test_effects_are_close_to_the_exact_ridge_solution(spark, data_root, awkward_dir, tables):
     data_dir = awkward_dir if tables == "awkward" else f"{data_root}/sf0.01"
