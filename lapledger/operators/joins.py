@@ -69,7 +69,7 @@ class _Salting:
 
 
 class Lookup:
-    """A table with one row per key, prepared for joining to rows with the keys in `asked`.
+    """A table with few rows per key, prepared for joining to rows with the keys in `asked`.
 
     It is broadcast if it is within Spark's broadcast threshold, by estimate or else once it has
     been staged. A larger one is joined by a shuffle in which the hot keys are salted.
@@ -93,7 +93,7 @@ class Lookup:
 def look_up(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join `rows` to a table with one row per key, however skewed their keys are."""
+    """Join `rows` to a table with few rows per key, however skewed their keys are."""
     return Lookup(table, keys, rows).join(rows, how)
 
 

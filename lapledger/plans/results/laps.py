@@ -73,17 +73,14 @@ def teammate_gaps(lines: DataFrame) -> DataFrame:
         "line_id", *_MEETING, "driver", "team", *[lap_time_ms(q).alias(q) for q in SEGMENTS]
     )
     cars = first_row_per_key(timed, [*_MEETING, "driver"], "line_id")
-    gap = F.coalesce(*[F.col(f"one.{q}") - F.col(f"two.{q}") for q in reversed(SEGMENTS)])
+    garage = [*_MEETING, "team"]
+    one, two = (cars.select(*garage, F.struct("driver", *SEGMENTS).alias(side)) for side in "ab")
+    gap = F.coalesce(*[F.col(f"a.{q}") - F.col(f"b.{q}") for q in reversed(SEGMENTS)])
+    first, second = F.col("a.driver"), F.col("b.driver")
     return (
-        cars.alias("one")
-        .join(cars.alias("two").hint("merge"), [*_MEETING, "team"])
-        .where((F.col("one.driver") < F.col("two.driver")) & gap.isNotNull())
-        .groupBy(
-            "season_id",
-            "team",
-            F.col("one.driver").alias("driver1"),
-            F.col("two.driver").alias("driver2"),
-        )
+        look_up(one, two, garage)
+        .where((first < second) & gap.isNotNull())
+        .groupBy("season_id", "team", first.alias("driver1"), second.alias("driver2"))
         .agg(
             F.count("*").alias("meetings"),
             F.count_if(gap < 0).alias("driver1_faster"),

@@ -109,7 +109,11 @@ def _report(counts: Mapping[str, LoadCounts]) -> dict[str, LoadCounts]:
     for table, each in counts.items():
         logger.info(
             "%s: %d attempted, %d stored, %d rejected, %d ignored",
-            *(table, each.attempted, each.stored, each.rejected, each.ignored),
+            table,
+            each.attempted,
+            each.stored,
+            each.rejected,
+            each.ignored,
         )
     return dict(counts)
 

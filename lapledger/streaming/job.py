@@ -89,19 +89,22 @@ class StreamJob(ABC):
             return writer.start()
 
     def _take(self, batch: DataFrame, batch_id: int) -> None:
-        # A batch belongs to a session without adaptive execution. Starting the plan from the job's
-        # own session gives the joins their size checks and skew handling back.
-        def store(rows: DataFrame) -> None:
-            nothing = self.spark.range(0).select().limit(0)
-            self.store(nothing.unionByName(rows, allowMissingColumns=True), batch_id)
-
+        # Only the last batch can come twice. Skipping any earlier id would lose new rows.
+        if batch_id < self.table(self.result).next_version() - 1:
+            raise RuntimeError(f"the tables in {self.root} are ahead of the saved progress")
         if not self.keeps_state:
-            store(batch)
+            self.store(self._in_own_session(batch), batch_id)
             return
-        # Spark saves its state as the batch is read. That must happen once, even if it is stored.
+        # Spark saves its state as the batch is read, so it is read exactly once, also when every
+        # table goes on to skip it.
         with cached(batch):
             batch.count()
-            store(batch)
+            self.store(self._in_own_session(batch), batch_id)
+
+    def _in_own_session(self, batch: DataFrame) -> DataFrame:
+        """A batch's session lacks adaptive execution, and with it size checks and skew handling."""
+        nothing = self.spark.range(0).select().limit(0)
+        return nothing.unionByName(batch, allowMissingColumns=True)
 
 
 @contextmanager

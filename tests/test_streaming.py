@@ -87,6 +87,13 @@ def test_a_batch_that_was_stored_before_a_crash_is_not_stored_again(open_job, mo
     assert rows_of(rejected) == [(2, "bad_starting_grid")]
 
 
+def test_tables_without_their_progress_stop_the_job_rather_than_lose_rows(open_job):
+    job, deliver = open_job(ingest.CleanUpdates)
+    job.table(job.result).commit(5, job.read())
+    with pytest.raises(StreamingQueryException, match="ahead of the saved progress"):
+        deliver((1, 3, 7, 1, at(0)))
+
+
 def test_only_a_newer_good_response_replaces_rows(open_job):
     job, deliver = open_job(ingest.ResponseIngest)
 
