@@ -16,28 +16,37 @@ ITERATIONS = 20
 def prestige(archive: Archive, iterations: int = ITERATIONS, damping: float = DAMPING) -> DataFrame:
     """Each driver's `score`. Scores sum to 1, and the never beaten share theirs with everyone."""
     fields = stage(race_fields(archive))
-    drivers, count = stage_counted(
-        fields.select(F.explode("cars.driver_name").alias("driver_name")).distinct()
-    )
-    scores = drivers.withColumn("score", F.lit(1 / max(count, 1)))
+    # The loop joins and groups every link in every step, which is far cheaper on numbers.
+    names = fields.select(F.explode("cars.driver_name").alias("driver_name")).distinct()
+    drivers, count = stage_counted(names.withColumn("node", F.monotonically_increasing_id()))
     if not count:
-        return scores
+        return drivers.select("driver_name", F.lit(0.0).alias("score"))
 
-    defeats = stage(race_duels(fields).groupBy("loser", "winner").count())
-    totals = defeats.groupBy("loser").agg(F.sum("count").alias("total"))
-    shares = look_up(defeats, totals, ["loser"]).select(
-        "loser", "winner", (F.col("count") / F.col("total")).alias("share")
-    )
-    # A link to oneself that carries nothing keeps a driver who has beaten nobody in the table.
-    idle = drivers.selectExpr("driver_name AS loser", "driver_name AS winner", "0D AS share")
-    with resident(stack([shares, idle]), "loser") as links_from:
+    scores = drivers.select("node", F.lit(1 / count).alias("score"))
+    with resident(_links(fields, drivers), "node") as links_from:
         for _ in range(iterations):
             received = (
-                links_from(scores.toDF("loser", "score"))
-                .groupBy(F.col("winner").alias("driver_name"))
+                links_from(scores)
+                .groupBy(F.col("target").alias("node"))
                 .agg((damping * F.sum(F.col("score") * F.col("share"))).alias("score"))
             )
             received, figures = measured(stage, received, total=F.sum("score"))
             # Whatever did not travel along a link, damped or held by the never beaten, is shared.
             scores = received.withColumn("score", F.col("score") + (1 - figures["total"]) / count)
-    return scores
+    return drivers.join(scores, "node").drop("node")
+
+
+def _links(fields: DataFrame, drivers: DataFrame) -> DataFrame:
+    """The `share` of each `node`'s defeats that it suffered against each `target`."""
+    defeats = stage(
+        race_duels(fields)
+        .groupBy("loser", "winner")
+        .count()
+        .join(drivers.toDF("loser", "node"), "loser")
+        .join(drivers.toDF("winner", "target"), "winner")
+        .select("node", "target", "count")
+    )
+    totals = defeats.groupBy("node").agg(F.sum("count").alias("total"))
+    shares = look_up(defeats, totals, ["node"]).selectExpr("node", "target", "count / total share")
+    # A link to oneself that carries nothing keeps a driver who has beaten nobody in the table.
+    return stack([shares, drivers.selectExpr("node", "node AS target", "0D AS share")])

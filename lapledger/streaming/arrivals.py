@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from lapledger.sinks.versioned import VersionedTable
 
 
-def time_range(batch: DataFrame, margin_micros: int = 0) -> Column:
+def _time_range(batch: DataFrame) -> Column:
     """A filter on `recorded_at` for the span of a batch, with which Parquet skips older files."""
     micros = F.unix_micros("recorded_at")
-    bounds = batch.agg(F.min(micros) - margin_micros, F.max(micros) + margin_micros).first()
+    bounds = batch.agg(F.min(micros), F.max(micros)).first()
     return F.col("recorded_at").between(
         *[F.timestamp_micros(F.lit(bound).cast("long")) for bound in bounds]
     )
@@ -23,5 +23,5 @@ def first_arrivals(
     """A batch's distinct rows, in the columns of `seen`, whose `identity` it does not hold yet."""
     earlier = seen.read(before=batch_id)
     if batch_id:
-        earlier = earlier.where(time_range(batch))
+        earlier = earlier.where(_time_range(batch))
     return batch.select(seen.spec.columns).distinct().join(earlier, list(identity), "left_anti")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lapledger.operators.keyed import stack
 from lapledger.plans.timeline.updates import is_bad_position
 from lapledger.schemas import INPUT_SCHEMAS, TableSpec
-from lapledger.streaming.arrivals import first_arrivals, time_range
+from lapledger.streaming.arrivals import first_arrivals
 from lapledger.streaming.job import StreamJob
 
 _MINUTE_MICROS = 60_000_000
@@ -30,18 +30,20 @@ class _FeedMonitor(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         seen = self.table(self.seen)
         seen.commit(batch_id, first_arrivals(batch, seen, batch_id, ["seq"]))
-        changes = self.changes(seen.read_version(batch_id), batch_id)
-        self.table(self.result).commit(batch_id, changes)
+        result = self.table(self.result)
+        changes = self.changes(seen.read_version(batch_id), result.read(before=batch_id))
+        result.commit(batch_id, changes)
 
     @abstractmethod
-    def changes(self, new: DataFrame, batch_id: int) -> DataFrame:
-        """The full result for every key that the `new` updates touch."""
+    def changes(self, new: DataFrame, stored: DataFrame) -> DataFrame:
+        """The `stored` result merged with the `new` updates, for every key that they touch."""
 
 
 class UpdateRates(_FeedMonitor):
     """Updates, active cars and bad positions per session in sliding windows.
 
-    Distinct cars cannot be added up, so a window that gets an update is counted again.
+    Counts of distinct cars cannot be added up, so a window also stores the numbers of its `cars`,
+    of which there are no more than in the field.
     """
 
     window_minutes = 10
@@ -49,27 +51,33 @@ class UpdateRates(_FeedMonitor):
     result = TableSpec(
         "update_rates",
         "session_key bigint, window_start timestamp, updates bigint, drivers bigint, "
-        "bad_positions bigint",
+        "bad_positions bigint, cars array<bigint>",
         key=("session_key", "window_start"),
     )
 
-    def changes(self, new: DataFrame, batch_id: int) -> DataFrame:
+    def read(self) -> DataFrame:
+        return super().read().drop("cars")
+
+    def changes(self, new: DataFrame, stored: DataFrame) -> DataFrame:
         key = list(self.result.key)
         start = _window(self.window_minutes, self.slide_minutes).start
-        touched = new.select("session_key", start.alias("window_start")).distinct()
-        nearby = time_range(new, self.window_minutes * _MINUTE_MICROS)
+        windowed = new.withColumn("window_start", start)
+        added = windowed.groupBy(key).agg(
+            F.count("*").alias("updates"),
+            F.count_if(is_bad_position()).alias("bad_positions"),
+            F.collect_set("driver_number").alias("cars"),
+        )
+        touched = stored.join(windowed.select(key).distinct(), key, "left_semi")
+        cars = F.array_distinct(F.flatten(F.collect_list("cars")))
         return (
-            self.table(self.seen)
-            .read()
-            .where(nearby)
-            .withColumn("window_start", start)
-            .join(touched, key, "left_semi")
-            .groupBy(*key)
+            stack([touched, added])
+            .groupBy(key)
             .agg(
-                F.count("*").alias("updates"),
-                F.count_distinct("driver_number").alias("drivers"),
-                F.count_if(is_bad_position()).alias("bad_positions"),
+                F.sum("updates").alias("updates"),
+                F.sum("bad_positions").alias("bad_positions"),
+                cars.alias("cars"),
             )
+            .withColumn("drivers", F.array_size("cars"))
         )
 
 
@@ -87,20 +95,19 @@ class FeedBursts(_FeedMonitor):
         key=("session_key",),
     )
 
-    def changes(self, new: DataFrame, batch_id: int) -> DataFrame:
+    def changes(self, new: DataFrame, stored: DataFrame) -> DataFrame:
         spans = new.groupBy("session_key", _window(self.quiet_minutes, self.quiet_minutes)).agg(
             F.min("recorded_at").alias("started_at"),
             F.max("recorded_at").alias("ended_at"),
             F.count("*").alias("updates"),
         )
-        sessions = new.select("session_key").distinct()
-        stored = self.table(self.result).read(before=batch_id).join(sessions, "session_key")
+        touched = stored.join(new.select("session_key").distinct(), "session_key", "left_semi")
 
         in_time = Window.partitionBy("session_key").orderBy("started_at")
         reached = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
         quiet = F.unix_micros("started_at") - F.unix_micros(reached)
         return (
-            stack([stored, spans.drop("window")])
+            stack([touched, spans.drop("window")])
             .withColumn("opens", quiet > self.quiet_minutes * _MINUTE_MICROS)
             .withColumn("burst", F.count_if("opens").over(in_time))
             .groupBy("session_key", "burst")
