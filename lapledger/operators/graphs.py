@@ -25,12 +25,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     while remaining:
         leaders = stage(_choose_leaders(edges, seed=len(passes)))
         passes.append(leaders)
-        contracted = _follow(_follow(edges, "one", leaders), "other", leaders)
-        edges, remaining = stage_counted(_distinct_links(contracted))
+        edges, remaining = stage_counted(_distinct_links(_follow(edges, leaders, "one", "other")))
 
     labels = passes.pop() if passes else edges.toDF("node", "leader")
     for leaders in reversed(passes):
-        labels = _follow(leaders, "leader", labels)
+        labels = stage(_follow(leaders, labels, "leader"))
     return labels.withColumnRenamed("leader", "component")
 
 
@@ -48,7 +47,7 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
         F.explode(F.array("one", "other")).alias("node"),
         F.least(ticket("one"), ticket("other")).alias("offer"),
     )
-    nearest = offers.groupBy("node").agg(F.min("offer").node.alias("leader"))
+    nearest = stage(offers.groupBy("node").agg(F.min("offer").node.alias("leader")))
     # Going on to the neighbour's own choice, and so on, merges more nodes per pass.
     onward = Lookup(nearest.toDF("leader", "next"), ["leader"], asked=nearest)
     for _ in range(_EXTRA_HOPS):
@@ -56,7 +55,10 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     return nearest
 
 
-def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace the node in `column` by its leader, if it has one."""
-    joined = rows.join(leaders.toDF("_node", "_leader"), F.col(column) == F.col("_node"), "left")
-    return joined.withColumn(column, F.coalesce("_leader", column)).select(rows.columns)
+def _follow(rows: DataFrame, leaders: DataFrame, *columns: str) -> DataFrame:
+    """Replace the node in each of `columns` by its leader, if it has one."""
+    followed = rows
+    for column in columns:
+        joined = Lookup(leaders.toDF(column, "_leader"), [column], rows).join(followed, "left")
+        followed = joined.withColumn(column, F.coalesce("_leader", column)).select(rows.columns)
+    return followed

@@ -10,6 +10,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from lapledger.operators.keyed import join_null_safe
 from lapledger.runtime import (
@@ -55,8 +56,11 @@ class _Salting:
         self.keys = [*keys, "_salt"] if figures["hot_keys"] else list(keys)
 
     def deal(self, rows: DataFrame) -> DataFrame:
-        # The salt comes from the row itself, so a repeated task deals its rows out the same way.
-        return self._with_salt(rows, lambda salts: F.pmod(F.xxhash64(*rows.columns), salts))
+        # The partition tells the copies of a row apart, and only integers are hashed so that wide
+        # columns can still be pruned. Row order plays no part: a repeated task deals the same way.
+        narrow = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
+        lot = F.xxhash64(F.spark_partition_id(), *narrow)
+        return self._with_salt(rows, lambda salts: F.pmod(lot, salts))
 
     def copy(self, table: DataFrame) -> DataFrame:
         return self._with_salt(table, lambda salts: F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -49,6 +49,7 @@ def scan(
     keys: Sequence[str],
     order: Sequence[str],
     drop_copies: bool = False,
+    rows_per_slice: int | None = None,
     **columns: Running,
 ) -> DataFrame:
     """Add `columns`, each computed per group of `keys` in ascending `order`.
@@ -56,8 +57,9 @@ def scan(
     `order` must tell the rows of a group apart, except that with `drop_copies` a row may be
     repeated and then counts once. Without keys, the whole table is one group. The cut points are
     drawn at once, and `rows` is read several times, so stage it first if it is costly to compute.
+    `rows_per_slice` overrides the session's setting.
     """
-    return stack(scan_parts(rows, keys, order, drop_copies, **columns))
+    return stack(scan_parts(rows, keys, order, drop_copies, rows_per_slice, **columns))
 
 
 def scan_parts(
@@ -65,16 +67,18 @@ def scan_parts(
     keys: Sequence[str],
     order: Sequence[str],
     drop_copies: bool = False,
+    rows_per_slice: int | None = None,
     **columns: Running,
 ) -> list[DataFrame]:
     """The result of `scan`, with the short groups and the sliced ones apart.
 
     The short ones are still partitioned by `keys`, so aggregating them needs no further shuffle.
     """
-    cuts = _draw_cuts(rows, keys, order, drop_copies)
+    rows_per_slice = rows_per_slice or slice_rows(rows.sparkSession)
+    cuts = _draw_cuts(rows, keys, order, drop_copies, rows_per_slice)
     if drop_copies and cuts.hit_copies:
         # No cut can part the copies of a row. There are many, so merge them on the map side first.
-        return scan_parts(rows.distinct(), keys, order, **columns)
+        return scan_parts(rows.distinct(), keys, order, False, rows_per_slice, **columns)
 
     def in_windows(part: DataFrame, group: Sequence[str]) -> DataFrame:
         window = Window.partitionBy(*group).orderBy(*order)
@@ -116,14 +120,14 @@ class _Cuts(NamedTuple):
 
 
 def _draw_cuts(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], has_copies: bool
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], has_copies: bool, spacing: int
 ) -> _Cuts:
     """The sorted `_cuts` of each group that drew several, and the `most` that any group has."""
     # Copies draw separately, so that a row with very many of them turns up more than once.
     lot = F.xxhash64(F.monotonically_increasing_id()) if has_copies else F.xxhash64(*keys, *order)
     drawn = (
         rows.select(*keys, F.struct(*order).alias("_place"), lot.alias("_lot"))
-        .where(F.col("_lot") % slice_rows(rows.sparkSession) == 0)
+        .where(F.col("_lot") % spacing == 0)
         .orderBy("_lot")
         .limit(MAX_CUTS)
         .groupBy(*keys)
