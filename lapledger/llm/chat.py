@@ -26,7 +26,8 @@ from lapledger.operators.ordered import row_number, scan_parts
 PART_TURNS = 256
 TURN_START, ROLE_END, TURN_END = "### ", ": ", "</turn>\n"
 
-_PROBE = "probe"
+# Digits come through a template that trims, quotes or changes the case of its texts.
+_PROBE = "7304918265"
 _TIE_BREAK_CHARS = 64
 _BATCH_ROWS = 256
 _FORMATTED = (

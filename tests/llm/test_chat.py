@@ -13,7 +13,7 @@ from tests.llm import samples
 CONVERSATIONS = "conv_id bigint, turn bigint, role string, text string"
 TURNS = [Turn("user", "Hi"), Turn("assistant", "(hmm) Hello"), Turn("user", "Bye")]
 
-FRAGMENTS = ["#", "### ", "\\", "</turn>", "</turn", ":", " ", "\n", "probe", "😀", "a"]
+FRAGMENTS = ["#", "### ", "\\", "</turn>", "</turn", ":", " ", "\n", "7304918265", "😀", "a"]
 hostile_text = st.lists(st.sampled_from(FRAGMENTS), max_size=8).map("".join)
 
 
