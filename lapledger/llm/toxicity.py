@@ -10,7 +10,7 @@ Embeddings and softmax are trained together on a bounded sample. Scoring is one
 
 import logging
 import string
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,8 @@ from lapledger.runtime import stage
 
 logger = logging.getLogger(__name__)
 
+# A text is clean for lack of evidence, so subwords that count against toxicity are dearer.
+_EXCUSE_COST = 5
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -35,7 +37,8 @@ class Settings:
 
     Texts are never cut, so the last one taken may overshoot the bytes. A subword needs `min_count`
     occurrences to get an embedding, and `sparsity` pulls the embeddings towards zero, which leaves
-    only those that many texts of a class agree on.
+    only those that many texts of a class agree on. Each epoch hides a `dropout` share of the
+    subwords, as misspellings do, so that part of a word comes to be evidence enough.
     """
 
     rows_per_class: int = 2_000
@@ -44,9 +47,10 @@ class Settings:
     bucket_bits: int = 20
     dimensions: int = 8
     min_count: int = 4
-    epochs: int = 60
-    learning_rate: float = 0.6
+    epochs: int = 100
+    learning_rate: float = 0.4
     sparsity: float = 0.005
+    dropout: float = 0.25
     seed: int = 0
 
 
@@ -119,6 +123,19 @@ def train(
     with one class all scores lean to that class.
     """
     known = stage(agreed_labels(labels, label).join(docs.select("doc_id").distinct(), "doc_id"))
+    texts, sampled = training_sample(docs, known, settings)
+    model = fit(texts, sampled, settings)
+
+    # The sample favours the rarer class. Shifting the bias brings back the odds of all labels.
+    counts = known.agg(*[F.count_if(F.col("label") == each) for each in (0, 1)]).first()
+    thinning = (np.array(counts) + 1) / (np.bincount(sampled, minlength=2) + 1)
+    return replace(model, bias=model.bias + np.log(thinning))
+
+
+def training_sample(
+    docs: DataFrame, known: DataFrame, settings: Settings
+) -> tuple[pa.Array, np.ndarray]:
+    """Whole texts and their labels within the bounds of `settings`, given one `label` per id."""
     lot = uniform(F.lit(settings.seed), "doc_id")
     chosen = bounded_sample(known, lot, settings.rows_per_class, ["label"])
     texts = (
@@ -131,7 +148,7 @@ def train(
     spent = F.sum(size).over(Window.partitionBy("label").orderBy(lot, "doc_id")) - size
     sample = texts.withColumn("spent", spent).where(F.col("spent") < settings.bytes_per_class)
     table = sample.toArrow().sort_by("doc_id")
-    return fit(table["text"].combine_chunks(), table["label"].to_numpy(), settings)
+    return table["text"].combine_chunks(), table["label"].to_numpy()
 
 
 def fit(texts: pa.Array, labels: np.ndarray, settings: Settings = Settings()) -> ToxicityModel:
@@ -145,16 +162,20 @@ def fit(texts: pa.Array, labels: np.ndarray, settings: Settings = Settings()) ->
     penalty = settings.sparsity * np.sqrt(bags.spread(share) / max(len(labels), 1))[:, None]
 
     embeddings = np.zeros((len(buckets), settings.dimensions), np.float32)
-    weights = np.random.default_rng(settings.seed).normal(size=(settings.dimensions, 2))
+    random = np.random.default_rng(settings.seed)
+    weights = random.normal(size=(settings.dimensions, 2))
     bias = np.zeros(2)
     optimisers = [_Adam(parameter) for parameter in (embeddings, weights, bias)]
     for epoch in range(settings.epochs):
-        toxic = sigmoid(bags.average(_margin(embeddings @ weights)) + _margin(bias))
+        shown = random.random(len(buckets)) >= settings.dropout
+        margins = _margin(embeddings @ weights)
+        toxic = sigmoid(bags.average(shown * margins) + _margin(bias))
         errors = (toxic - labels) * share
         # The gradients of a two-way softmax's logits are opposites.
-        by_bucket = np.outer(bags.spread(errors), (-1, 1))
+        by_bucket = np.outer(shown * bags.spread(errors), (-1, 1))
+        pull = penalty * np.where(margins < 0, _EXCUSE_COST, 1)[:, None]
         gradients = (
-            by_bucket @ weights.T + penalty * np.sign(embeddings) * np.abs(_margin(weights)),
+            by_bucket @ weights.T + pull * np.sign(embeddings) * np.abs(_margin(weights)),
             embeddings.T @ by_bucket,
             errors.sum() * np.array((-1, 1)),
         )

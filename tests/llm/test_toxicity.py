@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapledger.llm import queries, toxicity
+from lapledger.llm.sampling import agreed_labels
 from tests.llm import samples
 
 INSULTS = ["numbskull", "blockhead", "nincompoop"]
@@ -53,14 +54,16 @@ def test_spreading_a_gradient_is_the_transpose_of_averaging():
     assert bags.average(per_bucket) @ per_text == pytest.approx(per_bucket @ bags.spread(per_text))
 
 
-def test_the_sample_is_bounded_and_skips_unusable_labels(spark, monkeypatch):
-    monkeypatch.setattr(toxicity, "fit", lambda texts, labels, _: (texts.to_pylist(), labels))
+def test_the_sample_is_bounded_and_skips_unusable_labels(spark):
     rows = [(at, "x" * 100) for at in range(100)] + [(at, "y") for at in range(100, 200)] * 2
     docs = samples.documents(spark, [*rows, (None, "no id"), (200, "tied"), (201, "no label")])
     marks = [(at, int(at >= 100)) for at in range(201)] + [(200, 0), (201, None), (None, 1)]
     settings = toxicity.Settings(rows_per_class=20, bytes_per_class=500)
-    texts, labels = toxicity.train(docs, spark.createDataFrame(marks, LABELS), settings=settings)
-    assert (texts, labels.tolist()) == (["x" * 100] * 5 + ["y"] * 20, [0] * 5 + [1] * 20)
+    known = agreed_labels(spark.createDataFrame(marks, LABELS), "toxic")
+    texts, labels = toxicity.training_sample(docs, known, settings)
+    assert known.count() == 200
+    assert texts.to_pylist() == ["x" * 100] * 5 + ["y"] * 20
+    assert labels.tolist() == [0] * 5 + [1] * 20
 
 
 @pytest.mark.parametrize("marks, side", [([], 0), ([(1, 0)], -1), ([(1, 1), (2, 1)], 1)])
