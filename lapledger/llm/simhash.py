@@ -48,8 +48,8 @@ class Pigeonring:
     def links(self, distinct: DataFrame) -> DataFrame:
         """Pairs of the `distinct` fingerprints that connect just what all close pairs would.
 
-        A tile returns a spanning forest, so a group of near copies costs rows in proportion to
-        its size and not to its square.
+        A tile ties each member to the first one that it reaches there, directly or not. So a group
+        of near copies costs rows in proportion to its size and not to its square.
         """
         keys = [
             F.struct(
@@ -61,7 +61,7 @@ class Pigeonring:
         members = distinct.select("fingerprint", F.inline(F.array(*keys)))
         bucket = ["start", "bucket"]
         dealt = deal_into_tiles(members, bucket, "fingerprint", self.tile_rows)
-        return map_tiles(dealt, bucket, "fingerprint", self._forest, "one bigint, other bigint")
+        return map_tiles(dealt, bucket, "fingerprint", self._connect, "one bigint, other bigint")
 
     def key_masks(self) -> list[tuple[int, int]]:
         """For each start of a chain, signed masks of which one must cover only equal bits."""
@@ -81,7 +81,7 @@ class Pigeonring:
     def _segments(self) -> list[np.ndarray]:
         return np.array_split(np.arange(BITS), self.max_distance + 1)
 
-    def _forest(self, tiles: Tiles) -> pa.RecordBatch:
+    def _connect(self, tiles: Tiles) -> pa.RecordBatch:
         values, start = tiles.rows["fingerprint"].to_numpy(), tiles.rows["start"].to_numpy()
         bits, chains = values.view(np.uint64), self.chain_masks()
         rows, tile = np.arange(len(bits)), owners(tiles.ends - tiles.starts)

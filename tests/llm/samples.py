@@ -19,7 +19,7 @@ ODD_TEXTS = [
     "one",
     "Two words",
     "two\tWORDS\n",
-    "no break space\u0085here and\x1fhere",
+    "no\u00a0break\u2003space\u0085here and\x1fhere",
     "İstanbul ÉCOLE école école 😀😀 汉字文本 \x00 \U0010ffff",
     "a a a a a a",
     "# * $ % & | < > <|endoftext|> it's   12345 \r\n\r\n",

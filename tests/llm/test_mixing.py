@@ -35,7 +35,7 @@ def by_source(rows):
 @pytest.mark.parametrize("huge", [False, True])
 def test_the_mix_is_whole_epochs_and_then_a_prefix_in_key_order(spark, as_if_huge, huge):
     rng = random.Random(0)
-    sources = ["hot"] * 300 + ["B", "a", "￿"] * 20 + [None] * 60 + ["", "😀", "é"] * 3
+    sources = ["hot"] * 300 + ["B", "a", "\uffff"] * 20 + [None] * 60 + ["", "😀", "é"] * 3
     rows = [(at, "word " * rng.randrange(30), source) for at, source in enumerate(sources)]
     rows += [(None, None, "void"), (None, "", "void"), (None, "no id", "hot")]
     with as_if_huge() if huge else nullcontext():

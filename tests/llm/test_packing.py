@@ -54,7 +54,7 @@ def sequences_within(limits, pieces):
 
 
 @settings(max_examples=300, deadline=None)
-@given(text=st.text() | st.text(" \n\t 'sStl1é."))
+@given(text=st.text() | st.text(" \n\t\u00a0'sStl1é."))
 def test_the_fast_encoder_gives_the_tokenizers_ids(tokenizer, encode, text):
     assert encode(text).tolist() == ids_of(tokenizer, text)
 

@@ -44,7 +44,7 @@ def test_a_view_with_too_few_labels_learns_from_the_other(spark):
     _, (alone, _, _) = accuracies(Settings(exchanges=0))
     model, (text, metadata, both) = accuracies(Settings(nominations=200, pseudo_weight=20))
     assert model.received["text_view"] == 3 * 2 * 200 and model.received["metadata_view"] > 0
-    assert text > alone + 0.05
+    assert 1 - text < 0.6 * (1 - alone)
     assert both > max(text, metadata)
 
 
