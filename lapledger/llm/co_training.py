@@ -133,7 +133,7 @@ class _Learner:
 def _nominations(
     unlabelled: DataFrame, learners: dict[str, _Learner], prior: float, settings: Settings
 ) -> DataFrame:
-    """Every confident verdict of a view, as a `label` for the `features` of the other, its `pupil`."""
+    """Each confident verdict of a view, as a `label` for the `features` of its `pupil`."""
     sure = np.log(settings.confidence / (1 - settings.confidence))
     evidence = np.log(settings.min_evidence)
     low, high = float(min(-sure, prior - evidence)), float(max(sure, prior + evidence))
@@ -142,7 +142,8 @@ def _nominations(
     for teacher, pupil in (VIEWS, reversed(VIEWS)):
         odds = _log_odds(learners[teacher].classifier, teacher)
         label = F.when(odds >= high, 1).when(odds <= low, 0).alias("label")
-        verdicts.append(F.struct(F.lit(pupil).alias("pupil"), label, F.col(pupil).alias("features")))
+        features = F.col(pupil).alias("features")
+        verdicts.append(F.struct(F.lit(pupil).alias("pupil"), label, features))
     return unlabelled.select("lot", F.inline(F.array(*verdicts))).where(F.isnotnull("label"))
 
 

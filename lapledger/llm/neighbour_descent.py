@@ -38,7 +38,7 @@ _NO_FLOOR = -2.0
 
 
 class Graph(NamedTuple):
-    """Each `node`'s `nearest` neighbours, and all `links` so far, from `one` to a larger `other`."""
+    """Each `node`'s `nearest` neighbours, and the `links` found, `one` to a larger `other`."""
 
     nearest: DataFrame
     links: DataFrame
@@ -93,7 +93,8 @@ class NeighbourDescent:
             graph = self._refined(graph, nodes, stack(groups))
             recall = audit.recall(graph.links)
             logger.info("pass %d: %d links, audited recall %.4f", number, graph.link_count, recall)
-            if recall >= self.target_recall and graph.link_count - known <= self.settled * node_count:
+            has_settled = graph.link_count - known <= self.settled * node_count
+            if has_settled and recall >= self.target_recall:
                 break
         if recall < self.min_recall:
             raise RuntimeError(f"recall is only {recall:.3f}; allow more passes or longer lists")
@@ -102,7 +103,8 @@ class NeighbourDescent:
     def _leaves(self, nodes: DataFrame, trees: range, centres: dict[int, np.ndarray]) -> DataFrame:
         """Each node's leaf in each tree. A larger block gets deeper trees."""
         codes = F.arrow_udf(lambda batch: projection_codes(batch, trees, centres), "array<bigint>")
-        leaves = F.pow(2, F.floor(F.log2(F.ceil(F.col("block_rows") / self.leaf_rows)))).cast("long")
+        depth = F.floor(F.log2(F.ceil(F.col("block_rows") / self.leaf_rows)))
+        leaves = F.pow(2, depth).cast("long")
         coded = nodes.select("*", F.posexplode(codes("embedding")).alias("tree", "code"))
         cell = (F.col("tree") + 1) * 2**CODE_BITS + F.col("code") % leaves
         return coded.select(
@@ -150,7 +152,8 @@ class NeighbourDescent:
         offers = stage(map_tiles(look_up(dealt, vectors, ["node"]), group, "node", compare, schema))
 
         cosine = F.max("cosine").alias("cosine")
-        rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("cosine"), "neighbour"))
+        best_first = Window.partitionBy("node").orderBy(F.desc("cosine"), "neighbour")
+        rank = F.row_number().over(best_first)
         nearest = (
             graph.nearest.withColumn("is_new", F.lit(False))
             .unionByName(offers.where("is_near").withColumnRenamed("is_near", "is_new"))

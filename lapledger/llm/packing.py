@@ -101,7 +101,7 @@ def pack(
 
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """`pack` for plain documents: the pieces with their ids and a checksum for readers to verify."""
+    """`pack` for plain documents: the pieces with their ids, and a checksum to verify them by."""
     pieces = pack(docs, TextEncoder(vocabulary_path(BYTE_LEVEL_BPE, tokenizer_dir)))
     return pieces.select(
         "doc_id",
@@ -142,7 +142,8 @@ def assemble(pieces: DataFrame, length: int = Limits().tokens, pad_id: int = 0)
     paddings = {"token_ids": pad_id.to_bytes(4, "little"), "loss_mask": b"\0"}
     paddings = {name: padding for name, padding in paddings.items() if name in pieces.columns}
     segment = F.struct("offset", "length", *paddings)
-    sequences = pieces.groupBy("sequence_id").agg(F.sort_array(F.collect_list(segment)).alias("all"))
+    in_order = F.sort_array(F.collect_list(segment))
+    sequences = pieces.groupBy("sequence_id").agg(in_order.alias("all"))
     padded = [
         F.rpad(
             F.aggregate(F.col("all")[name], F.lit(b""), lambda head, more: F.concat(head, more)),

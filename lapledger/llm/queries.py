@@ -44,8 +44,10 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.score(views).withColumn("held_out", is_held_out())
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Where each piece of a document lies in the training sequences, with a checksum of its ids."""
     pieces = pack_documents(read_table(spark, data_dir, "documents"), tokenizer_dir)
     return pieces.drop("token_ids")
 
@@ -53,7 +55,8 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def line_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document loses to an earlier one, with a digest of what stays."""
     cleaned = drop_shared_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_lines", "n_dropped", digest)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

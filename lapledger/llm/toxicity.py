@@ -78,8 +78,8 @@ class SubwordBags:
     def renumber(self, min_count: int) -> np.ndarray:
         """Return the buckets that occur often enough, and know them by their place from now on."""
         is_frequent = self.spread(self._sizes) >= min_count
-        kept = is_frequent[self._bucket]
-        self._owner, self._bucket = self._owner[kept], np.cumsum(is_frequent)[self._bucket[kept]] - 1
+        kept, places = is_frequent[self._bucket], np.cumsum(is_frequent) - 1
+        self._owner, self._bucket = self._owner[kept], places[self._bucket[kept]]
         return np.flatnonzero(is_frequent)
 
     def _text_sums(self, per_word: np.ndarray) -> np.ndarray:

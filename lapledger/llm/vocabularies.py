@@ -77,7 +77,7 @@ class TextEncoder:
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+        return lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, "uint32")
 
 
 def _byte_level_ranks(definition: dict) -> dict[bytes, int] | None:

@@ -77,7 +77,8 @@ def test_nulls_ties_repeats_and_very_long_texts(spark):
 
 def test_a_long_conversation_goes_on_in_parts_and_loses_nothing(spark, as_if_huge):
     turns = [Turn(("user", "assistant")[at % 2], f"turn {at}") for at in range(1_000)]
-    table = spark.createDataFrame([(1, at**2, *turn) for at, turn in enumerate(turns)], CONVERSATIONS)
+    rows = [(1, at**2, *turn) for at, turn in enumerate(turns)]
+    table = spark.createDataFrame(rows, CONVERSATIONS)
     with as_if_huge():
         formatted = chat.format_chats(table, part_turns=64)
         parts = sorted(formatted.select("part", "text").collect())

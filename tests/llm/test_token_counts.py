@@ -75,7 +75,7 @@ def test_no_documents_give_no_rows(spark, scores):
     assert samples.documents(spark, []).select(token_count(F.col("text"), scores)).collect() == []
 
 
-def test_the_query_matches_another_implementation_without_a_shuffle(spark, data_root, library_count):
+def test_the_query_matches_another_implementation(spark, data_root, library_count):
     docs = samples.read_rows(f"{data_root}/sf0.01", "documents")
     result = queries.token_counts(spark, f"{data_root}/sf0.01")
     counts = rows_of(result)
