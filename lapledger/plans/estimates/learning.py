@@ -4,6 +4,7 @@ A model learns from the rows whose `label` is not null. Held-out rows never have
 outcomes cannot reach a feature or a coefficient.
 """
 
+import logging
 from collections.abc import Iterable, Mapping
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 from lapledger.operators.joins import Lookup
 from lapledger.runtime import measured, stage
 
-# With fewer labelled rows than this, a simple rule does better than a fitted model.
-MIN_TRAINING_ROWS = 50
+logger = logging.getLogger(__name__)
+
 FOLDS = 5
 _RIDGE = 1e-4
 
@@ -62,33 +63,44 @@ def with_features(rows: DataFrame, tables: Iterable[DataFrame]) -> DataFrame:
     return joined
 
 
-def regress(rows: DataFrame, features: Mapping[str, Column], fallback: Column) -> DataFrame:
-    """The held-out rows with a `prediction` by linear regression, or else by `fallback`."""
+def regress(rows: DataFrame, features: Mapping[str, Column]) -> DataFrame:
+    """The held-out rows with a `prediction` by linear regression."""
     rows, labels = _prepare(rows, features)
-    if labels["enough"]:
-        model = LinearRegression(regParam=_RIDGE, solver="normal").fit(_examples(rows, features))
-        fallback = _linear_score(model, features)
-    return rows.where("held_out").withColumn("prediction", fallback.cast("double"))
+    prediction = F.lit(labels["mean"])
+    if labels["differ"]:
+        learner = LinearRegression(regParam=labels["ridge"], solver="normal")
+        prediction = _linear_score(learner.fit(_examples(rows, features)), features)
+    return rows.where("held_out").withColumn("prediction", prediction)
 
 
 def classify(rows: DataFrame, features: Mapping[str, Column]) -> DataFrame:
-    """The held-out rows with a `probability` by logistic regression, or else the earlier share."""
+    """The held-out rows with a `probability` by logistic regression."""
     rows, labels = _prepare(rows, features)
-    probability = F.lit(labels["mean"]).cast("double")
-    if labels["enough"]:
-        model = LogisticRegression(regParam=_RIDGE, tol=1e-4).fit(_examples(rows, features))
-        probability = 1 / (1 + F.exp(-_linear_score(model, features)))
+    probability = F.lit(labels["mean"])
+    if labels["differ"]:
+        learner = LogisticRegression(regParam=labels["ridge"], tol=1e-4)
+        log_odds = _linear_score(learner.fit(_examples(rows, features)), features)
+        probability = 1 / (1 + F.exp(-log_odds))
     return rows.where("held_out").withColumn("probability", probability)
 
 
 def _prepare(rows: DataFrame, features: Mapping[str, Column]) -> tuple[DataFrame, dict]:
+    """The staged features, and figures of the labels.
+
+    A model is fitted on any number of rows, with a penalty that fades as they grow. Only where no
+    two labels differ is there nothing to fit, and the answer is their value, or 0 without any.
+    """
     used = rows.where(F.col("held_out") | F.col("label").isNotNull())
-    return measured(
+    staged, labels = measured(
         stage,
         used.withColumns({name: value.cast("double") for name, value in features.items()}),
-        mean=F.avg("label"),
-        enough=(F.count("label") >= MIN_TRAINING_ROWS) & (F.min("label") < F.max("label")),
+        mean=F.zeroifnull(F.avg("label")),
+        differ=F.min("label") < F.max("label"),
+        ridge=_RIDGE + 1 / (F.count("label") + 1),
     )
+    if not labels["differ"]:
+        logger.warning("no two training labels differ, so every prediction is %s", labels["mean"])
+    return staged, labels
 
 
 def _examples(rows: DataFrame, features: Mapping[str, Column]) -> DataFrame:

@@ -32,7 +32,7 @@ def race_positions(entries: DataFrame) -> DataFrame:
         "car_pace": F.col("team_pace"),
         **_history_features(),
     }
-    return regress(rows, features, fallback=qualified).select(
+    return regress(rows, features).select(
         *ENTRY_KEY,
         "quali_position",
         "race_position",
@@ -100,7 +100,7 @@ def final_points(race_results: DataFrame) -> DataFrame:
         "pace": F.log("mean_position"),
     }
     forecast = earned + remaining * F.greatest("prediction", F.lit(0.0))
-    return regress(rows, features, fallback=earned / half).select(
+    return regress(rows, features).select(
         "season_id", "driver_id", "half_points", "final_points", forecast.alias("predicted_points")
     )
 
