@@ -1,14 +1,18 @@
 """Parquet tables for upserts and exactly-once appends.
 
 Rewriting Parquet in place is not atomic and costs the whole table. Here every change is a new
-folder of just the changed rows, which counts once its marker file exists. A write that dies
-halfway is never seen, and a version that is delivered again is skipped. Nothing is deleted.
+folder of just the changed rows, which counts once a manifest names it. A write that dies halfway is
+never seen, and a version that is delivered again is skipped. Nothing is deleted.
+
+A table can be partitioned by one column: a timestamp by week, anything else by hash bucket. A
+change then reads and compacts only the partitions that it touches, however long the history is.
 """
 
+import json
 import uuid
-from typing import NamedTuple
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.filesystem import FileSystem
@@ -17,103 +21,187 @@ from lapledger.schemas import TableSpec
 from lapledger.sinks.parquet import in_table_layout
 from lapledger.sources.tables import no_rows
 
+KEY_BUCKETS_SETTING = "spark.lapledger.keyBuckets"
+DEFAULT_KEY_BUCKETS = 32
 
-class _Folder(NamedTuple):
-    """Holds the versions `first` to `last`: a single one, or several that were compacted."""
+# Unix weeks start on a Thursday, so a race weekend lies in one of them.
+_WEEK_MICROS = 7 * 24 * 3600 * 10**6
+_WHOLE_TABLE = ""
 
-    first: int
-    last: int
-    path: str
+# Each partition's folders, oldest first, as their name and how often they have been merged.
+_Folders = Mapping[str, Sequence[tuple[str, int]]]
 
 
 class VersionedTable:
     """A table in which a version replaces all earlier rows of the keys that it mentions.
 
-    The key may cover many rows, such as a whole season. Without a key, versions only add rows.
-    Every `compact_every` versions, folders are merged so that readers have only a few to open.
+    The key may cover many rows, such as a whole season, and must include any partition column.
+    Without a key, versions only add rows. When a partition has gathered `compact_every` folders of
+    one tier, they merge into one of the next, so readers open few and old rows seldom move.
     """
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec, compact_every: int = 32):
         if compact_every < 2:
             raise ValueError("compact_every must be at least 2")
+        if spec.key and not set(spec.partition_by) <= set(spec.key):
+            raise ValueError(f"the key of {spec.name} must include its partition column")
         self.spark = spark
         self.spec = spec
         self.path = f"{root}/{spec.name}"
         self._compact_every = compact_every
         self._files = FileSystem(spark, root)
+        self._manifests = _Manifests(self._files, f"{self.path}/_committed")
 
     def next_version(self) -> int:
-        return max((folder.last for folder in self._committed()), default=-1) + 1
+        return self._manifests.latest().get("version", -1) + 1
+
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The current rows, or the rows as they were before a version.
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before a version."""
-        return self._rows(self._live(before))
+        Given `near`, only the rows that share a value of the partition column with it are sure to
+        be there. Other partitions are not opened, and files are skipped by their statistics.
+        """
+        manifest = self._manifests.latest(before)
+        folders, in_range = manifest.get("folders", {}), F.lit(True)
+        if near is not None and folders:
+            touched, in_range = self._footprint(near, manifest["partitioning"])
+            folders = {name: held for name, held in folders.items() if name in touched}
+        return self._visible(self._newest(folders, in_range))
 
     def read_version(self, version: int) -> DataFrame:
         """The rows that one version brought."""
-        folders = self._committed()
-        return self._rows([folder for folder in folders if folder.first == folder.last == version])
+        manifest = self._manifests.latest(version + 1)
+        added = manifest["added"] if manifest.get("version") == version else {}
+        return self._visible(self._scan(added))
 
     def commit(self, version: int, rows: DataFrame, cleared: DataFrame | None = None) -> None:
         """Store `rows` as `version`, unless it is stored already.
 
         The keys in `cleared` lose their earlier rows even if `rows` has none for them.
         """
-        stored_versions = self.next_version()
-        if version >= stored_versions:
-            self._write(version, version, rows, cleared if stored_versions else None)
-            self._compact(version)
-
-    def _compact(self, version: int) -> None:
-        """A keyed table is rewritten whole. Appends merge in tiers, so old rows seldom move."""
-        span = 1
-        while (version + 1) % (span * self._compact_every) == 0:
-            span *= self._compact_every
-        if span > 1:
-            first = 0 if self.spec.key else version + 1 - span
-            merged = self._rows([folder for folder in self._live() if folder.first >= first])
-            self._write(first, version, merged, None)
-
-    def _write(self, first: int, last: int, rows: DataFrame, cleared: DataFrame | None) -> None:
-        parts = [in_table_layout(rows, self.spec).withColumn("_cleared", F.lit(False))]
-        if cleared is not None:
-            parts.append(cleared.select(*self.spec.key, F.lit(True).alias("_cleared")))
-        name = f"{first:012d}-{last:012d}-{uuid.uuid4().hex}"
-        versioned = stack(parts).withColumn("_version", F.lit(last).cast("long"))
-        versioned.write.parquet(f"{self.path}/{name}")
-        self._files.write_new(f"{self.path}/_committed/{name}")
-
-    def _committed(self) -> list[_Folder]:
-        return [
-            _Folder(*map(int, name.split("-")[:2]), f"{self.path}/{name}")
-            for name in self._files.names(f"{self.path}/_committed")
-        ]
-
-    def _live(self, before: int | None = None) -> list[_Folder]:
-        """The fewest folders that hold every version before `before`, oldest first."""
-        live = []
-        for folder in sorted(self._committed(), key=lambda each: (-each.last, each.first)):
-            if before is None or folder.last < before:
-                live.insert(0, folder)
-                before = folder.first
-        return live
-
-    def _rows(self, folders: list[_Folder]) -> DataFrame:
-        rows = self._scan(folders).where(~F.col("_cleared"))
-        if self.spec.key and len(folders) > 1:
-            rows = self._without_superseded(rows, self._scan(folders[1:]))
-        return rows.select(self.spec.columns)
-
-    def _scan(self, folders: list[_Folder]) -> DataFrame:
-        schema = f"{self.spec.schema}, _cleared boolean, _version bigint"
-        if not folders:
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*[folder.path for folder in folders])
-
-    def _without_superseded(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        """Only the later versions are aggregated, so a large first one is merely filtered."""
+        stored = self._manifests.latest()
+        if version <= stored.get("version", -1):
+            return
+        changes = [in_table_layout(rows, self.spec).withColumn("_cleared", F.lit(False))]
+        if cleared is not None and stored:
+            changes.append(cleared.select(*self.spec.key, F.lit(True).alias("_cleared")))
+        versioned = stack(changes).withColumn("_version", F.lit(version).cast("long"))
+
+        partitioning = stored["partitioning"] if stored else self._partitioning()
+        added = self._write(versioned, version, partitioning)
+        folders = stored.get("folders", {})
+        folders |= {name: [*folders.get(name, []), *new] for name, new in added.items()}
+        self._compact(folders, version, partitioning)
+        self._manifests.add(
+            {"version": version, "partitioning": partitioning, "added": added, "folders": folders}
+        )
+
+    def _partitioning(self) -> str | None:
+        """SQL for a row's partition. The first version fixes it for good."""
+        if not self.spec.partition_by:
+            return None
+        (column,) = self.spec.partition_by
+        if self.spec.types[column] == "timestamp":
+            return f"coalesce(unix_micros({column}) div {_WEEK_MICROS}, 0)"
+        buckets = int(self.spark.conf.get(KEY_BUCKETS_SETTING, str(DEFAULT_KEY_BUCKETS)))
+        return f"pmod(xxhash64(CAST({column} AS {self.spec.types[column]})), {buckets})"
+
+    def _footprint(self, rows: DataFrame, partitioning: str) -> tuple[set[str], Column]:
+        """The partitions of `rows`, and a filter for their range of the partition column."""
+        (name,) = self.spec.partition_by
+        column, is_time = F.col(name), self.spec.types[name] == "timestamp"
+        value = F.unix_micros(column) if is_time else column
+        parts, *bounds = rows.agg(
+            F.collect_set(F.expr(partitioning)), F.min(value), F.max(value)
+        ).first()
+        bounds = [F.timestamp_micros(F.lit(at).cast("long")) if is_time else at for at in bounds]
+        return {f"_part={part}" for part in parts}, column.between(*bounds) | column.isNull()
+
+    def _compact(self, folders: dict[str, list], version: int, partitioning: str | None) -> None:
+        """Merge the full tiers among `folders`, and update it. Other partitions stay untouched."""
+        count = self._compact_every
+        while full := {
+            name: held[-count:]
+            for name, held in folders.items()
+            if len(held) >= count and held[-count][1] == held[-1][1]
+        }:
+            merged = self._write(self._newest(full, F.lit(True)), version, partitioning)
+            for name, [(folder, _)] in merged.items():
+                folders[name] = [*folders[name][:-count], (folder, full[name][-1][1] + 1)]
+
+    def _write(self, rows: DataFrame, version: int, partitioning: str | None) -> _Folders:
+        folder = f"{version:012d}-{uuid.uuid4().hex}"
+        path = f"{self.path}/{folder}"
+        if not partitioning:
+            rows.write.parquet(path)
+            return {_WHOLE_TABLE: [(folder, 0)]}
+        placed = rows.withColumn("_part", F.expr(partitioning)).hint("rebalance", "_part")
+        in_order = placed.sortWithinPartitions("_part", *self.spec.partition_by)
+        in_order.write.parquet(path, partitionBy="_part")
+        return {name: [(folder, 0)] for name in self._files.names(path) if "=" in name}
+
+    def _newest(self, folders: _Folders, in_range: Column) -> DataFrame:
+        """Only the later folders are aggregated, so a large first one is merely filtered."""
+        rows = self._scan(folders).where(in_range)
+        later = {name: held[1:] for name, held in folders.items() if held[1:]}
+        if not (self.spec.key and later):
+            return rows
         keys = [F.col(key).alias(f"_new_{key}") for key in self.spec.key]
+        changes = self._scan(later).where(in_range)
         newest = changes.groupBy(*keys).agg(F.max("_version").alias("_new_version"))
         same_key = [F.col(key).eqNullSafe(F.col(f"_new_{key}")) for key in self.spec.key]
         is_older = F.col("_version") < F.col("_new_version")
         return rows.join(newest, [*same_key, is_older], "left_anti")
+
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        return rows.where(~F.col("_cleared")).select(self.spec.columns)
+
+    def _scan(self, folders: _Folders) -> DataFrame:
+        schema = f"{self.spec.schema}, _cleared boolean, _version bigint"
+        paths = [
+            f"{self.path}/{folder}/{name}" for name, held in folders.items() for folder, _ in held
+        ]
+        if not paths:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+
+class _Manifests:
+    """One small JSON file per version, in a tree with two digits of the version per level.
+
+    Finding a version lists at most a hundred names per level, however many versions there are.
+    """
+
+    _LEVELS = 5
+
+    def __init__(self, files: FileSystem, root: str):
+        self._files = files
+        self._root = root
+
+    def add(self, manifest: dict) -> None:
+        """The file is complete before it gets its name."""
+        *folders, name = self._steps(manifest["version"])
+        folder = "/".join([self._root, *folders])
+        incoming = f"{folder}/_incoming-{uuid.uuid4().hex}"
+        self._files.write_new(incoming, json.dumps(manifest))
+        self._files.move(incoming, f"{folder}/{name}")
+
+    def latest(self, before: int | None = None) -> dict:
+        """The last manifest, or the last before a version; empty if there is none."""
+        if before == 0:
+            return {}
+        path = self._last_up_to(self._root, self._steps((before or 100**self._LEVELS) - 1))
+        return json.loads(self._files.read_text(path)) if path else {}
+
+    def _last_up_to(self, path: str, limit: list[str]) -> str | None:
+        if not limit:
+            return path
+        for name in reversed(self._files.names(path)):
+            if not name.startswith(("_", ".")) and int(name) <= int(limit[0]):
+                rest = limit[1:] if name == limit[0] else ["99"] * len(limit[1:])
+                if found := self._last_up_to(f"{path}/{name}", rest):
+                    return found
+        return None
+
+    def _steps(self, version: int) -> list[str]:
+        return [f"{version // 100**level % 100:02d}" for level in reversed(range(self._LEVELS))]

@@ -2,5 +2,5 @@
 
 The feeds put no limit on lateness and no row may be lost, so there are no watermarks. State per car
 lives in Spark's state store. State per row, such as which updates have been seen, lives in the
-Parquet tables, of which a batch reads only the time range that it touches.
+Parquet tables, of which a batch reads only the partitions that it touches.
 """

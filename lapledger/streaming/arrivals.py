@@ -2,26 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from lapledger.sinks.versioned import VersionedTable
 
 
-def _time_range(batch: DataFrame) -> Column:
-    """A filter on `recorded_at` for the span of a batch, with which Parquet skips older files."""
-    micros = F.unix_micros("recorded_at")
-    bounds = batch.agg(F.min(micros), F.max(micros)).first()
-    return F.col("recorded_at").between(
-        *[F.timestamp_micros(F.lit(bound).cast("long")) for bound in bounds]
-    )
-
-
 def first_arrivals(
     batch: DataFrame, seen: VersionedTable, batch_id: int, identity: Sequence[str]
 ) -> DataFrame:
-    """A batch's distinct rows, in the columns of `seen`, whose `identity` it does not hold yet."""
-    earlier = seen.read(before=batch_id)
-    if batch_id:
-        earlier = earlier.where(_time_range(batch))
-    return batch.select(seen.spec.columns).distinct().join(earlier, list(identity), "left_anti")
+    """A batch's distinct rows whose `identity` the table `seen` does not hold yet.
+
+    The copies of an update share their time, so only the weeks that the batch touches are read. A
+    very late row costs its own week, and not the history since then.
+    """
+    earlier = seen.read(before=batch_id, near=batch)
+    return batch.distinct().join(earlier, list(identity), "left_anti")

@@ -60,7 +60,10 @@ class ResponseIngest(StreamJob):
     )
     # An empty response leaves no rows but must still beat older ones, so it is recorded here.
     in_use = TableSpec(
-        "responses_in_use", "season_id bigint, request_key string, file_id bigint", key=_REQUEST
+        "responses_in_use",
+        "season_id bigint, request_key string, file_id bigint",
+        key=_REQUEST,
+        partition_by=("season_id",),
     )
     rejected = TableSpec("rejected_downloads", f"reason string, {INPUT_SCHEMAS['landed_files']}")
 
@@ -80,7 +83,7 @@ class ResponseIngest(StreamJob):
     def _replace_older(self, good: DataFrame, batch_id: int) -> None:
         in_use = self.table(self.in_use)
         newest = good.groupBy(*_REQUEST).agg(F.max("file_id").alias("file_id"))
-        stored = in_use.read(before=batch_id).withColumnRenamed("file_id", "used")
+        stored = in_use.read(before=batch_id, near=good).withColumnRenamed("file_id", "used")
         compared = newest.join(stored, list(_REQUEST), "left")
         in_use.commit(batch_id, compared.where("used IS NULL OR file_id > used"))
 
@@ -96,13 +99,14 @@ class CleanUpdates(StreamJob):
     result = TableSpec(
         "clean_updates",
         "session_key bigint, driver_number bigint, recorded_at timestamp, position int",
+        partition_by=("recorded_at",),
     )
     rejected = TableSpec("invalid_updates", f"reason string, {INPUT_SCHEMAS['feed_positions']}")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         valid, invalid = screen(batch, update_faults())
-        clean = self.table(self.result)
-        new = first_arrivals(valid, clean, batch_id, self.result.columns)
+        clean, columns = self.table(self.result), self.result.columns
+        new = first_arrivals(valid.select(columns), clean, batch_id, columns)
         run_together(
             self.spark,
             partial(clean.commit, batch_id, new),

@@ -1,42 +1,48 @@
 """Monitors of the live feed's activity in event time."""
 
 from abc import abstractmethod
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapledger.operators.keyed import stack
 from lapledger.plans.timeline.updates import is_bad_position
-from lapledger.schemas import INPUT_SCHEMAS, TableSpec
+from lapledger.runtime import cached
+from lapledger.schemas import TableSpec
 from lapledger.streaming.arrivals import first_arrivals
 from lapledger.streaming.job import StreamJob
 
 _MINUTE_MICROS = 60_000_000
 
+Reader = Callable[[DataFrame], DataFrame]
+
 
 def _window(minutes: int, every_minutes: int) -> Column:
     return F.window("recorded_at", f"{minutes} minutes", f"{every_minutes} minutes")
 
 
 class _FeedMonitor(StreamJob):
-    """Stores each timed update once, and then has `result` brought up to date with the new ones."""
+    """Notes which updates it has seen, and has `result` brought up to date with the new ones."""
 
     input_name = "feed_positions"
-    seen = TableSpec("seen_updates", INPUT_SCHEMAS["feed_positions"])
+    seen = TableSpec(
+        "seen_updates", "seq bigint, recorded_at timestamp", partition_by=("recorded_at",)
+    )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.dropna(subset="recorded_at")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        seen = self.table(self.seen)
-        seen.commit(batch_id, first_arrivals(batch, seen, batch_id, ["seq"]))
-        result = self.table(self.result)
-        changes = self.changes(seen.read_version(batch_id), result.read(before=batch_id))
-        result.commit(batch_id, changes)
+        seen, result = self.table(self.seen), self.table(self.result)
+        with cached(first_arrivals(batch, seen, batch_id, ["seq"])) as new:
+            seen.commit(batch_id, new)
+            result.commit(batch_id, self.changes(new, partial(result.read, batch_id)))
 
     @abstractmethod
-    def changes(self, new: DataFrame, stored: DataFrame) -> DataFrame:
-        """The `stored` result merged with the `new` updates, for every key that they touch."""
+    def changes(self, new: DataFrame, stored_near: Reader) -> DataFrame:
+        """The stored result merged with the `new` updates, for every key that they touch."""
 
 
 class UpdateRates(_FeedMonitor):
@@ -53,12 +59,13 @@ class UpdateRates(_FeedMonitor):
         "session_key bigint, window_start timestamp, updates bigint, drivers bigint, "
         "bad_positions bigint, cars array<bigint>",
         key=("session_key", "window_start"),
+        partition_by=("window_start",),
     )
 
     def read(self) -> DataFrame:
         return super().read().drop("cars")
 
-    def changes(self, new: DataFrame, stored: DataFrame) -> DataFrame:
+    def changes(self, new: DataFrame, stored_near: Reader) -> DataFrame:
         key = list(self.result.key)
         start = _window(self.window_minutes, self.slide_minutes).start
         windowed = new.withColumn("window_start", start)
@@ -67,7 +74,7 @@ class UpdateRates(_FeedMonitor):
             F.count_if(is_bad_position()).alias("bad_positions"),
             F.collect_set("driver_number").alias("cars"),
         )
-        touched = stored.join(windowed.select(key).distinct(), key, "left_semi")
+        touched = stored_near(windowed).join(windowed.select(key).distinct(), key, "left_semi")
         cars = F.array_distinct(F.flatten(F.collect_list("cars")))
         return (
             stack([touched, added])
@@ -93,15 +100,17 @@ class FeedBursts(_FeedMonitor):
         "feed_bursts",
         "session_key bigint, started_at timestamp, ended_at timestamp, updates bigint",
         key=("session_key",),
+        partition_by=("session_key",),
     )
 
-    def changes(self, new: DataFrame, stored: DataFrame) -> DataFrame:
+    def changes(self, new: DataFrame, stored_near: Reader) -> DataFrame:
         spans = new.groupBy("session_key", _window(self.quiet_minutes, self.quiet_minutes)).agg(
             F.min("recorded_at").alias("started_at"),
             F.max("recorded_at").alias("ended_at"),
             F.count("*").alias("updates"),
         )
-        touched = stored.join(new.select("session_key").distinct(), "session_key", "left_semi")
+        sessions = new.select("session_key").distinct()
+        touched = stored_near(new).join(sessions, "session_key", "left_semi")
 
         in_time = Window.partitionBy("session_key").orderBy("started_at")
         reached = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))

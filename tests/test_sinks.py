@@ -1,4 +1,5 @@
 from dataclasses import replace
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import PySparkException
@@ -6,10 +7,12 @@ from pyspark.sql import functions as F
 
 from lapledger.schemas import TableSpec
 from lapledger.sinks import database as databases
-from lapledger.sinks.database import Database, embedded_database
+from lapledger.sinks.database import Database, create_statement, embedded_database
 from lapledger.sinks.parquet import ParquetTable, replace_folder
 from lapledger.sinks.versioned import VersionedTable
+from lapledger.streaming.arrivals import first_arrivals
 from tests.compare import rows_of
+from tests.tables import START
 
 NAMES = TableSpec("names", "code string, name string", key=("code",), required=("code", "name"))
 
@@ -75,6 +78,46 @@ def test_appends_are_compacted_in_tiers(spark, names, tmp_path):
     assert folders_read(table) == 3
 
 
+def test_a_late_row_reads_and_rewrites_only_its_own_week(spark, tmp_path):
+    spec = TableSpec("seen", "seq bigint, recorded_at timestamp", partition_by=("recorded_at",))
+    table = VersionedTable(spark, str(tmp_path), spec)
+
+    def updates(*rows):
+        listed = [F.struct(F.lit(seq), F.lit(START + timedelta(weeks=week))) for seq, week in rows]
+        one_task = spark.range(1, numPartitions=1)
+        return one_task.select(F.inline(F.array(*listed))).toDF(*spec.columns)
+
+    table.commit(0, updates(*[(-week, week) for week in range(10)]))
+    weeks = sorted(path.name for path in tmp_path.glob("seen/*/_part=*"))
+    for version in range(1, 35):
+        table.commit(version, updates((version, 9)))
+
+    new = first_arrivals(updates((-1, 1), (99, 1), (34, 9), (35, 9)), table, 35, ["seq"])
+    assert sorted(row.seq for row in new.collect()) == [35, 99]
+    assert sorted(path.split("/")[-2] for path in new.inputFiles()) == [weeks[1]] + [weeks[9]] * 4
+    table.commit(35, new)
+    written = [len(list(tmp_path.glob(f"seen/*/{week}"))) for week in weeks]
+    assert written == [1, 2, 1, 1, 1, 1, 1, 1, 1, 37]
+    assert table.read().count() == 46
+
+
+def test_buckets_are_read_and_compacted_on_their_own(spark, names, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), replace(NAMES, partition_by=("code",)), 2)
+    table.commit(0, names(("A", "first"), ("B", "idle")))
+    table.commit(99, names(("A", "second")))
+    table.commit(100, names(("A", "third")))
+    table.commit(101, names(("A", "fourth")))
+    # These two are merged while the rows that they clear lie in an older tier.
+    table.commit(20_000, names(("A", "fifth")))
+    table.commit(20_001, names(), cleared=names(("A", "")))
+
+    assert rows_of(table.read()) == [("B", "idle")]
+    assert rows_of(table.read(before=20_000, near=names(("A", "")))) == [("A", "fourth")]
+    assert rows_of(table.read(before=100)) == [("A", "second"), ("B", "idle")]
+    (idle_file,) = table.read(near=names(("B", ""))).inputFiles()
+    assert "/000000000000-" in idle_file
+
+
 def test_a_failed_version_is_never_seen_and_can_be_written_again(spark, names, tmp_path):
     table = VersionedTable(spark, str(tmp_path), NAMES)
     rows = names(("A", "1"), ("B", "2"))
@@ -87,7 +130,8 @@ def test_a_failed_version_is_never_seen_and_can_be_written_again(spark, names, t
 
 def test_a_database_takes_the_good_rows_once_and_unchanged(spark, names):
     good = [("A", "Zoé \U0001f3c1" * 9_000), ("A ", "trailing space"), ("", "empty code")]
-    bad = [("B", None), ("C", "one"), ("C", "two"), ("D", "nul\0"), ("E" * 3_000, "long key")]
+    good += [("é" * 1_001, "long key"), ("E" * 3_000, "longer key"), ("D", "nul\0")]
+    bad = [("B", None), ("C", "one"), ("C", "two"), ("G" * 40_000, "beyond any key type")]
     with embedded_database(spark) as database:
         database.create(NAMES)
         left_out = database.insert_new(names(*good, *bad), NAMES)
@@ -95,7 +139,7 @@ def test_a_database_takes_the_good_rows_once_and_unchanged(spark, names):
         database.insert_new(names(("A", "too late"), ("F", "new")), NAMES)
         assert rows_of(database.read(NAMES)) == sorted([*good, ("F", "new")])
     reasons = [row[-1] for row in rows_of(left_out)]
-    assert reasons == ["null_name", "repeated_key", "repeated_key", "nul_in_name", "long_code"]
+    assert reasons == ["null_name", "repeated_key", "repeated_key", "refused"]
 
 
 def test_a_row_that_only_the_database_objects_to_does_not_stop_the_others(spark, names):
@@ -108,6 +152,26 @@ def test_a_row_that_only_the_database_objects_to_does_not_stop_the_others(spark,
     assert rows_of(left_out) == [("X", None, "refused")]
 
 
+def test_many_refused_rows_are_all_reported_in_a_few_passes(spark, names, monkeypatch):
+    good = [(f"good {number}", "name") for number in range(150)]
+    bad = [(f"bad {number}", None) for number in range(60)]
+    reads, read = [], Database.read
+    monkeypatch.setattr(Database, "read", lambda *given: reads.append(given) or read(*given))
+    with embedded_database(spark) as database:
+        database.create(NAMES)
+        left_out = database.insert_new(names(*good, *bad), replace(NAMES, required=("code",)))
+        assert rows_of(database.read(NAMES)) == sorted(good)
+    assert rows_of(left_out) == sorted((code, None, "refused") for code, _ in bad)
+    assert len(reads) <= 10
+
+
+def test_the_statement_for_postgresql_has_unbounded_text_and_a_plain_key():
+    assert create_statement(replace(NAMES, schema=f"{NAMES.schema}, year int")) == (
+        'CREATE TABLE names ("code" text NOT NULL, "name" text NOT NULL, "year" int, '
+        'PRIMARY KEY ("code"))'
+    )
+
+
 def test_waiting_for_a_database_gives_up_after_ten_tries(spark, monkeypatch):
     pauses = []
     monkeypatch.setattr(databases, "sleep", pauses.append)
