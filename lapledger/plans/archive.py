@@ -114,3 +114,8 @@ class Archive:
     def meetings_with_track(self, how: str = "inner") -> DataFrame:
         """The meetings with their track's columns. By default those without a track drop out."""
         return look_up(self.race_results, self.circuits(), ["season_id", "circuit_key"], how)
+
+    def meetings_at(self, track: str) -> DataFrame:
+        """The meetings at a track. Only its circuits are sized, so they usually are broadcast."""
+        circuits = self.circuits().where(F.col("track_name") == track)
+        return look_up(self.race_results, circuits, ["season_id", "circuit_key"])

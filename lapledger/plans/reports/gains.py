@@ -26,9 +26,8 @@ def changes_at_track(archive: Archive, track: str = DEFAULT_TRACK) -> DataFrame:
 
     Only that track's lists are decoded.
     """
-    meetings = archive.meetings_with_track().where(F.col("track_name") == track)
     return (
-        _changes(archive, meetings)
+        _changes(archive, archive.meetings_at(track))
         .select("season_id", "race_id", "track_name", *_NAMES, *_POSITIONS)
         .orderBy("quali_position", "season_id", "race_id", "race_position")
     )

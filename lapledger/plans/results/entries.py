@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from lapledger.functions.cells import UNKNOWN, rank
 from lapledger.functions.scoring import PODIUM_PLACES, POINTS_SCALE, places_gained, points
-from lapledger.plans.seasons.codes import dimension, file_pairs
+from lapledger.plans.seasons.codes import code_names, dimension, file_pairs, join_by_kind
 from lapledger.plans.seasons.files import SeasonFiles
+from lapledger.runtime import fits_broadcast, stage
 from lapledger.schemas import RACE_RESULTS
 
 ENTRY_KEY = ("season_id", "track_code", "driver_code")
@@ -25,9 +26,7 @@ def entries_of(files: SeasonFiles) -> DataFrame:
     Facts with an unknown track or driver are left out, or strangers would be taken for one entry.
     Both tables go through one aggregate, in place of two and a full outer join.
     """
-    facts = files.facts().where(
-        (F.col("track_code") != UNKNOWN) & (F.col("driver_code") != UNKNOWN)
-    )
+    facts = identified(files.facts())
     fact = F.struct("file_id", "line_id", "year", "constructor_code", "position", "starting_grid")
     is_race = F.col("fact_table") == RACE_RESULTS.name
     both = facts.groupBy(*ENTRY_KEY).agg(
@@ -61,12 +60,18 @@ def stored_names(codes: DataFrame, kind: str) -> DataFrame:
 
 
 def season_standings(files: SeasonFiles, scale: Sequence[int] = POINTS_SCALE) -> DataFrame:
-    """Finishes, podiums and points per season, driver and team, under their stored names."""
-    position = F.col("race_position")
+    """Finishes, podiums and points per season, driver and team, under their stored names.
+
+    Every figure comes from an entry's race fact, so the qualifying lines are not read.
+    """
+    races = identified(files.coded(files.lines(RACE_RESULTS).accepted))
+    fact = F.struct("file_id", "line_id", "constructor_code", rank("position").alias("position"))
+    position, keys = F.col("first.position"), ["season_id", "driver_code", "constructor_code"]
     totals = (
-        entries_of(files)
+        races.groupBy(*ENTRY_KEY)
+        .agg(F.min(fact).alias("first"))
         .where(position.isNotNull())
-        .groupBy("season_id", "driver_code", "constructor_code")
+        .groupBy("season_id", "driver_code", "first.constructor_code")
         .agg(
             F.count("*").alias("finishes"),
             F.count_if(position <= PODIUM_PLACES).alias("podium_count"),
@@ -74,12 +79,19 @@ def season_standings(files: SeasonFiles, scale: Sequence[int] = POINTS_SCALE) ->
             F.sum(points(position, scale)).alias("total_points"),
         )
     )
-    keys, figures = totals.columns[:3], totals.columns[3:]
-    return (
-        totals.join(stored_names(files.codes, "driver"), "driver_code")
-        .join(stored_names(files.codes, "constructor"), "constructor_code")
-        .select(*keys, "driver_name", "constructor_name", *figures)
-    )
+    names = code_names(file_pairs(files.codes))
+    if not fits_broadcast(names):
+        names, totals = stage(names), stage(totals)
+    named = totals
+    for kind in ("driver", "constructor"):
+        named = join_by_kind(named, names, kind, {f"{kind}_code": "code"}, "name", asked=totals)
+        named = named.dropna(subset="name").withColumnRenamed("name", f"{kind}_name")
+    return named.select(*keys, "driver_name", "constructor_name", *totals.columns[len(keys) :])
+
+
+def identified(facts: DataFrame) -> DataFrame:
+    """The facts whose track and driver both have a code."""
+    return facts.where((F.col("track_code") != UNKNOWN) & (F.col("driver_code") != UNKNOWN))
 
 
 def grid_drops(entries: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ Names are compared exactly. A code file is an alias table, in which rebrands and
 a code, and a later line corrects an earlier one.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from lapledger.functions.cells import or_unknown
 from lapledger.operators.joins import Lookup
 from lapledger.operators.keyed import first_row_per_key
 from lapledger.operators.validation import Screened, screen
+from lapledger.runtime import fits_broadcast
 from lapledger.schemas import NAME_CELLS
 
 
@@ -33,17 +34,37 @@ def name_codes(codes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 def with_codes(lines: DataFrame, codes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Add `track_code`, `driver_code` and `constructor_code`; UNKNOWN where there is none.
 
-    The three joins share one lookup. It has one row per kind and name, so no line is dropped or
-    doubled.
+    A lookup has one row per name, so no line is dropped or doubled.
     """
-    keys = {kind: _lookup_key(F.lit(kind), cell) for kind, cell in NAME_CELLS.items()}
-    listed = name_codes(codes, scope).withColumn("key", _lookup_key(F.col("kind"), "name"))
-    asked = lines.withColumn("key", F.explode(F.array(*keys.values())))
-    lookup = Lookup(listed.select(*scope, "key", "code"), [*scope, "key"], asked)
-    for kind, key in keys.items():
-        found = lookup.join(lines.withColumn("key", key), "left")
-        lines = found.select(*lines.columns, or_unknown("code").alias(f"{kind}_code"))
-    return lines
+    listed, coded = name_codes(codes, scope), lines
+    for kind, cell in NAME_CELLS.items():
+        found = join_by_kind(coded, listed, kind, {cell: "name"}, "code", scope, asked=lines)
+        coded = found.select(*coded.columns, or_unknown("code").alias(f"{kind}_code"))
+    return coded
+
+
+def join_by_kind(
+    rows: DataFrame,
+    table: DataFrame,
+    kind: str,
+    matching: Mapping[str, str],
+    value: str,
+    scope: Sequence[str] = (),
+    asked: DataFrame | None = None,
+) -> DataFrame:
+    """Add the `value` of the row of `table` that has this `kind` and the one `matching` text.
+
+    A table that is small as a whole is broadcast once for all its kinds. Otherwise each kind is
+    sized on its own, so only a kind that is itself too large costs a shuffle. Hot keys are looked
+    for in `asked`, which saves repeating earlier joins.
+    """
+    ((cell, listed),) = matching.items()
+    if not fits_broadcast(table):
+        table = table.where(F.col("kind") == kind)
+    keyed = table.select(*scope, _lookup_key(F.col("kind"), listed).alias("key"), value)
+    key = _lookup_key(F.lit(kind), cell)
+    lookup = Lookup(keyed, [*scope, "key"], (asked or rows).withColumn("key", key))
+    return lookup.join(rows.withColumn("key", key), "left").drop("key")
 
 
 def _lookup_key(kind: Column, name: str) -> Column:

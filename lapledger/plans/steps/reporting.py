@@ -78,7 +78,8 @@ def meeting_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def meetings_at_track(spark: SparkSession, data_dir: str, track: str = DEFAULT_TRACK) -> DataFrame:
     """The meetings whose track has exactly this name."""
-    return meeting_tracks(spark, data_dir).where(F.col("track_name") == track)
+    meetings = Archive.read(spark, data_dir).meetings_at(track)
+    return meetings.select(*_MEETING, "track_id", "track_name", "country_name")
 
 
 def meetings_by_country(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,3 +51,9 @@ def test_resident_rows_join_evenly_spread(rows, table, as_if_huge, uncoalesced):
     with as_if_huge(), resident(rows, "key") as join:
         assert rows_of(join(table)) == rows_of(rows.join(table, "key"))
         assert largest_task(join(table)) < ROWS / 4
+
+
+def test_the_copies_of_one_row_are_spread_too(spark, table, as_if_huge, uncoalesced):
+    copies = spark.range(ROWS, numPartitions=64).selectExpr("7L + id div 1000000 AS key")
+    with as_if_huge():
+        assert largest_task(look_up(copies, table, ["key"])) < ROWS / 3
