@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapledger.operators.joins import look_up
 from lapledger.operators.keyed import stack
 from lapledger.plans.archive import Archive
 from lapledger.runtime import stage
@@ -54,7 +55,7 @@ def _score_races(entries: DataFrame, ratings: DataFrame) -> DataFrame:
     """
     rating = F.coalesce("rating", F.lit(START_RATING)).alias("rating")
     fields = (
-        entries.join(ratings.select("driver_name", "rating"), "driver_name", "left")
+        look_up(entries, ratings.select("driver_name", "rating"), ["driver_name"], "left")
         .groupBy(*_RACE)
         .agg(F.collect_list(F.struct("driver_name", "position", rating)).alias("cars"))
     )

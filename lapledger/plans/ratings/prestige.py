@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapledger.operators.joins import look_up, resident
+from lapledger.operators.joins import Lookup, look_up, resident
 from lapledger.operators.keyed import stack
 from lapledger.plans.archive import Archive
 from lapledger.plans.championship.rivalries import race_duels, race_fields
@@ -38,14 +38,10 @@ def prestige(archive: Archive, iterations: int = ITERATIONS, damping: float = DA
 
 def _links(fields: DataFrame, drivers: DataFrame) -> DataFrame:
     """The `share` of each `node`'s defeats that it suffered against each `target`."""
-    defeats = stage(
-        race_duels(fields)
-        .groupBy("loser", "winner")
-        .count()
-        .join(drivers.toDF("loser", "node"), "loser")
-        .join(drivers.toDF("winner", "target"), "winner")
-        .select("node", "target", "count")
-    )
+    numbered = duels = stage(race_duels(fields).groupBy("loser", "winner").count())
+    for name, number in (("loser", "node"), ("winner", "target")):
+        numbered = Lookup(drivers.toDF(name, number), [name], duels).join(numbered)
+    defeats = stage(numbered.select("node", "target", "count"))
     totals = defeats.groupBy("node").agg(F.sum("count").alias("total"))
     shares = look_up(defeats, totals, ["node"]).selectExpr("node", "target", "count / total share")
     # A link to oneself that carries nothing keeps a driver who has beaten nobody in the table.

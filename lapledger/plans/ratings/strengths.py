@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapledger.operators.joins import resident
+from lapledger.operators.joins import Lookup, resident
 from lapledger.runtime import stage
 
 ITERATIONS = 20
@@ -30,9 +30,9 @@ def fit_strengths(duels: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
         drivers = pairs.groupBy("driver_name").agg(*figures, F.lit(1.0).alias("strength"))
         for _ in range(iterations):
             strengths = drivers.select("driver_name", "strength")
+            own_strengths = Lookup(strengths.toDF("driver_name", "own"), ["driver_name"], pairs)
             drivers = stage(
-                duels_against(strengths.toDF("opponent", "other"))
-                .join(strengths.toDF("driver_name", "own"), "driver_name")
+                own_strengths.join(duels_against(strengths.toDF("opponent", "other")))
                 .groupBy("driver_name")
                 .agg(*figures, updated.alias("strength"))
             )
