@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapledger.functions.json_arrays import array_length, null_elements
+from lapledger.functions.json_arrays import null_elements
 from lapledger.functions.ranked_lists import decode_list
 from lapledger.operators.rankings import list_entries
 from lapledger.plans.archive import Archive
+from lapledger.runtime import stage
 from lapledger.schemas import TableSpec
 
 UNREADABLE_LISTS = TableSpec(
@@ -24,16 +25,22 @@ def stored_lists(race_results: DataFrame) -> DataFrame:
     )
 
 
-def all_entries(race_results: DataFrame) -> DataFrame:
-    """Every entry of every list, unchecked against the other tables."""
-    return list_entries(stored_lists(race_results), "list_text").select(
+def decoded_lists(race_results: DataFrame) -> DataFrame:
+    """Each stored `list`, decoded once and staged. Only an unreadable one keeps its `list_text`."""
+    decoded = stored_lists(race_results).withColumn("list", decode_list("list_text"))
+    return stage(decoded.withColumn("list_text", F.when(F.isnull("list"), F.col("list_text"))))
+
+
+def all_entries(lists: DataFrame) -> DataFrame:
+    """Every entry of the `decoded_lists`, unchecked against the other tables."""
+    return list_entries(lists, "list").select(
         "season_id", "race_id", "list_name", "position", "year", "driver_id", "constructor_id"
     )
 
 
-def unreadable_lists(race_results: DataFrame) -> DataFrame:
-    """The lists that are not one complete JSON array, and which every report takes as empty."""
-    return stored_lists(race_results).where(array_length("list_text").isNull())
+def unreadable_lists(lists: DataFrame) -> DataFrame:
+    """The `decoded_lists` that are not one complete JSON array, which reports take as empty."""
+    return lists.where(F.isnull("list"))
 
 
 def season_faults(archive: Archive) -> DataFrame:

@@ -1,39 +1,45 @@
 """One identity per person across the season files, the feeds and the archive.
 
 A name is not enough, as names are misspelt and shared, and neither is a car number, as numbers
-are reused. So:
+are reused and changed. So:
 
 1. Spellings belong together if they differ only in case, accents or spacing, or if they are within
    two edits and also share a car number or a driver code.
-2. Namesakes are parted by country. An appearance without one takes the country seen with that
-   spelling and car number, or else with that spelling.
-3. Namesakes of one country are parted by car number if they race regularly at the same time.
+2. A name under two countries is two people, unless a car number or a team appears with both.
+3. Beyond that, a name stands for as many people as ever race under it at the same time. Their other
+   seasons go to the one with whom they share the most of car number, team, country and code.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapledger.functions.cells import file_year, has_text, plain_number
 from lapledger.functions.names import plain_spelling
 from lapledger.operators.graphs import connected_components
-from lapledger.operators.joins import look_up
+from lapledger.operators.joins import Lookup, look_up
 from lapledger.operators.keyed import stack, stack_labelled
 from lapledger.operators.spelling import near_matches
+from lapledger.plans.seasons.codes import join_by_kind, name_codes
 from lapledger.runtime import stage
 
 # A number that a season's files or feed give a name this often is no slip and no one-off drive.
 REGULAR_MENTIONS = 4
+# How much it says for a season to have each of these in common with a person.
+CLUE_WEIGHTS = {"car_no": 8, "team": 4, "country_code": 2, "code": 1}
 
-_APPEARANCE = ("source", "season_id", "car_no", "name")
+_APPEARANCE = ["source", "season_id", "car_no", "name"]
+_STINT = ["label", "season_id", "car_no"]
 
 
-def appearances(lines: DataFrame, feed_drivers: DataFrame, archive_drivers: DataFrame) -> DataFrame:
-    """One row per source, season, car number and name as written."""
+def mentions(lines: DataFrame, feed_drivers: DataFrame, archive_drivers: DataFrame) -> DataFrame:
+    """Every row of the three sources that names a driver, in one layout."""
     sources = {
         "files": lines.select(
             "season_id",
+            "track",
             plain_number("car_no").cast("long").alias("car_no"),
             F.col("driver").alias("name"),
+            F.col("team").alias("team_name"),
             file_year("file_name").alias("year"),
         ),
         "feeds": feed_drivers.withColumnsRenamed({"driver_number": "car_no", "full_name": "name"}),
@@ -41,38 +47,43 @@ def appearances(lines: DataFrame, feed_drivers: DataFrame, archive_drivers: Data
             {"driver_id": "car_no", "driver_name": "name"}
         ),
     }
-    return (
-        stack_labelled("source", sources)
-        .groupBy(*_APPEARANCE)
-        .agg(
-            F.count("*").alias("mentions"),
-            F.max(F.when(has_text("country_code"), F.upper("country_code"))).alias("country_code"),
-            F.max("year").alias("year"),
-        )
-        .where(F.trim("name") != "")
-        .withColumn("text", plain_spelling("name"))
-    )
+    return stack_labelled("source", sources).where(F.trim("name") != "")
 
 
-def resolve(seen: DataFrame, codes: DataFrame) -> DataFrame:
-    """Give each of the `appearances` a `person_id`, with that person's usual name and country.
+def resolve(named: DataFrame, codes: DataFrame) -> DataFrame:
+    """One row per source, season, car number and spelling of the `mentions`, with a `person_id`.
 
     The same input always gives the same ids, but a new spelling can change a person's id.
     """
-    seen = stage(seen)
+    seen = stage(_appearances(named))
     families = _spelling_families(seen, codes).toDF("text", "family")
-    related = seen.join(families, "text", "left")
+    coded = join_by_kind(seen, name_codes(codes), "driver", {"name": "name"}, "code")
+    related = Lookup(families, ["text"], asked=seen).join(coded, "left")
     related = stage(related.withColumn("family", F.coalesce("family", "text")))
-    label = F.to_json(F.struct("family", "country_code"))
-    people = _part_by_number(stage(_fill_countries(related).withColumn("label", label)))
-    person_id = F.md5(F.concat_ws(" ", "label", "own_number"))
-    identified = stage(people.withColumn("person_id", person_id))
+    labelled = stage(_label_by_country(related))
+
+    person_id = F.md5(F.concat_ws(" ", "label", "namesake"))
+    identified = stage(_part_namesakes(labelled, named).withColumn("person_id", person_id))
     names = _most_mentioned(identified, ["person_id"], F.trim("name"), "person_name")
     return look_up(identified, names, ["person_id"]).select(
         *_APPEARANCE, "mentions", "person_id", "person_name", "country_code"
     )
 
 
+def _appearances(named: DataFrame) -> DataFrame:
+    team = F.when(has_text("team_name"), F.col("team_name"))
+    return (
+        named.groupBy(*_APPEARANCE)
+        .agg(
+            F.count("*").alias("mentions"),
+            F.max(F.when(has_text("country_code"), F.upper("country_code"))).alias("country_code"),
+            F.mode(team, deterministic=True).alias("team"),
+            F.max("year").alias("year"),
+        )
+        .withColumns({"text": plain_spelling("name"), "team": plain_spelling("team")})
+    )
+
+
 def _spelling_families(seen: DataFrame, codes: DataFrame) -> DataFrame:
     coded = codes.where((F.col("kind") == "driver") & has_text("code"))
     clues = stack(
@@ -81,9 +92,10 @@ def _spelling_families(seen: DataFrame, codes: DataFrame) -> DataFrame:
             coded.select(plain_spelling("name").alias("text"), F.expr("'code ' || code AS clue")),
         ]
     )
-    clues = clues.dropna().distinct()
+    clues = stage(clues.dropna().distinct())
     similar = near_matches(clues, clues, []).where(F.col("text") < F.col("match"))
-    backed = similar.join(clues, "text").join(clues.toDF("match", "clue"), ["match", "clue"])
+    offered = look_up(clues, similar.select("text", "match"), ["text"])
+    backed = offered.join(clues.toDF("match", "clue"), ["match", "clue"])
     return connected_components(backed.select("text", "match"))
 
 
@@ -97,31 +109,98 @@ def _most_mentioned(rows: DataFrame, keys: list[str], value: Column, name: str)
     return votes.groupBy(*keys).agg(F.min_by(name, F.struct(-F.col("votes"), name)).alias(name))
 
 
-def _fill_countries(related: DataFrame) -> DataFrame:
-    country = F.col("country_code")
-    by_number = _most_mentioned(related, ["family", "car_no"], country, "of_number")
-    by_family = _most_mentioned(related, ["family"], country, "of_family")
-    with_number = look_up(related, by_number, ["family", "car_no"], "left")
-    return (
-        look_up(with_number, by_family, ["family"], "left")
-        .withColumn("country_code", F.coalesce(country, "of_number", "of_family"))
-        .drop("of_number", "of_family")
-    )
+def _clues(rows: DataFrame, kept: list[str], columns: list[str]) -> DataFrame:
+    """The distinct non-null values of `columns` for `kept`, as a `clue` with its `weight`."""
+    clues = [
+        F.struct(
+            F.concat(F.lit(f"{column} "), F.col(column).cast("string")).alias("clue"),
+            F.lit(CLUE_WEIGHTS[column]).alias("weight"),
+        )
+        for column in columns
+    ]
+    return rows.select(*kept, F.inline(F.array(*clues))).dropna(subset="clue").distinct()
 
 
-def _part_by_number(related: DataFrame) -> DataFrame:
-    """Add `own_number` where a `label` stands for several people at once; null elsewhere."""
+def _label_by_country(related: DataFrame) -> DataFrame:
+    """Add `label`: the spelling family and one of the countries that a number or team ties.
+
+    An appearance without a country takes the one seen with its number, or else with its spelling.
+    """
+    country, label = F.col("country_code"), F.to_json(F.struct("family", "country_code"))
+    known = related.dropna(subset="country_code").withColumn("label", label)
+    clues = stage(_clues(known, ["family", "label"], ["car_no", "team"]))
+    firsts = clues.groupBy("family", "clue").agg(F.min("label").alias("first"))
+    tied = connected_components(look_up(clues, firsts, ["family", "clue"]).select("label", "first"))
+
+    filled = related
+    for keys in (["family", "car_no"], ["family"]):
+        usual = Lookup(_most_mentioned(related, keys, country, "usual"), keys, asked=related)
+        filled = usual.join(filled, "left").withColumn("country_code", F.coalesce(country, "usual"))
+        filled = filled.drop("usual")
+    ties = tied.toDF("label", "tie")
+    merged = look_up(filled.withColumn("label", label), ties, ["label"], "left")
+    return merged.withColumn("label", F.coalesce("tie", "label")).drop("tie")
+
+
+def _part_namesakes(labelled: DataFrame, named: DataFrame) -> DataFrame:
+    """Add `namesake`, a number from 1 for each of the people behind a `label`.
+
+    The year in which most of them race at once says who they are. A season's number that has no
+    clue in common with any of them goes by its own rank among those who race beside it.
+    """
     is_regular = (F.col("mentions") >= REGULAR_MENTIONS) | (F.col("source") == "archive")
-    regular = F.when(is_regular, F.col("car_no"))
-    season_if_no_year = F.when(F.col("year").isNull(), F.col("season_id"))
-    shared = (
-        related.groupBy("label", "year", season_if_no_year)
-        .agg((F.min(regular) != F.max(regular)).alias("is_shared"))
-        .where("is_shared")
-        .select("label", "is_shared")
-        .distinct()
+    regulars = labelled.where(is_regular & F.isnotnull("car_no"))
+    rivals = stage(_at_the_same_time(regulars, named))
+    busiest = rivals.groupBy("label").agg(F.max(F.struct("rank", "period")).period.alias("period"))
+    people = look_up(rivals, busiest, ["label", "period"]).join(regulars, _STINT)
+    # A clue counts only if it points at one person.
+    telling = (
+        _clues(people, ["label", "rank"], list(CLUE_WEIGHTS))
+        .groupBy("label", "clue")
+        .agg(F.min("rank").alias("rank"), F.count("*").alias("people"))
+        .where("people = 1")
+    )
+
+    # A slip or a one-off drive goes with the usual number of its season.
+    season, key = ["label", "season_id"], ["label", "season_id", "stint"]
+    usual = _most_mentioned(labelled, season, F.col("car_no"), "usual_number")
+    stint = F.coalesce(F.when(is_regular, F.col("car_no")), "usual_number", F.lit(-1))
+    stints = stage(look_up(labelled, usual, season, "left").withColumn("stint", stint))
+
+    by_clue = look_up(_clues(stints, key, list(CLUE_WEIGHTS)), telling, ["label", "clue"])
+    by_rank = rivals.withColumnRenamed("car_no", "stint").withColumn("weight", F.lit(0))
+    votes = stack([by_clue, by_rank]).withColumnRenamed("weight", "mentions")
+    chosen = _most_mentioned(votes, key, F.col("rank"), "namesake")
+    return look_up(stints, chosen, key, "left").fillna({"namesake": 1})
+
+
+def _at_the_same_time(regulars: DataFrame, named: DataFrame) -> DataFrame:
+    """The regular numbers that race side by side under a label, with their `rank` in a `period`.
+
+    The seasons of one year run side by side. Within a season, numbers do only if they meet: twice,
+    or once for different teams. A number that merely follows another is left out.
+    """
+    present = Lookup(regulars.select(*_APPEARANCE, "label"), _APPEARANCE, named).join(named)
+    meetings = present.groupBy("label", "season_id", "source", "track").agg(
+        F.count_distinct("car_no").alias("cars"), F.count_distinct("team_name").alias("teams")
+    )
+    sizes = meetings.groupBy("label", "season_id", "cars").agg(
+        F.count("track").alias("meetings"), F.max("teams").alias("teams")
+    )
+    proven = F.when(F.col("meetings") > 1, F.col("cars")).otherwise(F.least("cars", "teams"))
+    crowd = F.greatest(F.max(proven), F.lit(1)).alias("crowd")
+    crowds = sizes.groupBy("label", "season_id").agg(crowd)
+
+    season = Window.partitionBy("label", "season_id")
+    side_by_side = Window.partitionBy("label", "period").orderBy("car_no")
+    period = F.coalesce(F.max("year").over(season).cast("string"), F.expr("'season ' || season_id"))
+    return (
+        regulars.groupBy(*_STINT)
+        .agg(F.sum("mentions").alias("mentions"), F.max("year").alias("year"))
+        .join(crowds, ["label", "season_id"])
+        .withColumn("period", period)
+        .withColumn("place", F.row_number().over(season.orderBy(F.desc("mentions"), "car_no")))
+        .where("place <= crowd")
+        .withColumn("rank", F.dense_rank().over(side_by_side))
+        .select(*_STINT, "period", "rank")
     )
-    usual = _most_mentioned(related, ["label", "season_id"], F.col("car_no"), "usual_number")
-    with_usual = look_up(related, usual, ["label", "season_id"], "left")
-    own_number = F.when(F.col("is_shared"), F.coalesce(regular, "usual_number"))
-    return look_up(with_usual, shared, ["label"], "left").withColumn("own_number", own_number)

@@ -55,12 +55,12 @@ def unnest_ranked_lists(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Decode the stored lists into one long table; the unreadable ones go to `output_dir`."""
-    meetings = Archive.read(spark, data_dir).race_results
+    lists = archive_checks.decoded_lists(Archive.read(spark, data_dir).race_results)
     root = output_dir or run_folder(spark, "lists")
     report = ParquetTable(spark, root, archive_checks.UNREADABLE_LISTS)
-    if unreadable := report.insert_new(archive_checks.unreadable_lists(meetings)):
+    if unreadable := report.insert_new(archive_checks.unreadable_lists(lists)):
         logger.warning("%d unreadable list(s), written to %s", unreadable, report.path)
-    return archive_checks.all_entries(meetings)
+    return archive_checks.all_entries(lists)
 
 
 def unmapped_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,5 +84,5 @@ def resolve_driver_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each person one id across all sources, despite misspellings and namesakes."""
     read = partial(read_input, spark, data_dir)
     lines = stack([read("qualifying_lines"), read("race_lines")])
-    seen = identities.appearances(lines, read("feed_drivers"), read("archive_drivers"))
-    return identities.resolve(seen, read("code_lines"))
+    named = identities.mentions(lines, read("feed_drivers"), read("archive_drivers"))
+    return identities.resolve(named, read("code_lines"))

@@ -114,3 +114,30 @@ def test_identities_join_misspellings_and_part_namesakes(spark, tmp_path):
         ("Ida Lövgren", [(21, 5)]),
         ("Ivo Standin", [(20, 7)]),
     ]
+
+
+def test_changes_of_number_or_country_do_not_make_new_people(spark, tmp_path):
+    def season(season_id, year, name, number, team, tracks):
+        return [(season_id, f"Formula1_{year}", track, "1", number, name, team) for track in tracks]
+
+    in_files = [
+        *season(1, 2022, "Nia Mover", "7", "Red", "ABCD"),
+        *season(1, 2022, "Nia Mover", "8", "Red", "EFGH"),
+        *season(2, 2023, "Nia Mover", "9", "Red", "ABCD"),
+        *season(1, 2022, "Cy Twin", "30", "Red", "ABCD"),
+        *season(1, 2022, "Cy Twin", "31", "Blue", "ABCD"),
+        *season(2, 2023, "Cy Twin", "40", "Blue", "ABCD"),
+        *season(3, 2024, "Cy Twin", "41", "Red", "ABCD"),
+    ]
+    data_dir = write_tables(
+        tmp_path,
+        qualifying_lines=[],
+        race_lines=[(line, *cells) for line, cells in enumerate(in_files)],
+        code_lines=[(1, "driver", "NM", "Nia Mover"), (2, "driver", "CT", "Cy Twin")],
+        feed_drivers=[(1, 3, 5, "Gus Isles", "Red", "GB")],
+        archive_drivers=[(9, 5, "Gus Isles", "Blue", "GBR")],
+    )
+    people = {}
+    for row in resolve_driver_identities(spark, data_dir).collect():
+        people.setdefault(row.person_id, []).append(row.car_no)
+    assert sorted(map(sorted, people.values())) == [[5, 5], [7, 8, 9], [30, 41], [31, 40]]
