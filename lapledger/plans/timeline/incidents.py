@@ -2,7 +2,7 @@
 
 | incident     | cause | sign                                                                      |
 |--------------|-------|---------------------------------------------------------------------------|
-| retirement   | track | in a race, a car only loses places from some point and ends near the back |
+| retirement   | track | in a race, a car slides far from its best place and ends near the back    |
 | stoppage     | track | a long silence, after which the cars carry on from where they were        |
 | outage       | feed  | a long silence, after which several cars turn up far from where they were |
 | corrupt_data | feed  | minutes in which most updates have no car or no valid position            |
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from lapledger.operators.joins import look_up
 from lapledger.operators.keyed import first_row_per_key, stack
+from lapledger.operators.ordered import previous
 from lapledger.plans.timeline.updates import CAR, is_bad_position, with_previous_position
 from lapledger.runtime import stage
 
@@ -32,11 +33,14 @@ class Thresholds:
     silence_factor: float = 8.0
     # Cars that must have jumped two or more places for a silence to be an outage.
     jumped_cars: int = 2
-    # A retiring car loses this many places and ends behind this share of the field.
-    # It does so in several moves, as a single jump is more likely a gap in the feed.
-    places_lost: int = 4
+    # A car slides if it ends this many places behind its best. It does so in several moves, as a
+    # single jump is more likely a gap in the feed.
+    places_lost: int = 3
     losing_moves: int = 2
+    # It has retired if it ends behind this share of the field and regained places only from other
+    # sliding cars. Each running car that is still behind it calls for this many more places lost.
     back_of_field: float = 0.75
+    places_per_runner: int = 3
     # Faulty updates that make a faulty minute, and the delay from which a delivery is late.
     faulty_updates: int = 3
     late_minutes: int = 2
@@ -50,9 +54,10 @@ def find_incidents(
     `magnitude` is the places lost, the seconds of silence or the number of faulty updates.
     `driver_number` is set for retirements only.
     """
-    steps = stage(with_previous_position(updates))
+    steps = stage(with_previous_position(updates, last_heard=previous(_minute())))
     corrupt = updates.dropna(subset="recorded_at").where(_is_corrupt()).distinct()
-    minutes = stage(_minutes(stack([steps, corrupt])))
+    timed = stack([steps, corrupt])
+    minutes = stage(_minutes(timed))
     names = first_row_per_key(
         sessions.select("session_key", "seq", "session_name"), ["session_key"], "seq"
     )
@@ -61,7 +66,7 @@ def find_incidents(
         [
             _retirements(steps, thresholds),
             _silences(minutes, steps, thresholds),
-            _faulty_stretches(minutes, thresholds),
+            _faulty_stretches(_with_late_counts(minutes, timed, thresholds), thresholds),
         ]
     )
     return (
@@ -106,8 +111,9 @@ def _minutes(updates: DataFrame) -> DataFrame:
 def _retirements(steps: DataFrame, thresholds: Thresholds) -> DataFrame:
     position, held = F.col("position"), F.col("held")
     step = F.struct("recorded_at", "seq", "position")
-    last_gain = F.max(F.when(held.isNull() | (position < held), step))
-    peaks = steps.groupBy(*CAR).agg(last_gain.alias("peak"))
+    peaks = steps.groupBy(*CAR).agg(
+        F.max_by(step, F.struct(-position, step)).alias("peak"), F.max(step).alias("last")
+    )
     fields = peaks.groupBy("session_key").agg(F.count("*").alias("cars"))
     slides = (
         look_up(steps.where(position > held), peaks, CAR)
@@ -116,16 +122,23 @@ def _retirements(steps: DataFrame, thresholds: Thresholds) -> DataFrame:
         .agg(
             F.min("recorded_at").alias("started_at"),
             F.max("recorded_at").alias("ended_at"),
-            F.sum(position - held).alias("magnitude"),
+            F.max(F.col("last.position") - F.col("peak.position")).alias("magnitude"),
             F.count("*").alias("moves"),
-            F.max(position).alias("position"),
+            F.max("last.position").alias("position"),
+            F.max(position).alias("worst"),
         )
     )
+    from_the_back = Window.partitionBy("session_key").orderBy(position.desc())
+    runners_behind = F.col("cars") - position - F.col("sliders_behind")
+    needed = thresholds.places_lost + thresholds.places_per_runner * runners_behind
     return (
         slides.where(F.col("magnitude") >= thresholds.places_lost)
         .where(F.col("moves") >= thresholds.losing_moves)
+        .withColumn("sliders_behind", F.rank().over(from_the_back) - 1)
+        .where("worst - position <= sliders_behind")
         .join(fields, "session_key")
         .where(position > thresholds.back_of_field * F.col("cars"))
+        .where(F.col("magnitude") >= needed)
         .withColumn("incident", F.lit("retirement"))
     )
 
@@ -145,31 +158,50 @@ def _silences(minutes: DataFrame, steps: DataFrame, thresholds: Thresholds) -> D
         .where(seconds >= thresholds.silence_seconds)
         .where(seconds >= thresholds.silence_factor * F.col("usual"))
     )
-    jumps = (
-        steps.where(F.abs(F.col("position") - F.col("held")) > 1)
-        .groupBy("session_key", _minute())
+    # A car shows a missed move with its first update after the silence, however late that comes.
+    jumps = steps.where(F.abs(F.col("position") - F.col("held")) > 1).select(
+        *CAR, "last_heard", _minute().alias("heard_again")
+    )
+    jumped = (
+        look_up(jumps, pauses.select("session_key", "minute"), ["session_key"])
+        .where("last_heard < minute AND minute <= heard_again")
+        .groupBy("session_key", "minute")
         .agg(F.count_distinct("driver_number").alias("jumped"))
     )
     missed_moves = F.col("jumped") >= thresholds.jumped_cars
-    return pauses.join(jumps, ["session_key", "minute"], "left").withColumn(
+    return pauses.join(jumped, ["session_key", "minute"], "left").withColumn(
         "incident", F.when(missed_moves, "outage").otherwise("stoppage")
     )
 
 
-def _faulty_stretches(minutes: DataFrame, thresholds: Thresholds) -> DataFrame:
-    """Runs of consecutive minutes with the same fault."""
-    updates, corrupt = F.col("updates"), F.col("corrupt")
+def _with_late_counts(minutes: DataFrame, timed: DataFrame, thresholds: Thresholds) -> DataFrame:
+    """Add `late`: the minute's updates that were delivered after one from well after it."""
+    key = ["session_key", "minute"]
     well_after = (
         Window.partitionBy("session_key")
         .orderBy(F.desc("minute"))
         .rangeBetween(Window.unboundedPreceding, -thresholds.late_minutes)
     )
-    overtaken = F.min("first_seq").over(well_after) < F.col("first_seq")
-    fault = F.when(
-        (corrupt >= thresholds.faulty_updates) & (2 * corrupt > updates), "corrupt_data"
-    ).when((updates >= thresholds.faulty_updates) & overtaken, "late_data")
+    deadlines = minutes.select(*key, F.min("first_seq").over(well_after).alias("deadline"))
+    late = (
+        look_up(timed.select("session_key", _minute(), "seq"), deadlines, key)
+        .where("seq > deadline")
+        .groupBy(key)
+        .agg(F.count("*").alias("late"))
+    )
+    return minutes.join(late, key, "left")
+
+
+def _faulty_stretches(minutes: DataFrame, thresholds: Thresholds) -> DataFrame:
+    """Runs of consecutive minutes with the same fault."""
+    corrupt, late = F.col("corrupt"), F.col("late")
+
+    def prevails(count: Column) -> Column:
+        return (count >= thresholds.faulty_updates) & (2 * count > F.col("updates"))
+
+    fault = F.when(prevails(corrupt), "corrupt_data").when(prevails(late), "late_data")
     in_time = Window.partitionBy("session_key", "incident").orderBy("minute")
-    faulty = F.when(F.col("incident") == "corrupt_data", corrupt).otherwise(updates)
+    faulty = F.when(F.col("incident") == "corrupt_data", corrupt).otherwise(late)
     return (
         minutes.withColumn("incident", fault)
         .dropna(subset="incident")

@@ -2,8 +2,13 @@
 
 from datetime import timedelta
 
+from pyspark.sql import functions as F
+
+from lapledger.plans.feeds.records import Feeds
+from lapledger.plans.feeds.sql import CHOSEN_SESSIONS
+from lapledger.plans.timeline.incidents import find_incidents
 from lapledger.plans.timeline.queries import detect_race_incidents
-from tests.compare import rows_of
+from tests.compare import as_tuples, rows_of, run_sql
 from tests.tables import START, write_tables
 
 GRID = [(0, car, car) for car in range(1, 9)]
@@ -36,6 +41,7 @@ SESSIONS = {
     "outage Race": GRID + swaps(1, 20) + [(3_060, 8, 4), (3_060, 4, 8)] + swaps(51, 70),
     "corrupt Race": GRID + swaps(1, 20) + [(1_230, 5, None)] * 8 + swaps(21, 40),
     "late Race": GRID + swaps(1, 20) + swaps(23, 40) + [(1_270, car, car) for car in range(4, 9)],
+    "mostly late Race": GRID + swaps(1, 40) + [(1_270, car, car) for car in range(4, 9)] * 4,
 }
 
 
@@ -54,7 +60,48 @@ def test_each_kind_of_incident_is_told_apart(spark, tmp_path):
     assert rows_of(found.drop("session_key", "started_at", "ended_at")) == [
         ("corrupt Race", "corrupt_data", "feed", None, 8),
         ("late Race", "late_data", "feed", None, 5),
+        ("mostly late Race", "late_data", "feed", None, 20),
         ("outage Race", "outage", "feed", None, 1_860),
         ("retirement Race", "retirement", "track", 3, 5),
         ("stoppage Race", "stoppage", "track", None, 1_860),
     ]
+
+
+def test_retirements_agree_with_the_race_files(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    official = f"""
+    SELECT session_key, TRY_CAST(car_no AS BIGINT), bool_or(position = 'NC')
+    FROM feed_meetings m JOIN ({CHOSEN_SESSIONS}) USING (meeting_key)
+    JOIN race_lines l ON l.season_id = m.season_id AND track = circuit_short_name
+    WHERE wanted = 'Race' AND session_name = 'Race' GROUP BY ALL"""
+    retired = {row[:2]: row[2] for row in as_tuples(run_sql(data_dir, official))}
+    found = detect_race_incidents(spark, data_dir).where("incident = 'retirement'")
+    cars = rows_of(found.select("session_key", "driver_number"))
+    hits = [retired[car] for car in cars if car in retired]
+    assert sum(hits) / len(hits) > 0.77
+    assert sum(hits) / sum(map(bool, retired.values())) > 0.66
+
+
+def test_a_gap_cut_into_a_race_is_told_from_a_pause(spark, data_root):
+    feeds = Feeds.read(spark, f"{data_root}/sf0.001")
+    race_sessions = feeds.sessions.where("session_name = 'Race'")
+    races = feeds.positions.join(race_sessions, "session_key", "semi")
+    second = F.unix_seconds("recorded_at")
+    middles = races.groupBy("session_key").agg(F.median(second).alias("middle"))
+    since = second - F.col("middle")
+    log = races.join(middles, "session_key")
+
+    # The same half hour without updates: once they are lost, and once the race waits.
+    delay = F.make_dt_interval(mins=F.when(since >= 0, 30).otherwise(0))
+    versions = {
+        "outage": log.where(~since.between(0, 1_800)),
+        "stoppage": log.withColumn("recorded_at", F.col("recorded_at") + delay),
+    }
+    for kind, updates in versions.items():
+        found = find_incidents(updates.drop("middle"), feeds.sessions).join(middles, "session_key")
+        at_the_gap = found.where(
+            "incident IN ('outage', 'stoppage') "
+            "AND middle + 900 BETWEEN unix_seconds(started_at) AND unix_seconds(ended_at)"
+        )
+        kinds = [row.incident for row in at_the_gap.collect()]
+        assert len(kinds) >= 10 and kinds.count(kind) >= 0.8 * len(kinds), (kind, kinds)
