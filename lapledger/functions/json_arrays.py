@@ -1,5 +1,6 @@
 """Strict decoding of JSON arrays held in text columns."""
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -10,23 +11,26 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "fault",
 }
+_SECRET = f"k{secrets.token_hex(16)}"
 
 
 def _whole_array(text: Column, element_type: str) -> Column:
     """The array, or null if any of the text does not fit.
 
     On its own, `from_json` ignores trailing text and takes a lone object for an array. Inside an
-    envelope it does neither, and the envelope's last field proves that the text was used up.
+    envelope it does neither. A text that closes the envelope early loses its last key, which no
+    text can know, and one that breaks out and in again leaves a key too many.
     """
     envelope = F.from_json(
-        F.concat(F.lit('{"arrays":['), text, F.lit('],"closed":true}')),
-        f"arrays array<array<{element_type}>>, closed boolean, fault string",
+        F.concat(F.lit(f'{{"{_SECRET}":{{"arrays":['), text, F.lit(f'],"{_SECRET}":[]}}}}')),
+        f"{_SECRET} map<string, array<array<{element_type}>>>, fault string",
         _STRICT,
     )
 
     def unwrap(parsed: Column) -> Column:
-        is_sound = parsed.closed & parsed.fault.isNull() & (F.array_size(parsed.arrays) == 1)
-        return F.when(is_sound, parsed.arrays[0])
+        is_closed = F.map_keys(parsed[_SECRET]) == F.lit(["arrays", _SECRET])
+        arrays = parsed[_SECRET]["arrays"]
+        return F.when(is_closed & parsed.fault.isNull() & (F.array_size(arrays) == 1), arrays[0])
 
     # As the argument of a function, the envelope is parsed once however often it is used.
     return F.transform(F.array(envelope), unwrap)[0]

@@ -7,20 +7,23 @@ from lapledger.functions.json_arrays import object_array
 
 LIST_COLUMNS = ("quali_positions", "race_positions")
 ID_FIELDS = ("driver_id", "constructor_id")
+# Every hole takes room, so one absurd position would make a list too large for any row.
+LONGEST_LIST = 1_000_000
 
 
 def collect_ranked(position: Column, value: Column) -> Column:
     """Aggregate a group into a ranked list that ends at its last entry.
 
     Positions must be distinct, which bounds the group by the size of the field. Rows with a null
-    position are left out; a group without any gives an empty list.
+    position are left out; a group without any gives an empty list. The list is null if a position
+    lies beyond `LONGEST_LIST`, which the caller must report.
     """
     slots = F.map_from_entries(
         F.collect_list(F.when(position.isNotNull(), F.struct(position, value)))
     )
     places = F.coalesce(F.sequence(F.lit(1), F.max(position)), F.array())
     listed = F.transform(F.array(slots), lambda held: F.transform(places, lambda at: held[at]))
-    return listed[0]
+    return F.when(F.zeroifnull(F.max(position)) <= LONGEST_LIST, listed[0])
 
 
 def encode_list(ranked: Column) -> Column:

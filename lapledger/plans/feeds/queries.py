@@ -4,32 +4,34 @@ A job that stores tables writes under `output_dir`, by default a new folder in t
 space, and returns what it reads back from there.
 """
 
-import logging
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapledger.functions.ranked_lists import LIST_COLUMNS
+from lapledger.functions.timing import instant
+from lapledger.operators.joins import look_up
 from lapledger.operators.keyed import stack_labelled
 from lapledger.plans.archive import Archive
 from lapledger.plans.feeds import build, dimensions
 from lapledger.plans.feeds.records import Feeds
 from lapledger.plans.feeds.sessions import choose_sessions
-from lapledger.plans.feeds.store import ArchiveStore, build_and_store, seasons_of
+from lapledger.plans.feeds.store import ArchiveStore, build_and_store, refresh, seasons_of
 from lapledger.runtime import run_folder, run_together
 from lapledger.sources.downloads import read_downloads
-from lapledger.sources.responses import count_skipped, position_updates
+from lapledger.sources.responses import count_failed, log_skipped, staged_elements
 from lapledger.sources.tables import matching, read_input
 
-logger = logging.getLogger(__name__)
-
 
 def build_from_feeds(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, season_id: int | None = None
 ) -> DataFrame:
     """Build and store one season, or all, from the feed tables; returns the meeting records."""
     feeds = Feeds.read(spark, data_dir).for_season(season_id)
-    return build_and_store(feeds, output_dir or run_folder(spark, "build")).race_results
+    built = build_and_store(feeds, output_dir or run_folder(spark, "build"))
+    return built.race_results.drop("fault")
 
 
 def build_from_responses(
@@ -37,7 +39,36 @@ def build_from_responses(
 ) -> DataFrame:
     """Build and store seasons from raw JSON downloads or a folder of JSON files, past bad ones."""
     feeds = Feeds.from_downloads(matching(read_downloads(spark, data_dir), season_id=season_id))
-    return build_and_store(feeds, output_dir or run_folder(spark, "build")).race_results
+    built = build_and_store(feeds, output_dir or run_folder(spark, "build"))
+    return built.race_results.drop("fault")
+
+
+def refresh_built_seasons(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cut: str = "2025-11-01T00:00:00Z",
+) -> DataFrame:
+    """Store a build as it stood at `cut`, then rebuild only the seasons that later updates touch.
+
+    Returns the refreshed lists, and whether each meeting was `rebuilt` and whether it `changed`.
+    Updates without a time count as old.
+    """
+    feeds, root = Feeds.read(spark, data_dir), output_dir or run_folder(spark, "build")
+    is_new = (F.col("recorded_at") >= F.lit(cut).cast("timestamp")).eqNullSafe(True)
+    first = build_and_store(replace(feeds, positions=feeds.positions.where(~is_new)), root)
+    meeting, lists = ["season_id", "race_id"], F.struct(*LIST_COLUMNS)
+    before = first.race_results.select(*meeting, lists.alias("before"))
+
+    refreshed, seasons = refresh(feeds, feeds.positions.where(is_new), root)
+    touched = seasons.withColumn("touched", F.lit(True))
+    marked = look_up(refreshed.race_results, touched, ["season_id"], "left")
+    return marked.join(before, meeting).select(
+        *meeting,
+        *LIST_COLUMNS,
+        F.isnotnull("touched").alias("rebuilt"),
+        (lists != F.col("before")).alias("changed"),
+    )
 
 
 def publish_built_seasons(
@@ -102,7 +133,10 @@ def filter_meetings(
 def scan_position_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read position responses, downloaded or in a folder, into typed rows that keep their order."""
     downloads = read_downloads(spark, data_dir).where(F.col("kind") == "position")
-    logger.info("skipped position responses: %s", count_skipped(downloads))
-    return position_updates(downloads).select(
+    failed, (updates, unreadable) = run_together(
+        spark, partial(count_failed, downloads), partial(staged_elements, downloads, "position")
+    )
+    log_skipped(failed, unreadable)
+    return updates.withColumn("recorded_at", instant("date")).select(
         "file_id", "element_no", "request_key", "driver_number", "position", "recorded_at"
     )

@@ -1,19 +1,25 @@
 """The input of a feed build, whether it comes as record tables or as raw responses."""
 
-import logging
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapledger.runtime import run_together, stage
+from lapledger.operators.joins import look_up
+from lapledger.runtime import measured, run_together, stage
 from lapledger.sources.downloads import latest, successful
-from lapledger.sources.responses import count_skipped, response_elements
-from lapledger.sources.tables import matching, read_input
+from lapledger.sources.responses import count_failed, log_skipped, staged_elements
+from lapledger.sources.tables import read_input
 
-logger = logging.getLogger(__name__)
+# Each feed, and the column that its request key becomes, if it takes one.
+_ASKED_BY = {
+    "drivers": None,
+    "meetings": None,
+    "sessions": "meeting_key",
+    "position": "session_key",
+}
 
 
 @dataclass(frozen=True)
@@ -39,36 +45,49 @@ class Feeds:
     def from_downloads(cls, downloads: DataFrame) -> Self:
         """The records of each request's last successful response.
 
-        Failed and unreadable responses are counted and give no records. Drivers and meetings feed
-        several tables, so they are parsed once and staged.
+        Each is parsed once and staged. Failed downloads and unreadable responses are counted, and
+        give no records.
         """
-        skipped, drivers, meetings = run_together(
-            downloads.sparkSession,
-            partial(count_skipped, downloads),
-            lambda: stage(_records(downloads, "drivers")),
-            lambda: stage(_records(downloads, "meetings")),
-        )
-        logger.info("skipped %(failed)d failed and %(unreadable)d unreadable response(s)", skipped)
-        sessions = _records(downloads, "sessions", "meeting_key")
-        positions = _records(downloads, "position", "session_key")
-        return cls(drivers, meetings, sessions, positions, scope=("season_id",))
+        feeds = [partial(_records, downloads, *feed) for feed in _ASKED_BY.items()]
+        spark = downloads.sparkSession
+        failed, *parsed = run_together(spark, partial(count_failed, downloads), *feeds)
+        records, unreadable = zip(*parsed)
+        log_skipped(failed, sum(unreadable))
+        return cls(*records, scope=("season_id",))
 
     def for_season(self, season_id: int | None) -> Self:
-        """Only one season's drivers and meetings; all of them for None."""
-        return replace(
-            self,
-            drivers=matching(self.drivers, season_id=season_id),
-            meetings=matching(self.meetings, season_id=season_id),
-        )
+        """Only what one season's build needs; everything for None."""
+        if season_id is None:
+            return self
+        chosen = F.col("season_id") == season_id
+        return self._narrowed(self.drivers.where(chosen), self.meetings.where(chosen))
 
+    def for_seasons(self, seasons: DataFrame) -> Self:
+        """Only what the builds of some distinct `seasons` need."""
+        tables = self.drivers, self.meetings
+        return self._narrowed(*[look_up(rows, seasons, ["season_id"]) for rows in tables])
 
-def _records(downloads: DataFrame, kind: str, asked_by: str | None = None) -> DataFrame:
-    """A feed's records. The request key, if the feed takes one, becomes the column `asked_by`."""
+    def _narrowed(self, drivers: DataFrame, meetings: DataFrame) -> Self:
+        """The log is cut down to the meetings' sessions before it is folded.
+
+        Their range of keys also reaches the scan, which can then skip whole files.
+        """
+        meeting, session = [*self.scope, "meeting_key"], [*self.scope, "session_key"]
+        key = F.col("session_key")
+        held = look_up(self.sessions, meetings.select(meeting).distinct(), meeting)
+        sessions, bounds = measured(stage, held, low=F.min(key), high=F.max(key))
+        in_range = self.positions.where(key.between(bounds["low"], bounds["high"]))
+        positions = look_up(in_range, sessions.select(session).distinct(), session)
+        return type(self)(drivers, meetings, sessions, positions, self.scope)
+
+
+def _records(downloads: DataFrame, kind: str, asked_by: str | None) -> tuple[DataFrame, int]:
+    """A feed's records and its number of unreadable responses."""
     text, number = F.col("request_key"), F.col("request_key").try_cast("long")
     well_asked = number.cast("string") == text if asked_by else text.isNull()
     responses = latest(successful(downloads, [kind]).where(well_asked))
-    records = response_elements(responses, kind).where("is_record")
+    elements, unreadable = staged_elements(responses, kind)
+    records = elements.where("is_record").withColumnRenamed("element_no", "seq")
     if asked_by:
         records = records.withColumn(asked_by, number)
-    records = records.drop("file_id", "request_key", "is_record")
-    return records.withColumnRenamed("element_no", "seq")
+    return records.drop("file_id", "request_key", "is_record"), unreadable

@@ -92,6 +92,19 @@ FROM feed_meetings m
 LEFT JOIN lists q ON q.seq = m.seq AND q.wanted = 'Qualifying'
 LEFT JOIN lists r ON r.seq = m.seq AND r.wanted = 'Race'"""
 
+_IS_NEW = "recorded_at >= TIMESTAMPTZ '2025-11-01 00:00:00+00'"
+
+REFRESHED_MEETINGS = f"""
+WITH old_updates AS (FROM feed_positions WHERE ({_IS_NEW}) IS NOT TRUE),
+stored AS (WITH feed_positions AS (FROM old_updates) FROM ({BUILT_MEETINGS}))
+SELECT season_id, race_id, fresh.quali_positions, fresh.race_positions,
+       season_id IN (
+           SELECT season_id FROM feed_meetings JOIN ({CHOSEN_SESSIONS}) USING (meeting_key)
+           JOIN feed_positions USING (session_key) WHERE {_IS_NEW}) AS rebuilt,
+       fresh.quali_positions <> stored.quali_positions
+       OR fresh.race_positions <> stored.race_positions AS changed
+FROM ({BUILT_MEETINGS}) fresh JOIN stored USING (season_id, race_id)"""
+
 STANDINGS_FROM_FEEDS = f"""
 SELECT season_id, driver_id, driver_name, team_name AS constructor_name, count(*) AS races,
        count(*) FILTER (position <= 3) AS podium_count, sum({POINTS})::BIGINT AS total_points

@@ -1,17 +1,21 @@
 """Steps of the feed build, each run on its own over a data folder."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.functions.cells import has_text
 from lapledger.operators.joins import look_up
+from lapledger.operators.keyed import stack_labelled
 from lapledger.operators.rankings import last_positions, position_holders
 from lapledger.plans.archive import Archive
 from lapledger.plans.feeds import build, dimensions
 from lapledger.plans.feeds.records import Feeds
 from lapledger.plans.feeds.sessions import QUALIFYING, RACE, session_keys
-from lapledger.plans.feeds.store import ArchiveStore
-from lapledger.runtime import run_folder
+from lapledger.runtime import run_folder, run_together
+from lapledger.schemas import ARCHIVE_TABLES, TableSpec
+from lapledger.sinks.parquet import ParquetTable
 from lapledger.sources.downloads import read_downloads
 from lapledger.sources.responses import response_elements, skipped_responses
 from lapledger.sources.tables import matching, read_input
@@ -97,11 +101,24 @@ def entries_with_constructor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def meeting_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The meeting records that a build would store."""
-    return build.build(Feeds.read(spark, data_dir)).race_results
+    return build.build(Feeds.read(spark, data_dir)).race_results.drop("fault")
+
+
+def new_archive_store(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Create the archive's four typed tables where absent, fill them, and count each season's rows.
+
+    Running it again on the same `output_dir` keeps the tables and adds only rows with new keys.
+    """
+    archive, root = Archive.read(spark, data_dir), output_dir or run_folder(spark, "archive")
 
+    def filled(spec: TableSpec) -> tuple[str, DataFrame]:
+        table = ParquetTable(spark, root, spec)
+        table.create()
+        table.insert_new(archive.table(spec.name))
+        return spec.name, table.read().select("season_id")
 
-def new_archive_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the four typed tables of a store from the archive, and count each season's rows."""
-    store = ArchiveStore(spark, run_folder(spark, "archive"))
-    store.replace_seasons(Archive.read(spark, data_dir))
-    return store.row_counts().drop("rejected_rows")
+    tables = dict(run_together(spark, *[partial(filled, spec) for spec in ARCHIVE_TABLES]))
+    seasons = stack_labelled("table_name", tables).groupBy("table_name", "season_id")
+    return seasons.agg(F.count("*").alias("stored_rows"))

@@ -1,12 +1,18 @@
 """Feed responses: JSON arrays of objects, in which the order of elements matters."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.functions.json_arrays import array_length, object_array
-from lapledger.functions.timing import instant
+from lapledger.runtime import measured, stage
 from lapledger.sources.downloads import FEED_KINDS, succeeded, successful
 
+logger = logging.getLogger(__name__)
+
+_ORIGIN = ("file_id", "season_id", "request_key")
+
 # The fields read from each feed. Others are ignored.
 FEED_FIELDS = {
     "drivers": "driver_number bigint, full_name string, team_name string, country_code string",
@@ -25,28 +31,30 @@ def response_elements(downloads: DataFrame, kind: str) -> DataFrame:
     `element_no` is the index from 1, and `is_record` says whether the element is an object. A body
     that is not one complete JSON array gives no rows at all.
     """
-    elements = successful(downloads, [kind]).select(
-        "file_id",
-        "season_id",
-        "request_key",
-        F.posexplode(object_array("body", FEED_FIELDS[kind])).alias("index", "record"),
-    )
-    return elements.select(
-        "file_id",
-        "season_id",
-        "request_key",
+    return _elements(_parsed(downloads, kind))
+
+
+def staged_elements(downloads: DataFrame, kind: str) -> tuple[DataFrame, int]:
+    """`response_elements` and the number of unreadable responses, from parsing each body once."""
+    unreadable = F.count_if(F.isnull("records"))
+    parsed, figures = measured(stage, _parsed(downloads, kind), unreadable=unreadable)
+    return _elements(parsed), figures["unreadable"]
+
+
+def _parsed(downloads: DataFrame, kind: str) -> DataFrame:
+    records = object_array("body", FEED_FIELDS[kind])
+    return successful(downloads, [kind]).select(*_ORIGIN, records.alias("records"))
+
+
+def _elements(parsed: DataFrame) -> DataFrame:
+    return parsed.select(*_ORIGIN, F.posexplode("records").alias("index", "record")).select(
+        *_ORIGIN,
         (F.col("index") + 1).cast("long").alias("element_no"),
         F.col("record").isNotNull().alias("is_record"),
         "record.*",
     )
 
 
-def position_updates(downloads: DataFrame) -> DataFrame:
-    """The elements of all position responses, with their time as an instant."""
-    updates = response_elements(downloads, "position")
-    return updates.withColumn("recorded_at", instant("date")).drop("date", "is_record")
-
-
 def skip_reason() -> Column:
     """Why a response gives no rows: "failed" or "unreadable". Null for a good one."""
     return F.when(~succeeded(), "failed").when(array_length("body").isNull(), "unreadable")
@@ -58,7 +66,10 @@ def skipped_responses(downloads: DataFrame) -> DataFrame:
     return responses.withColumn("reason", skip_reason()).where(F.col("reason").isNotNull())
 
 
-def count_skipped(downloads: DataFrame) -> dict[str, int]:
-    """How many feed downloads failed, and how many arrived but cannot be read."""
-    counts = dict(skipped_responses(downloads).groupBy("reason").count().collect())
-    return {"failed": 0, "unreadable": 0, **counts}
+def count_failed(downloads: DataFrame) -> int:
+    """How many feed downloads failed. No body is read."""
+    return downloads.where(F.col("kind").isin(*FEED_KINDS) & ~succeeded()).count()
+
+
+def log_skipped(failed: int, unreadable: int) -> None:
+    logger.info("skipped %d failed and %d unreadable response(s)", failed, unreadable)

@@ -1,22 +1,33 @@
 """From a folder of feed responses to the reports, on an example that was worked out by hand."""
 
 import json
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from lapledger.plans.archive import Archive
 from lapledger.plans.feeds.build import build
-from lapledger.plans.feeds.queries import scan_position_responses
+from lapledger.plans.feeds.queries import (
+    build_from_feeds,
+    build_from_responses,
+    scan_position_responses,
+)
 from lapledger.plans.feeds.records import Feeds
-from lapledger.plans.feeds.store import REJECTED_RECORDS, ArchiveStore, build_and_store, seasons_of
+from lapledger.plans.feeds.store import (
+    BUILT_TABLES,
+    REJECTED_RECORDS,
+    ArchiveStore,
+    build_and_store,
+    refresh,
+    seasons_of,
+)
 from lapledger.plans.reports import standings
 from lapledger.plans.reports.publish import all_reports, write_reports
 from lapledger.sources.downloads import read_folder
-from lapledger.sources.responses import count_skipped
 from tests.compare import rows_of
 from tests.examples import RESPONSES
-from tests.tables import write_files
+from tests.tables import write_files, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -59,9 +70,11 @@ def test_exact_session_names_pass_over_a_sprint(feeds):
     assert driver_lists(meetings, "quali_positions") == [[7, 3, 9, 5], [7], []]
 
 
-def test_a_cut_off_response_is_counted_and_gives_no_rows(spark, folder):
-    assert count_skipped(read_folder(spark, folder)) == {"failed": 0, "unreadable": 1}
-    keys = scan_position_responses(spark, folder).select("request_key").distinct()
+def test_a_cut_off_response_is_counted_and_gives_no_rows(spark, folder, caplog):
+    with caplog.at_level("INFO", "lapledger"):
+        Feeds.from_downloads(read_folder(spark, folder))
+        keys = scan_position_responses(spark, folder).select("request_key").distinct()
+    assert caplog.messages == ["skipped 0 failed and 1 unreadable response(s)"] * 2
     assert rows_of(keys) == [("2",), ("3",), ("4",), ("5",), ("6",)]
 
 
@@ -155,3 +168,49 @@ def test_publishing_replaces_seasons_and_quarantines_bad_rows(spark, feeds, arch
     rejected = rows_of(store.table(REJECTED_RECORDS).read())
     assert [row[2] for row in rejected] == ["null_driver_name", "repeated_key", "repeated_key"]
     assert json.loads(rejected[0][3])["driver_id"] == 8
+
+
+def test_an_absurd_position_is_reported_and_all_else_is_built(spark, archive, tmp_path, caplog):
+    # Made up for the test: a position that no list could reach.
+    texts = RESPONSES | {"position_6.json": '[{"driver_number":7,"position":2147483647}]'}
+    built = build_from_responses(spark, write_files(tmp_path / "in", texts), str(tmp_path))
+    first, second, third = rows_of(archive.race_results.drop("fault"))
+    assert rows_of(built) == [first, (*second[:-1], None), third]
+    stored = ArchiveStore(spark, str(tmp_path), BUILT_TABLES).read().race_results
+    faults = rows_of(stored.select("race_id", "fault").dropna())
+    assert faults == [(2, "race_positions would end at position 2147483647")]
+    assert "1 meeting(s) lack a list" in caplog.text
+
+
+def test_one_season_is_built_from_its_own_sessions_alone(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    everything = rows_of(build_from_feeds(spark, data_dir))
+    season = everything[0][0]
+    alone = rows_of(build_from_feeds(spark, data_dir, season_id=season))
+    assert alone == [row for row in everything if row[0] == season] != everything
+
+    feeds = Feeds.read(spark, data_dir)
+    own = feeds.sessions.join(feeds.meetings.where(F.col("season_id") == season), "meeting_key")
+    folded = feeds.for_season(season).positions.select(feeds.positions.columns)
+    expected = feeds.positions.join(own, "session_key", "semi").select(folded.columns)
+    assert rows_of(folded) == rows_of(expected)
+
+
+def test_a_refresh_writes_only_the_touched_seasons_and_can_be_repeated(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        feed_drivers=[],
+        feed_meetings=[(1, 1, 2030, 100), (2, 2, 2030, 200)],
+        feed_sessions=[(1, 100, 10, "Race"), (2, 200, 20, "Race"), (3, 200, 21, "Practice")],
+        feed_positions=[(1, 10, 7, 1), (2, 20, 7, 1), (3, 10, 7, 2), (4, 21, 7, 3)],
+    )
+    feeds = Feeds.read(spark, data_dir)
+    build_and_store(replace(feeds, positions=feeds.positions.where("seq < 3")), data_dir)
+    for version in (1, 2):
+        stored, seasons = refresh(feeds, feeds.positions.where("seq >= 3"), data_dir)
+        assert rows_of(stored.race_results.select("season_id", "race_positions")) == [
+            (1, '[null,{"driver_id":7}]'),
+            (2, '[{"driver_id":7}]'),
+        ]
+        written = ArchiveStore(spark, data_dir).table(BUILT_TABLES[-1]).read_version(version)
+        assert rows_of(written.select("season_id")) == rows_of(seasons) == [(1,)]

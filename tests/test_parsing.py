@@ -54,6 +54,7 @@ def test_only_one_complete_json_array_is_readable(spark):
     unreadable += ["[1] x", "[1][2]", "[1],[2]", "[1]]", "[1]}"]
     unreadable += ["['a']", "[NaN]", "[01]", '[{"a":tru},{"a":2}]', "<html>[]</html>", None]
     unreadable += ['[1],"more":2', '[1],"closed":true}', '[1],"items":[2]']
+    unreadable += ['[1]],"closed":true} junk', '[1]]}} junk', '[1]],"x":[[2]', '[1]],"arrays":[[2]']
     lengths |= dict.fromkeys(unreadable)
     assert dict(zip(lengths, evaluate(spark, lengths, array_length("text")))) == lengths
     sizes = evaluate(spark, lengths, F.array_size(object_array("text", "a int")))
