@@ -1,72 +1,142 @@
 """Season files in the shape of the nested model, so that every report also runs on them."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapledger.functions.ranked_lists import ID_FIELDS, collect_ranked, encode_list
+from lapledger.functions.cells import UNKNOWN, rank
+from lapledger.functions.ranked_lists import ID_FIELDS, LIST_COLUMNS, collect_ranked, encode_list
+from lapledger.operators.joins import Lookup
+from lapledger.operators.keyed import first_row_per_key
 from lapledger.plans.archive import Archive
-from lapledger.plans.results.entries import entries_of, stored_names
+from lapledger.plans.results.entries import ENTRY_KEY, identified
+from lapledger.plans.seasons.codes import code_names, file_pairs, join_by_kind
 from lapledger.plans.seasons.files import SeasonFiles
 from lapledger.runtime import stage
-from lapledger.schemas import NAME_CELLS
+from lapledger.schemas import FACT_TABLES, NAME_CELLS, RACE_RESULTS, TableSpec
+
+DROPPED_ENTRIES = TableSpec(
+    "dropped_entries",
+    "reason string, fact_table string, season_id bigint, file_id bigint, line_id bigint, "
+    "track string, driver string, position int",
+)
+
+_LISTS = dict(zip([spec.name for spec in FACT_TABLES], LIST_COLUMNS))
+_MEETING = ["season_id", "track_code"]
+
 
-_LISTS = {"quali_position": "quali_positions", "race_position": "race_positions"}
+class Bridged(NamedTuple):
+    """The nested model, and the lines with a position that none of its lists could take."""
+
+    archive: Archive
+    dropped: DataFrame
 
 
 def as_archive(files: SeasonFiles) -> Archive:
+    return bridge(files).archive
+
+
+def bridge(files: SeasonFiles) -> Bridged:
     """The four nested tables. A meeting is a track in a season.
 
-    Each season numbers its codes in code order. A driver's team is the one they entered for most
-    often. The files hold no dates, countries or locations, so those are null.
+    Meetings are numbered by their first race line, followed by those that only have a qualifying.
+    Drivers and teams are numbered in code order. A driver's team is that of their last entry. The
+    files hold no dates, countries or locations, so those are null.
+
+    A line is dropped for an `unknown_track` or `unknown_driver`, as a `repeated_entry` of a driver
+    at a track, or with `position_taken` if a driver with a lower id has the same position.
     """
-    entries = stage(entries_of(files))
-    numbered = {kind: _numbered(entries, files.codes, kind) for kind in NAME_CELLS}
-    nothing = F.lit(None).cast("string")
+    line = F.struct("fact_table", "file_id", "line_id")
+    facts = stage(files.facts().withColumns({"position": rank("position"), "line": line}))
+    entries = stage(_first_facts(facts))
+    names = code_names(file_pairs(files.codes))
+    numbered = {kind: stage(_numbered(entries, names, kind)) for kind in NAME_CELLS}
 
-    with_team = entries.join(numbered["constructor"], ["season_id", "constructor_code"], "left")
-    usual_teams = with_team.groupBy("season_id", "driver_code").agg(
-        F.mode("constructor_name", deterministic=True).alias("team_name")
-    )
-    drivers = numbered["driver"].join(usual_teams, ["season_id", "driver_code"])
-    tracks = numbered["track"].withColumnRenamed("track_code", "circuit_key")
-    lists = _ranked_lists(with_team.join(numbered["driver"], ["season_id", "driver_code"], "left"))
-    meetings = tracks.join(lists, ["season_id", "circuit_key"]).select(
-        "season_id",
-        F.col("track_id").alias("race_id"),
-        F.concat_ws("-", "season_id", "circuit_key").alias("meeting_key"),
-        "circuit_key",
-        nothing.alias("date"),
-        "year",
-        *_LISTS.values(),
+    def with_ids(rows: DataFrame, *kinds: str) -> DataFrame:
+        joined = rows
+        for kind in kinds:
+            lookup = Lookup(numbered[kind], ["season_id", f"{kind}_code"], asked=rows)
+            joined = lookup.join(joined, "left")
+        return joined
+
+    slots = (
+        with_ids(entries, "driver", "constructor")
+        .groupBy(*_MEETING, "fact_table", "position")
+        .agg(
+            F.max("year").alias("year"),
+            F.min_by(F.struct(*ID_FIELDS), "driver_id").alias("holder"),
+            F.min_by("line", "driver_id").alias("line"),
+        )
     )
-    return Archive.of(
+    last_team = F.max_by("constructor_code", F.struct(_is_race(), "line"))
+    drivers = entries.groupBy("season_id", "driver_code").agg(last_team.alias("constructor_code"))
+    nothing = F.lit(None).cast("string")
+    archive = Archive.of(
         constructors=numbered["constructor"].drop("constructor_code"),
-        drivers=drivers.drop("driver_code").withColumn("country_code", nothing),
-        tracks=tracks.withColumns({"country_name": nothing, "location": nothing}),
-        race_results=meetings,
+        drivers=with_ids(drivers, "driver", "constructor")
+        .dropna(subset="driver_id")
+        .selectExpr("season_id", "driver_id", "driver_name", "constructor_name AS team_name")
+        .withColumn("country_code", nothing),
+        tracks=numbered["track"]
+        .withColumnRenamed("track_code", "circuit_key")
+        .withColumns({"country_name": nothing, "location": nothing}),
+        race_results=_meetings(slots, numbered["track"]),
     )
+    ranked = with_ids(facts.dropna(subset="position"), "track", "driver")
+    return Bridged(archive, _dropped(ranked, entries, slots))
+
+
+def _is_race() -> Column:
+    return F.col("fact_table") == RACE_RESULTS.name
+
 
+def _first_facts(facts: DataFrame) -> DataFrame:
+    """An entry's first fact in each table. Both take the year and team of the race, if any."""
+    firsts = first_row_per_key(identified(facts), ["fact_table", *ENTRY_KEY], "line")
+    entry = Window.partitionBy(*ENTRY_KEY)
+    shared = {name: F.max_by(name, _is_race()).over(entry) for name in ("year", "constructor_code")}
+    return firsts.withColumns(shared)
 
-def _numbered(entries: DataFrame, codes: DataFrame, kind: str) -> DataFrame:
+
+def _numbered(entries: DataFrame, names: DataFrame, kind: str) -> DataFrame:
     code = f"{kind}_code"
-    used = entries.select("season_id", code).distinct().join(stored_names(codes, kind), code)
-    number = F.row_number().over(Window.partitionBy("season_id").orderBy(code))
-    return used.select("season_id", number.cast("long").alias(f"{kind}_id"), f"{kind}_name", code)
+    first = F.min(F.struct(~_is_race(), "line")).alias("first")
+    used = entries.groupBy("season_id", code).agg(first)
+    named = join_by_kind(used, names, kind, {code: "code"}, "name").dropna(subset="name")
+    order = Window.partitionBy("season_id").orderBy("first" if kind == "track" else code)
+    number = F.row_number().over(order).cast("long").alias(f"{kind}_id")
+    return named.select("season_id", number, F.col("name").alias(f"{kind}_name"), code)
 
 
-def _ranked_lists(entries: DataFrame) -> DataFrame:
-    """Both lists per meeting. Of two drivers on one position, the lower id keeps it."""
-    meeting = ["season_id", "track_code"]
-    year = F.max("year").alias("year")
-    slots = (
-        entries.unpivot([*meeting, "year", *ID_FIELDS], list(_LISTS), "list", "position")
-        .groupBy(*meeting, "list", "position")
-        .agg(year, F.min_by(F.struct(*ID_FIELDS), "driver_id").alias("holder"))
+def _meetings(slots: DataFrame, tracks: DataFrame) -> DataFrame:
+    def ranked(fact_table: str) -> Column:
+        is_held = (F.col("fact_table") == fact_table) & F.col("holder").isNotNull()
+        return encode_list(collect_ranked(F.when(is_held, F.col("position")), F.col("holder")))
+
+    lists = [ranked(fact_table).alias(column) for fact_table, column in _LISTS.items()]
+    meetings = slots.groupBy(*_MEETING).agg(F.max("year").alias("year"), *lists)
+    return meetings.join(tracks, _MEETING).select(
+        "season_id",
+        F.col("track_id").alias("race_id"),
+        F.concat_ws("-", *_MEETING).alias("meeting_key"),
+        F.col("track_code").alias("circuit_key"),
+        F.lit(None).cast("string").alias("date"),
+        "year",
+        *LIST_COLUMNS,
     )
 
-    def ranked(name: str) -> Column:
-        is_held = (F.col("list") == name) & F.col("holder").isNotNull()
-        return encode_list(collect_ranked(F.when(is_held, F.col("position")), F.col("holder")))
 
-    lists = [ranked(name).alias(column) for name, column in _LISTS.items()]
-    return slots.groupBy(*meeting).agg(year, *lists).withColumnRenamed("track_code", "circuit_key")
+def _dropped(ranked: DataFrame, entries: DataFrame, slots: DataFrame) -> DataFrame:
+    reason = (
+        F.when((F.col("track_code") == UNKNOWN) | F.isnull("track_id"), "unknown_track")
+        .when((F.col("driver_code") == UNKNOWN) | F.isnull("driver_id"), "unknown_driver")
+        .when(F.isnull("is_entry"), "repeated_entry")
+        .otherwise("position_taken")
+    )
+    return (
+        ranked.join(slots.select("line"), "line", "left_anti")
+        .join(entries.select("line", F.lit(True).alias("is_entry")), "line", "left")
+        .withColumn("reason", reason)
+        .select(DROPPED_ENTRIES.columns)
+    )

@@ -1,12 +1,22 @@
 """The analyses of season files, run on a data folder."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from lapledger.plans.results import entries, laps
-from lapledger.plans.results.bridge import as_archive
+from lapledger.plans.archive import Archive
+from lapledger.plans.feeds.build import build
+from lapledger.plans.feeds.records import Feeds
+from lapledger.plans.results import entries, history, laps
+from lapledger.plans.results.bridge import DROPPED_ENTRIES, bridge
 from lapledger.plans.seasons.files import SeasonFiles
+from lapledger.runtime import run_folder, run_together
+from lapledger.sinks.parquet import ParquetTable
+from lapledger.sources.downloads import read_downloads
 from lapledger.sources.tables import read_input
 
+logger = logging.getLogger(__name__)
+
 
 def meeting_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per driver and meeting: qualifying, grid and race positions, and places gained."""
@@ -18,9 +28,37 @@ def standings_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return entries.season_standings(SeasonFiles.read(spark, data_dir))
 
 
-def archive_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The season files as meeting records with two ranked lists, the form that the reports read."""
-    return as_archive(SeasonFiles.read(spark, data_dir)).race_results
+def archive_from_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The season files as meeting records with two ranked lists, the form that the reports read.
+
+    Lines with a position that no list could take go to `output_dir`, each with its reason.
+    """
+    archive, dropped = bridge(SeasonFiles.read(spark, data_dir))
+    report = ParquetTable(spark, output_dir or run_folder(spark, "bridge"), DROPPED_ENTRIES)
+    if count := report.insert_new(dropped):
+        logger.warning("%d line(s) are in no list; see %s", count, report.path)
+    return archive.race_results
+
+
+def consolidate_race_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store one table of all race results, each season from the best source that has it."""
+    from_files, from_feeds, from_responses = run_together(
+        spark,
+        lambda: bridge(SeasonFiles.read(spark, data_dir)).archive,
+        lambda: build(Feeds.read(spark, data_dir)),
+        lambda: build(Feeds.from_downloads(read_downloads(spark, data_dir))),
+    )
+    sources = {
+        "archive": Archive.read(spark, data_dir),
+        "files": from_files,
+        "feeds": from_feeds,
+        "responses": from_responses,
+    }
+    return history.consolidate(sources, output_dir or run_folder(spark, "history"))
 
 
 def grid_drop_recovery(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,12 +50,16 @@ WHERE position IS NOT NULL GROUP BY ALL"""
 
 MEETINGS_FROM_FILES = f"""
 WITH entries AS ({MEETING_ENTRIES}),
-ids AS (
+starts AS (
+    SELECT season_id, 'track' AS kind, track_code AS code,
+           min((fact_table <> 'race_results', line_id)) AS first_line
+    FROM ({LOADED_FACTS}) WHERE driver_code <> 'UNKNOWN' GROUP BY ALL
+), ids AS (
     SELECT season_id, kind, code,
-           row_number() OVER (PARTITION BY season_id, kind ORDER BY code) AS id
+           row_number() OVER (PARTITION BY season_id, kind ORDER BY first_line, code) AS id
     FROM (SELECT DISTINCT season_id, unnest(['track', 'driver', 'constructor']) AS kind,
                  unnest([track_code, driver_code, constructor_code]) AS code FROM entries)
-    JOIN ({CODE_DIMENSIONS}) USING (kind, code)
+    JOIN ({CODE_DIMENSIONS}) USING (kind, code) LEFT JOIN starts USING (season_id, kind, code)
 ), holders AS (
     SELECT e.season_id, track_code, list_name, position, d.id AS driver_id, c.id AS constructor_id
     FROM (SELECT *, unnest(['quali', 'race']) AS list_name,
