@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.functions.cells import file_year
+from lapledger.plans.quality.queries import suggest_name_codes
 from lapledger.plans.seasons import corrections, load
 from lapledger.plans.seasons.accounting import account_for_load
+from lapledger.plans.seasons.backfill import backfill, with_mended_count
 from lapledger.plans.seasons.codes import file_pairs
 from lapledger.plans.seasons.delivery import deliver, delivery_receipt
 from lapledger.plans.seasons.files import SeasonFiles, read_lines, screen_lines
@@ -111,6 +113,27 @@ def resume_season_load(
     return _stored_facts(SeasonStore(spark, output_dir))
 
 
+def backfill_unknown_codes(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_distance: int = 1,
+    aliases: DataFrame | None = None,
+) -> DataFrame:
+    """Load the seasons, then mend their UNKNOWN codes in place from aliases for uncoded names.
+
+    Without `aliases` of the caller's own, the nearest listed name within `max_distance` edits gives
+    the code. `mended` counts the codes of a fact that changed.
+    """
+    store, files = _open_store(spark, output_dir), SeasonFiles.read(spark, data_dir)
+    load.load(store, files)
+    if aliases is None:
+        near = suggest_name_codes(spark, data_dir).where(F.col("distance") <= max_distance)
+        aliases = near.withColumnRenamed("suggested_code", "code")
+    backfill(store, files, aliases)
+    return with_mended_count(store, _stored_facts(store))
+
+
 def merge_season_corrections(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

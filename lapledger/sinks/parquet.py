@@ -12,6 +12,9 @@ from lapledger.runtime import measured
 from lapledger.schemas import TableSpec
 from lapledger.sources.tables import no_rows
 
+# The name that Spark gives the partition of null values.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def in_table_layout(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Select and cast the table's columns by name. An optional one that `rows` lacks is null."""
@@ -85,11 +88,12 @@ class ParquetTable:
         new = join_null_safe(in_table_layout(rows, self.spec), self.read(), keys, "left_anti")
         return self.append(new)
 
-    def replace_partition(self, value: int, rows: DataFrame) -> int:
+    def replace_partition(self, value: int | None, rows: DataFrame) -> int:
         """Make `rows` the whole content of one partition, even if there are none."""
         (column,) = self.spec.partition_by
-        inside = in_table_layout(rows, self.spec).where(F.col(column) == value).drop(column)
-        return replace_folder(inside, self.path, f"{column}={value:d}")
+        inside = in_table_layout(rows, self.spec).where(F.col(column).eqNullSafe(value))
+        name = _NULL_PARTITION if value is None else f"{value:d}"
+        return replace_folder(inside.drop(column), self.path, f"{column}={name}")
 
     def _is_untouched(self) -> bool:
         return all(name.startswith(("_", ".")) for name in self._files.names(self.path))

@@ -1,17 +1,22 @@
 """The season load on a small example that was worked out by hand."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from lapledger.plans.quality.queries import suggest_name_codes
 from lapledger.plans.reports.standings import driver_points
 from lapledger.plans.results.bridge import as_archive
 from lapledger.plans.seasons import corrections, queries, resume, sql
 from lapledger.plans.seasons.accounting import account_for_load
+from lapledger.plans.seasons.backfill import backfill
+from lapledger.plans.seasons.codes import with_codes
 from lapledger.plans.seasons.files import MissingFilesError, SeasonFiles
 from lapledger.plans.seasons.load import LoadCounts, load, replace_year, with_ids
 from lapledger.plans.seasons.store import REJECTED_LINES, SeasonStore
-from lapledger.schemas import RACE_RESULTS
+from lapledger.schemas import NAME_CELLS, RACE_RESULTS
 from lapledger.sinks.versioned import VersionedTable
 from lapledger.sources.tables import read_input
 from tests.compare import assert_same_table, rows_of, run_sql
@@ -163,3 +168,59 @@ def test_editions_insert_update_withdraw_and_reinstate(spark, tmp_path):
         ("Bo", "1", 1, 3, 1, False),
         ("Cy", "2", 2, 3, 0, False),
     ]
+
+
+def test_a_load_in_two_starts_stores_every_fact_once(spark, awkward_dir):
+    facts = queries.resume_season_load(spark, awkward_dir).toArrow()
+    expected = run_sql(awkward_dir, sql.LOADED_FACTS)
+    assert_same_table(facts.drop_columns("id"), expected.drop_columns("id"))
+    assert len({(row["fact_table"], row["id"]) for row in facts.to_pylist()}) == len(facts)
+
+
+def test_a_large_driver_file_leaves_the_other_lookups_broadcast(spark, files, tmp_path, capsys):
+    drivers = spark.range(400_000).selectExpr(
+        "id line_id", "'driver' kind", "sha2(string(id), 256) name", "md5(string(id)) code"
+    )
+    drivers.unionByName(files.codes.select(drivers.columns)).write.parquet(f"{tmp_path}/codes")
+    with_codes(files.race, spark.read.parquet(f"{tmp_path}/codes")).explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("BroadcastHashJoin"), plan.count("SortMergeJoin")) == (2, 1)
+
+
+def test_a_backfill_mends_only_unknown_codes_and_can_be_repeated(spark, store, files):
+    load(store, files)
+    dimensions = rows_of(store.dimensions())
+    offered = [("constructor", "red racing", "RED"), ("driver", "Zed", "Z"), ("driver", "Ada", "X")]
+    for _ in range(2):
+        report = backfill(store, files, spark.createDataFrame(offered, ["kind", "name", "code"]))
+        assert race_facts(store) == [
+            RACE_FACTS[0],
+            (2, 2030, "ALPHAX", "BO03", "RED", "2", 1),
+            RACE_FACTS[2],
+            (4, 2030, "UNKNOWN", "Z", "BLU", "DQ", None),
+            RACE_FACTS[4],
+        ]
+        assert rows_of(report.where("fact_table = 'race_results'").drop("fact_table")) == [
+            ("constructor", 1, 0),
+            ("driver", 1, 0),
+            ("track", 0, 1),
+        ]
+    assert rows_of(store.dimensions()) == dimensions
+    assert [path.name[:9] for path in Path(store.root).glob("*/_replaced/*")] == ["year=2030"]
+
+
+def test_a_backfill_applies_the_close_suggestions(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    near = suggest_name_codes(spark, data_dir).where("distance <= 1").collect()
+    aliases = {(row.kind, row.name): row.suggested_code for row in near}
+    facts = queries.backfill_unknown_codes(spark, data_dir)
+    expected = []
+    for line in run_sql(data_dir, sql.CODED_LINES).to_pylist():
+        new = {
+            f"{kind}_code": aliases[kind, line[cell]]
+            for kind, cell in NAME_CELLS.items()
+            if line[f"{kind}_code"] == "UNKNOWN" and (kind, line[cell]) in aliases
+        }
+        line |= new | {"mended": len(new), "starting_grid": line["grid_slot"]}
+        expected.append(tuple(line[column] for column in facts.columns))
+    assert rows_of(facts) == sorted(expected) and any(row[-1] for row in expected)
