@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lapledger.plans.archive import Archive
-from lapledger.plans.estimates import clusters, predictions, sketches
+from lapledger.plans.estimates import clusters, predictions, sketches, titles
 from lapledger.plans.results.queries import meeting_entries
 from lapledger.runtime import run_folder
 from lapledger.sinks.versioned import VersionedTable
@@ -54,6 +54,11 @@ def forecast_season_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.final_points(Archive.read(spark, data_dir).race_results)
 
 
+def title_chances(spark: SparkSession, data_dir: str, trials: int = titles.TRIALS) -> DataFrame:
+    """Estimate every driver's chance of the title at the halfway mark of each season."""
+    return titles.title_chances(Archive.read(spark, data_dir).race_results, trials)
+
+
 def cluster_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group tracks by how much the order changes there and how many cars fail to finish."""
     return clusters.cluster(clusters.track_traits(meeting_entries(spark, data_dir)))

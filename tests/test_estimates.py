@@ -2,15 +2,20 @@
 
 import shutil
 from bisect import bisect_left, bisect_right
+from collections import Counter
+from itertools import combinations_with_replacement
+from math import factorial, prod
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from lapledger.plans.championship.sql import CHAMPIONSHIP_PROGRESSION
-from lapledger.plans.estimates import queries, sketches
+from lapledger.plans.estimates import learning, queries, sketches
 from lapledger.plans.results.sql import MEETING_ENTRIES, QUALIFYING_LAP_TIMES
 from tests.compare import as_tuples, assert_same_table, rows_of, run_sql
+from tests.tables import write_tables
 
 
 @pytest.fixture(scope="module")
@@ -161,3 +166,53 @@ def test_track_clusters_are_compact(spark, data_dir):
     within = points - points.groupby(tracks.cluster).transform("mean")
     assert set(tracks.cluster) == {0, 1, 2, 3}
     assert np.square(within.values).sum() <= 0.45 * np.square(points.values).sum()
+
+
+def test_models_are_fitted_on_twenty_rows_and_constant_only_without_variety(spark, caplog):
+    rows = spark.range(22).selectExpr("id % 20 * 7 % 10 AS x", "id >= 20 AS held_out")
+    features, x = {"feature": F.col("x")}, F.col("x")
+
+    def answers(learn, label):
+        labelled = rows.withColumn("label", F.when(~F.col("held_out"), label.cast("double")))
+        return [row[-1] for row in rows_of(learn(labelled, features))]
+
+    assert answers(learning.regress, 100 + 10 * x) == pytest.approx([100, 170], abs=1)
+    low, high = answers(learning.classify, x >= 5)
+    assert low < 0.2 and high > 0.7 and not caplog.messages
+    assert answers(learning.classify, F.lit(1)) == [1, 1]
+    assert answers(learning.regress, F.lit(None)) == [0, 0]
+    assert len(caplog.messages) == 2
+
+
+def test_sketches_of_two_runs_merge(spark, tmp_path):
+    def run(name, season, drivers):
+        lines = [(at, season, "f", "Alpha", "1", "1", each) for at, each in enumerate(drivers)]
+        data_dir = write_tables(tmp_path / name, race_lines=lines)
+        return rows_of(queries.approx_track_drivers(spark, data_dir, str(tmp_path)))
+
+    assert run("first", 1, "ABC") == [(None, 3, 3), ("Alpha", 3, 3)]
+    assert run("another season", 2, "BCDD") == [(None, 7, 4), ("Alpha", 7, 4)]
+    assert run("first season again", 1, "B") == [(None, 5, 3), ("Alpha", 5, 3)]
+
+
+def test_title_chances_are_close_to_trying_every_second_half(spark, data_dir):
+    chances = {row[:2]: row[2:] for row in rows_of(queries.title_chances(spark, data_dir))}
+    tried = 0
+    standings = run_sql(data_dir, CHAMPIONSHIP_PROGRESSION).to_pandas()
+    for season, rows in standings.groupby("season_id"):
+        half = rows.round_no.max() // 2
+        left = rows.round_no.max() - half
+        if not 0 < half <= 6:
+            continue
+        early = rows[rows.round_no <= half]
+        table = early.pivot_table("round_points", "round_no", "driver_id", fill_value=0)
+        scores, exact = table.to_numpy(), 0
+        for drawn in combinations_with_replacement(range(half), left):
+            totals = scores.sum(axis=0) + scores[list(drawn)].sum(axis=0)
+            ways = factorial(left) / prod(map(factorial, Counter(drawn).values()))
+            exact += ways / half**left * (totals == totals.max()) / (totals == totals.max()).sum()
+        for driver, points, chance in zip(table.columns, scores.sum(axis=0), exact):
+            tolerance = 0.05 if chance else 0
+            assert chances[season, driver] == pytest.approx((points, left, chance), abs=tolerance)
+            tried += 1
+    assert tried > 200
