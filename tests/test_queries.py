@@ -1,11 +1,11 @@
 """Every query on the sample tables, on awkward tables and on empty ones."""
 
-import io
 import re
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import redirect_stdout
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from lapledger.cli import named_queries
 from lapledger.plans.championship import queries as championship
@@ -32,6 +32,7 @@ from tests.compare import assert_same_table, run_sql
 from tests.tables import write_tables
 
 QUERIES = named_queries()
+QUERY_PROPERTY = "lapledger.test.query"
 
 SQL = {
     seasons.load_seasons: seasons_sql.LOADED_FACTS,
@@ -47,6 +48,7 @@ SQL = {
     seasons.scan_season_files: seasons_sql.RESULT_FILE_ROWS,
     feeds.build_from_feeds: feeds_sql.BUILT_MEETINGS,
     feeds.build_from_responses: feeds_sql.MEETINGS_BUILT_FROM_RESPONSES,
+    feeds.refresh_built_seasons: feeds_sql.REFRESHED_MEETINGS,
     feeds.publish_built_seasons: feeds_sql.PUBLISHED_ROW_COUNTS,
     feeds.season_drivers: feeds_sql.SEASON_DRIVERS,
     feeds.chosen_sessions: feeds_sql.CHOSEN_SESSIONS,
@@ -139,13 +141,40 @@ def data_dir(request, as_if_huge, data_root, awkward_dir, tmp_path_factory):
             yield awkward_dir
 
 
+def plan_of(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.fixture(scope="module")
+def stored_plans(spark):
+    """The plans of the frames that are staged, written or checkpointed, by the query at work."""
+    plans = defaultdict(list)
+
+    def recorded(action, frame_of):
+        def record_and_run(target, *arguments, **options):
+            name = spark.sparkContext.getLocalProperty(QUERY_PROPERTY)
+            plans[name].append(plan_of(frame_of(target)))
+            return action(target, *arguments, **options)
+
+        return record_and_run
+
+    frame_type = type(spark.range(0))
+    with pytest.MonkeyPatch.context() as patch:
+        write = recorded(DataFrameWriter.parquet, lambda writer: writer._df)
+        patch.setattr(DataFrameWriter, "parquet", write)
+        patch.setattr(frame_type, "checkpoint", recorded(frame_type.checkpoint, lambda rows: rows))
+        yield plans
+
+
 @pytest.fixture(scope="module")
-def outcomes(request, spark, data_dir):
+def outcomes(request, spark, data_dir, stored_plans):
     """The selected queries, run several at a time, as small Spark jobs mostly wait."""
 
     def run(name):
+        spark.sparkContext.setLocalProperty(QUERY_PROPERTY, name)
         frame = QUERIES[name](spark, data_dir)
-        return frame, frame.toArrow()
+        table = frame.toArrow()
+        return [*stored_plans.pop(name, []), plan_of(frame)], table
 
     selected = dict.fromkeys(
         item.callspec.params["name"]
@@ -159,9 +188,9 @@ def outcomes(request, spark, data_dir):
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_has_a_scalable_plan_and_matches_its_sql(outcomes, data_dir, name):
-    frame, table = outcomes[name].result()
-    with redirect_stdout(io.StringIO()) as plan:
-        frame.explain()
-    assert not UNSCALABLE.search(plan.getvalue())
+    plans, table = outcomes[name].result()
+    assert not [plan for plan in plans if UNSCALABLE.search(plan)]
+    if name.startswith("stream_") and table.num_rows:
+        assert len(plans) > 3, "the batches of a stream must be seen too"
     if QUERIES[name] in SQL:
         assert_same_table(table, run_sql(data_dir, SQL[QUERIES[name]]))
