@@ -10,6 +10,7 @@ and what survives gets the full Hamming check. No pair within the distance is ev
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -61,7 +62,8 @@ class Pigeonring:
         members = distinct.select("fingerprint", F.inline(F.array(*keys)))
         bucket = ["start", "bucket"]
         dealt = deal_into_tiles(members, bucket, "fingerprint", self.tile_rows)
-        return map_tiles(dealt, bucket, "fingerprint", self._connect, "one bigint, other bigint")
+        connect = partial(_connect, chains=self.chain_masks(), max_distance=self.max_distance)
+        return map_tiles(dealt, bucket, "fingerprint", connect, "one bigint, other bigint")
 
     def key_masks(self) -> list[tuple[int, int]]:
         """For each start of a chain, signed masks of which one must cover only equal bits."""
@@ -81,31 +83,6 @@ class Pigeonring:
     def _segments(self) -> list[np.ndarray]:
         return np.array_split(np.arange(BITS), self.max_distance + 1)
 
-    def _connect(self, tiles: Tiles) -> pa.RecordBatch:
-        values, start = tiles.rows["fingerprint"].to_numpy(), tiles.rows["start"].to_numpy()
-        bits, chains = values.view(np.uint64), self.chain_masks()
-        rows, tile = np.arange(len(bits)), owners(tiles.ends - tiles.starts)
-        middle, end = tiles.middles[tile], tiles.ends[tile]
-        roots = rows.copy()
-
-        # All tiles advance together: in each step, every row meets its next partner.
-        one = rows[rows < middle]
-        other = np.where(middle == end, rows + 1, middle)[one]
-        while (has_partner := other < end[one]).any():
-            one, other = one[has_partner], other[has_partner]
-            differences = bits[one] ^ bits[other]
-            viable = np.flatnonzero(roots[one] != roots[other])
-            # The chain of all segments is the full Hamming check.
-            for length in range(min(3, len(chains)), len(chains) + 1):
-                chain = chains[start[one[viable]], length - 1]
-                spent = np.bitwise_count(differences[viable] & chain)
-                viable = viable[spent <= length * self.max_distance // len(chains)]
-            _unite(roots, one[viable], other[viable])
-            other = other + 1
-
-        linked = roots != rows
-        return pa.record_batch({"one": values[linked], "other": values[roots[linked]]})
-
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Each row's `document` key and `fingerprint`: the bits set in over half its shingle hashes.
@@ -175,6 +152,33 @@ def _majority_bits(hashes: pa.Array) -> pa.Array:
     return pa.array(np.packbits(majority, bitorder="little").view(np.int64))
 
 
+def _connect(tiles: Tiles, chains: np.ndarray, max_distance: int) -> pa.RecordBatch:
+    """Test ever longer chains of each pair in a tile, and tie together those that pass all."""
+    values, start = tiles.rows["fingerprint"].to_numpy(), tiles.rows["start"].to_numpy()
+    bits = values.view(np.uint64)
+    rows, tile = np.arange(len(bits)), owners(tiles.ends - tiles.starts)
+    middle, end = tiles.middles[tile], tiles.ends[tile]
+    roots = rows.copy()
+
+    # All tiles advance together: in each step, every row meets its next partner.
+    one = rows[rows < middle]
+    other = np.where(middle == end, rows + 1, middle)[one]
+    while (has_partner := other < end[one]).any():
+        one, other = one[has_partner], other[has_partner]
+        differences = bits[one] ^ bits[other]
+        viable = np.flatnonzero(roots[one] != roots[other])
+        # The chain of all segments is the full Hamming check.
+        for length in range(min(3, len(chains)), len(chains) + 1):
+            chain = chains[start[one[viable]], length - 1]
+            spent = np.bitwise_count(differences[viable] & chain)
+            viable = viable[spent <= length * max_distance // len(chains)]
+        _unite(roots, one[viable], other[viable])
+        other = other + 1
+
+    linked = roots != rows
+    return pa.record_batch({"one": values[linked], "other": values[roots[linked]]})
+
+
 def _mask(bits: np.ndarray | list[int]) -> np.uint64:
     return np.bitwise_or.reduce(np.uint64(1) << np.array(bits, np.uint64))
 
