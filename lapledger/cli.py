@@ -18,6 +18,7 @@ from lapledger.plans.feeds.store import ArchiveStore, build_and_store, seasons_o
 from lapledger.plans.reports.gains import DEFAULT_TRACK, TOP_COUNT
 from lapledger.plans.reports.publish import all_reports, write_reports
 from lapledger.plans.results.bridge import as_archive
+from lapledger.plans.seasons.backfill import backfill
 from lapledger.plans.seasons.delivery import deliver, delivery_receipt
 from lapledger.plans.seasons.files import SeasonFiles
 from lapledger.plans.seasons.load import load, replace_year
@@ -102,6 +103,12 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
         load(store, files)
 
 
+def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
+    read = SeasonFiles.read if options.input == "tables" else SeasonFiles.from_csv
+    aliases = spark.read.csv(options.aliases, header=True, escape='"')
+    backfill(SeasonStore(spark, options.store), read(spark, options.source), aliases).show()
+
+
 def _deliver(spark: SparkSession, options: argparse.Namespace) -> None:
     credentials = {"user": options.user, "password": os.environ.get(PASSWORD_VARIABLE)}
     given = {name: value for name, value in credentials.items() if value is not None}
@@ -184,6 +191,12 @@ def _parser() -> argparse.ArgumentParser:
     add("--resume", action="store_true", help="load only files that no earlier --resume finished")
     add("--replace-year", type=int, metavar="YEAR", help="reload one year in place of its facts")
 
+    add = command("backfill", _backfill, "mend the UNKNOWN codes of loaded facts from aliases")
+    add("source", help="what the facts were loaded from: folder of CSV files, or a data folder")
+    add("store", help="folder of the stored tables")
+    add("aliases", help="CSV file with the columns kind, name and code")
+    add("--input", choices=["csv", "tables"], default="csv", help="raw CSV, or the line tables")
+
     add = command("deliver", _deliver, "copy loaded tables to a relational database")
     add("source", help="folder of the stored tables")
     add("url", help="JDBC address")

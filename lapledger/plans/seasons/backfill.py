@@ -80,7 +80,9 @@ def _repairs(store: SeasonStore, files: SeasonFiles) -> DataFrame:
         aliased = join_by_kind(aliased, accepted, kind, {cell: "name"}, "code", asked=lines)
         aliased = aliased.withColumnRenamed("code", f"new_{kind}")
 
-    origin, offers = ["fact_table", "file_id", "line_id"], [f"new_{kind}" for kind in NAME_CELLS]
+    # A store can hold several loads whose ids overlap, so a line must match in its file too.
+    origin = ["fact_table", "season_id", "file_name", "file_id", "line_id"]
+    offers = [f"new_{kind}" for kind in NAME_CELLS]
     aliased = aliased.select(*origin, *offers).dropna("all", subset=offers)
     incomplete = store.facts().where(F.greatest(*map(_is_unknown, NAME_CELLS)))
     codes = [F.when(_is_unknown(kind), F.col(f"new_{kind}")).alias(kind) for kind in NAME_CELLS]

@@ -17,6 +17,15 @@ def test_a_folder_of_csv_files_is_loaded_once_with_resume(spark, tmp_path):
     assert SeasonStore(spark, store).facts().count() == 6
 
 
+def test_a_file_of_aliases_mends_a_loaded_store(spark, tmp_path):
+    source, store = write_files(tmp_path / "csv", FILES), str(tmp_path / "store")
+    write_files(tmp_path, {"aliases.csv": "name,kind,code\nOmega,track,OMEGAX\n"})
+    main(["load", source, store])
+    main(["backfill", source, store, f"{tmp_path}/aliases.csv"])
+    tracks = SeasonStore(spark, store).facts().groupBy("track_code").count()
+    assert rows_of(tracks) == [("ALPHAX", 5), ("OMEGAX", 1)]
+
+
 def test_responses_are_built_published_and_reported(spark, tmp_path):
     store, output = str(tmp_path / "store"), str(tmp_path / "reports")
     main(["build", write_files(tmp_path / "json", RESPONSES), store])

@@ -1,5 +1,6 @@
 """The season load on a small example that was worked out by hand."""
 
+import json
 from pathlib import Path
 
 import pytest
@@ -13,10 +14,12 @@ from lapledger.plans.seasons import corrections, queries, resume, sql
 from lapledger.plans.seasons.accounting import account_for_load
 from lapledger.plans.seasons.backfill import backfill
 from lapledger.plans.seasons.codes import with_codes
+from lapledger.plans.seasons.delivery import UNDELIVERED_ROWS, deliver, delivery_receipt
 from lapledger.plans.seasons.files import MissingFilesError, SeasonFiles
 from lapledger.plans.seasons.load import LoadCounts, load, replace_year, with_ids
 from lapledger.plans.seasons.store import REJECTED_LINES, SeasonStore
-from lapledger.schemas import NAME_CELLS, RACE_RESULTS
+from lapledger.schemas import DIMENSIONS, NAME_CELLS, RACE_RESULTS
+from lapledger.sinks.database import embedded_database
 from lapledger.sinks.versioned import VersionedTable
 from lapledger.sources.tables import read_input
 from tests.compare import assert_same_table, rows_of, run_sql
@@ -224,3 +227,16 @@ def test_a_backfill_applies_the_close_suggestions(spark, data_root):
         line |= new | {"mended": len(new), "starting_grid": line["grid_slot"]}
         expected.append(tuple(line[column] for column in facts.columns))
     assert rows_of(facts) == sorted(expected) and any(row[-1] for row in expected)
+
+
+def test_an_undelivered_row_is_kept_once_and_a_long_code_arrives(spark, store):
+    store.create()
+    drivers = [("é" * 1_001, "Long", 1), ("x" * 40_000, "Too long", 1)]
+    spec = DIMENSIONS["driver"]
+    store.table(spec).append(spark.createDataFrame(drivers, spec.schema))
+    with embedded_database(spark) as database:
+        for _ in range(2):
+            deliver(store, database)
+        assert ("drivers", 1, 1, 0, len("Long")) in rows_of(delivery_receipt(database))
+    ((table, reason, record),) = rows_of(store.table(UNDELIVERED_ROWS).read())
+    assert (table, reason, json.loads(record)["driver_name"]) == ("drivers", "refused", "Too long")
