@@ -55,7 +55,10 @@ class QualityModel(NamedTuple):
     received: dict[str, int]
 
     def score(self, views: DataFrame) -> DataFrame:
-        """Each row's `doc_id`, its probability of being good, whether it is `kept`, and by view."""
+        """Each row's `doc_id`, its probability of being good, whether it is `kept`, and by view.
+
+        Every row gets a score, repeated or not and whatever is null in it. Even odds keep it.
+        """
         text, metadata = (_log_odds(self.classifiers[view], view) for view in VIEWS)
         both = text + metadata - self.prior
         return views.select(

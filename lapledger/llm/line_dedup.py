@@ -31,7 +31,8 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = 2, min_length: int =
 
     A null or empty text is one empty line, and a text that loses all its lines becomes empty. Rows
     that share a `doc_id` count as one document and are cleaned one by one. Rows without an id count
-    as one document too, which comes after all others.
+    as one document too, which comes after all others. A text may have any number of lines. Other
+    columns pass through, unless named like one of the results. No rows give no rows.
     """
     lines = stage(_hashed_lines(docs, min_length))
     long_lines = lines.where(F.isnotnull("line"))

@@ -5,7 +5,7 @@ draws an exponential key, divided by its quality. A source first gives as many c
 fit its target, and then its documents in key order until their sizes add up to the rest.
 
 The sorting is done on keys and sizes alone, and ends in one cut-off per source. So the documents
-themselves are not shuffled, unless there are too many sources to broadcast.
+themselves are staged once and not shuffled, unless there are too many sources to broadcast.
 """
 
 from collections.abc import Mapping, Sequence
@@ -34,7 +34,8 @@ def with_sampling_keys(
 
     By default, the size is the number of words and the quality falls from 1 as symbols per word
     rise. A null size is zero, and a document whose quality is null or not positive is drawn last.
-    The draw depends only on `seed`, `doc_id` and `text`, so reruns agree.
+    A null or empty text has no words, and a long one is counted whole. The draw depends only on
+    `seed`, `doc_id` and `text`, null or not, so reruns agree.
     """
     text = or_empty("text")
     size = occurrences(text, WORD) if size is None else F.zeroifnull(size).cast("long")
@@ -55,11 +56,12 @@ def mix(
 
     The sources divide `share` of the total `size` by their weights. No target exceeds `max_epochs`
     times its source's size; the excess goes to the others. `weights` either names the sources, so
-    that others get nothing, or is dealt round to them in code point order.
+    that others get nothing, or repeats over them in code point order.
 
     Documents are taken whole, so a source misses its target by at most half a document. Rows
     without a source form one, which comes last. A source of size zero gives nothing. Repeated rows
-    count one by one: their keys tie, and the budget can end between them.
+    count one by one: their keys tie, and the budget can end between them. Other columns pass
+    through, unless named like one of the results. No rows give no rows.
     """
     source = F.struct(F.isnull("source").alias("unnamed"), F.col("source").alias("name"))
     rows, count = stage_counted(

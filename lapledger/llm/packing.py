@@ -68,7 +68,8 @@ def pack(
     `loss_tokens`, `sequence_id`, `offset` there, `token_ids` as little-endian 32-bit numbers, and
     `loss_mask` as one byte per token. A null or empty text is `end_id` alone. A repeated row is
     packed once for each time that it occurs, and a null id is carried along like any other. Other
-    columns are ignored. The same files and settings give the same packing.
+    columns are ignored, and no rows give no pieces. Ties between pieces go by a hash of their rows,
+    so the same files and settings give the same packing.
     """
     if min(limits) < 1:
         raise ValueError("every limit must be at least 1")

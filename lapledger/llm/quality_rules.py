@@ -109,7 +109,11 @@ def assess(
 def keep_well_formed(
     docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Collection[str] = STOP_WORDS
 ) -> DataFrame:
-    """The rows whose `text` breaks no rule, unchanged. Each row, repeated or not, stands alone."""
+    """The rows whose `text` breaks no rule, unchanged and with all their columns.
+
+    Each row, repeated or not, is judged on its own whole text, and nulls in other columns do not
+    matter. A null or empty text is too short. No rows give no rows.
+    """
     return docs.where(assess(F.col("text"), rules, stop_words)["kept"])
 
 

@@ -33,7 +33,8 @@ def document_views(docs: DataFrame, pages: DataFrame) -> DataFrame:
 
     `docs` has `text`, `lang`, `source` and `n_chars`, and `pages` has `doc_id`, `url` and `html`.
     A document without a page is described by its own columns. Of several pages, one is chosen by
-    their content alone. A null value is a feature of its own, and other columns are ignored.
+    their content alone. A null text is an empty one, and the longest text is read whole. Any other
+    null is a feature of its own. Other columns are ignored, and no documents give no rows.
     """
     described = docs.select(
         "doc_id",

@@ -111,7 +111,8 @@ def near_duplicate_groups(
 
     Equal fingerprints are merged before the search, so copies add nothing to its cost. Texts
     without words form one group. Repeated rows each get a result. A null id counts as the largest,
-    so `component_id` is null only in a group without any id.
+    so `component_id` is null only in a group without any id. Every shingle of even the longest text
+    votes, and a tied vote gives a 0 bit. Other columns are ignored, and no rows give no rows.
     """
     prints, groups = _grouped_fingerprints(docs, shingle_words, search)
     return look_up(prints, groups.select("fingerprint", "least"), ["fingerprint"]).select(
@@ -122,7 +123,10 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, search: Pigeonring = Pigeonring()
 ) -> DataFrame:
-    """Exactly one unchanged row of each group of `near_duplicate_groups`, with its smallest id."""
+    """Exactly one row of each group of `near_duplicate_groups`, unchanged and with all its columns.
+
+    It has the group's smallest id. Of rows with the same id and text, any one stays.
+    """
     _, groups = _grouped_fingerprints(docs, shingle_words, search)
     keepers = groups.where("document = least").select("document")
     rows = wrap(docs, document=document_key()).dropDuplicates(["document"])

@@ -29,7 +29,8 @@ def token_count(text: Column, scores: Mapping[str, float]) -> Column:
     As in SentencePiece, a space is put before the text, and a character that no piece spells takes
     one token per byte. Pieces do not reach across the start of a run of spaces or a line feed. Of
     equally likely spellings the shortest counts. A null or empty text has no tokens. Rows are
-    counted one by one, so repeats and other columns make no difference.
+    counted whole and one by one, however long their texts or words, so repeats and other columns
+    make no difference, and no rows give no rows.
     """
     spaced = F.when(text != "", F.concat(F.lit(" "), text))
     return map_texts(spaced, UnigramModel(scores).count, "bigint")

@@ -100,7 +100,8 @@ class ToxicityModel:
         """The probability that the whole text is toxic, from the text alone.
 
         A null or empty text has an empty bag and gets the score of the bias. Rows are scored one
-        by one, so repeats and other columns make no difference.
+        by one, so repeats and other columns make no difference, and no rows give no rows. As a bag
+        is averaged, it is the density of toxic words in a long text that counts, not their number.
         """
         # Averaging and the softmax's matrix are both linear, so tasks need one number per bucket.
         margins = np.zeros(2**self.settings.bucket_bits, np.float32)
