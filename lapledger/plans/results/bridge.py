@@ -1,5 +1,6 @@
 """Season files in the shape of the nested model, so that every report also runs on them."""
 
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +17,8 @@ from lapledger.plans.seasons.files import SeasonFiles
 from lapledger.runtime import stage
 from lapledger.schemas import FACT_TABLES, NAME_CELLS, RACE_RESULTS, TableSpec
 
+logger = logging.getLogger(__name__)
+
 DROPPED_ENTRIES = TableSpec(
     "dropped_entries",
     "reason string, fact_table string, season_id bigint, file_id bigint, line_id bigint, "
@@ -34,7 +37,11 @@ class Bridged(NamedTuple):
 
 
 def as_archive(files: SeasonFiles) -> Archive:
-    return bridge(files).archive
+    """The nested model of `bridge`. The lines that it drops are only counted, in the log."""
+    archive, dropped = bridge(files)
+    for reason, lines in dropped.groupBy("reason").count().collect():
+        logger.warning("%d line(s) are in no list: %s", lines, reason)
+    return archive
 
 
 def bridge(files: SeasonFiles) -> Bridged:
