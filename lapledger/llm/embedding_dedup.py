@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.llm.groups import least_reachable
-from lapledger.llm.neighbour_descent import NeighbourDescent, both_ways
+from lapledger.llm.neighbour_descent import Links, NeighbourDescent, both_ways
 from lapledger.llm.text import wide_hash
 from lapledger.operators.joins import look_up
 from lapledger.runtime import stage
@@ -18,7 +18,8 @@ def embedding_groups(
     Two vectors link if they have the same `label` and dimension and their cosine reaches the
     search's threshold. `component_id` is the smallest id that links reach, and only that vector is
     kept. `audited_recall` is the search's estimate of the share of true links that it found. Exact
-    copies are merged before the search, so their links are counted but never listed.
+    copies are merged before the search and tight groups of near copies during it, so their links
+    are counted but never listed.
 
     A vector links with nothing if its id or label is null, or if it is null, empty, zero or has a
     null or non-finite component. Rows that share an id are one vector: the greatest of them by
@@ -32,28 +33,32 @@ def embedding_groups(
         .withColumn("digest", F.when(_can_link(), wide_hash("label", "embedding")))
     )
     nodes = _distinct_vectors(rows.where(F.isnotnull("digest")))
-    links, recall = search.find_links(nodes)
+    links = search.find_links(nodes)
 
-    repeated = nodes.where("copies > 1").selectExpr("node AS neighbour", "copies")
-    partners = (
-        look_up(both_ways(links), repeated, ["neighbour"], "left")
-        .groupBy("node")
-        .agg(F.sum(F.coalesce("copies", F.lit(1))).alias("partners"))
-    )
-    groups = least_reachable(
-        nodes.select("node", "digest", "copies"), links.select("one", "other"), "node", "node"
-    )
+    ties = links.listed.select("one", "other").union(links.cliques.select("node", "clique"))
+    groups = least_reachable(nodes.select("node", "digest", "copies"), ties, "node", "node")
     component = F.coalesce("least", "vec_id")
-    results = groups.join(partners, "node", "left")
+    results = groups.join(_partners(nodes, links), "node", "left")
     return look_up(rows.select("vec_id", "digest"), results, ["digest"], "left").select(
         "vec_id",
         (F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("partners")).alias("n_links"),
         component.alias("component_id"),
         component.eqNullSafe(F.col("vec_id")).alias("kept"),
-        F.lit(recall).alias("audited_recall"),
+        F.lit(links.recall).alias("audited_recall"),
     )
 
 
+def _partners(nodes: DataFrame, links: Links) -> DataFrame:
+    """How many vectors each node links with, apart from its own exact copies."""
+    repeated = nodes.where("copies > 1").selectExpr("node AS neighbour", "copies")
+    listed = look_up(both_ways(links.listed), repeated, ["neighbour"], "left")
+    members = links.cliques.join(nodes.select("node", "copies"), "node")
+    totals = members.groupBy("clique").agg(F.sum("copies").alias("total"))
+    within = look_up(members, totals, ["clique"]).selectExpr("node", "total - copies")
+    both = listed.selectExpr("node", "coalesce(copies, 1) AS partners").union(within)
+    return both.groupBy("node").agg(F.sum("partners").alias("partners"))
+
+
 def _can_link() -> Column:
     # NaN sorts above infinity, and a null component makes the whole test null.
     is_finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))

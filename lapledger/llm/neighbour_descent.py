@@ -7,42 +7,47 @@ lists. The first lists come from the leaves of random projection trees, and a fe
 every pass keep the search from settling too early.
 
 A list that holds nothing but links is saturated, and may be hiding more. It is then enlarged to all
-of the node's links, however many. The node goes on to meet the others that list a few of them.
+of the node's links, however many, and the node goes on to meet the others that list a few of them.
+Where saturated nodes form a clique of near copies, their lists are enlarged by the whole clique at
+once, without its pairs ever being compared or listed.
 
 After each pass, the links of some probe nodes are audited against a full scan.
 """
 
 import logging
-from collections.abc import Iterator
+import math
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapledger.llm.sampling import bounded_sample, uniform
+from lapledger.llm.cliques import find_cliques
+from lapledger.llm.recall import RecallAudit
 from lapledger.llm.tiles import deal_into_tiles, map_tiles
-from lapledger.llm.vectors import CODE_BITS, UnitVectors, local_join, projection_codes
-from lapledger.operators.joins import look_up
+from lapledger.llm.vectors import CODE_BITS, local_join, projection_codes
+from lapledger.operators.joins import Lookup, look_up
 from lapledger.operators.keyed import stack
 from lapledger.runtime import run_together, stage, stage_counted
 from lapledger.sources.tables import no_rows
 
 logger = logging.getLogger(__name__)
 
-_AUDIT_BLOCK_ROWS = 1024
-_NO_FLOOR = -2.0
+# Nodes meet in groups named by an `anchor` and a `cell`. The cells of leaves are positive.
+_NEIGHBOURHOOD, _CLIQUE = 0, -1
+# A neighbour within this many times the threshold's angle is nearly a link.
+_NEAR_MISS = 1.25
+_LISTS = "node bigint, neighbour bigint, cosine double, is_new boolean"
 
 
-class Graph(NamedTuple):
-    """Each `node`'s `nearest` neighbours, and the `links` found, `one` to a larger `other`."""
+class Links(NamedTuple):
+    """All pairs within `cliques`, and the `listed` links from `one` node to a larger `other`."""
 
-    nearest: DataFrame
-    links: DataFrame
-    link_count: int
+    listed: DataFrame
+    cliques: DataFrame
+    recall: float
 
 
 @dataclass(frozen=True)
@@ -66,7 +71,7 @@ class NeighbourDescent:
     settled: float = 0.001
     max_passes: int = 20
 
-    def find_links(self, nodes: DataFrame) -> tuple[DataFrame, float]:
+    def find_links(self, nodes: DataFrame) -> Links:
         """The links among staged `nodes`, and their audited recall.
 
         Each `node` is a number with a usable `embedding`. It links only within its `block`, whose
@@ -74,31 +79,42 @@ class NeighbourDescent:
         """
         spark = nodes.sparkSession
         audit, node_count = RecallAudit(nodes, self.threshold, self.probes), nodes.count()
-        empty = Graph(
-            no_rows(spark, "node bigint, neighbour bigint, cosine double, is_new boolean"),
-            no_rows(spark, "one bigint, other bigint, cosine double"),
-            0,
-        )
         trees = range(self.first_trees)
-        graph = self._refined(empty, nodes, self._leaves(nodes, trees, audit.centres))
+        lists, cliques = self._first_lists(nodes, self._leaves(nodes, trees, audit.centres))
+        links, link_count = stage_counted(self._links_among(lists))
 
         for number in range(1, self.max_passes + 1):
             trees = range(trees.stop, trees.stop + self.trees_per_pass)
             groups = [
-                _neighbourhoods(graph.nearest),
-                self._visits_of_saturated(graph, seed=number),
+                _neighbourhoods(lists),
+                self._visits_of_saturated(lists, links, seed=number),
+                self._visits_to_cliques(lists, links, cliques),
                 self._leaves(nodes, trees, audit.centres),
             ]
-            known = graph.link_count
-            graph = self._refined(graph, nodes, stack(groups))
-            recall = audit.recall(graph.links)
-            logger.info("pass %d: %d links, audited recall %.4f", number, graph.link_count, recall)
-            has_settled = graph.link_count - known <= self.settled * node_count
-            if has_settled and recall >= self.target_recall:
+            offers = self._compare(stack(groups), nodes, lists, cliques, self.threshold)
+            known = link_count
+            lists, (links, link_count) = run_together(
+                spark,
+                partial(stage, self._improved(lists, offers)),
+                partial(stage_counted, self._links_among(offers, links)),
+            )
+            recall = audit.recall(_tallies(links, cliques))
+            logger.info("pass %d: %d listed links, audited recall %.4f", number, link_count, recall)
+            if link_count - known <= self.settled * node_count and recall >= self.target_recall:
                 break
         if recall < self.min_recall:
             raise RuntimeError(f"recall is only {recall:.3f}; allow more passes or longer lists")
-        return graph.links, recall
+        return Links(links, cliques, recall)
+
+    def _first_lists(self, nodes: DataFrame, leaves: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Lists from the `leaves` alone, and the cliques that they reveal, which need no lists."""
+        no_lists = no_rows(nodes.sparkSession, _LISTS)
+        no_cliques = no_rows(nodes.sparkSession, "node bigint, clique bigint")
+        offers = self._compare(leaves, nodes, no_lists, no_cliques, list_all_from=math.inf)
+        lists = stage(self._improved(no_lists, offers))
+        crowded = lists.join(self._saturated(lists), "node").select("node", "neighbour")
+        cliques = find_cliques(nodes, crowded, self.threshold)
+        return stage(lists.join(cliques, "node", "left_anti")), cliques
 
     def _leaves(self, nodes: DataFrame, trees: range, centres: dict[int, np.ndarray]) -> DataFrame:
         """Each node's leaf in each tree. A larger block gets deeper trees."""
@@ -111,116 +127,89 @@ class NeighbourDescent:
             F.col("block").alias("anchor"), cell.alias("cell"), "node", F.lit(True).alias("is_new")
         )
 
-    def _visits_of_saturated(self, graph: Graph, seed: int) -> DataFrame:
+    def _visits_of_saturated(self, lists: DataFrame, links: DataFrame, seed: int) -> DataFrame:
         """Each saturated node as a member of the neighbourhoods of a few of its links.
 
-        All nodes draw by the same lots, so near copies gather at the same few anchors, and a vector
-        is shuffled `visits` times however long its list has grown.
+        All nodes draw by the same lots, so similar ones gather at the same few anchors, and a
+        vector is shuffled `visits` times however long its list has grown.
         """
-        saturated = self._floors(graph).where(F.col("floor") >= self.threshold)
         drawn = [
             F.min_by("neighbour", F.xxhash64(F.lit(seed), F.lit(draw), "neighbour"))
             for draw in range(self.visits)
         ]
-        return (
-            both_ways(graph.links)
-            .groupBy("node")
-            .agg(F.array_distinct(F.array(*drawn)).alias("anchors"))
-            .join(saturated, "node", "left_semi")
-            .selectExpr("explode(anchors) AS anchor", "0L AS cell", "node", "true AS is_new")
-        )
-
-    def _floors(self, graph: Graph) -> DataFrame:
+        anchors = both_ways(links).groupBy("node").agg(F.array(*drawn).alias("anchors"))
+        visits = anchors.join(self._saturated(lists), "node")
+        return _in_cell(visits.select(F.explode("anchors").alias("anchor"), "node"), _NEIGHBOURHOOD)
+
+    def _visits_to_cliques(
+        self, lists: DataFrame, links: DataFrame, cliques: DataFrame
+    ) -> DataFrame:
+        """A node that links with a member of a clique, or nearly does, meets all of its members."""
+        nearly = math.cos(_NEAR_MISS * math.acos(self.threshold))
+        contacts = stack([both_ways(links), lists.where(F.col("cosine") >= nearly)])
+        hosts = cliques.selectExpr("clique AS anchor", "node")
+        reached = look_up(contacts, hosts.withColumnRenamed("node", "neighbour"), ["neighbour"])
+        guests = reached.select("anchor", "node").distinct()
+        visited = look_up(hosts, guests.select("anchor").distinct(), ["anchor"])
+        return _in_cell(stack([guests, visited.withColumn("is_host", F.lit(True))]), _CLIQUE)
+
+    def _floors(self, lists: DataFrame) -> DataFrame:
         """The cosine that a newcomer must beat to enter each full list."""
-        lists = graph.nearest.groupBy("node")
-        sized = lists.agg(F.min("cosine").alias("floor"), F.count("*").alias("size"))
+        floor, size = F.min("cosine").alias("floor"), F.count("*").alias("size")
+        sized = lists.groupBy("node").agg(floor, size)
         return sized.where(F.col("size") == self.list_size).drop("size")
 
-    def _refined(self, graph: Graph, nodes: DataFrame, members: DataFrame) -> Graph:
-        """Compare the `members` of each anchor and cell, and merge what is found into the graph."""
+    def _saturated(self, lists: DataFrame) -> DataFrame:
+        return self._floors(lists).where(F.col("floor") >= self.threshold).select("node")
+
+    def _compare(
+        self,
+        members: DataFrame,
+        nodes: DataFrame,
+        lists: DataFrame,
+        cliques: DataFrame,
+        list_all_from: float,
+    ) -> DataFrame:
+        """Let the `members` of each group meet. Returns their links and what may enter a list."""
         group = ["anchor", "cell"]
-        members = stage(members.groupBy(*group, "node").agg(F.max("is_new").alias("is_new")))
+        flags = [F.max(flag).eqNullSafe(True).alias(flag) for flag in ("is_new", "is_host")]
+        members = stack([members, no_rows(nodes.sparkSession, "is_host boolean")])
+        members = stage(members.groupBy(*group, "node").agg(*flags))
+        # A crowded leaf is only a source of first guesses, so its parts need not meet each other.
+        dealt = deal_into_tiles(
+            members, group, "node", self.tile_rows, F.col("cell") <= 0, F.col("is_host")
+        )
+
+        floor = F.when(F.isnotnull("clique"), math.inf).otherwise(F.coalesce("floor", F.lit(-2.0)))
+        party = F.coalesce("clique", "node")
         vectors = (
-            nodes.select("node", "embedding")
-            .join(self._floors(graph), "node", "left")
-            .fillna({"floor": _NO_FLOOR})
+            nodes.join(self._floors(lists), "node", "left")
+            .join(cliques, "node", "left")
+            .select("node", "embedding", floor.alias("floor"), party.alias("party"))
         )
-        # A crowded leaf is only a source of first guesses, so its parts need not meet each other.
-        dealt = deal_into_tiles(members, group, "node", self.tile_rows, across=F.col("cell") == 0)
-        compare = partial(local_join, threshold=self.threshold, list_size=self.list_size)
+        loaded = Lookup(vectors, ["node"], asked=members).join(dealt)
+        compare = partial(local_join, threshold=list_all_from, list_size=self.list_size)
         schema = "node bigint, neighbour bigint, cosine double, is_near boolean"
-        offers = stage(map_tiles(look_up(dealt, vectors, ["node"]), group, "node", compare, schema))
+        return stage(map_tiles(loaded, group, "node", compare, schema))
 
-        cosine = F.max("cosine").alias("cosine")
+    def _improved(self, lists: DataFrame, offers: DataFrame) -> DataFrame:
+        """Each node's best neighbours, old or offered. Those that were not listed yet are new."""
         best_first = Window.partitionBy("node").orderBy(F.desc("cosine"), "neighbour")
-        rank = F.row_number().over(best_first)
-        nearest = (
-            graph.nearest.withColumn("is_new", F.lit(False))
+        return (
+            lists.withColumn("is_new", F.lit(False))
             .unionByName(offers.where("is_near").withColumnRenamed("is_near", "is_new"))
             .groupBy("node", "neighbour")
-            .agg(cosine, F.min("is_new").alias("is_new"))
-            .withColumn("rank", rank)
+            .agg(F.max("cosine").alias("cosine"), F.min("is_new").alias("is_new"))
+            .withColumn("rank", F.row_number().over(best_first))
             .where(F.col("rank") <= self.list_size)
             .drop("rank")
         )
-        links = (
-            offers.where(F.col("cosine") >= self.threshold)
-            .selectExpr("least(node, neighbour) one", "greatest(node, neighbour) other", "cosine")
-            .unionByName(graph.links)
-            .groupBy("one", "other")
-            .agg(cosine)
-        )
-        nearest, counted_links = run_together(
-            nodes.sparkSession, partial(stage, nearest), partial(stage_counted, links)
-        )
-        return Graph(nearest, *counted_links)
 
-
-class RecallAudit:
-    """The true number of links of at most `size` probes, from comparing them with every node.
-
-    The probes' mean directions, `centres`, also tell the trees where to split.
-    """
-
-    def __init__(self, nodes: DataFrame, threshold: float, size: int):
-        nodes = nodes.select("node", "block", "embedding")
-        self._probes = stage(bounded_sample(nodes, uniform("node"), size))
-        table = self._probes.toArrow().sort_by("node")
-        ids, blocks = table["node"].to_numpy(), table["block"].to_numpy()
-        probes = {
-            matrix.shape[1]: (rows, matrix)
-            for rows, matrix in UnitVectors(table["embedding"].combine_chunks()).by_dimension()
-        }
-        self.centres = {dimension: each[1].mean(axis=0) for dimension, each in probes.items()}
-
-        def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            counts = np.zeros(len(ids), np.int64)
-            for batch in batches:
-                node, block = batch["node"].to_numpy(), batch["block"].to_numpy()
-                for rows, matrix in UnitVectors(batch["embedding"]).by_dimension():
-                    asked, directions = probes.get(matrix.shape[1], (rows[:0], matrix[:0]))
-                    for start in range(0, len(rows), _AUDIT_BLOCK_ROWS):
-                        part = slice(start, start + _AUDIT_BLOCK_ROWS)
-                        linked = directions @ matrix[part].T >= threshold
-                        linked &= blocks[asked, None] == block[rows[part]]
-                        linked &= ids[asked, None] != node[rows[part]]
-                        counts[asked] += linked.sum(axis=1)
-            yield pa.record_batch({"node": ids[counts > 0], "links": counts[counts > 0]})
-
-        counted = nodes.mapInArrow(count_links, "node bigint, links bigint")
-        self._true_links = dict(counted.groupBy("node").sum("links").collect())
-
-    def recall(self, links: DataFrame) -> float:
-        """The share of its links that a probe has found, averaged over the probes that have any.
-
-        Each probe counts the same, so that a large group of copies cannot hide missed pairs.
-        """
-        if not self._true_links:
-            return 1.0
-        probed = both_ways(links).join(F.broadcast(self._probes.select("node")), "node")
-        found = dict(probed.groupBy("node").count().collect())
-        shares = [min(1, found.get(node, 0) / true) for node, true in self._true_links.items()]
-        return float(np.mean(sorted(shares)))
+    def _links_among(self, edges: DataFrame, *known: DataFrame) -> DataFrame:
+        found = edges.where(F.col("cosine") >= self.threshold).selectExpr(
+            "least(node, neighbour) AS one", "greatest(node, neighbour) AS other", "cosine"
+        )
+        return stack([found, *known]).groupBy("one", "other").agg(F.max("cosine").alias("cosine"))
 
 
 def both_ways(links: DataFrame) -> DataFrame:
@@ -228,8 +217,16 @@ def both_ways(links: DataFrame) -> DataFrame:
     return links.selectExpr("stack(2, one, other, other, one) AS (node, neighbour)")
 
 
-def _neighbourhoods(nearest: DataFrame) -> DataFrame:
+def _neighbourhoods(lists: DataFrame) -> DataFrame:
     """Around each anchor, the nodes that it lists and the nodes that list it."""
-    return nearest.selectExpr(
-        "stack(2, node, neighbour, neighbour, node) AS (anchor, node)", "0L AS cell", "is_new"
-    )
+    ends = "stack(2, node, neighbour, neighbour, node) AS (anchor, node)"
+    return lists.selectExpr(ends, "is_new").withColumn("cell", F.lit(_NEIGHBOURHOOD))
+
+
+def _in_cell(members: DataFrame, cell: int) -> DataFrame:
+    return members.withColumns({"cell": F.lit(cell), "is_new": F.lit(True)})
+
+
+def _tallies(links: DataFrame, cliques: DataFrame) -> DataFrame:
+    listed = both_ways(links).selectExpr("node", "1L AS links")
+    return listed.unionByName(cliques.selectExpr("node", "clique_rows - 1 AS links"))

@@ -35,15 +35,24 @@ def deal_into_tiles(
     member: str,
     tile_rows: int,
     across: Column | bool = True,
+    is_host: Column | bool = False,
 ) -> DataFrame:
     """Repeat each row for every `tile` of its group that it is in, with its `side` there.
 
-    Where `across` is false, members meet only those of their own part.
+    Where `across` is false, members meet only those of their own part. Hosts need not meet each
+    other but only the rest of their group, of which there must be some.
     """
-    sizes = members.groupBy(*keys).agg(F.ceil(F.count("*") / tile_rows).alias("_parts"))
-    parts = F.coalesce("_parts", F.lit(1))
-    own, partner = F.pmod(F.xxhash64(member, *keys), parts), F.col("_partner")
-    partners = F.when(F.lit(across), F.sequence(F.lit(0), parts - 1)).otherwise(F.array(own))
+    host_parts, guest_parts = (
+        F.ceil(F.count_if(F.lit(is_host) == value) / tile_rows) for value in (True, False)
+    )
+    sizes = members.groupBy(*keys).agg(
+        host_parts.alias("_hosts"), (host_parts + guest_parts).alias("_parts")
+    )
+    hosts, parts = F.zeroifnull("_hosts"), F.coalesce("_parts", F.lit(1))
+    lot, partner = F.xxhash64(member, *keys), F.col("_partner")
+    own = F.when(F.lit(is_host), F.pmod(lot, hosts)).otherwise(hosts + F.pmod(lot, parts - hosts))
+    others = F.sequence(F.when(F.lit(is_host), hosts).otherwise(0), parts - 1)
+    partners = F.when(F.lit(across), others).otherwise(F.array(own))
     return (
         look_up(members, sizes.where("_parts > 1"), keys, "left")
         .withColumn("_partner", F.explode(partners))

@@ -32,6 +32,9 @@ class UnitVectors:
             rows = np.flatnonzero(self.dimensions == dimension)
             yield rows, self._values[self._bounds[rows, None] + np.arange(dimension)]
 
+    def as_lists(self) -> pa.Array:
+        return pa.ListArray.from_arrays(self._bounds, self._values)
+
     def _per_vector(self, reduction: np.ufunc, values: np.ndarray) -> np.ndarray:
         return np.repeat(reduction.reduceat(values, self._bounds[:-1]), self.dimensions)
 
@@ -50,19 +53,21 @@ def projection_codes(vectors: pa.Array, trees: range, centres: dict[int, np.ndar
 
 
 def local_join(tiles: Tiles, threshold: float, list_size: int) -> pa.RecordBatch:
-    """Compare the members of each tile, unless both are old and so have met before.
+    """Compare the members of each tile, unless they share a `party` or, both old, have met before.
 
     A row comes back for each link, and for each `neighbour` that `is_near` a `node`: among its
     best in the tile, and better than the `floor` of its present list.
     """
     units = UnitVectors(tiles.rows["embedding"])
     node, floor = tiles.rows["node"].to_numpy(), tiles.rows["floor"].to_numpy()
+    party = tiles.rows["party"].to_numpy()
     is_old = ~tiles.rows["is_new"].to_numpy(zero_copy_only=False)
 
     found = [(node[:0], node[:0], floor[:0], is_old[:0])]
     for own, others in _sides(tiles):
         cosines = units.matrix(own) @ units.matrix(others).T
-        cosines[(node[own, None] == node[others]) | (is_old[own, None] & is_old[others])] = -np.inf
+        are_acquainted = (party[own, None] == party[others]) | (is_old[own, None] & is_old[others])
+        cosines[are_acquainted] = -np.inf
         is_near = cosines > floor[own, None]
         if cosines.shape[1] > list_size:
             is_near &= cosines >= np.partition(cosines, -list_size)[:, -list_size, None]

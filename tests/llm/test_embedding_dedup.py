@@ -6,6 +6,7 @@ import pytest
 from lapledger.llm import queries
 from lapledger.llm.embedding_dedup import embedding_groups
 from lapledger.llm.neighbour_descent import NeighbourDescent
+from lapledger.runtime import stage
 from tests.compare import rows_of
 from tests.llm import samples
 from tests.llm.brute_force import smallest_reachable
@@ -35,7 +36,9 @@ def search(spark, vectors, labels, **settings):
 
 
 def test_pairs_and_groups_far_larger_than_a_list_match_brute_force(spark):
-    vectors = planted([(1, 0)] * 1_500 + [(2, 0.15)] * 150 + [(700, 0.1), (40, 0.1), (300, 0)])
+    # Exact copies, two tight groups, and a looser one of which about half lies in a clique.
+    groups = [(300, 0), (700, 0.1), (40, 0.1), (700, 0.19)]
+    vectors = planted([(1, 0)] * 1_500 + [(2, 0.15)] * 150 + groups)
     labels = (np.arange(len(vectors)) % 10 == 0).astype(int)
     linked = linked_by_brute_force(vectors, labels)
     result = search(spark, vectors, labels)
@@ -60,6 +63,17 @@ def test_descent_alone_finds_links_near_the_threshold_and_the_audit_is_true(spar
         search(spark, vectors, labels, **weak_start, max_passes=1)
 
 
+def test_the_links_among_near_copies_are_counted_but_not_listed(spark):
+    vectors = planted([(1, 0)] * 2_000 + [(3_000, 0.05)])
+    nodes = spark.createDataFrame(
+        [(at, vector, 0, len(vectors)) for at, vector in enumerate(vectors.tolist())],
+        "node bigint, embedding array<float>, block bigint, block_rows bigint",
+    )
+    links = NeighbourDescent().find_links(stage(nodes))
+    assert (links.listed.count(), links.recall) == (0, 1)
+    assert rows_of(links.cliques.groupBy("clique_rows").count()) == [(3_000, 3_000)]
+
+
 def test_odd_vectors(spark, as_if_huge):
     ids_and_results = [
         ((None, [1.0, 0.0], 1), 0, None),
