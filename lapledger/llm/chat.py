@@ -31,9 +31,12 @@ _PROBE = "7304918265"
 _TIE_BREAK_CHARS = 64
 _BATCH_ROWS = 256
 _FORMATTED = (
-    "part bigint, text string, rewritten_at int, "
+    "part bigint, is_whole boolean, text string, rewritten_at int, "
     "turns array<struct<role: string, start: int, end: int, text_start: int, text_end: int>>"
 )
+_UNDIGESTED = (
+    "part bigint, text string, rewritten_at int, loss_spans array<struct<start: int, end: int>>"
+)
 _DIGESTS = (
     "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
     "formatted_chars bigint, rewrites_history boolean"
@@ -119,7 +122,8 @@ def format_chats(
 
     A conversation of more than `part_turns` turns goes on in further rows, numbered by `part` from
     0 and each rendered on its own. No turn is lost, and the longest conversation is shared by many
-    tasks. With the default template, the parts add up to the text of the whole.
+    tasks. With the default template, the parts add up to the text of the whole. `is_whole` says
+    that a row is sure to be its conversation's only one.
 
     Rows are taken by `turn`, with null last, and ties by role and text. Repeated rows are repeated
     turns. A null role or text is empty, and the rows without a `conv_id` form one conversation.
@@ -143,7 +147,8 @@ def format_chats(
     def rendered(records: Iterable[dict]) -> Iterator[dict]:
         for record in records:
             turns = [Turn(turn["role"], turn["text"]) for turn in record["turns"]]
-            yield record | render(template, turns)._asdict()
+            is_whole = record["part"] == 0 and len(turns) < part_turns
+            yield record | render(template, turns)._asdict() | {"is_whole": is_whole}
 
     loss_spans = F.transform(
         F.filter("turns", lambda turn: turn["role"].isin(*loss_roles)),
@@ -156,17 +161,23 @@ def read_back(formatted: DataFrame) -> DataFrame:
     """Digests of what the output of the default template holds, to audit it against its source.
 
     `turns_sha256` covers each parsed role and text, each followed by a line feed. `loss_sha256` and
-    `loss_chars` cover the unescaped text under the loss spans. SHA-256 cannot be split, so the
-    parts of a conversation stream through one task, a few at a time.
+    `loss_chars` cover the unescaped text under the loss spans. A whole conversation is digested
+    where it is. SHA-256 cannot be split, so the parts of a longer one stream through one task.
     """
 
-    def digested(records: Iterable[dict]) -> Iterator[dict]:
-        for conv_id, parts in groupby(records, itemgetter("conv_id")):
-            yield {"conv_id": conv_id, **_digests(parts)}
+    def digest_whole(records: Iterable[dict]) -> Iterator[dict]:
+        for record in records:
+            if record["is_whole"]:
+                record = {"conv_id": record["conv_id"], **_digests([record])}
+            yield record
+
+    def digest_rest(records: Iterable[dict]) -> Iterator[dict]:
+        for (conv_id, n_turns), parts in groupby(records, itemgetter("conv_id", "n_turns")):
+            yield from [{"conv_id": conv_id, **_digests(parts)}] if n_turns is None else parts
 
-    needed = formatted.select("conv_id", "part", "text", "loss_spans", "rewritten_at")
-    in_order = needed.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return _map_records(in_order, digested, _DIGESTS)
+    begun = _map_records(formatted.drop("turns"), digest_whole, f"{_UNDIGESTED}, {_DIGESTS}")
+    in_order = begun.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return _map_records(in_order, digest_rest, _DIGESTS)
 
 
 def _digests(parts: Iterable[dict]) -> dict:
