@@ -127,7 +127,7 @@ def format_chats(
 
     Rows are taken by `turn`, with null last, and ties by role and text. Repeated rows are repeated
     turns. A null role or text is empty, and the rows without a `conv_id` form one conversation.
-    Other columns are ignored.
+    A text of any length is kept whole. Other columns are ignored, and no rows give no rows.
     """
     role, text = or_empty("role"), or_empty("text")
     # Cut points carry the order, so a long text stands in it as its opening and its digest.

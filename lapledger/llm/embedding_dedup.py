@@ -23,7 +23,7 @@ def embedding_groups(
 
     A vector links with nothing if its id or label is null, or if it is null, empty, zero or has a
     null or non-finite component. Rows that share an id are one vector: the greatest of them by
-    label and components. Other columns are ignored.
+    label and components. Other columns are ignored, and no rows give no rows.
     """
     content = F.max(F.struct("label", "embedding")).alias("content")
     rows = stage(
