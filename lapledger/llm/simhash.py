@@ -129,7 +129,9 @@ def drop_near_duplicates(
     """
     _, groups = _grouped_fingerprints(docs, shingle_words, search)
     keepers = groups.where("document = least").select("document")
-    rows = wrap(docs, document=document_key()).dropDuplicates(["document"])
+    # With just the staged key's type, nullability included, the join reuses the repeats' shuffle.
+    key = document_key().cast(keepers.schema["document"].dataType)
+    rows = wrap(docs, document=key).dropDuplicates(["document"])
     return unwrap(rows.join(keepers, "document", "left_semi"))
 
 

@@ -81,6 +81,8 @@ def test_exactly_one_row_of_each_group_stays(spark, as_if_huge):
         kept = drop_near_duplicates(docs)
         groups = rows_of(near_duplicate_groups(docs).drop("fingerprint"))
         assert kept.columns == docs.columns
+        # One shuffle of the rows, and one of the keys to keep.
+        assert len(re.findall(r"hashpartitioning\(\D*document", samples.plan_of(kept))) == 2
         assert rows_of(kept.select("doc_id", "text")) == [
             (None, third),
             *sorted([(5, long), (5, other)]),
