@@ -46,6 +46,27 @@ def test_every_text_gets_a_score_from_all_of_it(spark, model):
     assert found[0] == found[1] < 0.5 < found[odd]
 
 
+def test_clean_text_does_not_dilute_a_toxic_passage(spark, model):
+    clean = samples.prose(1, words=20_000)
+    rant = " ".join(insulting(at, INSULTS) for at in range(500, 512))
+    found = scores(spark, model, [f"{clean} {clean}", f"{clean} {rant} {clean}"])
+    assert found[0] < 0.5 < found[1]
+
+
+def test_a_chance_likeness_condemns_neither_a_short_text_nor_spam(spark, model):
+    texts = ["the number", "go ahead", samples.prose(1, words=300) + " number ahead" * 100]
+    assert scores(spark, model, texts).max() < 0.5
+
+
+def test_passages_are_even_and_ties_go_to_the_first():
+    texts = pa.array(["a " * 9, "", "b " * 4])
+    bags = toxicity.SubwordBags(texts, toxicity.Settings(passage_words=4))
+    ones = np.ones(len(bags.renumber(1)))
+    assert bags.text.tolist() == [0, 0, 0, 1, 2]
+    assert len(set(bags.average(ones)[:3])) == 1
+    assert bags.highest(ones)[0].tolist() == [0, 3, 4]
+
+
 def test_spreading_a_gradient_is_the_transpose_of_averaging():
     texts = pa.array([samples.prose(1), "", "é 😀", samples.prose(2)])
     bags = toxicity.SubwordBags(texts, toxicity.Settings())
