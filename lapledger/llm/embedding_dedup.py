@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lapledger.llm.groups import least_reachable
 from lapledger.llm.neighbour_descent import Links, NeighbourDescent, both_ways
 from lapledger.llm.text import wide_hash
-from lapledger.operators.joins import look_up
+from lapledger.operators.joins import Lookup, look_up
 from lapledger.runtime import stage
 
 
@@ -68,13 +68,14 @@ def _can_link() -> Column:
 
 def _distinct_vectors(rows: DataFrame) -> DataFrame:
     """One `node` per distinct vector and one `block` per label and dimension, by smallest id."""
-    distinct = stage(
-        rows.groupBy("digest", "label", "embedding", F.size("embedding").alias("dimension")).agg(
-            F.min("vec_id").alias("node"), F.count("*").alias("copies")
-        )
+    kind, rows = ["label", "dimension"], rows.withColumn("dimension", F.size("embedding"))
+    first, count = F.min("vec_id").alias("node"), F.count("*")
+    distinct = stage(rows.groupBy("digest", *kind).agg(first, count.alias("copies")))
+    blocks = distinct.groupBy(*kind).agg(F.min("node").alias("block"), count.alias("block_rows"))
+    # Copies are found by digest, so the vectors stay in place unless very many are repeated.
+    nodes = (
+        look_up(rows, stage(distinct.where("copies > 1").drop(*kind)), ["digest"], "left")
+        .where("node IS NULL OR node = vec_id")
+        .selectExpr("vec_id AS node", "coalesce(copies, 1) AS copies", "digest", "embedding", *kind)
     )
-    kind = ["label", "dimension"]
-    blocks = distinct.groupBy(*kind).agg(
-        F.min("node").alias("block"), F.count("*").alias("block_rows")
-    )
-    return stage(look_up(distinct, blocks, kind).drop(*kind))
+    return stage(Lookup(blocks, kind, asked=distinct).join(nodes).drop(*kind))

@@ -11,6 +11,7 @@ of the node's links, however many, and the node goes on to meet the others that
 Where saturated nodes form a clique of near copies, their lists are enlarged by the whole clique at
 once, without its pairs ever being compared or listed.
 
+Nodes travel to their meetings as sketches, and a pair too close to call is checked on its vectors.
 After each pass, the links of some probe nodes are audited against a full scan.
 """
 
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 
 from lapledger.llm.cliques import find_cliques
 from lapledger.llm.recall import RecallAudit
+from lapledger.llm.sketches import Sketches
 from lapledger.llm.tiles import deal_into_tiles, map_tiles
 from lapledger.llm.vectors import CODE_BITS, local_join, projection_codes
 from lapledger.operators.joins import Lookup, look_up
@@ -39,7 +41,7 @@ logger = logging.getLogger(__name__)
 _NEIGHBOURHOOD, _CLIQUE = 0, -1
 # A neighbour within this many times the threshold's angle is nearly a link.
 _NEAR_MISS = 1.25
-_LISTS = "node bigint, neighbour bigint, cosine double, is_new boolean"
+_LISTS = "node bigint, neighbour bigint, cosine float, is_new boolean"
 
 
 class Links(NamedTuple):
@@ -79,9 +81,14 @@ class NeighbourDescent:
         """
         spark = nodes.sparkSession
         audit, node_count = RecallAudit(nodes, self.threshold, self.probes), nodes.count()
-        trees = range(self.first_trees)
-        lists, cliques = self._first_lists(nodes, self._leaves(nodes, trees, audit.centres))
-        links, link_count = stage_counted(self._links_among(lists))
+        sketches, trees = Sketches(nodes, self.threshold), range(self.first_trees)
+
+        def collect_links(edges: DataFrame, *known: DataFrame) -> tuple[DataFrame, int]:
+            return stage_counted(stack([sketches.links_among(edges), *known]).distinct())
+
+        first_leaves = self._leaves(nodes, trees, audit.centres)
+        lists, cliques = self._first_lists(nodes, sketches.table, first_leaves)
+        links, link_count = collect_links(lists)
 
         for number in range(1, self.max_passes + 1):
             trees = range(trees.stop, trees.stop + self.trees_per_pass)
@@ -91,12 +98,12 @@ class NeighbourDescent:
                 self._visits_to_cliques(lists, links, cliques),
                 self._leaves(nodes, trees, audit.centres),
             ]
-            offers = self._compare(stack(groups), nodes, lists, cliques, self.threshold)
+            offers = self._compare(stack(groups), sketches.table, lists, cliques, sketches.may_link)
             known = link_count
             lists, (links, link_count) = run_together(
                 spark,
                 partial(stage, self._improved(lists, offers)),
-                partial(stage_counted, self._links_among(offers, links)),
+                partial(collect_links, offers, links),
             )
             recall = audit.recall(_tallies(links, cliques))
             logger.info("pass %d: %d listed links, audited recall %.4f", number, link_count, recall)
@@ -106,11 +113,13 @@ class NeighbourDescent:
             raise RuntimeError(f"recall is only {recall:.3f}; allow more passes or longer lists")
         return Links(links, cliques, recall)
 
-    def _first_lists(self, nodes: DataFrame, leaves: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def _first_lists(
+        self, nodes: DataFrame, sketches: DataFrame, leaves: DataFrame
+    ) -> tuple[DataFrame, DataFrame]:
         """Lists from the `leaves` alone, and the cliques that they reveal, which need no lists."""
         no_lists = no_rows(nodes.sparkSession, _LISTS)
         no_cliques = no_rows(nodes.sparkSession, "node bigint, clique bigint")
-        offers = self._compare(leaves, nodes, no_lists, no_cliques, list_all_from=math.inf)
+        offers = self._compare(leaves, sketches, no_lists, no_cliques, list_all_from=math.inf)
         lists = stage(self._improved(no_lists, offers))
         crowded = lists.join(self._saturated(lists), "node").select("node", "neighbour")
         cliques = find_cliques(nodes, crowded, self.threshold)
@@ -165,15 +174,15 @@ class NeighbourDescent:
     def _compare(
         self,
         members: DataFrame,
-        nodes: DataFrame,
+        sketches: DataFrame,
         lists: DataFrame,
         cliques: DataFrame,
         list_all_from: float,
     ) -> DataFrame:
-        """Let the `members` of each group meet. Returns their links and what may enter a list."""
+        """Let the `members` of each group meet. Returns what may be a link or enter a list."""
         group = ["anchor", "cell"]
         flags = [F.max(flag).eqNullSafe(True).alias(flag) for flag in ("is_new", "is_host")]
-        members = stack([members, no_rows(nodes.sparkSession, "is_host boolean")])
+        members = stack([members, no_rows(members.sparkSession, "is_host boolean")])
         members = stage(members.groupBy(*group, "node").agg(*flags))
         # A crowded leaf is only a source of first guesses, so its parts need not meet each other.
         dealt = deal_into_tiles(
@@ -182,34 +191,28 @@ class NeighbourDescent:
 
         floor = F.when(F.isnotnull("clique"), math.inf).otherwise(F.coalesce("floor", F.lit(-2.0)))
         party = F.coalesce("clique", "node")
-        vectors = (
-            nodes.join(self._floors(lists), "node", "left")
+        travellers = (
+            sketches.join(self._floors(lists), "node", "left")
             .join(cliques, "node", "left")
-            .select("node", "embedding", floor.alias("floor"), party.alias("party"))
+            .select("node", "sketch", floor.alias("floor"), party.alias("party"))
         )
-        loaded = Lookup(vectors, ["node"], asked=members).join(dealt)
+        loaded = Lookup(travellers, ["node"], asked=members).join(dealt)
         compare = partial(local_join, threshold=list_all_from, list_size=self.list_size)
-        schema = "node bigint, neighbour bigint, cosine double, is_near boolean"
+        schema = "node bigint, neighbour bigint, cosine float, is_near boolean"
         return stage(map_tiles(loaded, group, "node", compare, schema))
 
     def _improved(self, lists: DataFrame, offers: DataFrame) -> DataFrame:
         """Each node's best neighbours, old or offered. Those that were not listed yet are new."""
+        # Repeats of an offer share a rank, so tasks can cut their lists before the only shuffle.
         best_first = Window.partitionBy("node").orderBy(F.desc("cosine"), "neighbour")
         return (
             lists.withColumn("is_new", F.lit(False))
             .unionByName(offers.where("is_near").withColumnRenamed("is_near", "is_new"))
-            .groupBy("node", "neighbour")
-            .agg(F.max("cosine").alias("cosine"), F.min("is_new").alias("is_new"))
-            .withColumn("rank", F.row_number().over(best_first))
+            .withColumn("rank", F.dense_rank().over(best_first))
             .where(F.col("rank") <= self.list_size)
-            .drop("rank")
-        )
-
-    def _links_among(self, edges: DataFrame, *known: DataFrame) -> DataFrame:
-        found = edges.where(F.col("cosine") >= self.threshold).selectExpr(
-            "least(node, neighbour) AS one", "greatest(node, neighbour) AS other", "cosine"
+            .groupBy("node", "neighbour", "cosine")
+            .agg(F.min("is_new").alias("is_new"))
         )
-        return stack([found, *known]).groupBy("one", "other").agg(F.max("cosine").alias("cosine"))
 
 
 def both_ways(links: DataFrame) -> DataFrame:

@@ -1,10 +1,11 @@
-"""The arithmetic that the tasks of a neighbour search do on their vectors, in double precision."""
+"""The arithmetic that the tasks of a neighbour search do on their vectors and sketches."""
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
+from lapledger.llm.batches import raw_bytes
 from lapledger.llm.tiles import Tiles
 
 CODE_BITS = 32
@@ -21,11 +22,6 @@ class UnitVectors:
         values /= self._per_vector(np.maximum, np.abs(values))
         self._values = values / np.sqrt(self._per_vector(np.add, values**2))
 
-    def matrix(self, rows: slice) -> np.ndarray:
-        """A run of vectors that have the same dimension."""
-        run = self._values[self._bounds[rows.start] : self._bounds[rows.stop]]
-        return run.reshape(rows.stop - rows.start, -1)
-
     def by_dimension(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The row numbers and the matrix of the vectors of each dimension."""
         for dimension in np.unique(self.dimensions):
@@ -35,6 +31,21 @@ class UnitVectors:
     def as_lists(self) -> pa.Array:
         return pa.ListArray.from_arrays(self._bounds, self._values)
 
+    def dots(self, others: "UnitVectors") -> pa.Array:
+        """The cosine of each vector with the one in the same row of `others`."""
+        return pa.array(np.add.reduceat(self._values * others._values, self._bounds[:-1]))
+
+    def rounded(self) -> pa.Array:
+        """Each `sketch` of one signed byte per component, and its `error` as an angle."""
+        largest = self._per_vector(np.maximum, np.abs(self._values))
+        steps = np.round(np.iinfo(np.int8).max * self._values / largest)
+        misses = steps / np.sqrt(self._per_vector(np.add, steps**2)) - self._values
+        chords = np.sqrt(np.add.reduceat(misses**2, self._bounds[:-1]))
+        buffers = map(pa.py_buffer, (self._bounds.astype(np.int32), steps.astype(np.int8)))
+        sketches = pa.Array.from_buffers(pa.binary(), len(chords), [None, *buffers])
+        errors = pa.array(2 * np.arcsin(chords / 2))
+        return pa.StructArray.from_arrays([sketches, errors], ["sketch", "error"])
+
     def _per_vector(self, reduction: np.ufunc, values: np.ndarray) -> np.ndarray:
         return np.repeat(reduction.reduceat(values, self._bounds[:-1]), self.dimensions)
 
@@ -55,22 +66,30 @@ def projection_codes(vectors: pa.Array, trees: range, centres: dict[int, np.ndar
 def local_join(tiles: Tiles, threshold: float, list_size: int) -> pa.RecordBatch:
     """Compare the members of each tile, unless they share a `party` or, both old, have met before.
 
-    A row comes back for each link, and for each `neighbour` that `is_near` a `node`: among its
-    best in the tile, and better than the `floor` of its present list.
+    A row comes back for each pair whose sketches reach `threshold`, and for each `neighbour` that
+    `is_near` a `node`: among its best in the tile, and better than the `floor` of its present list.
+    Sketches are whole numbers, so a pair gets exactly the same cosine wherever it meets.
     """
-    units = UnitVectors(tiles.rows["embedding"])
+    content, bounds = raw_bytes(tiles.rows["sketch"])
+    steps = content.view(np.int8).astype(float)
+    lengths = np.sqrt(np.add.reduceat(steps**2, bounds[:-1]))
     node, floor = tiles.rows["node"].to_numpy(), tiles.rows["floor"].to_numpy()
     party = tiles.rows["party"].to_numpy()
     is_old = ~tiles.rows["is_new"].to_numpy(zero_copy_only=False)
 
-    found = [(node[:0], node[:0], floor[:0], is_old[:0])]
+    def matrix(rows: slice) -> np.ndarray:
+        return steps[bounds[rows.start] : bounds[rows.stop]].reshape(rows.stop - rows.start, -1)
+
+    found = [(node[:0], node[:0], np.empty(0, np.float32), is_old[:0])]
     for own, others in _sides(tiles):
-        cosines = units.matrix(own) @ units.matrix(others).T
+        products = matrix(own) @ matrix(others).T
+        cosines = (products / (lengths[own, None] * lengths[others])).astype(np.float32)
         are_acquainted = (party[own, None] == party[others]) | (is_old[own, None] & is_old[others])
         cosines[are_acquainted] = -np.inf
         is_near = cosines > floor[own, None]
         if cosines.shape[1] > list_size:
-            is_near &= cosines >= np.partition(cosines, -list_size)[:, -list_size, None]
+            worse = np.argpartition(cosines, -list_size)[:, :-list_size]
+            is_near[np.arange(len(worse))[:, None], worse] = False
         at = np.nonzero(is_near | ((cosines >= threshold) & (node[own, None] < node[others])))
         found.append((node[own][at[0]], node[others][at[1]], cosines[at], is_near[at]))
     columns = map(np.concatenate, zip(*found))

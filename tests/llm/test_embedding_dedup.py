@@ -74,6 +74,15 @@ def test_the_links_among_near_copies_are_counted_but_not_listed(spark):
     assert rows_of(links.cliques.groupBy("clique_rows").count()) == [(3_000, 3_000)]
 
 
+def test_pairs_within_a_hair_of_the_threshold_are_decided_exactly(spark):
+    rng = np.random.default_rng(0)
+    cosines = 0.93 + np.tile([1e-12, -1e-12, 1e-4, -1e-4], 25)
+    planes = [np.linalg.qr(rng.normal(size=(48, 2)))[0].T for _ in cosines]
+    pairs = [[[1, 0], [each, (1 - each**2) ** 0.5]] @ plane for each, plane in zip(cosines, planes)]
+    result = search(spark, np.concatenate(pairs), np.arange(2 * len(pairs)) // 20)
+    assert result["n_links"].to_pylist() == np.repeat(cosines > 0.93, 2).tolist()
+
+
 def test_odd_vectors(spark, as_if_huge):
     ids_and_results = [
         ((None, [1.0, 0.0], 1), 0, None),
