@@ -1,4 +1,5 @@
 import re
+import struct
 
 import pyarrow as pa
 import pytest
@@ -64,6 +65,26 @@ def test_counts_match_trying_every_spelling(pieces, texts):
     assert UnigramModel(scores).count(pa.array(texts)).to_pylist() == expected
 
 
+def test_a_unigram_file_gives_the_counts_of_sentencepiece(tmp_path):
+    def entry(piece, score, kind):
+        """One piece in the protocol buffer of a model file."""
+        text = piece.encode()
+        fields = bytes([0x0A, len(text)]) + text + struct.pack("<BfBB", 0x15, score, 0x18, kind)
+        return bytes([0x0A, len(fields)]) + fields
+
+    # A vocabulary made up for the test, in which the longest piece is not the likeliest spelling.
+    pieces = dict.fromkeys("▁ab", -3.5) | {"▁a": -1.25, "ba": -1.5, "▁aba": -9.0, "bb": -2.0}
+    ordinary = b"".join(entry(piece, score, kind=1) for piece, score in pieces.items())
+    path = tmp_path / "unigram.model"
+    path.write_bytes(entry("<unk>", 0, kind=2) + ordinary)
+
+    texts = ["aba", "abba ab", "b a bab", "ababab bbb"]
+    expected = map(len, sentencepiece.SentencePieceProcessor(model_file=str(path)).encode(texts))
+    counts = UnigramModel(piece_scores(str(path))).count(pa.array([f" {text}" for text in texts]))
+    assert counts.to_pylist() == list(expected)
+    assert counts[0].as_py() == 2
+
+
 def test_odd_and_very_long_texts(spark, scores, library_count):
     texts = [*samples.ODD_TEXTS, "ab" * 50_000, samples.prose(1, 800_000), *samples.ODD_TEXTS]
     docs = samples.with_clashing_columns(samples.documents(spark, [(None, each) for each in texts]))
