@@ -1,4 +1,9 @@
-"""Ranked lists: arrays whose index is the position, with null for a position nobody holds."""
+"""Ranked lists, in three forms.
+
+The *dense* form is an array whose index is the position, with null for a position nobody holds, and
+the stored *text* is that array as JSON. In both, every hole takes room. The *sparse* form is an
+array of only the entries, each with its `position`, so its size does not depend on the positions.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,27 +12,56 @@ from lapledger.functions.json_arrays import object_array
 
 LIST_COLUMNS = ("quali_positions", "race_positions")
 ID_FIELDS = ("driver_id", "constructor_id")
-# Every hole takes room, so one absurd position would make a list too large for any row.
-LONGEST_LIST = 1_000_000
+# A meeting has two lists, so each may take half of the 2 GiB that a Spark row can hold.
+MAX_LIST_BYTES = 2**30
+
+_HOLE = "null,"
+_SLOT_BYTES = 8
+
+
+def collect_entries(belongs: Column) -> Column:
+    """Aggregate the rows of a group for which `belongs` holds into a sparse list.
+
+    Positions must be distinct, which bounds the group by the size of the field.
+    """
+    entry = F.struct(F.col("position").cast("long").alias("position"), *ID_FIELDS)
+    return F.sort_array(F.collect_list(F.when(belongs, entry)))
+
 
+def text_bytes(sparse: str) -> Column:
+    """The size of a sparse list's text, worked out without writing a single hole."""
+    entries = F.aggregate(sparse, F.lit(0), lambda total, each: total + F.length(_as_json(each)))
+    count, last = F.size(sparse), F.zeroifnull(F.try_element_at(sparse, F.lit(-1))["position"])
+    return len("[]") + entries + F.greatest(count - 1, F.lit(0)) + (last - count) * len(_HOLE)
 
-def collect_ranked(position: Column, value: Column) -> Column:
-    """Aggregate a group into a ranked list that ends at its last entry.
 
-    Positions must be distinct, which bounds the group by the size of the field. Rows with a null
-    position are left out; a group without any gives an empty list. The list is null if a position
-    lies beyond `LONGEST_LIST`, which the caller must report.
+def encode_entries(sparse: str) -> Column:
+    """A sparse list as stored text; null if that would take more than `MAX_LIST_BYTES`."""
+
+    def after_its_holes(entry: Column, index: Column) -> Column:
+        holes = entry["position"] - F.zeroifnull(F.get(sparse, index - 1)["position"]) - 1
+        return F.concat(F.repeat(F.lit(_HOLE), holes.cast("int")), _as_json(entry))
+
+    elements = F.array_join(F.transform(sparse, after_its_holes), ",")
+    return F.when(text_bytes(sparse) <= MAX_LIST_BYTES, F.concat(F.lit("["), elements, F.lit("]")))
+
+
+def collect_ranked(position: Column, number: Column) -> Column:
+    """Aggregate a group into a dense list of numbers that ends at its last entry.
+
+    Positions must be distinct. Rows with a null position are left out, and a group without any
+    gives an empty list. The list is null if it would take more than `MAX_LIST_BYTES`.
     """
     slots = F.map_from_entries(
-        F.collect_list(F.when(position.isNotNull(), F.struct(position, value)))
+        F.collect_list(F.when(position.isNotNull(), F.struct(position, number)))
     )
     places = F.coalesce(F.sequence(F.lit(1), F.max(position)), F.array())
     listed = F.transform(F.array(slots), lambda held: F.transform(places, lambda at: held[at]))
-    return F.when(F.zeroifnull(F.max(position)) <= LONGEST_LIST, listed[0])
+    return F.when(F.zeroifnull(F.max(position)) <= MAX_LIST_BYTES // _SLOT_BYTES, listed[0])
 
 
 def encode_list(ranked: Column) -> Column:
-    """The stored form: JSON in which a hole is `null` and a missing id is left out."""
+    """A dense list as stored text, in which a hole is `null` and a missing id is left out."""
     return F.to_json(ranked, {"ignoreNullFields": "true"})
 
 
@@ -36,6 +70,11 @@ def decode_list(column: str) -> Column:
     return object_array(column, _id_fields("bigint"), _read_entry)
 
 
+def _as_json(entry: Column) -> Column:
+    fields = [F.concat(F.lit(f'"{field}":'), entry[field].cast("string")) for field in ID_FIELDS]
+    return F.concat(F.lit("{"), F.concat_ws(",", *fields), F.lit("}"))
+
+
 def _id_fields(data_type: str) -> str:
     return ", ".join(f"{field} {data_type}" for field in ID_FIELDS)
 

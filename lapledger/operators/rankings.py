@@ -46,19 +46,18 @@ def ranked_list(meetings: DataFrame, list_column: str) -> Column:
 
 
 def list_entries(meetings: DataFrame, list_column: str) -> DataFrame:
-    """One row per entry of a stored list: `position`, `driver_id` and `constructor_id`.
+    """One row per entry of a list in any form: `position`, `driver_id` and `constructor_id`.
 
     Holes use up their position and give no row. An unreadable list gives no rows.
     """
+    others = [column for column in meetings.columns if column != list_column]
+    if _is_sparse(meetings, list_column):
+        return meetings.select(*others, F.inline(list_column))
     elements = F.posexplode(ranked_list(meetings, list_column))
     return (
         meetings.select("*", elements.alias("index", "entry"))
         .where(F.col("entry").isNotNull())
-        .select(
-            *[column for column in meetings.columns if column != list_column],
-            (F.col("index") + 1).cast("long").alias("position"),
-            "entry.*",
-        )
+        .select(*others, (F.col("index") + 1).cast("long").alias("position"), "entry.*")
     )
 
 
@@ -70,18 +69,23 @@ def paired_entries(meetings: DataFrame) -> DataFrame:
     """
     finishers, driver = F.col("finishers"), F.col("driver_id")
     known = F.array_compact(finishers)
-    decoded = (
-        meetings.withColumn("finishers", ranked_list(meetings, "race_positions").driver_id)
-        .withColumn("has_repeats", F.array_size(F.array_distinct(known)) < F.array_size(known))
-        .drop("race_positions")
-    )
+    decoded = meetings.withColumn("finishers", ranked_list(meetings, "race_positions").driver_id)
+    has_repeats = F.array_size(F.array_distinct(known)) < F.array_size(known)
     every_place = F.transform(finishers, lambda other, index: F.when(other == driver, index + 1))
     only_place = F.array(F.array_position(finishers, driver))
+    position = F.col("place")
+    if _is_sparse(meetings, "race_positions"):
+        position = F.element_at("race_positions", position.cast("int"))["position"]
     return (
-        list_entries(decoded, "quali_positions")
+        list_entries(decoded.withColumn("has_repeats", has_repeats), "quali_positions")
         .withColumn("places", F.when(F.col("has_repeats"), every_place).otherwise(only_place))
-        .withColumn("race_position", F.explode_outer("places"))
-        .where(F.col("race_position") > 0)
+        .withColumn("place", F.explode_outer("places"))
+        .where(F.col("place") > 0)
         .withColumnRenamed("position", "quali_position")
-        .drop("finishers", "has_repeats", "places")
+        .withColumn("race_position", position)
+        .drop("race_positions", "finishers", "has_repeats", "places", "place")
     )
+
+
+def _is_sparse(meetings: DataFrame, list_column: str) -> bool:
+    return dict(meetings.dtypes)[list_column].startswith("array<struct<position:")

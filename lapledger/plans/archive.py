@@ -1,22 +1,23 @@
 """The nested model as the reports and analyses see it."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapledger.functions.ranked_lists import LIST_COLUMNS
+from lapledger.functions.ranked_lists import LIST_COLUMNS, collect_entries, encode_entries
 from lapledger.operators.joins import look_up
 from lapledger.operators.keyed import first_row_per_key
 from lapledger.operators.rankings import list_entries, ranked_list
 from lapledger.runtime import stage
-from lapledger.schemas import ARCHIVE_TABLES
+from lapledger.schemas import ARCHIVE_TABLES, LIST_ENTRIES
 from lapledger.sources.tables import matching, read_for_decoding, read_input
 
 _RACES_PER_BLOCK = 32
+_MEETING = ["season_id", "race_id"]
 
 
 def race_block() -> Column:
@@ -33,9 +34,13 @@ class Archive:
 
     Ids are local to a season, so every join includes `season_id`. The dimensions grow with the
     results, so Spark chooses between broadcast and shuffle by their size.
+
+    An archive that `keeps_entries` has `list_entries` as a fifth table. Its lists are read from
+    there, which needs no decoding and also covers a list whose text is too long for any row.
     """
 
     table: Callable[[str], DataFrame]
+    keeps_entries: bool = False
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> Self:
@@ -52,7 +57,20 @@ class Archive:
 
     @classmethod
     def of(cls, **tables: DataFrame) -> Self:
-        return cls(tables.__getitem__)
+        return cls(tables.__getitem__, LIST_ENTRIES.name in tables)
+
+    @classmethod
+    def from_sparse(cls, table: Callable[[str], DataFrame]) -> Self:
+        """From four tables whose meetings have sparse lists, which give both texts and entries."""
+
+        def written_out(name: str) -> DataFrame:
+            if name == LIST_ENTRIES.name:
+                lists = table("race_results").unpivot(_MEETING, LIST_COLUMNS, "list_name", "list")
+                return list_entries(lists, "list")
+            texts = {column: encode_entries(column) for column in LIST_COLUMNS}
+            return table(name).withColumns(texts) if name == "race_results" else table(name)
+
+        return cls(written_out, keeps_entries=True)
 
     def for_year(self, year: int | None) -> Self:
         """Only the meetings of one year; all of them for None."""
@@ -60,11 +78,22 @@ class Archive:
 
     def decoded(self) -> Self:
         """With the stored lists decoded once and staged, for several queries to share."""
-        lists = {column: ranked_list(self.race_results, column) for column in LIST_COLUMNS}
-        return self.with_meetings(stage(self.race_results.withColumns(lists)))
+        meetings = self.with_whole_lists(self.race_results)
+        lists = {column: ranked_list(meetings, column) for column in LIST_COLUMNS}
+        return replace(self.with_meetings(stage(meetings.withColumns(lists))), keeps_entries=False)
 
     def with_meetings(self, meetings: DataFrame) -> Self:
-        return type(self)(lambda name: meetings if name == "race_results" else self.table(name))
+        return replace(
+            self, table=lambda name: meetings if name == "race_results" else self.table(name)
+        )
+
+    def with_whole_lists(self, meetings: DataFrame) -> DataFrame:
+        """Some of the archive's meetings, with both lists in a form that lacks no entry."""
+        if not self.keeps_entries:
+            return meetings
+        lists = [collect_entries(F.col("list_name") == name).alias(name) for name in LIST_COLUMNS]
+        sparse = self.table(LIST_ENTRIES.name).groupBy(_MEETING).agg(*lists)
+        return meetings.drop(*LIST_COLUMNS).join(sparse, _MEETING, "left")
 
     @property
     def constructors(self) -> DataFrame:
@@ -83,10 +112,10 @@ class Archive:
         return self.table("race_results")
 
     def qualifying_entries(self) -> DataFrame:
-        return list_entries(self.race_results.drop("race_positions"), "quali_positions")
+        return self._entries("quali_positions")
 
     def race_entries(self) -> DataFrame:
-        return list_entries(self.race_results.drop("quali_positions"), "race_positions")
+        return self._entries("race_positions")
 
     def create_views(self) -> None:
         """Make the four tables, `qualifying_entries` and `race_entries` available to Spark SQL."""
@@ -119,3 +148,10 @@ class Archive:
         """The meetings at a track. Only its circuits are sized, so they usually are broadcast."""
         circuits = self.circuits().where(F.col("track_name") == track)
         return look_up(self.race_results, circuits, ["season_id", "circuit_key"])
+
+    def _entries(self, list_name: str) -> DataFrame:
+        meetings = self.race_results.drop(*{*LIST_COLUMNS} - {list_name})
+        if not self.keeps_entries:
+            return list_entries(meetings, list_name)
+        entries = matching(self.table(LIST_ENTRIES.name), list_name=list_name)
+        return meetings.drop(list_name).join(entries.drop("list_name"), _MEETING)

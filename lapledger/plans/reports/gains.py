@@ -17,7 +17,7 @@ _POSITIONS = ("quali_position", "race_position", "positions_gained")
 
 
 def _changes(archive: Archive, meetings: DataFrame) -> DataFrame:
-    named = archive.with_names(paired_entries(meetings))
+    named = archive.with_names(paired_entries(archive.with_whole_lists(meetings)))
     return named.withColumn("positions_gained", places_gained())
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.functions.scoring import PODIUM_PLACES, POINTS_SCALE, points
-from lapledger.operators.rankings import list_entries
 from lapledger.plans.archive import Archive
 
 _NAMES = ("driver_name", "constructor_name")
@@ -55,7 +54,8 @@ def best_finishes(archive: Archive) -> DataFrame:
 
     Equal finishes travel as one row with a count and are repeated only in the finished list.
     """
-    entries = archive.with_names(list_entries(archive.meetings_with_track(), "race_positions"))
+    at_tracks = archive.with_meetings(archive.meetings_with_track())
+    entries = archive.with_names(at_tracks.race_entries())
     counted = entries.groupBy(*_NAMES, "position", "track_name").agg(
         F.count("*").cast("int").alias("times")
     )

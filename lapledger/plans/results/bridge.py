@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapledger.functions.cells import UNKNOWN, rank
-from lapledger.functions.ranked_lists import ID_FIELDS, LIST_COLUMNS, collect_ranked, encode_list
+from lapledger.functions.ranked_lists import ID_FIELDS, LIST_COLUMNS, collect_entries
 from lapledger.operators.joins import Lookup
 from lapledger.operators.keyed import first_row_per_key
 from lapledger.plans.archive import Archive
@@ -79,7 +79,7 @@ def bridge(files: SeasonFiles) -> Bridged:
     last_team = F.max_by("constructor_code", F.struct(_is_race(), "line"))
     drivers = entries.groupBy("season_id", "driver_code").agg(last_team.alias("constructor_code"))
     nothing = F.lit(None).cast("string")
-    archive = Archive.of(
+    sparse = Archive.of(
         constructors=numbered["constructor"].drop("constructor_code"),
         drivers=with_ids(drivers, "driver", "constructor")
         .dropna(subset="driver_id")
@@ -88,10 +88,10 @@ def bridge(files: SeasonFiles) -> Bridged:
         tracks=numbered["track"]
         .withColumnRenamed("track_code", "circuit_key")
         .withColumns({"country_name": nothing, "location": nothing}),
-        race_results=_meetings(slots, numbered["track"]),
+        race_results=stage(_meetings(slots, numbered["track"])),
     )
     ranked = with_ids(facts.dropna(subset="position"), "track", "driver")
-    return Bridged(archive, _dropped(ranked, entries, slots))
+    return Bridged(Archive.from_sparse(sparse.table), _dropped(ranked, entries, slots))
 
 
 def _is_race() -> Column:
@@ -117,12 +117,12 @@ def _numbered(entries: DataFrame, names: DataFrame, kind: str) -> DataFrame:
 
 
 def _meetings(slots: DataFrame, tracks: DataFrame) -> DataFrame:
-    def ranked(fact_table: str) -> Column:
-        is_held = (F.col("fact_table") == fact_table) & F.col("holder").isNotNull()
-        return encode_list(collect_ranked(F.when(is_held, F.col("position")), F.col("holder")))
-
-    lists = [ranked(fact_table).alias(column) for fact_table, column in _LISTS.items()]
-    meetings = slots.groupBy(*_MEETING).agg(F.max("year").alias("year"), *lists)
+    lists = [
+        collect_entries((F.col("fact_table") == fact_table) & F.isnotnull("holder")).alias(column)
+        for fact_table, column in _LISTS.items()
+    ]
+    held = slots.select("*", "holder.*")
+    meetings = held.groupBy(*_MEETING).agg(F.max("year").alias("year"), *lists)
     return meetings.join(tracks, _MEETING).select(
         "season_id",
         F.col("track_id").alias("race_id"),

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from lapledger.operators.joins import look_up
 from lapledger.operators.keyed import stack_labelled
-from lapledger.operators.rankings import list_entries
 from lapledger.plans.archive import Archive
 from lapledger.runtime import run_together, stage
 from lapledger.sinks.parquet import replace_folder
@@ -66,7 +65,8 @@ def _staged_results(source: Archive) -> DataFrame:
     drivers = source.drivers.select("season_id", "driver_id", "driver_name")
     names = ["track_name", "driver_name", "constructor_name"]
     return stage(
-        list_entries(meetings, "race_positions")
+        source.with_meetings(meetings)
+        .race_entries()
         .join(drivers, ["season_id", "driver_id"], "left")
         .join(source.constructors, ["season_id", "constructor_id"], "left")
         .select("season_id", "race_id", "position", "year", *names)

@@ -9,6 +9,8 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -98,6 +100,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def once(compute: Callable[[], Any]) -> Callable[[], Any]:
+    """`compute`, run at its first call only, even if the actions of `run_together` all ask."""
+    lock, remembered = Lock(), cache(compute)
+
+    def result() -> Any:
+        with lock:
+            return remembered()
+
+    return result
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -64,6 +64,13 @@ ARCHIVE_RESULTS = TableSpec(
     ),
 )
 ARCHIVE_TABLES = (ARCHIVE_CONSTRUCTORS, ARCHIVE_DRIVERS, ARCHIVE_TRACKS, ARCHIVE_RESULTS)
+# The ranked lists once more, as a row per entry. `list_name` is the column that holds the text.
+LIST_ENTRIES = TableSpec(
+    "list_entries",
+    "season_id bigint, race_id bigint, list_name string, position bigint, driver_id bigint, "
+    "constructor_id bigint",
+    key=("season_id", "race_id", "list_name", "position"),
+)
 
 
 def _fact_table(name: str, extra_columns: str = "") -> TableSpec:

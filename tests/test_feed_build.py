@@ -6,6 +6,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from lapledger.functions.ranked_lists import encode_entries, text_bytes
 from lapledger.plans.archive import Archive
 from lapledger.plans.feeds.build import build
 from lapledger.plans.feeds.queries import (
@@ -16,6 +17,7 @@ from lapledger.plans.feeds.queries import (
 from lapledger.plans.feeds.records import Feeds
 from lapledger.plans.feeds.store import (
     BUILT_TABLES,
+    REJECTED_ENTRIES,
     REJECTED_RECORDS,
     ArchiveStore,
     build_and_store,
@@ -170,17 +172,55 @@ def test_publishing_replaces_seasons_and_quarantines_bad_rows(spark, feeds, arch
     assert json.loads(rejected[0][3])["driver_id"] == 8
 
 
-def test_an_absurd_position_is_reported_and_all_else_is_built(spark, archive, tmp_path, caplog):
-    # Made up for the test: a position that no list could reach.
-    texts = RESPONSES | {"position_6.json": '[{"driver_number":7,"position":2147483647}]'}
-    built = build_from_responses(spark, write_files(tmp_path / "in", texts), str(tmp_path))
+def built_with_position(spark, folder, position):
+    """The example, with a made-up last update that puts Ada at `position` in the second race."""
+    extra = f',{{"driver_number":7,"position":{position}}}]'
+    texts = RESPONSES | {"position_6.json": RESPONSES["position_6.json"].removesuffix("]") + extra}
+    meetings = build_from_responses(spark, write_files(folder / "in", texts), str(folder))
+    return meetings, ArchiveStore(spark, str(folder), BUILT_TABLES).read()
+
+
+def test_a_far_position_keeps_its_slot_in_the_text(spark, tmp_path):
+    meetings, stored = built_with_position(spark, tmp_path, 1_000_001)
+    assert driver_lists(meetings, "race_positions")[1] == [5, 9, None, 3, *[None] * 999_996, 7]
+    assert stored.race_results.dropna(subset="fault").count() == 0
+    from_texts = replace(stored, keeps_entries=False)
+    assert rows_of(stored.race_entries()) == rows_of(from_texts.race_entries())
+    assert rows_of(stored.qualifying_entries()) == rows_of(from_texts.qualifying_entries())
+
+
+def test_a_list_too_long_for_a_row_loses_its_text_but_no_entry(spark, archive, tmp_path, caplog):
+    far = 2**31 - 1
+    meetings, stored = built_with_position(spark, tmp_path, far)
     first, second, third = rows_of(archive.race_results.drop("fault"))
-    assert rows_of(built) == [first, (*second[:-1], None), third]
-    stored = ArchiveStore(spark, str(tmp_path), BUILT_TABLES).read().race_results
-    faults = rows_of(stored.select("race_id", "fault").dropna())
-    assert faults == [(2, "race_positions would end at position 2147483647")]
+    assert rows_of(meetings) == [first, (*second[:-1], None), third]
+    faults = rows_of(stored.race_results.select("race_id", "fault").dropna())
+    assert faults == [(2, "race_positions would take 10737418356 bytes")]
     assert "1 meeting(s) lack a list" in caplog.text
 
+    entries = rows_of(stored.table("list_entries"))
+    assert entries == [*rows_of(archive.table("list_entries")), (0, 2, "race_positions", far, 7, 1)]
+    reports = all_reports(stored, track="Beta")
+    assert rows_of(reports["driver_standings"]) == rows_of(standings.driver_points(archive))
+    changes = reports["track_position_changes"].select("driver_name", "race_position")
+    assert rows_of(changes) == [("Ada", far), ("Bo", 4), ("Cy", 2), ("Di", 1)]
+
+    published = ArchiveStore(spark, str(tmp_path / "published"))
+    published.publish(stored, stored.race_results.select("season_id").distinct())
+    quarantined = rows_of(published.table(REJECTED_ENTRIES).read())
+    assert quarantined == [entry for entry in entries if entry[1] == 2]
+
+
+def test_the_size_of_a_text_is_known_to_the_byte(spark):
+    lists = [[], [(1, 7, None)], [(2, -7, 10), (3, 2**40, None), (900, 0, 1)]]
+    entry = "struct<position: bigint, driver_id: bigint, constructor_id: bigint>"
+    table = spark.createDataFrame([(each,) for each in lists], f"list array<{entry}>")
+    encoded = table.select("list", encode_entries("list"), text_bytes("list"))
+    for entries, text, size in encoded.collect():
+        slots = enumerate(json.loads(text), 1)
+        assert [at for at, held in slots if held] == [each["position"] for each in entries]
+        assert size == len(text)
+
 
 def test_one_season_is_built_from_its_own_sessions_alone(spark, data_root):
     data_dir = f"{data_root}/sf0.001"

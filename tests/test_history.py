@@ -74,6 +74,9 @@ def test_every_ranked_line_that_is_in_no_list_is_reported(bridged):
 def test_each_season_comes_whole_from_the_best_source_that_has_it(spark, tmp_path):
     archived = '[{"driver_id":"7","constructor_id":1},null,{"driver_id":8}]'
     requests = [("drivers", None), ("meetings", None), ("sessions", "101"), ("position", "6")]
+    # A made-up position, so far back that its list has no text.
+    far_back = RESPONSES["position_6.json"][:-1] + ',{"driver_number":7,"position":2147483647}]'
+    responses = RESPONSES | {"position_6.json": far_back}
     data_dir = write_tables(
         tmp_path,
         archive_results=[
@@ -92,7 +95,7 @@ def test_each_season_comes_whole_from_the_best_source_that_has_it(spark, tmp_pat
         feed_sessions=[(1, 50, 60, "Race")],
         feed_positions=[(1, 60, 9, 1)],
         landed_files=[
-            (n, 4, kind, key, "f", 200, START, RESPONSES[f"{kind}_{key}.json".replace("_None", "")])
+            (n, 4, kind, key, "f", 200, START, responses[f"{kind}_{key}.json".replace("_None", "")])
             for n, (kind, key) in enumerate(requests)
         ],
     )
@@ -106,6 +109,7 @@ def test_each_season_comes_whole_from_the_best_source_that_has_it(spark, tmp_pat
         (4, 2, 1, "responses", 2030, "Beta", "Di", "Blue"),
         (4, 2, 2, "responses", 2030, "Beta", "Cy", "Blue"),
         (4, 2, 4, "responses", 2030, "Beta", "Bo", "Red"),
+        (4, 2, 2147483647, "responses", 2030, "Beta", "Ada", "Red"),
     ]
     assert rows_of(spark.read.parquet(f"{tmp_path}/master/season_sources")) == [
         (1, "archive", ["files"]),
