@@ -1,6 +1,5 @@
 """Plain Parquet tables that any Spark job can read."""
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +9,7 @@ from lapledger.filesystem import FileSystem
 from lapledger.operators.keyed import join_null_safe
 from lapledger.runtime import measured
 from lapledger.schemas import TableSpec
+from lapledger.sinks.swaps import Swaps
 from lapledger.sources.tables import no_rows
 
 # The name that Spark gives the partition of null values.
@@ -40,28 +40,24 @@ def append_counted(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
 def replace_folder(rows: DataFrame, parent: str, name: str) -> int:
     """Make `rows` the content of `<parent>/<name>` and return their number.
 
-    The new folder is complete before it is swapped in, so a failed write leaves the old one in
-    place. The old one is then kept under `<parent>/_replaced`, where Spark's readers do not look.
+    A crash leaves either the old content, or a swap that the next job on `parent` finishes.
     """
-    files = FileSystem(rows.sparkSession, parent)
-    edition = uuid.uuid4().hex
-    target, incoming = f"{parent}/{name}", f"{parent}/_incoming-{edition}"
-    written = append_counted(rows, incoming)
-    if files.exists(target):
-        files.make_folder(f"{parent}/_replaced")
-        files.move(target, f"{parent}/_replaced/{name}-{edition}")
-    files.move(incoming, target)
-    return written
+    with Swaps(rows.sparkSession, parent).replacing(name) as incoming:
+        return append_counted(rows, incoming)
 
 
 class ParquetTable:
-    """The folder `<root>/<table name>`, always read and written under the table's schema."""
+    """The folder `<root>/<table name>`, always read and written under the table's schema.
+
+    Reading or writing it first finishes any change that a crash has interrupted.
+    """
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
         self.spark = spark
         self.spec = spec
         self.path = f"{root}/{spec.name}"
         self._files = FileSystem(spark, root)
+        self._swaps = Swaps(spark, self.path)
 
     def create(self) -> None:
         """Create the table if it is absent. One that exists must have the same columns."""
@@ -78,7 +74,13 @@ class ParquetTable:
 
     def append(self, rows: DataFrame) -> int:
         """Add rows and return how many were written."""
-        return append_counted(in_table_layout(rows, self.spec), self.path, self.spec.partition_by)
+        self._swaps.recover()
+        return self._write(rows, self.path)
+
+    def append_whole(self, rows: DataFrame) -> int:
+        """Like `append`, but a crash leaves the table with all of the rows or with none."""
+        with self._swaps.adding() as incoming:
+            return self._write(rows, incoming)
 
     def insert_new(self, rows: DataFrame) -> int:
         """Add the rows whose key is not stored yet. Without a key, whole rows are compared."""
@@ -95,5 +97,9 @@ class ParquetTable:
         name = _NULL_PARTITION if value is None else f"{value:d}"
         return replace_folder(inside.drop(column), self.path, f"{column}={name}")
 
+    def _write(self, rows: DataFrame, path: str) -> int:
+        return append_counted(in_table_layout(rows, self.spec), path, self.spec.partition_by)
+
     def _is_untouched(self) -> bool:
+        self._swaps.recover()
         return all(name.startswith(("_", ".")) for name in self._files.names(self.path))
