@@ -4,8 +4,9 @@ Rewriting Parquet in place is not atomic and costs the whole table. Here every c
 folder of just the changed rows, which counts once a manifest names it. A write that dies halfway is
 never seen, and a version that is delivered again is skipped. Nothing is deleted.
 
-A table can be partitioned by one column: a timestamp by week, anything else by hash bucket. A
-change then reads and compacts only the partitions that it touches, however long the history is.
+A table can be partitioned by one column: a timestamp by week, a number or text by key ranges that
+split as they grow. A change then reads and compacts only the partitions that it touches, and those
+stay small however long the history is.
 """
 
 import json
@@ -18,18 +19,19 @@ from pyspark.sql import functions as F
 from lapledger.filesystem import FileSystem
 from lapledger.operators.keyed import stack
 from lapledger.schemas import TableSpec
+from lapledger.sinks.key_ranges import KeyRanges, cut_keys
 from lapledger.sinks.parquet import in_table_layout
 from lapledger.sources.tables import no_rows
 
-KEY_BUCKETS_SETTING = "spark.lapledger.keyBuckets"
-DEFAULT_KEY_BUCKETS = 32
+RANGE_ROWS_SETTING = "spark.lapledger.rangeRows"
+DEFAULT_RANGE_ROWS = 1_000_000
 
 # Unix weeks start on a Thursday, so a race weekend lies in one of them.
 _WEEK_MICROS = 7 * 24 * 3600 * 10**6
 _WHOLE_TABLE = ""
 
-# Each partition's folders, oldest first, as their name and how often they have been merged.
-_Folders = Mapping[str, Sequence[tuple[str, int]]]
+# Each partition's folders, oldest first: their name, how often they were merged, and their rows.
+_Folders = Mapping[str, Sequence[tuple[str, int, int]]]
 
 
 class VersionedTable:
@@ -64,7 +66,7 @@ class VersionedTable:
         manifest = self._manifests.latest(before)
         folders, in_range = manifest.get("folders", {}), F.lit(True)
         if near is not None and folders:
-            touched, in_range = self._footprint(near, manifest["partitioning"])
+            touched, in_range = self._footprint(near, KeyRanges(*manifest["ranges"]))
             folders = {name: held for name, held in folders.items() if name in touched}
         return self._visible(self._newest(folders, in_range))
 
@@ -87,37 +89,59 @@ class VersionedTable:
             changes.append(cleared.select(*self.spec.key, F.lit(True).alias("_cleared")))
         versioned = stack(changes).withColumn("_version", F.lit(version).cast("long"))
 
-        partitioning = stored["partitioning"] if stored else self._partitioning()
-        added = self._write(versioned, version, partitioning)
+        ranges = KeyRanges(*stored.get("ranges", ([0], [])))
+        added = self._write(versioned, version, ranges)
         folders = stored.get("folders", {})
         folders |= {name: [*folders.get(name, []), *new] for name, new in added.items()}
-        self._compact(folders, version, partitioning)
+        ranges = self._split(folders, added, version, ranges)
+        self._compact(folders, version, ranges)
         self._manifests.add(
-            {"version": version, "partitioning": partitioning, "added": added, "folders": folders}
+            {"version": version, "ranges": ranges, "added": added, "folders": folders}
         )
 
-    def _partitioning(self) -> str | None:
-        """SQL for a row's partition. The first version fixes it for good."""
-        if not self.spec.partition_by:
-            return None
+    def _partition(self, ranges: KeyRanges) -> Column:
         (column,) = self.spec.partition_by
-        if self.spec.types[column] == "timestamp":
-            return f"coalesce(unix_micros({column}) div {_WEEK_MICROS}, 0)"
-        buckets = int(self.spark.conf.get(KEY_BUCKETS_SETTING, str(DEFAULT_KEY_BUCKETS)))
-        return f"pmod(xxhash64(CAST({column} AS {self.spec.types[column]})), {buckets})"
+        if self._has_ranges():
+            return ranges.number_of(column, self.spec.types[column])
+        return F.expr(f"coalesce(unix_micros({column}) div {_WEEK_MICROS}, 0)")
+
+    def _has_ranges(self) -> bool:
+        return any(self.spec.types[column] != "timestamp" for column in self.spec.partition_by)
 
-    def _footprint(self, rows: DataFrame, partitioning: str) -> tuple[set[str], Column]:
-        """The partitions of `rows`, and a filter for their range of the partition column."""
+    def _footprint(self, rows: DataFrame, ranges: KeyRanges) -> tuple[set[str], Column]:
+        """The partitions of `rows`, and a filter for their span of the partition column."""
         (name,) = self.spec.partition_by
-        column, is_time = F.col(name), self.spec.types[name] == "timestamp"
+        column, is_time = F.col(name), not self._has_ranges()
         value = F.unix_micros(column) if is_time else column
         parts, *bounds = rows.agg(
-            F.collect_set(F.expr(partitioning)), F.min(value), F.max(value)
+            F.collect_set(self._partition(ranges)), F.min(value), F.max(value)
         ).first()
         bounds = [F.timestamp_micros(F.lit(at).cast("long")) if is_time else at for at in bounds]
         return {f"_part={part}" for part in parts}, column.between(*bounds) | column.isNull()
 
-    def _compact(self, folders: dict[str, list], version: int, partitioning: str | None) -> None:
+    def _split(
+        self, folders: dict[str, list], added: _Folders, version: int, ranges: KeyRanges
+    ) -> KeyRanges:
+        """Cut the overfull ranges among those `added` to into half-full ones; updates `folders`."""
+        limit = int(self.spark.conf.get(RANGE_ROWS_SETTING, str(DEFAULT_RANGE_ROWS)))
+
+        def is_overfull(name: str) -> bool:
+            # A single key cannot be cut, so a range that began too large waits until it doubles.
+            first, *later = [rows for _, _, rows in folders[name]]
+            return first + sum(later) > (2 * first if later and first > limit else limit)
+
+        full = {name: folders[name] for name in added if self._has_ranges() and is_overfull(name)}
+        if not full:
+            return ranges
+        current = self._newest(full, F.lit(True)).where(~F.col("_cleared"))
+        keys = cut_keys(current, self._partition(ranges), *self.spec.partition_by, -(-limit // 2))
+        ranges = ranges.split_at(keys)
+        for name in full:
+            del folders[name]
+        folders |= self._write(current, version, ranges)
+        return ranges
+
+    def _compact(self, folders: dict[str, list], version: int, ranges: KeyRanges) -> None:
         """Merge the full tiers among `folders`, and update it. Other partitions stay untouched."""
         count = self._compact_every
         while full := {
@@ -125,20 +149,25 @@ class VersionedTable:
             for name, held in folders.items()
             if len(held) >= count and held[-count][1] == held[-1][1]
         }:
-            merged = self._write(self._newest(full, F.lit(True)), version, partitioning)
-            for name, [(folder, _)] in merged.items():
-                folders[name] = [*folders[name][:-count], (folder, full[name][-1][1] + 1)]
+            merged = self._write(self._newest(full, F.lit(True)), version, ranges)
+            for name, [(folder, _, rows)] in merged.items():
+                folders[name] = [*folders[name][:-count], (folder, full[name][-1][1] + 1, rows)]
 
-    def _write(self, rows: DataFrame, version: int, partitioning: str | None) -> _Folders:
+    def _write(self, rows: DataFrame, version: int, ranges: KeyRanges) -> _Folders:
+        """Write one folder. Only key ranges need their rows counted; other partitions report 0."""
         folder = f"{version:012d}-{uuid.uuid4().hex}"
         path = f"{self.path}/{folder}"
-        if not partitioning:
+        if not self.spec.partition_by:
             rows.write.parquet(path)
-            return {_WHOLE_TABLE: [(folder, 0)]}
-        placed = rows.withColumn("_part", F.expr(partitioning)).hint("rebalance", "_part")
+            return {_WHOLE_TABLE: [(folder, 0, 0)]}
+        placed = rows.withColumn("_part", self._partition(ranges)).hint("rebalance", "_part")
         in_order = placed.sortWithinPartitions("_part", *self.spec.partition_by)
         in_order.write.parquet(path, partitionBy="_part")
-        return {name: [(folder, 0)] for name in self._files.names(path) if "=" in name}
+        sizes = {name: 0 for name in self._files.names(path) if "=" in name}
+        if sizes and self._has_ranges():
+            counted = self.spark.read.schema(placed.schema).parquet(path).groupBy("_part").count()
+            sizes = {f"_part={part}": count for part, count in counted.collect()}
+        return {name: [(folder, 0, count)] for name, count in sizes.items()}
 
     def _newest(self, folders: _Folders, in_range: Column) -> DataFrame:
         """Only the later folders are aggregated, so a large first one is merely filtered."""
@@ -159,7 +188,7 @@ class VersionedTable:
     def _scan(self, folders: _Folders) -> DataFrame:
         schema = f"{self.spec.schema}, _cleared boolean, _version bigint"
         paths = [
-            f"{self.path}/{folder}/{name}" for name, held in folders.items() for folder, _ in held
+            f"{self.path}/{folder}/{name}" for name, held in folders.items() for folder, *_ in held
         ]
         if not paths:
             return no_rows(self.spark, schema)
