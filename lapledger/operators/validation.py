@@ -72,7 +72,8 @@ def rejection_records(rejected: Mapping[str, DataFrame], *kept: str) -> DataFram
     """Rejected rows of several tables in one layout, each whole row as a JSON `record`."""
 
     def records(rows: DataFrame) -> DataFrame:
-        record = F.to_json(F.struct(*rows.drop("reason").columns), {"ignoreNullFields": "false"})
+        content = F.struct(*rows.drop("reason", "detail").columns)
+        record = F.to_json(content, {"ignoreNullFields": "false"})
         return rows.select(*kept, "reason", record.alias("record"))
 
     return stack_labelled("table_name", {name: records(rows) for name, rows in rejected.items()})

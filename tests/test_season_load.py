@@ -238,5 +238,6 @@ def test_an_undelivered_row_is_kept_once_and_a_long_code_arrives(spark, store):
         for _ in range(2):
             deliver(store, database)
         assert ("drivers", 1, 1, 0, len("Long")) in rows_of(delivery_receipt(database))
-    ((table, reason, record),) = rows_of(store.table(UNDELIVERED_ROWS).read())
+    ((table, reason, record, detail),) = rows_of(store.table(UNDELIVERED_ROWS).read())
+    assert detail == "driver_id holds at most 32672 characters"
     assert (table, reason, json.loads(record)["driver_name"]) == ("drivers", "refused", "Too long")

@@ -1,3 +1,4 @@
+from contextlib import closing
 from dataclasses import replace
 from datetime import timedelta
 
@@ -9,7 +10,7 @@ from lapledger.schemas import TableSpec
 from lapledger.sinks import database as databases
 from lapledger.sinks.database import Database, create_statement, embedded_database
 from lapledger.sinks.parquet import ParquetTable, replace_folder
-from lapledger.sinks.versioned import VersionedTable
+from lapledger.sinks.versioned import RANGE_ROWS_SETTING, VersionedTable
 from lapledger.streaming.arrivals import first_arrivals
 from tests.compare import rows_of
 from tests.tables import START
@@ -22,6 +23,12 @@ def names(spark):
     return lambda *rows: spark.createDataFrame(list(rows), NAMES.schema)
 
 
+@pytest.fixture
+def range_rows(spark):
+    yield lambda rows: spark.conf.set(RANGE_ROWS_SETTING, rows)
+    spark.conf.unset(RANGE_ROWS_SETTING)
+
+
 def folders_read(table):
     return len({path.rsplit("/", 2)[1] for path in table.read().inputFiles()})
 
@@ -101,9 +108,11 @@ def test_a_late_row_reads_and_rewrites_only_its_own_week(spark, tmp_path):
     assert table.read().count() == 46
 
 
-def test_buckets_are_read_and_compacted_on_their_own(spark, names, tmp_path):
+def test_ranges_are_read_and_compacted_on_their_own(spark, names, range_rows, tmp_path):
     table = VersionedTable(spark, str(tmp_path), replace(NAMES, partition_by=("code",)), 2)
+    range_rows(1)
     table.commit(0, names(("A", "first"), ("B", "idle")))
+    range_rows(100)
     table.commit(99, names(("A", "second")))
     table.commit(100, names(("A", "third")))
     table.commit(101, names(("A", "fourth")))
@@ -118,6 +127,39 @@ def test_buckets_are_read_and_compacted_on_their_own(spark, names, tmp_path):
     assert "/000000000000-" in idle_file
 
 
+def test_new_keys_and_a_very_old_one_open_only_their_ranges(spark, range_rows, tmp_path):
+    spec = TableSpec("laps", "id bigint, lap int", key=("id",), partition_by=("id",))
+    table = VersionedTable(spark, str(tmp_path), spec)
+    range_rows(600)
+    for version in range(5):
+        table.commit(version, spark.range(1_000 * version, 1_000 * (version + 1)))
+    before = set(table.read().inputFiles())
+
+    batch = spark.range(5_000, 5_200).union(spark.range(7, 8)).withColumn("lap", F.lit(2))
+    opened = table.read(near=batch).inputFiles()
+    assert len(opened) == 2 and spark.read.parquet(*opened).count() <= 600
+    table.commit(5, batch)
+    after = set(table.read().inputFiles())
+    assert before < after and len(after - before) == 2
+    laps = [(key, 2 if key == 7 or key >= 5_000 else None) for key in range(5_200)]
+    assert rows_of(table.read()) == laps
+    assert rows_of(table.read(before=2, near=batch).where("id = 7")) == [(7, None)]
+
+
+def test_a_key_larger_than_a_range_is_not_rewritten_by_every_version(spark, range_rows, tmp_path):
+    spec = TableSpec("laps", "session bigint, id bigint", partition_by=("session",))
+    table = VersionedTable(spark, str(tmp_path), spec)
+    range_rows(10)
+    session = F.when(F.col("id") >= 3, F.least("id", F.lit(5)))
+    table.commit(0, spark.range(50).withColumn("session", session))
+    for version in (1, 2):
+        table.commit(version, spark.range(1).withColumn("session", F.lit(5)))
+    written_by = sorted(int(path.split("/")[-3][:12]) for path in table.read().inputFiles())
+    assert written_by == [0, 0, 1, 2]
+    assert rows_of(table.read().groupBy("session").count()) == [(None, 3), (3, 1), (4, 1), (5, 47)]
+    assert table.read(near=table.read().where("session IS NULL")).count() == 3
+
+
 def test_a_failed_version_is_never_seen_and_can_be_written_again(spark, names, tmp_path):
     table = VersionedTable(spark, str(tmp_path), NAMES)
     rows = names(("A", "1"), ("B", "2"))
@@ -138,7 +180,7 @@ def test_a_database_takes_the_good_rows_once_and_unchanged(spark, names):
         database.create(NAMES)
         database.insert_new(names(("A", "too late"), ("F", "new")), NAMES)
         assert rows_of(database.read(NAMES)) == sorted([*good, ("F", "new")])
-    reasons = [row[-1] for row in rows_of(left_out)]
+    reasons = [row[2] for row in rows_of(left_out)]
     assert reasons == ["null_name", "repeated_key", "repeated_key", "refused"]
 
 
@@ -149,7 +191,7 @@ def test_a_row_that_only_the_database_objects_to_does_not_stop_the_others(spark,
         laxer = replace(NAMES, required=("code",))
         left_out = database.insert_new(names(*good, ("X", None)).coalesce(1), laxer)
         assert rows_of(database.read(NAMES)) == good
-    assert rows_of(left_out) == [("X", None, "refused")]
+    assert rows_of(left_out) == [("X", None, "refused", "name must not be null")]
 
 
 def test_many_refused_rows_are_all_reported_in_a_few_passes(spark, names, monkeypatch):
@@ -161,10 +203,50 @@ def test_many_refused_rows_are_all_reported_in_a_few_passes(spark, names, monkey
         database.create(NAMES)
         left_out = database.insert_new(names(*good, *bad), replace(NAMES, required=("code",)))
         assert rows_of(database.read(NAMES)) == sorted(good)
-    assert rows_of(left_out) == sorted((code, None, "refused") for code, _ in bad)
+    assert rows_of(left_out.drop("detail")) == sorted((code, None, "refused") for code, _ in bad)
     assert len(reads) <= 10
 
 
+def test_a_thousand_refused_rows_take_no_more_jobs_than_three(spark):
+    spec = TableSpec("laps", "id bigint, code string, lap int", key=("id",))
+
+    def deliver(every):
+        rows = spark.range(3_000, numPartitions=4).selectExpr(
+            "id",
+            f"if(id % {every} = 0 AND id % 30 > 0, 'unlisted', 'A') AS code",
+            f"int(id % {every} - 1) AS lap",
+        )
+        with embedded_database(spark) as database, closing(database.connect()) as connection:
+            connection.run('CREATE TABLE codes ("code" varchar(9) PRIMARY KEY)')
+            connection.run("INSERT INTO codes VALUES ('A')")
+            connection.run(
+                'CREATE TABLE laps ("id" bigint PRIMARY KEY, "code" varchar(9) REFERENCES codes, '
+                '"lap" int CONSTRAINT not_negative CHECK ("lap" >= 0))'
+            )
+            spark.sparkContext.setJobGroup(f"every {every}", "")
+            left_out = database.insert_new(rows, spec)
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+            assert rows_of(database.read(spec)) == rows_of(rows.where("lap >= 0"))
+            tables = "SELECT COUNT(*) FROM sys.systables WHERE tabletype = 'T'"
+            assert connection.value(tables) == 2
+        assert rows_of(left_out.select(spec.columns)) == rows_of(rows.where("lap < 0"))
+        for row in left_out.collect():
+            assert ("must be listed" if row.code == "unlisted" else "NOT_NEGATIVE") in row.detail
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"every {every}"))
+
+    assert deliver(every=3) <= deliver(every=1_000) + 2 <= 25
+
+
+def test_codes_of_equal_length_are_read_by_several_tasks(spark, names):
+    rows = [(f"{number // 2:03d}'" + " " * (number % 2), "name") for number in range(800)]
+    with embedded_database(spark) as database:
+        database.create(NAMES)
+        database.insert_new(names(*rows), NAMES)
+        assert rows_of(database.read(NAMES)) == rows
+        shares = rows_of(database.read(NAMES).groupBy(F.spark_partition_id()).count())
+    assert len(shares) == 8 and max(count for _, count in shares) <= 102
+
+
 def test_the_statement_for_postgresql_has_unbounded_text_and_a_plain_key():
     assert create_statement(replace(NAMES, schema=f"{NAMES.schema}, year int")) == (
         'CREATE TABLE names ("code" text NOT NULL, "name" text NOT NULL, "year" int, '
