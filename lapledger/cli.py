@@ -20,8 +20,10 @@ from lapledger.plans.reports.publish import all_reports, write_reports
 from lapledger.plans.results.bridge import as_archive
 from lapledger.plans.seasons.backfill import backfill
 from lapledger.plans.seasons.delivery import deliver, delivery_receipt
-from lapledger.plans.seasons.files import SeasonFiles
+from lapledger.plans.seasons.files import SeasonFiles, read_lines
+from lapledger.plans.seasons.gaps import fill_gaps
 from lapledger.plans.seasons.load import load, replace_year
+from lapledger.plans.seasons.mirror import DatabaseMirror
 from lapledger.plans.seasons.resume import resume_load
 from lapledger.plans.seasons.store import SeasonStore
 from lapledger.runtime import run_folder
@@ -82,7 +84,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("lapledger").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(options.master)
     # An absent store reads as empty, so a mistyped path would otherwise pass for one.
-    if not FileSystem(spark, options.source).exists(options.source):
+    if "source" in options and not FileSystem(spark, options.source).exists(options.source):
         raise SystemExit(f"lapledger: {options.source} does not exist")
     options.run(spark, options)
 
@@ -109,10 +111,25 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     backfill(SeasonStore(spark, options.store), read(spark, options.source), aliases).show()
 
 
-def _deliver(spark: SparkSession, options: argparse.Namespace) -> None:
+def _fill(spark: SparkSession, options: argparse.Namespace) -> None:
+    codes = read_lines(spark, options.source, "code_lines")
+    fill_gaps(SeasonStore(spark, options.store), Feeds.read(spark, options.source), codes).show()
+
+
+def _open_database(spark: SparkSession, options: argparse.Namespace) -> Database:
     credentials = {"user": options.user, "password": os.environ.get(PASSWORD_VARIABLE)}
     given = {name: value for name, value in credentials.items() if value is not None}
-    database = Database(spark, options.url, given, options.connections)
+    return Database(spark, options.url, given, options.connections)
+
+
+def _import(spark: SparkSession, options: argparse.Namespace) -> None:
+    counts = DatabaseMirror(spark, options.store).refresh(_open_database(spark, options))
+    if differing := [name for name, each in counts.items() if each.stored != each.in_database]:
+        raise SystemExit(f"lapledger: row counts differ from the database's: {' '.join(differing)}")
+
+
+def _deliver(spark: SparkSession, options: argparse.Namespace) -> None:
+    database = _open_database(spark, options)
     deliver(SeasonStore(spark, options.source), database)
     delivery_receipt(database).show(truncate=False)
 
@@ -197,11 +214,22 @@ def _parser() -> argparse.ArgumentParser:
     add("aliases", help="CSV file with the columns kind, name and code")
     add("--input", choices=["csv", "tables"], default="csv", help="raw CSV, or the line tables")
 
+    add = command("fill", _fill, "append the feeds' results for meetings that the facts lack")
+    add("source", help="data folder with the feed tables and the code lines")
+    add("store", help="folder of the stored tables")
+
+    def add_database(add: Callable[..., object]) -> None:
+        add("url", help="JDBC address")
+        add("--user", help=f"database user; the password is read from ${PASSWORD_VARIABLE}")
+        add("--connections", type=int, default=8, help="connections per table")
+
     add = command("deliver", _deliver, "copy loaded tables to a relational database")
     add("source", help="folder of the stored tables")
-    add("url", help="JDBC address")
-    add("--user", help=f"database user; the password is read from ${PASSWORD_VARIABLE}")
-    add("--connections", type=int, default=8, help="connections per table")
+    add_database(add)
+
+    add = command("import", _import, "bring a stored copy of a relational database up to date")
+    add_database(add)
+    add("store", help="folder of the copy")
 
     add = command("build", _build, "build seasons from feeds and publish them to an archive store")
     add("source", help="folder of JSON responses, or a data folder")

@@ -67,6 +67,10 @@ class Feeds:
         tables = self.drivers, self.meetings
         return self._narrowed(*[look_up(rows, seasons, ["season_id"]) for rows in tables])
 
+    def for_meetings(self, meetings: DataFrame) -> Self:
+        """Only what the lists of some distinct `season_id` and `meeting_key` pairs need."""
+        return self._narrowed(self.drivers, look_up(self.meetings, meetings, meetings.columns))
+
     def _narrowed(self, drivers: DataFrame, meetings: DataFrame) -> Self:
         """The log is cut down to the meetings' sessions before it is folded.
 

@@ -31,14 +31,20 @@ def name_codes(codes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def with_codes(lines: DataFrame, codes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Add `track_code`, `driver_code` and `constructor_code`; UNKNOWN where there is none.
+def with_codes(
+    lines: DataFrame,
+    codes: DataFrame,
+    scope: Sequence[str] = (),
+    kinds: Sequence[str] = tuple(NAME_CELLS),
+) -> DataFrame:
+    """Add `<kind>_code` for the track, the driver and the constructor; UNKNOWN where there is none.
 
     A lookup has one row per name, so no line is dropped or doubled.
     """
     listed, coded = name_codes(codes, scope), lines
-    for kind, cell in NAME_CELLS.items():
-        found = join_by_kind(coded, listed, kind, {cell: "name"}, "code", scope, asked=lines)
+    for kind in kinds:
+        matching = {NAME_CELLS[kind]: "name"}
+        found = join_by_kind(coded, listed, kind, matching, "code", scope, asked=lines)
         coded = found.select(*coded.columns, or_unknown("code").alias(f"{kind}_code"))
     return coded
 

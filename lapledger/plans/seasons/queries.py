@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.functions.cells import file_year
+from lapledger.plans.feeds.records import Feeds
 from lapledger.plans.quality.queries import suggest_name_codes
 from lapledger.plans.seasons import corrections, load
 from lapledger.plans.seasons.accounting import account_for_load
@@ -17,6 +18,7 @@ from lapledger.plans.seasons.backfill import backfill, with_mended_count
 from lapledger.plans.seasons.codes import file_pairs
 from lapledger.plans.seasons.delivery import deliver, delivery_receipt
 from lapledger.plans.seasons.files import SeasonFiles, read_lines, screen_lines
+from lapledger.plans.seasons.gaps import fact_source, fill_gaps
 from lapledger.plans.seasons.resume import resume_load
 from lapledger.plans.seasons.store import SeasonStore
 from lapledger.runtime import run_folder, run_together, stage
@@ -134,6 +136,19 @@ def backfill_unknown_codes(
     return with_mended_count(store, _stored_facts(store))
 
 
+def fill_results_from_feeds(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load the seasons, then append the feeds' results for the meetings that the files lack.
+
+    `source` says whether a fact came from the files or the feeds.
+    """
+    store, files = _open_store(spark, output_dir), SeasonFiles.read(spark, data_dir)
+    load.load(store, files)
+    fill_gaps(store, Feeds.read(spark, data_dir), files.codes)
+    return _stored_facts(store).withColumn("source", fact_source())
+
+
 def merge_season_corrections(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -1,5 +1,7 @@
 """The results of the season jobs, restated in DuckDB SQL over the input tables."""
 
+from lapledger.plans.feeds.sql import MEETING_SLOTS
+
 FILE_YEAR = "TRY_CAST(regexp_extract(file_name, 'Formula1_([0-9]{4})', 1) AS INTEGER)"
 
 GRID_SLOT = """
@@ -57,6 +59,30 @@ SELECT * REPLACE (
          ELSE id END AS id)
 FROM facts"""
 
+FACTS_FILLED_FROM_FEEDS = f"""
+WITH loaded AS ({LOADED_FACTS}), known AS (FROM ({NAME_CODES}) WHERE code NOT IN ('', 'UNKNOWN')),
+firsts AS (
+    SELECT seq, year, code AS track_code
+    FROM feed_meetings JOIN known ON kind = 'track' AND name = circuit_short_name
+    QUALIFY seq = min(seq) OVER (PARTITION BY season_id, code)
+), offered AS (
+    SELECT lower(wanted) || '_results' AS fact_table, season_id, seq, year, track_code, position,
+           coalesce(d.code, 'UNKNOWN') AS driver_code,
+           coalesce(c.code, 'UNKNOWN') AS constructor_code
+    FROM firsts JOIN ({MEETING_SLOTS}) USING (seq)
+    LEFT JOIN known d ON d.kind = 'driver' AND d.name = driver_name
+    LEFT JOIN known c ON c.kind = 'constructor' AND c.name = team_name
+    WHERE driver_id IS NOT NULL
+)
+SELECT *, 'files' AS source FROM loaded
+UNION ALL
+SELECT fact_table,
+       (SELECT count(*) FROM loaded WHERE loaded.fact_table = offered.fact_table)
+           + row_number() OVER (PARTITION BY fact_table ORDER BY season_id, seq, position),
+       NULL, season_id, year, track_code, driver_code, constructor_code, position::VARCHAR, NULL,
+       'feeds'
+FROM offered ANTI JOIN loaded USING (fact_table, season_id, track_code)"""
+
 _KNOWN_KINDS = "kind IN ('driver', 'constructor', 'track')"
 
 CODE_DIMENSIONS = f"""

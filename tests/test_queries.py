@@ -41,6 +41,7 @@ SQL = {
     seasons.insert_new_codes: seasons_sql.DIMENSIONS_WITH_NEW_CODES,
     seasons.rerun_season_load: seasons_sql.FACTS_LOADED_TWICE,
     seasons.replace_loaded_year: seasons_sql.FACTS_WITH_LAST_YEAR_RELOADED,
+    seasons.fill_results_from_feeds: seasons_sql.FACTS_FILLED_FROM_FEEDS,
     seasons.merge_season_corrections: seasons_sql.MERGED_CLASSIFICATIONS,
     seasons.deliver_to_database: seasons_sql.DELIVERY_RECEIPT,
     seasons.rejected_rows: seasons_sql.REJECTED_ROWS,
