@@ -20,16 +20,17 @@ def map_texts(text: Column, compute: Callable[[pa.Array], pa.Array], result_type
 
     @F.arrow_udf(result_type)
     def in_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(part) for part in _slices(texts)])
+        return pa.concat_arrays([compute(texts[part]) for part in slices(texts)])
 
     return in_slices(or_empty(text))
 
 
-def _slices(texts: pa.Array) -> Iterator[pa.Array]:
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+    """Runs of whole texts of about `size` bytes."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff(ends // size)) + 1
     for start, end in pairwise([0, *cuts, len(texts)]):
-        yield texts[start:end]
+        yield slice(start, end)
 
 
 def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -45,6 +46,35 @@ def owners(lengths: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
 
 
+def steps(lengths: np.ndarray) -> np.ndarray:
+    """For runs of the given lengths laid end to end, how far each place is into its run."""
+    return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+
+
+def changes(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before, as the first always does."""
+    differs = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=differs[1:])
+    return differs
+
+
+def to_blobs(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of the values between each two bounds. A shuffle moves them as one row."""
+    offsets = pa.py_buffer(bounds.astype(np.int64) * values.itemsize)
+    buffers = [None, offsets, pa.py_buffer(np.ascontiguousarray(values))]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
+
+
+def from_blobs(blobs: pa.Array, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The values and the bounds that `to_blobs` was given."""
+    content, bounds = raw_bytes(blobs)
+    return content.view(dtype), bounds // np.dtype(dtype).itemsize
+
+
+def one_batch(table: pa.Table) -> pa.RecordBatch:
+    return pa.record_batch([column.combine_chunks() for column in table], table.column_names)
+
+
 class Words(NamedTuple):
     """The words of some texts: for each occurrence, its `index` in `distinct` and its `text`."""
 
