@@ -1,5 +1,9 @@
 """Plain versions of what several tests compare with."""
 
+from hashlib import sha256
+from itertools import groupby
+from typing import NamedTuple
+
 import numpy as np
 
 
@@ -11,3 +15,52 @@ def smallest_reachable(ids, linked):
         if (offered == least).all():
             return least.tolist()
         least = offered
+
+
+def sha(*texts):
+    return sha256("".join(texts).encode()).hexdigest()
+
+
+def merkle_leaf(row):
+    doc_id, text, lang, source, n_chars = row
+    fields = (doc_id, source, lang, n_chars, text)
+    return sha(*["-" if each is None else f"{len(str(each).encode())}:{each}" for each in fields])
+
+
+class Proof(NamedTuple):
+    doc_id: int
+    leaf: str
+    subroot: str
+    root: str
+    steps: list
+
+    def fold(self, row):
+        node = merkle_leaf(row)
+        for left, right in self.steps:
+            node = sha(left, node, right)
+        return node
+
+
+def merkle_proofs(rows, fan_out):
+    """The proof of every document row, by language and id, from whole levels in memory."""
+
+    def tree(level):
+        places, steps = range(len(level)), [[] for _ in level]
+        while len(level) > 1:
+            runs = [level[at : at + fan_out] for at in range(0, len(level), fan_out)]
+            for own, (run, slot) in zip(steps, [divmod(at, fan_out) for at in places]):
+                own.append(("".join(runs[run][:slot]), "".join(runs[run][slot + 1 :])))
+            level, places = [sha(*run) for run in runs], [at // fan_out for at in places]
+        return level[0], steps
+
+    def place(row):
+        return row[2] is not None, row[2], row[0] is not None, row[0], merkle_leaf(row)
+
+    languages = [list(own) for _, own in groupby(sorted(rows, key=place), lambda row: row[2])]
+    trees = [tree([merkle_leaf(row) for row in own]) for own in languages]
+    root, upper = tree([subroot for subroot, _ in trees])
+    return [
+        Proof(row[0], merkle_leaf(row), subroot, root, steps + above)
+        for own, (subroot, lower), above in zip(languages, trees, upper)
+        for row, steps in zip(own, lower)
+    ]
