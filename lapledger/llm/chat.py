@@ -3,11 +3,15 @@
 A template is any function from a list of turns to a text. It is rendered for one more turn at a
 time, and what each output adds to the one before is that turn's span. An output that does not
 begin with the one before shows a template that rewrites history, under which no span holds.
+
+A turn may be rendered differently for anything that came before it, so a conversation is rendered
+whole. Only a template that is declared `IndependentTurns` lets a long one be shared between tasks.
 """
 
 import hashlib
 import re
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from itertools import groupby, islice
 from operator import itemgetter
 from os.path import commonprefix
@@ -69,6 +73,17 @@ class Rendering(NamedTuple):
 Template = Callable[[Sequence[Turn]], str]
 
 
+@dataclass(frozen=True)
+class IndependentTurns:
+    """Declares that a template's output is that of each turn alone, one after another."""
+
+    template: Template
+
+    def __call__(self, turns: Sequence[Turn]) -> str:
+        return self.template(turns)
+
+
+@IndependentTurns
 def marked_turns(turns: Sequence[Turn]) -> str:
     """The default template. No role or text can imitate its marks, and `parse_turns` undoes it."""
     return "".join(
@@ -120,10 +135,10 @@ def format_chats(
     The loss lies on the texts of `loss_roles`, without their marks. If the template rewrites
     history, `rewritten_at` names the turn that showed it and there are no spans of either kind.
 
-    A conversation of more than `part_turns` turns goes on in further rows, numbered by `part` from
-    0 and each rendered on its own. No turn is lost, and the longest conversation is shared by many
-    tasks. With the default template, the parts add up to the text of the whole. `is_whole` says
-    that a row is sure to be its conversation's only one.
+    Every true prefix is rendered and a conversation is one row, unless the template is declared
+    `IndependentTurns`. Then one of more than `part_turns` turns goes on in further rows, numbered
+    by `part` from 0, whose texts add up to that of the whole. A declaration that a rendering
+    disproves is an error. `is_whole` says that a row is sure to be its conversation's only one.
 
     Rows are taken by `turn`, with null last, and ties by role and text. Repeated rows are repeated
     turns. A null role or text is empty, and the rows without a `conv_id` form one conversation.
@@ -136,19 +151,23 @@ def format_chats(
     rows = conversations.select(
         "conv_id", order.alias("place"), role.alias("role"), text.alias("text")
     )
-    numbered = F.sort_array(F.collect_list(F.struct("number", "role", "text")))
-    parts = stack(
-        each.groupBy("conv_id", F.floor((F.col("number") - 1) / part_turns).alias("part")).agg(
-            numbered.alias("turns")
-        )
-        for each in scan_parts(rows, ["conv_id"], ["place"], number=row_number())
-    )
+    is_split = isinstance(template, IndependentTurns)
+    if is_split:
+        numbered = scan_parts(rows, ["conv_id"], ["place"], number=row_number())
+        part = F.floor((F.col("number") - 1) / part_turns)
+    else:
+        numbered, part = [rows.withColumnRenamed("place", "number")], F.lit(0).cast("long")
+    in_order = F.sort_array(F.collect_list(F.struct("number", "role", "text"))).alias("turns")
+    parts = stack(each.groupBy("conv_id", part.alias("part")).agg(in_order) for each in numbered)
 
     def rendered(records: Iterable[dict]) -> Iterator[dict]:
         for record in records:
             turns = [Turn(turn["role"], turn["text"]) for turn in record["turns"]]
-            is_whole = record["part"] == 0 and len(turns) < part_turns
-            yield record | render(template, turns)._asdict() | {"is_whole": is_whole}
+            rendering = render(template, turns)
+            if is_split and rendering.text != "".join(template([turn]) for turn in turns):
+                raise ValueError("the template is declared independent, but its turns are not")
+            is_whole = not is_split or (record["part"] == 0 and len(turns) < part_turns)
+            yield record | rendering._asdict() | {"is_whole": is_whole}
 
     loss_spans = F.transform(
         F.filter("turns", lambda turn: turn["role"].isin(*loss_roles)),
@@ -163,6 +182,9 @@ def read_back(formatted: DataFrame) -> DataFrame:
     `turns_sha256` covers each parsed role and text, each followed by a line feed. `loss_sha256` and
     `loss_chars` cover the unescaped text under the loss spans. A whole conversation is digested
     where it is. SHA-256 cannot be split, so the parts of a longer one stream through one task.
+
+    The rows without a `conv_id` are one conversation. Empty, very long and repeated turns all count
+    as they stand. Other columns are ignored, and no rows give no rows.
     """
 
     def digest_whole(records: Iterable[dict]) -> Iterator[dict]:
@@ -175,7 +197,8 @@ def read_back(formatted: DataFrame) -> DataFrame:
         for (conv_id, n_turns), parts in groupby(records, itemgetter("conv_id", "n_turns")):
             yield from [{"conv_id": conv_id, **_digests(parts)}] if n_turns is None else parts
 
-    begun = _map_records(formatted.drop("turns"), digest_whole, f"{_UNDIGESTED}, {_DIGESTS}")
+    needed = ["conv_id", "part", "is_whole", "text", "rewritten_at", "loss_spans"]
+    begun = _map_records(formatted.select(needed), digest_whole, f"{_UNDIGESTED}, {_DIGESTS}")
     in_order = begun.repartition("conv_id").sortWithinPartitions("conv_id", "part")
     return _map_records(in_order, digest_rest, _DIGESTS)
 

@@ -1,13 +1,17 @@
 """All turns and templates here are made up for the tests."""
 
 from hashlib import sha256
+from itertools import groupby
+from operator import itemgetter
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 
-from lapledger.llm import chat
+from lapledger.llm import chat, queries, sql
 from lapledger.llm.chat import Turn
-from tests.compare import rows_of
+from tests.compare import as_tuples, assert_same_table, rows_of
 from tests.llm import samples
 
 CONVERSATIONS = "conv_id bigint, turn bigint, role string, text string"
@@ -88,5 +92,41 @@ def test_a_long_conversation_goes_on_in_parts_and_loses_nothing(spark, as_if_hug
     assert audit.loss_sha256 == digest("".join(turn.text for turn in turns[1::2]))
 
 
+def numbering(turns):
+    return "<s>" + "".join(f"[{at} {role}]{text}" for at, (role, text) in enumerate(turns))
+
+
+def last_280(turns):
+    return "".join(f"{role}: {text}\n" for role, text in turns[-280:])
+
+
+@pytest.mark.parametrize("template, rewritten_at", [(numbering, None), (last_280, 280)])
+def test_any_other_template_sees_every_true_prefix(spark, template, rewritten_at):
+    turns = [Turn(("user", "assistant")[at % 2], f"turn {at}") for at in range(300)]
+    table = spark.createDataFrame([(1, at, *turn) for at, turn in enumerate(turns)], CONVERSATIONS)
+    (row,) = chat.format_chats(table, template).collect()
+    assert (row.text, row.rewritten_at, row.turns) == chat.render(template, turns)
+    assert (row.text, row.rewritten_at, row.is_whole) == (template(turns), rewritten_at, True)
+
+
+def test_a_false_declaration_of_independence_is_an_error(spark):
+    table = spark.createDataFrame([(1, at, *turn) for at, turn in enumerate(TURNS)], CONVERSATIONS)
+    with pytest.raises(PythonException, match="declared independent"):
+        chat.format_chats(table, chat.IndependentTurns(numbering)).collect()
+
+
+def test_the_query_matches_brute_force_and_its_sql(spark, data_root):
+    data_dir, expected = f"{data_root}/sf0.01", []
+    rows = sorted(samples.read_rows(data_dir, "conversations"), key=itemgetter("conv_id", "turn"))
+    for conv_id, own in groupby(rows, itemgetter("conv_id")):
+        turns = [(row["role"], row["text"] or "") for row in own]
+        transcript = "".join(f"{role}\n{text}\n" for role, text in turns)
+        learnt = "".join(text for role, text in turns if role == "assistant")
+        expected.append((conv_id, len(turns), digest(transcript), len(learnt), digest(learnt)))
+    result = queries.chat_digests(spark, data_dir).toArrow()
+    assert sorted(row[:5] for row in as_tuples(result)) == expected
+    assert_same_table(result, samples.run_sql(data_dir, sql.CHAT_DIGESTS))
+
+
 def test_no_conversations_give_no_rows(spark):
     assert chat.read_back(chat.format_chats(spark.createDataFrame([], CONVERSATIONS))).count() == 0
