@@ -4,28 +4,32 @@ A sequence is limited in three ways at once: its tokens, its segments, and the t
 loss. The dot-product heuristic of Panigrahy et al., "Heuristics for vector bin packing" (2011),
 fills one sequence at a time with the piece whose demands best match the room that is left.
 
-The texts are shuffled once, as training needs anyway. Each task then tokenizes, cuts and packs them
-in pools of bounded size, so the far bulkier token ids never cross the network.
+The texts are shuffled once, as training needs anyway, into shards that their content decides. Each
+shard is tokenized, cut and packed in pools of bounded size, so the far bulkier token ids never
+cross the network. Sequence ids come from the shard, so it does not matter which task packs it.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from itertools import islice, pairwise
+from itertools import groupby, islice, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.llm.text import or_empty
 from lapledger.llm.vocabularies import BYTE_LEVEL_BPE, TextEncoder, vocabulary_path
-from lapledger.runtime import shuffle_partitions
+from lapledger.operators.joins import look_up
+from lapledger.runtime import shuffle_partitions, stage_counted
 
 END_ID = 1
 POOL_PIECES = 4096
 _BATCH_PIECES = 512
+# The copies of a row share a shard unless they would fill more than this part of it.
+_CROWD_SHARE = 1 / 16
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 _PLACED = (
     "start bigint, length bigint, example_tokens bigint, loss_tokens bigint, "
@@ -69,7 +73,7 @@ def pack(
     `loss_mask` as one byte per token. A null or empty text is `end_id` alone. A repeated row is
     packed once for each time that it occurs, and a null id is carried along like any other. Other
     columns are ignored, and no rows give no pieces. Ties between pieces go by a hash of their rows,
-    so the same files and settings give the same packing.
+    so the same rows give the same packing, however they are partitioned before or afterwards.
     """
     if min(limits) < 1:
         raise ValueError("every limit must be at least 1")
@@ -79,26 +83,30 @@ def pack(
         or_empty("text").alias("text"),
         spans.cast(_SPANS).alias("spans"),
     )
-    pools = math.ceil(rows.count() / pool_pieces)
-    tasks = max(1, min(pools, shuffle_partitions(rows.sparkSession)))
-
-    def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = _pieces(batches, encoder.load(), limits, end_id)
-        # Tasks take turns at the sequence ids, so they need not know of each other.
-        next_id = TaskContext.get().partitionId()
-        while pool := list(islice(pieces, pool_pieces)):
-            demands = np.array([(len(each.ids), 1, each.bears_loss.sum()) for each in pool])
-            sequences, offsets = place(demands, limits)
-            ids = next_id + tasks * sequences
-            next_id = ids.max() + tasks
-            for first in range(0, len(pool), _BATCH_PIECES):
-                part = slice(first, first + _BATCH_PIECES)
-                yield _as_batch(pool[part], demands[part], ids[part], offsets[part])
-
-    # Dealing rows out in turn parts even identical ones. Sorting makes a repeated task pack alike.
-    shuffled = rows.repartition(tasks).sortWithinPartitions(F.xxhash64(*rows.columns))
+    shards = max(1, math.ceil(rows.count() / pool_pieces))
+
+    def pack_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = encoder.load()
+        records = (record for batch in batches for record in zip(*batch.columns))
+        for shard, own in groupby(records, itemgetter(-1)):
+            pieces = _pieces(own, encode, limits, end_id)
+            # Shards take turns at the sequence ids, so they need not know of each other.
+            next_id = shard.as_py()
+            while pool := list(islice(pieces, pool_pieces)):
+                demands = np.array([(len(each.ids), 1, each.bears_loss.sum()) for each in pool])
+                sequences, offsets = place(demands, limits)
+                ids = next_id + shards * sequences
+                next_id = ids.max() + shards
+                for first in range(0, len(pool), _BATCH_PIECES):
+                    part = slice(first, first + _BATCH_PIECES)
+                    yield _as_batch(pool[part], demands[part], ids[part], offsets[part])
+
+    dealt = _in_shards(rows, shards, crowd=math.ceil(_CROWD_SHARE * pool_pieces))
+    tasks = min(shards, shuffle_partitions(rows.sparkSession))
+    by_shard = dealt.repartitionById(tasks, (F.col("shard") % tasks).cast("int"))
+    shuffled = by_shard.sortWithinPartitions("shard", F.xxhash64(*rows.columns))
     schema = f"example {rows.schema['example'].dataType.simpleString()}, {_PLACED}"
-    return shuffled.mapInArrow(pack_task, schema).withColumnRenamed("example", id_column)
+    return shuffled.mapInArrow(pack_shards, schema).withColumnRenamed("example", id_column)
 
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -139,7 +147,11 @@ def place(demands: np.ndarray, limits: Limits) -> tuple[np.ndarray, np.ndarray]:
 
 
 def assemble(pieces: DataFrame, length: int = Limits().tokens, pad_id: int = 0) -> DataFrame:
-    """One row per sequence: `segment_lengths`, and `token_ids` and any `loss_mask`, padded."""
+    """One row per sequence: `segment_lengths`, and `token_ids` and any `loss_mask`, padded.
+
+    It takes the pieces of one `pack`, in which every place is filled once and nothing but an
+    example's id can be null. Other columns are ignored, and no pieces give no rows.
+    """
     paddings = {"token_ids": pad_id.to_bytes(4, "little"), "loss_mask": b"\0"}
     paddings = {name: padding for name, padding in paddings.items() if name in pieces.columns}
     segment = F.struct("offset", "length", *paddings)
@@ -156,15 +168,37 @@ def assemble(pieces: DataFrame, length: int = Limits().tokens, pad_id: int = 0)
     return sequences.select("sequence_id", F.col("all.length").alias("segment_lengths"), *padded)
 
 
+def _in_shards(rows: DataFrame, shards: int, crowd: int) -> DataFrame:
+    """Add how many `copies` of each row go to which `shard`.
+
+    A hash cannot part equal rows. So those of an id with more than `crowd` rows are merged, on the
+    map side first, and their copies are then dealt out to the shards in turn.
+    """
+    lot, key = F.pmod(F.xxhash64(*rows.columns), F.lit(shards)), F.xxhash64("example").alias("key")
+    single = [*rows.columns, F.lit(1).cast("long").alias("copies"), lot.alias("shard")]
+    crowded, count = stage_counted(rows.groupBy(key).count().where(F.col("count") > crowd))
+    if not count:
+        return rows.select(single)
+
+    marked = look_up(rows.select("*", key), crowded, ["key"], "left")
+    merged = marked.where(F.isnotnull("count")).groupBy(rows.columns).count()
+    turns = F.sequence(F.lit(0), F.least("count", F.lit(shards)) - 1)
+    copies = F.expr(f"(count - turn - 1) div {shards} + 1")
+    dealt = merged.withColumn("turn", F.explode(turns)).select(
+        *rows.columns, copies, (lot + F.col("turn")) % shards
+    )
+    return marked.where(F.isnull("count")).select(single).union(dealt)
+
+
 def _pieces(
-    batches: Iterable[pa.RecordBatch],
+    records: Iterable[tuple[pa.Scalar, ...]],
     encode: Callable[[str], np.ndarray],
     limits: Limits,
     end_id: int,
 ) -> Iterator[_Piece]:
-    for batch in batches:
-        for example, text, spans in zip(*batch.columns):
-            ids, bears_loss = _tokenize(text.as_py(), spans.as_py(), encode, end_id)
+    for example, text, spans, copies, _ in records:
+        ids, bears_loss = _tokenize(text.as_py(), spans.as_py(), encode, end_id)
+        for _ in range(copies.as_py()):
             start = 0
             while start < len(ids):
                 spent = np.cumsum(bears_loss[start : start + limits.tokens])

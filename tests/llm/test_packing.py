@@ -1,6 +1,6 @@
 import math
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -98,6 +98,20 @@ def test_every_token_of_odd_rows_is_in_exactly_one_piece(spark, tokenizer, encod
     assert rows_of(pack(docs, encoder, limits, pool_pieces=16)) == rows_of(packed)
 
 
+def test_no_operation_before_or_after_changes_the_sequences(spark, encoder):
+    rows = [(at, samples.prose(at, words=5 + at % 30)) for at in range(200)] + [(7, "copy")] * 120
+    docs, limits = samples.documents(spark, rows), Limits(tokens=128)
+    packed = pack(docs, encoder, limits, pool_pieces=32)
+    pieces = rows_of(packed)
+    sequences_within(limits, packed.coalesce(1).collect())
+    assert rows_of(packed.coalesce(1)) == pieces
+    assert rows_of(packed.union(packed)) == sorted(pieces * 2)
+    assert rows_of(pack(docs.repartition(3), encoder, limits, pool_pieces=32)) == pieces
+
+    copies = [piece for piece in packed.collect() if piece.example_tokens == 2]
+    assert Counter(piece.sequence_id % 10 for piece in copies) == dict.fromkeys(range(10), 12)
+
+
 def test_conversations_are_packed_under_all_three_limits(spark, data_root, tokenizer, encoder):
     chats = format_chats(read_table(spark, f"{data_root}/sf0.01", "conversations"))
     limits = Limits(tokens=2048, segments=3, loss_tokens=1000)
