@@ -4,15 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.llm import toxicity
+from lapledger.llm.chat import format_chats, read_back
 from lapledger.llm.co_training import co_train
+from lapledger.llm.collocations import collocations
 from lapledger.llm.embedding_dedup import embedding_groups
 from lapledger.llm.line_dedup import drop_shared_lines
+from lapledger.llm.manifest import Manifest
 from lapledger.llm.mixing import mix, with_sampling_keys
 from lapledger.llm.packing import pack_documents
 from lapledger.llm.quality_rules import BASE_RULES, assess
 from lapledger.llm.quality_views import document_views
 from lapledger.llm.sampling import is_held_out
 from lapledger.llm.simhash import near_duplicate_groups
+from lapledger.llm.substring_dedup import remove_repeats
 from lapledger.llm.tables import read_table
 from lapledger.llm.token_counts import token_count
 from lapledger.llm.vocabularies import SENTENCE_PIECES, piece_scores, vocabulary_path
@@ -31,6 +35,11 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_groups(read_table(spark, data_dir, "embeddings"))
 
 
+def chat_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each formatted conversation's turns and of the text that bears its loss."""
+    return read_back(format_chats(read_table(spark, data_dir, "conversations")))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being good, co-trained on all labels but the held-out ones.
 
@@ -91,3 +100,21 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return assessed.select("doc_id", "verdict.*").select(
         "doc_id", *counts, base_failed.alias("base_failed"), "kept", "broken_rules"
     )
+
+
+def top_collocations(spark: SparkSession, data_dir: str, count: int = 2_000) -> DataFrame:
+    """Each language's strongest phrases of two or three words, with their counts and scores."""
+    return collocations(read_table(spark, data_dir, "documents")).where(F.col("rank") <= count)
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Merkle root of all documents, and each document's proof that it is part of them."""
+    return Manifest.build(read_table(spark, data_dir, "documents")).proofs()
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes each document shares with earlier ones, with a digest of what stays."""
+    cut = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    spans = F.size("removed_spans").cast("long").alias("n_spans")
+    digest = F.sha2("kept_bytes", 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_bytes", "n_removed", spans, digest)

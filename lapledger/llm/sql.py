@@ -4,6 +4,24 @@ from lapledger.llm.quality_rules import STOP_WORDS
 
 _STOP_WORDS = ", ".join(f"'{word}'" for word in sorted(STOP_WORDS))
 
+CHAT_DIGESTS = r"""
+WITH turns AS (
+    SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text
+    FROM conversations),
+sized AS (
+    SELECT *, if(role = 'assistant', text, '') AS learnt,
+           length(replace(replace(replace(role || ': ' || text, '\', '\\'), '##', '\#\#'),
+                          '</turn>', '<\/turn>')) + length('### </turn>') + 1 AS chars
+    FROM turns)
+SELECT conv_id, count(*) AS n_turns,
+       sha256(string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn, role, text))
+           AS turns_sha256,
+       sum(length(learnt))::BIGINT AS loss_chars,
+       sha256(string_agg(learnt, '' ORDER BY turn, role, text)) AS loss_sha256,
+       sum(chars)::BIGINT AS formatted_chars, false AS rewrites_history
+FROM sized GROUP BY conv_id
+"""
+
 LINE_DUPLICATES = r"""
 WITH split AS (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents),
 lines AS (SELECT doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS place FROM split),
@@ -59,3 +77,34 @@ counts AS (
     FROM split LEFT JOIN covered USING (doc_id) LEFT JOIN totals USING (doc_id))
 SELECT * EXCLUDE (broken_rules), len(broken_rules) = 0 AS kept, broken_rules FROM counts
 """
+
+TOP_COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+              translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+              '[.,;:!?\x0A-\x0D]')) AS piece
+          FROM documents)),
+counts AS (
+    SELECT lang, words, count(*) AS f
+    FROM (SELECT lang, unnest([words[i:i + size - 1] FOR i IN range(1, len(words) - size + 2)])
+                           AS words
+          FROM pieces, (VALUES (1), (2), (3)) AS sizes(size))
+    GROUP BY ALL),
+candidates AS (FROM counts WHERE len(words) > 1 AND f >= 10),
+scored AS (
+    SELECT c.lang, c.words, array_to_string(c.words, ' ') AS phrase, c.f AS a, l.f AS l, r.f AS r,
+           (1000000::HUGEINT * c.f * c.f // (l.f::HUGEINT * r.f))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS cut FROM candidates) c
+    JOIN counts l ON l.lang = c.lang AND l.words = c.words[:cut]
+    JOIN counts r ON r.lang = c.lang AND r.words = c.words[cut + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, cut) = 1),
+around AS (
+    SELECT lang, unnest([words[:2], words[2:]]) AS part, f FROM candidates WHERE len(words) = 3),
+totals AS (SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE len(words) = 1 GROUP BY lang)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored JOIN totals USING (lang)
+WHERE NOT EXISTS (FROM around WHERE around.lang = scored.lang AND part = words AND 2 * f >= a)
+QUALIFY rank <= 2000
+"""
