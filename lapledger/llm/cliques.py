@@ -12,26 +12,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.llm.vectors import UnitVectors
-from lapledger.operators.graphs import connected_components
 from lapledger.operators.joins import look_up
 from lapledger.runtime import stage
 
+CLIQUES = "node bigint, clique bigint, clique_rows bigint, partners bigint"
+
 _ROUNDING = 1e-9
 
 
-def find_cliques(nodes: DataFrame, links: DataFrame, threshold: float) -> DataFrame:
-    """Each `node` that is close to the mean direction of the group that some `links` put it in.
+def find_cliques(nodes: DataFrame, threshold: float) -> DataFrame:
+    """Each `node` that is close to the mean direction of its `component`.
 
-    The members of a `clique` all link with each other. It is named after the smallest of them, and
-    `clique_rows` counts them.
+    The members of a `clique` all link with each other. It is named after the smallest of them,
+    `clique_rows` counts them, and a node's `partners` are the `copies` of all the others.
     """
 
     @F.arrow_udf("array<double>")
     def unit(vectors: pa.Array) -> pa.Array:
         return UnitVectors(vectors).as_lists()
 
-    grouped = nodes.join(connected_components(links), "node")
-    units = stage(grouped.select("node", "component", unit("embedding").alias("unit")))
+    units = stage(nodes.select("node", "copies", "component", unit("embedding").alias("unit")))
     sums = units.select("component", F.posexplode("unit")).groupBy("component", "pos").sum("col")
     centres = (
         sums.toDF("component", "pos", "total")
@@ -46,8 +46,11 @@ def find_cliques(nodes: DataFrame, links: DataFrame, threshold: float) -> DataFr
     half_angle = math.sqrt((1 + threshold) / 2) + _ROUNDING
     inside = look_up(units, centres, ["component"]).where(dot > half_angle * F.col("length"))
 
-    members = stage(inside.select("node", "component"))
+    members = stage(inside.select("node", "copies", "component"))
     cliques = members.groupBy("component").agg(
-        F.min("node").alias("clique"), F.count("*").alias("clique_rows")
+        F.min("node").alias("clique"),
+        F.count("*").alias("clique_rows"),
+        F.sum("copies").alias("total"),
     )
-    return stage(look_up(members, cliques, ["component"]).drop("component"))
+    sized = look_up(members, cliques, ["component"])
+    return stage(sized.selectExpr("node", "clique", "clique_rows", "total - copies AS partners"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.llm.groups import least_reachable
-from lapledger.llm.neighbour_descent import Links, NeighbourDescent, both_ways
+from lapledger.llm.neighbour_descent import NeighbourDescent
 from lapledger.llm.text import wide_hash
 from lapledger.operators.joins import Lookup, look_up
 from lapledger.runtime import stage
@@ -17,46 +17,39 @@ def embedding_groups(
 
     Two vectors link if they have the same `label` and dimension and their cosine reaches the
     search's threshold. `component_id` is the smallest id that links reach, and only that vector is
-    kept. `audited_recall` is the search's estimate of the share of true links that it found. Exact
-    copies are merged before the search and tight groups of near copies during it, so their links
-    are counted but never listed.
+    kept. `audited_recall` is the share of their true links that the search found for as many
+    `audited_probes`; it is null if no probe has a link. The links of exact copies and of dense
+    groups are counted but never listed. `vectors` is read a few times, so stage it if it is costly.
 
     A vector links with nothing if its id or label is null, or if it is null, empty, zero or has a
     null or non-finite component. Rows that share an id are one vector: the greatest of them by
     label and components. Other columns are ignored, and no rows give no rows.
     """
-    content = F.max(F.struct("label", "embedding")).alias("content")
-    rows = stage(
-        vectors.groupBy("vec_id")
-        .agg(content)
-        .select(F.col("vec_id").cast("long"), "content.*")
-        .withColumn("digest", F.when(_can_link(), wide_hash("label", "embedding")))
-    )
+    digest = F.when(_can_link(), wide_hash("label", "embedding"))
+    rows = _one_row_per_id(vectors).withColumn("digest", digest)
     nodes = _distinct_vectors(rows.where(F.isnotnull("digest")))
     links = search.find_links(nodes)
 
-    ties = links.listed.select("one", "other").union(links.cliques.select("node", "clique"))
-    groups = least_reachable(nodes.select("node", "digest", "copies"), ties, "node", "node")
+    groups = least_reachable(nodes.select("node", "digest", "copies"), links.ties, "node", "node")
     component = F.coalesce("least", "vec_id")
-    results = groups.join(_partners(nodes, links), "node", "left")
+    results = groups.join(links.counts, "node", "left")
     return look_up(rows.select("vec_id", "digest"), results, ["digest"], "left").select(
         "vec_id",
         (F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("partners")).alias("n_links"),
         component.alias("component_id"),
         component.eqNullSafe(F.col("vec_id")).alias("kept"),
-        F.lit(links.recall).alias("audited_recall"),
+        F.lit(links.recall).cast("double").alias("audited_recall"),
+        F.lit(links.linked_probes).alias("audited_probes"),
     )
 
 
-def _partners(nodes: DataFrame, links: Links) -> DataFrame:
-    """How many vectors each node links with, apart from its own exact copies."""
-    repeated = nodes.where("copies > 1").selectExpr("node AS neighbour", "copies")
-    listed = look_up(both_ways(links.listed), repeated, ["neighbour"], "left")
-    members = links.cliques.join(nodes.select("node", "copies"), "node")
-    totals = members.groupBy("clique").agg(F.sum("copies").alias("total"))
-    within = look_up(members, totals, ["clique"]).selectExpr("node", "total - copies")
-    both = listed.selectExpr("node", "coalesce(copies, 1) AS partners").union(within)
-    return both.groupBy("node").agg(F.sum("partners").alias("partners"))
+def _one_row_per_id(vectors: DataFrame) -> DataFrame:
+    """The vectors are shuffled for this only if the ids show that there is a need."""
+    rows = vectors.select(F.col("vec_id").cast("long"), "label", "embedding")
+    if rows.groupBy("vec_id").count().where("count > 1").isEmpty():
+        return rows
+    content = F.max(F.struct("label", "embedding")).alias("content")
+    return stage(rows.groupBy("vec_id").agg(content).select("vec_id", "content.*"))
 
 
 def _can_link() -> Column:

@@ -4,15 +4,15 @@ After Dong, Charikar and Li, "Efficient k-nearest neighbor graph construction fo
 measures" (2011). Every node keeps a list of its nearest neighbours so far. In each pass, the
 neighbours of a node, and the nodes that list it, are compared with each other and improve their
 lists. The first lists come from the leaves of random projection trees, and a few fresh trees in
-every pass keep the search from settling too early.
+every pass keep the search from settling too early. Nodes travel to these meetings as sketches.
 
-A list that holds nothing but links is saturated, and may be hiding more. It is then enlarged to all
-of the node's links, however many, and the node goes on to meet the others that list a few of them.
-Where saturated nodes form a clique of near copies, their lists are enlarged by the whole clique at
-once, without its pairs ever being compared or listed.
+A list that holds nothing but links is saturated, and may be hiding more, so it is enlarged by every
+further link. A node that outgrows even the longest list is dense. From then on it only keeps ties
+to the nodes that it links with, and the links within each group of tied nodes are counted exactly
+without being listed (see `dense_groups`).
 
-Nodes travel to their meetings as sketches, and a pair too close to call is checked on its vectors.
-After each pass, the links of some probe nodes are audited against a full scan.
+Once the lists have settled, the links of some probe nodes are audited against a full scan, and the
+search goes on if too many are missing.
 """
 
 import logging
@@ -25,211 +25,192 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapledger.llm.cliques import find_cliques
-from lapledger.llm.recall import RecallAudit
+from lapledger.llm.cliques import CLIQUES
+from lapledger.llm.dense_groups import TALLIES, DenseLinks, count_within
+from lapledger.llm.recall import Probing, RecallAudit
 from lapledger.llm.sketches import Sketches
 from lapledger.llm.tiles import deal_into_tiles, map_tiles
-from lapledger.llm.vectors import CODE_BITS, local_join, projection_codes
+from lapledger.llm.vectors import CODE_BITS, OFFERS, local_join, projection_codes
+from lapledger.operators.graphs import connected_components
 from lapledger.operators.joins import Lookup, look_up
-from lapledger.operators.keyed import stack
-from lapledger.runtime import run_together, stage, stage_counted
+from lapledger.operators.keyed import stack, stack_labelled
+from lapledger.runtime import measured, run_together, stage, stage_counted
 from lapledger.sources.tables import no_rows
 
 logger = logging.getLogger(__name__)
 
 # Nodes meet in groups named by an `anchor` and a `cell`. The cells of leaves are positive.
-_NEIGHBOURHOOD, _CLIQUE = 0, -1
+_NEIGHBOURHOOD = 0
 # A neighbour within this many times the threshold's angle is nearly a link.
 _NEAR_MISS = 1.25
-_LISTS = "node bigint, neighbour bigint, cosine float, is_new boolean"
 
 
 class Links(NamedTuple):
-    """All pairs within `cliques`, and the `listed` links from `one` node to a larger `other`."""
+    """What a search has found.
 
+    `counts` has the `links` of each linked `node`, and as `partners` their sum of copies. `ties`
+    are enough links to connect all that is connected. Only the `listed` links have ever been rows,
+    and those within `cliques` were not even compared. `recall` is None without `linked_probes`.
+    """
+
+    counts: DataFrame
+    ties: DataFrame
     listed: DataFrame
     cliques: DataFrame
-    recall: float
+    recall: float | None
+    linked_probes: int
 
 
 @dataclass(frozen=True)
 class NeighbourDescent:
     """The search for links with a cosine of at least `threshold`.
 
-    It ends once the audit shows `target_recall` and a pass adds no more than `settled` links per
-    node. After `max_passes` it accepts `min_recall`, and fails below that.
+    A list holds `list_size` neighbours within `horizon` times the threshold's angle, and grows to
+    `longest_list` with links. The search ends once a pass adds no more than a `settled` share to
+    the links found, and the audit shows `target_recall`. After `max_passes` it accepts
+    `min_recall`, and fails below that.
     """
 
     threshold: float = 0.93
     list_size: int = 8
-    visits: int = 3
-    first_trees: int = 6
-    trees_per_pass: int = 3
-    leaf_rows: int = 64
-    tile_rows: int = 256
-    probes: int = 2_000
+    longest_list: int = 24
+    horizon: float = 2.5
+    first_trees: int = 4
+    trees_per_pass: int = 2
+    leaf_rows: int = 512
+    tile_rows: int = 2_048
+    probing: Probing = Probing()
     target_recall: float = 0.99
     min_recall: float = 0.9
-    settled: float = 0.001
-    max_passes: int = 20
+    settled: float = 0.01
+    max_passes: int = 30
 
     def find_links(self, nodes: DataFrame) -> Links:
         """The links among staged `nodes`, and their audited recall.
 
-        Each `node` is a number with a usable `embedding`. It links only within its `block`, whose
-        `block_rows` nodes all have the same dimension.
+        Each `node` is a number with a usable `embedding`, and stands for some `copies`. It links
+        only within its `block`, whose `block_rows` nodes all have the same dimension.
         """
-        spark = nodes.sparkSession
-        audit, node_count = RecallAudit(nodes, self.threshold, self.probes), nodes.count()
-        sketches, trees = Sketches(nodes, self.threshold), range(self.first_trees)
-
-        def collect_links(edges: DataFrame, *known: DataFrame) -> tuple[DataFrame, int]:
-            return stage_counted(stack([sketches.links_among(edges), *known]).distinct())
-
-        first_leaves = self._leaves(nodes, trees, audit.centres)
-        lists, cliques = self._first_lists(nodes, sketches.table, first_leaves)
-        links, link_count = collect_links(lists)
-
-        for number in range(1, self.max_passes + 1):
-            trees = range(trees.stop, trees.stop + self.trees_per_pass)
-            groups = [
-                _neighbourhoods(lists),
-                self._visits_of_saturated(lists, links, seed=number),
-                self._visits_to_cliques(lists, links, cliques),
-                self._leaves(nodes, trees, audit.centres),
-            ]
-            offers = self._compare(stack(groups), sketches.table, lists, cliques, sketches.may_link)
-            known = link_count
-            lists, (links, link_count) = run_together(
-                spark,
-                partial(stage, self._improved(lists, offers)),
-                partial(collect_links, offers, links),
+        audit, sketches = run_together(
+            nodes.sparkSession,
+            lambda: RecallAudit(nodes, nodes.count(), self.threshold, self.probing),
+            partial(Sketches, nodes, self.threshold),
+        )
+        graph = no_rows(nodes.sparkSession, f"{OFFERS}, is_new boolean, floor float, rank int")
+        is_listed_link = ~F.col("is_dense") & (F.col("cosine") >= sketches.may_link)
+        trees = range(self.first_trees)
+
+        for number in range(self.max_passes + 1):
+            groups = [self._leaves(nodes, trees, audit.centres)]
+            groups += [_neighbourhoods(graph)] if number else []
+            offers = self._compare(stage(stack(groups)), sketches, graph)
+            graph, figures = measured(
+                stage,
+                self._improved(graph, offers, sketches.may_link),
+                found=F.count_if(is_listed_link),
+                new=F.count_if(is_listed_link & F.col("is_new")),
             )
-            recall = audit.recall(_tallies(links, cliques))
-            logger.info("pass %d: %d listed links, audited recall %.4f", number, link_count, recall)
-            if link_count - known <= self.settled * node_count and recall >= self.target_recall:
-                break
-        if recall < self.min_recall:
-            raise RuntimeError(f"recall is only {recall:.3f}; allow more passes or longer lists")
-        return Links(links, cliques, recall)
-
-    def _first_lists(
-        self, nodes: DataFrame, sketches: DataFrame, leaves: DataFrame
-    ) -> tuple[DataFrame, DataFrame]:
-        """Lists from the `leaves` alone, and the cliques that they reveal, which need no lists."""
-        no_lists = no_rows(nodes.sparkSession, _LISTS)
-        no_cliques = no_rows(nodes.sparkSession, "node bigint, clique bigint")
-        offers = self._compare(leaves, sketches, no_lists, no_cliques, list_all_from=math.inf)
-        lists = stage(self._improved(no_lists, offers))
-        crowded = lists.join(self._saturated(lists), "node").select("node", "neighbour")
-        cliques = find_cliques(nodes, crowded, self.threshold)
-        return stage(lists.join(cliques, "node", "left_anti")), cliques
+            logger.info("pass %d: %d listed link ends, %d new", number, *figures.values())
+            trees = range(trees.stop, trees.stop + self.trees_per_pass)
+            has_settled = number and figures["new"] <= self.settled * max(figures["found"], 1)
+            if has_settled or number == self.max_passes:
+                links = self._exact_links(nodes, graph, sketches, audit)
+                logger.info("recall %s on %d probes with links", links.recall, links.linked_probes)
+                if links.recall is None or links.recall >= self.target_recall:
+                    return links
+        if links.recall < self.min_recall:
+            raise RuntimeError(f"recall is only {links.recall:.3f}; allow more passes or trees")
+        return links
 
     def _leaves(self, nodes: DataFrame, trees: range, centres: dict[int, np.ndarray]) -> DataFrame:
-        """Each node's leaf in each tree. A larger block gets deeper trees."""
+        """Each node's leaf in each tree. Trees grow with their block; a small one is one leaf."""
         codes = F.arrow_udf(lambda batch: projection_codes(batch, trees, centres), "array<bigint>")
         depth = F.floor(F.log2(F.ceil(F.col("block_rows") / self.leaf_rows)))
         leaves = F.pow(2, depth).cast("long")
         coded = nodes.select("*", F.posexplode(codes("embedding")).alias("tree", "code"))
         cell = (F.col("tree") + 1) * 2**CODE_BITS + F.col("code") % leaves
-        return coded.select(
+        return coded.where((depth > 0) | (F.col("tree") + trees.start == 0)).select(
             F.col("block").alias("anchor"), cell.alias("cell"), "node", F.lit(True).alias("is_new")
         )
 
-    def _visits_of_saturated(self, lists: DataFrame, links: DataFrame, seed: int) -> DataFrame:
-        """Each saturated node as a member of the neighbourhoods of a few of its links.
-
-        All nodes draw by the same lots, so similar ones gather at the same few anchors, and a
-        vector is shuffled `visits` times however long its list has grown.
-        """
-        drawn = [
-            F.min_by("neighbour", F.xxhash64(F.lit(seed), F.lit(draw), "neighbour"))
-            for draw in range(self.visits)
-        ]
-        anchors = both_ways(links).groupBy("node").agg(F.array(*drawn).alias("anchors"))
-        visits = anchors.join(self._saturated(lists), "node")
-        return _in_cell(visits.select(F.explode("anchors").alias("anchor"), "node"), _NEIGHBOURHOOD)
-
-    def _visits_to_cliques(
-        self, lists: DataFrame, links: DataFrame, cliques: DataFrame
-    ) -> DataFrame:
-        """A node that links with a member of a clique, or nearly does, meets all of its members."""
-        nearly = math.cos(_NEAR_MISS * math.acos(self.threshold))
-        contacts = stack([both_ways(links), lists.where(F.col("cosine") >= nearly)])
-        hosts = cliques.selectExpr("clique AS anchor", "node")
-        reached = look_up(contacts, hosts.withColumnRenamed("node", "neighbour"), ["neighbour"])
-        guests = reached.select("anchor", "node").distinct()
-        visited = look_up(hosts, guests.select("anchor").distinct(), ["anchor"])
-        return _in_cell(stack([guests, visited.withColumn("is_host", F.lit(True))]), _CLIQUE)
-
-    def _floors(self, lists: DataFrame) -> DataFrame:
-        """The cosine that a newcomer must beat to enter each full list."""
-        floor, size = F.min("cosine").alias("floor"), F.count("*").alias("size")
-        sized = lists.groupBy("node").agg(floor, size)
-        return sized.where(F.col("size") == self.list_size).drop("size")
-
-    def _saturated(self, lists: DataFrame) -> DataFrame:
-        return self._floors(lists).where(F.col("floor") >= self.threshold).select("node")
-
-    def _compare(
-        self,
-        members: DataFrame,
-        sketches: DataFrame,
-        lists: DataFrame,
-        cliques: DataFrame,
-        list_all_from: float,
-    ) -> DataFrame:
-        """Let the `members` of each group meet. Returns what may be a link or enter a list."""
+    def _compare(self, members: DataFrame, sketches: Sketches, graph: DataFrame) -> DataFrame:
+        """Let the `members` of each group meet. Returns what may enter a list, and ties."""
         group = ["anchor", "cell"]
-        flags = [F.max(flag).eqNullSafe(True).alias(flag) for flag in ("is_new", "is_host")]
-        members = stack([members, no_rows(members.sparkSession, "is_host boolean")])
-        members = stage(members.groupBy(*group, "node").agg(*flags))
         # A crowded leaf is only a source of first guesses, so its parts need not meet each other.
-        dealt = deal_into_tiles(
-            members, group, "node", self.tile_rows, F.col("cell") <= 0, F.col("is_host")
-        )
+        across = F.col("cell") == _NEIGHBOURHOOD
+        dealt = deal_into_tiles(members, group, "node", self.tile_rows, across)
 
-        floor = F.when(F.isnotnull("clique"), math.inf).otherwise(F.coalesce("floor", F.lit(-2.0)))
-        party = F.coalesce("clique", "node")
-        travellers = (
-            sketches.join(self._floors(lists), "node", "left")
-            .join(cliques, "node", "left")
-            .select("node", "sketch", floor.alias("floor"), party.alias("party"))
-        )
+        farthest = math.cos(min(self.horizon * math.acos(self.threshold), math.pi))
+        defaults = {"floor": min(farthest, sketches.may_link), "is_dense": False}
+        states = graph.where("rank = 1").select("node", *defaults)
+        travellers = sketches.table.join(states, "node", "left").fillna(defaults)
         loaded = Lookup(travellers, ["node"], asked=members).join(dealt)
-        compare = partial(local_join, threshold=list_all_from, list_size=self.list_size)
-        schema = "node bigint, neighbour bigint, cosine float, is_near boolean"
-        return stage(map_tiles(loaded, group, "node", compare, schema))
-
-    def _improved(self, lists: DataFrame, offers: DataFrame) -> DataFrame:
-        """Each node's best neighbours, old or offered. Those that were not listed yet are new."""
-        # Repeats of an offer share a rank, so tasks can cut their lists before the only shuffle.
-        best_first = Window.partitionBy("node").orderBy(F.desc("cosine"), "neighbour")
+        sizes = {"list_size": self.list_size, "longest_list": self.longest_list}
+        compare = partial(local_join, threshold=sketches.may_link, **sizes)
+        return map_tiles(loaded, group, "node", compare, OFFERS)
+
+    def _improved(self, graph: DataFrame, offers: DataFrame, may_link: float) -> DataFrame:
+        """Each node's best neighbours, all its links and ties, and the `floor` for newcomers."""
+        own, is_link = Window.partitionBy("node"), F.col("cosine") >= may_link
+        has_outgrown = F.count_if(is_link).over(own) >= self.longest_list
+        last = F.max(F.when(F.col("rank") == self.list_size, F.col("cosine"))).over(own)
         return (
-            lists.withColumn("is_new", F.lit(False))
-            .unionByName(offers.where("is_near").withColumnRenamed("is_near", "is_new"))
-            .withColumn("rank", F.dense_rank().over(best_first))
-            .where(F.col("rank") <= self.list_size)
-            .groupBy("node", "neighbour", "cosine")
-            .agg(F.min("is_new").alias("is_new"))
+            stack_labelled("is_new", {False: graph.drop("is_new"), True: offers})
+            .groupBy("node", "neighbour")
+            .agg(
+                *[F.max(name).alias(name) for name in ("cosine", "is_tie", "is_dense")],
+                F.min("is_new").alias("is_new"),
+            )
+            .withColumn("rank", F.row_number().over(own.orderBy(F.desc("cosine"), "neighbour")))
+            .withColumns({"is_dense": F.max("is_dense").over(own) | has_outgrown, "floor": last})
+            .where((F.col("rank") <= self.list_size) | is_link | F.col("is_tie"))
         )
 
+    def _exact_links(
+        self, nodes: DataFrame, graph: DataFrame, sketches: Sketches, audit: RecallAudit
+    ) -> Links:
+        """Count the links within dense groups, confirm the listed ones outside them, and audit."""
+        spark, edges = nodes.sparkSession, graph.where(F.col("cosine") >= sketches.may_link)
+        dense = DenseLinks(no_rows(spark, TALLIES), no_rows(spark, CLIQUES))
+        ties, count = stage_counted(self._dense_ties(graph, sketches.may_link))
+        if count:
+            groups = connected_components(ties)
+            members = stage(nodes.select("node", "copies", "embedding").join(groups, "node"))
+            dense = count_within(members, self.threshold, self.tile_rows)
+            for end in ("node", "neighbour"):
+                grouped = Lookup(groups.toDF(end, f"{end}_group"), [end], asked=graph)
+                edges = grouped.join(edges, "left")
+            edges = edges.where("(node_group = neighbour_group) IS NOT TRUE")
+
+        listed = stage(sketches.links_among(edges).distinct())
+        ends = listed.selectExpr("stack(2, one, other, other, one) AS (node, neighbour)")
+        repeated = nodes.where("copies > 1").selectExpr("node AS neighbour", "copies")
+        weighed = look_up(ends, repeated, ["neighbour"], "left").selectExpr(
+            "node", "1L AS links", "coalesce(copies, 1) AS partners"
+        )
+        totals = [F.sum(name).alias(name) for name in ("links", "partners")]
+        counts = stage(stack([weighed, dense.tallies]).groupBy("node").agg(*totals))
+        spanning = listed.union(dense.tallies.select("node", "root"))
+        recall = audit.recall(counts)
+        return Links(counts, spanning, listed, dense.cliques, recall, audit.linked_probes)
 
-def both_ways(links: DataFrame) -> DataFrame:
-    """Each link as a `node` and its `neighbour`, once from either end."""
-    return links.selectExpr("stack(2, one, other, other, one) AS (node, neighbour)")
-
-
-def _neighbourhoods(lists: DataFrame) -> DataFrame:
-    """Around each anchor, the nodes that it lists and the nodes that list it."""
-    ends = "stack(2, node, neighbour, neighbour, node) AS (anchor, node)"
-    return lists.selectExpr(ends, "is_new").withColumn("cell", F.lit(_NEIGHBOURHOOD))
-
+    def _dense_ties(self, graph: DataFrame, may_link: float) -> DataFrame:
+        """A node that links with a dense one, or nearly does, belongs to its group."""
+        nearly = min(may_link, math.cos(_NEAR_MISS * math.acos(self.threshold)))
+        dense = graph.where("is_dense AND rank = 1").selectExpr("node AS neighbour")
+        near = graph.where(~F.col("is_dense") & (F.col("cosine") >= nearly))
+        own = graph.where(F.col("is_tie") | F.col("is_dense") & (F.col("cosine") >= may_link))
+        return stack([own, look_up(near, dense, ["neighbour"])]).select("node", "neighbour")
 
-def _in_cell(members: DataFrame, cell: int) -> DataFrame:
-    return members.withColumns({"cell": F.lit(cell), "is_new": F.lit(True)})
 
+def _neighbourhoods(graph: DataFrame) -> DataFrame:
+    """Around each anchor, the nodes that it lists and the nodes that list it.
 
-def _tallies(links: DataFrame, cliques: DataFrame) -> DataFrame:
-    listed = both_ways(links).selectExpr("node", "1L AS links")
-    return listed.unionByName(cliques.selectExpr("node", "clique_rows - 1 AS links"))
+    A neighbourhood without two members, or without a new one, has nothing to compare and stays out.
+    """
+    ends = "stack(2, node, neighbour, neighbour, node) AS (anchor, node)"
+    lists = graph.where("NOT is_dense AND cosine IS NOT NULL").selectExpr(ends, "is_new")
+    members = stage(lists.groupBy("anchor", "node").agg(F.max("is_new").alias("is_new")))
+    is_live = (F.max("is_new") & (F.count("*") > 1)).alias("is_live")
+    live = members.groupBy("anchor").agg(is_live).where("is_live").select("anchor")
+    return look_up(members, live, ["anchor"]).withColumn("cell", F.lit(_NEIGHBOURHOOD))

@@ -1,62 +1,84 @@
-"""Auditing a neighbour search: a few probes are compared with every vector, in blocks."""
+"""Auditing a neighbour search: some probes are compared with every vector, in blocks."""
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapledger.llm.sampling import bounded_sample, uniform
+from lapledger.llm.sampling import uniform
 from lapledger.llm.vectors import UnitVectors
-from lapledger.runtime import stage
 
-_BLOCK_ROWS = 1024
+_STRIP_ROWS = 512
+
+
+@dataclass(frozen=True)
+class Probing:
+    """Probes are drawn at random until `enough` of them have a link, or `most` have been tried.
+
+    The `first` draw serves where duplicates are common. Each later scan takes `per_scan` more.
+    """
+
+    first: int = 2_000
+    per_scan: int = 8_000
+    enough: int = 100
+    most: int = 100_000
 
 
 class RecallAudit:
-    """The true number of links of at most `size` probes, from comparing them with every node.
+    """The true number of links of the probes among `count` nodes; `linked_probes` have any.
 
-    The probes' mean directions, `centres`, also tell the trees where to split.
+    The first probes' mean directions, `centres`, also tell the trees where to split.
     """
 
-    def __init__(self, nodes: DataFrame, threshold: float, size: int):
-        nodes = nodes.select("node", "block", "embedding")
-        self._probes = stage(bounded_sample(nodes, uniform("node"), size))
-        table = self._probes.toArrow().sort_by("node")
-        ids, blocks = table["node"].to_numpy(), table["block"].to_numpy()
-        probes = {
-            matrix.shape[1]: (rows, matrix)
-            for rows, matrix in UnitVectors(table["embedding"].combine_chunks()).by_dimension()
-        }
-        self.centres = {dimension: each[1].mean(axis=0) for dimension, each in probes.items()}
-
-        def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            counts = np.zeros(len(ids), np.int64)
-            for batch in batches:
-                node, block = batch["node"].to_numpy(), batch["block"].to_numpy()
-                for rows, matrix in UnitVectors(batch["embedding"]).by_dimension():
-                    asked, directions = probes.get(matrix.shape[1], (rows[:0], matrix[:0]))
-                    for start in range(0, len(rows), _BLOCK_ROWS):
-                        part = slice(start, start + _BLOCK_ROWS)
-                        linked = directions @ matrix[part].T >= threshold
-                        linked &= blocks[asked, None] == block[rows[part]]
-                        linked &= ids[asked, None] != node[rows[part]]
-                        counts[asked] += linked.sum(axis=1)
-            yield pa.record_batch({"node": ids[counts > 0], "links": counts[counts > 0]})
-
-        counted = nodes.mapInArrow(count_links, "node bigint, links bigint")
-        self._true_links = dict(counted.groupBy("node").sum("links").collect())
-
-    def recall(self, tallies: DataFrame) -> float:
-        """The share of its links that a probe has found, averaged over the probes that have any.
-
-        The `links` in `tallies` add up to those found for each `node`. Each probe counts the same,
-        so that a large group of copies cannot hide missed pairs.
+    def __init__(self, nodes: DataFrame, count: int, threshold: float, probing: Probing):
+        nodes, lot = nodes.select("node", "block", "embedding"), uniform("node")
+        self._true_links, self._share, self.centres = {}, 0.0, {}
+        drawn, size = 0, probing.first
+        while drawn < min(count, probing.most) and len(self._true_links) < probing.enough:
+            drawn += size
+            is_probe = (lot >= self._share) & (lot < drawn / count)
+            probes = nodes.where(is_probe).orderBy(lot).limit(2 * size).toArrow()
+            vectors = UnitVectors(probes["embedding"].combine_chunks())
+            for _, matrix in vectors.by_dimension():
+                self.centres.setdefault(matrix.shape[1], matrix.mean(axis=0))
+            self._true_links |= _scan(nodes, probes, vectors, threshold)
+            self._share, size = drawn / count, probing.per_scan
+        self.linked_probes = len(self._true_links)
+
+    def recall(self, counts: DataFrame) -> float | None:
+        """The share of its `links` that a probe `node` has found, averaged; None if none has any.
+
+        Each probe counts the same, so that a large group of copies cannot hide missed pairs.
         """
         if not self._true_links:
-            return 1.0
-        probed = tallies.join(F.broadcast(self._probes.select("node")), "node")
-        found = dict(probed.groupBy("node").sum("links").collect())
+            return None
+        found = dict(counts.where(uniform("node") < self._share).select("node", "links").collect())
         shares = [min(1, found.get(node, 0) / true) for node, true in self._true_links.items()]
         return float(np.mean(sorted(shares)))
+
+
+def _scan(
+    nodes: DataFrame, probes: pa.Table, vectors: UnitVectors, threshold: float
+) -> dict[int, int]:
+    """The links of each probe that has any, from comparing it with all nodes of its block."""
+    ids, blocks = probes["node"].to_numpy(), probes["block"].to_numpy()
+    by_block = {blocks[rows[0]]: (rows, matrix) for rows, matrix in vectors.grouped(blocks)}
+
+    def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(len(ids), np.int64)
+        for batch in batches:
+            batch = batch.filter(np.isin(batch["block"].to_numpy(), blocks))
+            node, block = batch["node"].to_numpy(), batch["block"].to_numpy()
+            for rows, matrix in UnitVectors(batch["embedding"]).grouped(block):
+                asked, directions = by_block[block[rows[0]]]
+                for start in range(0, len(rows), _STRIP_ROWS):
+                    strip = slice(start, start + _STRIP_ROWS)
+                    linked = directions @ matrix[strip].T >= threshold
+                    counts[asked] += (linked & (ids[asked, None] != node[rows[strip]])).sum(axis=1)
+        yield pa.record_batch({"node": ids[counts > 0], "links": counts[counts > 0]})
+
+    counted = nodes.mapInArrow(count_links, "node bigint, links bigint")
+    return dict(counted.groupBy("node").sum("links").collect())

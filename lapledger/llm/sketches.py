@@ -14,8 +14,8 @@ from lapledger.llm.vectors import UnitVectors
 from lapledger.operators.joins import Lookup, look_up
 from lapledger.runtime import measured, stage, stage_counted
 
-# The cosines of sketches are kept in single precision.
-_ROUNDING = 1e-6
+# The cosines of sketches are computed in single precision.
+_ROUNDING = 1e-4
 
 
 class Sketches:

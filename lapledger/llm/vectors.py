@@ -5,10 +5,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from lapledger.llm.batches import raw_bytes
+from lapledger.llm.batches import changes, raw_bytes
 from lapledger.llm.tiles import Tiles
 
 CODE_BITS = 32
+OFFERS = "node bigint, neighbour bigint, cosine float, is_tie boolean, is_dense boolean"
 
 
 class UnitVectors:
@@ -24,9 +25,17 @@ class UnitVectors:
 
     def by_dimension(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The row numbers and the matrix of the vectors of each dimension."""
-        for dimension in np.unique(self.dimensions):
-            rows = np.flatnonzero(self.dimensions == dimension)
-            yield rows, self._values[self._bounds[rows, None] + np.arange(dimension)]
+        return self.grouped(self.dimensions)
+
+    def grouped(self, keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The row numbers and the matrix for each key, whose vectors must share their dimension."""
+        order = np.argsort(keys, kind="stable")
+        for rows in np.split(order, np.flatnonzero(changes(keys[order])))[1:]:
+            yield rows, self._values[self._bounds[rows, None] + np.arange(self.dimensions[rows[0]])]
+
+    def matrix(self, rows: slice) -> np.ndarray:
+        values = self._values[self._bounds[rows.start] : self._bounds[rows.stop]]
+        return values.reshape(rows.stop - rows.start, -1)
 
     def as_lists(self) -> pa.Array:
         return pa.ListArray.from_arrays(self._bounds, self._values)
@@ -63,44 +72,74 @@ def projection_codes(vectors: pa.Array, trees: range, centres: dict[int, np.ndar
     return pa.ListArray.from_arrays(bounds, codes.ravel())
 
 
-def local_join(tiles: Tiles, threshold: float, list_size: int) -> pa.RecordBatch:
-    """Compare the members of each tile, unless they share a `party` or, both old, have met before.
+def local_join(tiles: Tiles, threshold: float, list_size: int, longest_list: int) -> pa.RecordBatch:
+    """Compare the sketches in each tile, unless both are old and so have met before.
 
-    A row comes back for each pair whose sketches reach `threshold`, and for each `neighbour` that
-    `is_near` a `node`: among its best in the tile, and better than the `floor` of its present list.
-    Sketches are whole numbers, so a pair gets exactly the same cosine wherever it meets.
+    A `node` is offered each `neighbour` that reaches `threshold`, and its `list_size` best if they
+    beat its `floor`. One that is dense, or has `longest_list` links here, gets no offers. Its links
+    come back only as ties, which have no cosine: one per node, to the root of a spanning tree.
     """
     content, bounds = raw_bytes(tiles.rows["sketch"])
-    steps = content.view(np.int8).astype(float)
-    lengths = np.sqrt(np.add.reduceat(steps**2, bounds[:-1]))
-    node, floor = tiles.rows["node"].to_numpy(), tiles.rows["floor"].to_numpy()
-    party = tiles.rows["party"].to_numpy()
-    is_old = ~tiles.rows["is_new"].to_numpy(zero_copy_only=False)
+    steps = content.view(np.int8).astype(np.float32)
+    steps /= np.repeat(np.sqrt(np.add.reduceat(steps**2, bounds[:-1])), np.diff(bounds))
+    node, floor = tiles.rows["node"].to_numpy(), tiles.rows["floor"].to_numpy().clip(max=threshold)
+    is_new, is_dense = (np.array(tiles.rows[name]) for name in ("is_new", "is_dense"))
+    roots = np.arange(len(node))
 
     def matrix(rows: slice) -> np.ndarray:
         return steps[bounds[rows.start] : bounds[rows.stop]].reshape(rows.stop - rows.start, -1)
 
-    found = [(node[:0], node[:0], np.empty(0, np.float32), is_old[:0])]
-    for own, others in _sides(tiles):
-        products = matrix(own) @ matrix(others).T
-        cosines = (products / (lengths[own, None] * lengths[others])).astype(np.float32)
-        are_acquainted = (party[own, None] == party[others]) | (is_old[own, None] & is_old[others])
-        cosines[are_acquainted] = -np.inf
-        is_near = cosines > floor[own, None]
-        if cosines.shape[1] > list_size:
-            worse = np.argpartition(cosines, -list_size)[:, :-list_size]
-            is_near[np.arange(len(worse))[:, None], worse] = False
-        at = np.nonzero(is_near | ((cosines >= threshold) & (node[own, None] < node[others])))
-        found.append((node[own][at[0]], node[others][at[1]], cosines[at], is_near[at]))
-    columns = map(np.concatenate, zip(*found))
-    return pa.record_batch(list(columns), ["node", "neighbour", "cosine", "is_near"])
-
-
-def _sides(tiles: Tiles) -> Iterator[tuple[slice, slice]]:
+    offers = [(roots[:0], roots[:0], steps[:0])]
+    for own, others in meetings(tiles):
+        cosines = matrix(own) @ matrix(others).T
+        cosines[np.ix_(~is_new[own], ~is_new[others])] = -np.inf
+        views = [(own, others, cosines), (others, own, cosines.T)]
+        if own == others:
+            np.fill_diagonal(views.pop()[2], -np.inf)
+        for rows, columns, view in views:
+            near = np.flatnonzero((view.max(axis=1) >= floor[rows]) & ~is_dense[rows]) + rows.start
+            is_dense[near] = (view[near - rows.start] >= threshold).sum(axis=1) >= longest_list
+            near = near[~is_dense[near]]
+            found = view[near - rows.start]
+            least_best = np.sort(found)[:, -list_size:][:, 0].clip(floor[near], threshold)
+            at = np.nonzero(found >= least_best[:, None])
+            offers.append((near[at[0]], at[1] + columns.start, found[at]))
+        if is_dense[own].any() or is_dense[others].any():
+            has_dense_end = is_dense[own, None] | is_dense[others]
+            unite(roots, own, others, (cosines >= threshold) & has_dense_end)
+
+    tied = np.flatnonzero(is_dense | (roots != np.arange(len(node))))
+    offers.append((tied, roots[tied], np.full(len(tied), np.nan, np.float32)))
+    rows, neighbours, cosines = map(np.concatenate, zip(*offers))
+    return pa.record_batch(
+        {
+            "node": node[rows],
+            "neighbour": node[neighbours],
+            "cosine": pa.array(cosines, mask=np.isnan(cosines)),
+            "is_tie": np.isnan(cosines),
+            "is_dense": is_dense[rows],
+        }
+    )
+
+
+def meetings(tiles: Tiles) -> Iterator[tuple[slice, slice]]:
+    """The two parts of each tile, or its only part twice."""
     for start, middle, end in zip(tiles.starts, tiles.middles, tiles.ends):
-        first, second = slice(start, middle), slice(middle, end)
-        if middle == end:
-            yield first, first
-        elif middle > start:
-            yield first, second
-            yield second, first
+        if middle > start:
+            yield slice(start, middle), slice(middle if middle < end else start, end)
+
+
+def unite(roots: np.ndarray, own: slice, others: slice, linked: np.ndarray) -> None:
+    """Point the rows of a tile at the first row that the matrix `linked` connects them with."""
+    tile = slice(own.start, others.stop)
+    while True:
+        before = roots[tile].copy()
+        for rows, columns, view in ((own, others, linked), (others, own, linked.T)):
+            order = np.argsort(roots[columns])
+            lowest = order[view[:, order].argmax(axis=1)]
+            found = np.flatnonzero(view[np.arange(len(view)), lowest])
+            np.minimum.at(roots, roots[rows][found], roots[columns][lowest[found]])
+            while not np.array_equal(above := roots[roots[tile]], roots[tile]):
+                roots[tile] = above
+        if np.array_equal(before, roots[tile]):
+            return

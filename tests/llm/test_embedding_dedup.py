@@ -1,12 +1,16 @@
 from math import inf, nan
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from lapledger.llm import queries
 from lapledger.llm.embedding_dedup import embedding_groups
 from lapledger.llm.neighbour_descent import NeighbourDescent
-from lapledger.runtime import stage
+from lapledger.llm.sampling import uniform
+from lapledger.runtime import run_folder, stage
 from tests.compare import rows_of
 from tests.llm import samples
 from tests.llm.brute_force import smallest_reachable
@@ -60,20 +64,47 @@ def test_descent_alone_finds_links_near_the_threshold_and_the_audit_is_true(spar
     assert result["audited_recall"][0].as_py() == pytest.approx(recall)
 
     with pytest.raises(RuntimeError, match="recall is only"):
-        search(spark, vectors, labels, **weak_start, max_passes=1)
+        search(spark, vectors, labels, **weak_start, max_passes=0)
 
 
 def test_the_links_among_near_copies_are_counted_but_not_listed(spark):
     vectors = planted([(1, 0)] * 2_000 + [(3_000, 0.05)])
     nodes = spark.createDataFrame(
-        [(at, vector, 0, len(vectors)) for at, vector in enumerate(vectors.tolist())],
-        "node bigint, embedding array<float>, block bigint, block_rows bigint",
+        [(at, vector, 1, 0, len(vectors)) for at, vector in enumerate(vectors.tolist())],
+        "node bigint, embedding array<float>, copies bigint, block bigint, block_rows bigint",
     )
     links = NeighbourDescent().find_links(stage(nodes))
     assert (links.listed.count(), links.recall) == (0, 1)
     assert rows_of(links.cliques.groupBy("clique_rows").count()) == [(3_000, 3_000)]
 
 
+def test_a_loose_group_is_counted_exactly_without_a_row_per_pair(spark):
+    vectors, labels = planted([(5_000, 0.21)], dimensions=64), np.zeros(5_000, int)
+    linked = linked_by_brute_force(vectors, labels)
+    staged = Path(run_folder(spark, "any")).parent
+    earlier = set(staged.glob("stage-*/*.parquet"))
+    result = search(spark, vectors, labels)
+    assert result["n_links"].to_pylist() == linked.sum(axis=1).tolist()
+    assert set(result["component_id"].to_pylist()) == {0} and 0.8 < linked.mean() < 0.999
+    files = set(staged.glob("stage-*/*.parquet")) - earlier
+    assert 0 < sum(pq.read_metadata(path).num_rows for path in files) < 100 * len(vectors)
+
+
+def test_the_audit_draws_probes_until_it_has_found_rare_pairs(spark):
+    vectors = np.random.default_rng(0).normal(size=(30_000, 32))
+    unprobed = spark.range(len(vectors)).where(uniform("id") > 0.1).toArrow()["id"].to_numpy()
+    one, other = unprobed[:300].reshape(2, -1)
+    vectors[other] = vectors[one] + 0.2 * vectors[other]
+    result = search(spark, vectors, np.zeros(len(vectors), int))
+    assert result["audited_probes"][0].as_py() >= 100 and result["audited_recall"][0].as_py() >= 0.9
+    assert result["n_links"].to_numpy().sum() >= 0.99 * 300
+
+
+def test_an_audit_without_any_link_reports_no_recall(spark):
+    result = search(spark, planted([(1, 0)] * 200), np.zeros(200, int))
+    assert {tuple(row.values())[-3:] for row in result.to_pylist()} == {(True, None, 0)}
+
+
 def test_pairs_within_a_hair_of_the_threshold_are_decided_exactly(spark):
     rng = np.random.default_rng(0)
     cosines = 0.93 + np.tile([1e-12, -1e-12, 1e-4, -1e-4], 25)
@@ -103,7 +134,7 @@ def test_odd_vectors(spark, as_if_huge):
     with as_if_huge():
         result = rows_of(embedding_groups(samples.with_clashing_columns(table)))
     assert result == [
-        (row[0], links, least, row[0] == least, 1.0) for row, links, least in ids_and_results
+        (row[0], links, least, row[0] == least, 1.0, 5) for row, links, least in ids_and_results
     ]
 
 
@@ -111,10 +142,18 @@ def test_no_vectors_give_no_rows(spark):
     assert embedding_groups(spark.createDataFrame([], VECTORS)).collect() == []
 
 
-def test_the_query_matches_brute_force(spark, data_root):
-    rows = samples.read_rows(f"{data_root}/sf0.001", "embeddings")
+def test_the_query_matches_brute_force(spark, data_root, tmp_path):
+    table = pq.read_table(f"{data_root}/sf0.001/embeddings.parquet")
+    rows, rng = table.to_pylist(), np.random.default_rng(0)
+    # Made-up copies of a few vectors, from exact to just too far.
+    for at in range(90):
+        vector = np.array(rows[at % 9]["embedding"])
+        copy = vector + at / 200 * vector.std() * rng.normal(size=len(vector))
+        rows.append(rows[at % 9] | {"vec_id": -1 - at, "embedding": copy.tolist()})
+    pq.write_table(pa.Table.from_pylist(rows, table.schema), tmp_path / "embeddings.parquet")
+
     ids, vectors, labels = zip(*sorted(tuple(row.values()) for row in rows))
-    linked = linked_by_brute_force(np.array(vectors), labels)
-    result = rows_of(queries.embedding_duplicates(spark, f"{data_root}/sf0.001"))
+    linked = linked_by_brute_force(np.array(vectors, np.float32).astype(float), labels)
+    result = rows_of(queries.embedding_duplicates(spark, str(tmp_path)))
     expected = zip(ids, linked.sum(axis=1), smallest_reachable(ids, linked))
-    assert [row[:3] for row in result] == list(expected)
+    assert [row[:3] for row in result] == list(expected) and linked.sum() > 400
