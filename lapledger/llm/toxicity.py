@@ -2,9 +2,9 @@
 
 After Joulin et al., "Bag of tricks for efficient text classification" (2016), and Bojanowski et
 al., "Enriching word vectors with subword information" (2017). Every word and each of its character
-n-grams is hashed to an embedding. A passage is the average of all of them, and a linear softmax
-tells the classes apart. A misspelling that training never saw still shares n-grams with its word.
-A text of several passages is as toxic as its worst one, so clean text cannot dilute an attack.
+n-grams is hashed to an embedding. A text is the average of all of them, and a linear softmax tells
+the classes apart. A misspelling that training never saw still shares n-grams with its word. As much
+clean text can dilute an attack, the score of a text's worst passage is given beside its own.
 
 Embeddings and softmax are trained together on a bounded sample. Scoring is one pass over the texts.
 """
@@ -27,6 +27,8 @@ from lapledger.runtime import stage
 
 logger = logging.getLogger(__name__)
 
+PASSAGE_WORDS = 256
+
 # A text is clean for lack of evidence, so subwords that count against toxicity are dearer.
 _EXCUSE_COST = 5
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -40,18 +42,11 @@ class Settings:
     occurrences to get an embedding, and `sparsity` pulls the embeddings towards zero, which leaves
     only those that many texts of a class agree on. Each epoch hides a `dropout` share of the
     subwords, as misspellings do, so that part of a word comes to be evidence enough.
-
-    A text is divided evenly into passages of at most `passage_words`. A word has all its weight
-    there after `full_weight` occurrences, and each average also counts `padding` blank subwords. So
-    a chance likeness condemns neither repetitive spam nor a text of a few words.
     """
 
     rows_per_class: int = 2_000
     bytes_per_class: int = 4 * 2**20
     gram_lengths: tuple[int, ...] = (3, 4, 5, 6)
-    passage_words: int = 256
-    full_weight: int = 3
-    padding: int = 1_000
     bucket_bits: int = 20
     dimensions: int = 8
     min_count: int = 4
@@ -63,39 +58,37 @@ class Settings:
 
 
 class SubwordBags:
-    """The buckets in each passage of some texts, as the factors passage by word and word by bucket.
-
-    `text` holds the number of the text that each passage belongs to.
-    """
+    """The buckets in each of some texts, as the factors text by word and word by bucket."""
 
     def __init__(self, texts: pa.Array, settings: Settings):
         words = split_words(texts)
         plain = pc.utf8_trim(pc.utf8_lower(words.distinct), string.punctuation).dictionary_encode()
-        self.text, passage = _passages(words.text, len(texts), settings.passage_words)
-        self._words = len(plain.dictionary)
-        occurrences = passage * self._words + plain.indices.to_numpy()[words.index]
-        pairs, counts = np.unique(occurrences, return_counts=True)
-        self._passage, self._word = np.divmod(pairs, self._words)
-        self._weight = np.minimum(counts, settings.full_weight)
-        self._owner, self._bucket = _subwords(plain.dictionary, settings)
-        self._sizes = np.maximum(self._passage_sums(np.bincount(self._owner)) + settings.padding, 1)
+        self._texts, self._words = len(texts), len(plain.dictionary)
+        self._text, self._word = words.text, plain.indices.to_numpy()[words.index].astype(np.int64)
+        self._owner, self._bucket = subwords(plain.dictionary, settings)
+        self._word_sizes = np.bincount(self._owner)
+        self._sizes = np.maximum(self._text_sums(self._word_sizes), 1)
 
     def average(self, per_bucket: np.ndarray) -> np.ndarray:
-        """The mean over each passage's bag; zero for an empty one."""
-        per_word = np.bincount(self._owner, per_bucket[self._bucket], self._words)
-        return self._passage_sums(per_word) / self._sizes
+        """The mean over each text's whole bag; zero for an empty one."""
+        return self._text_sums(self._word_sums(per_bucket)) / self._sizes
 
-    def spread(self, per_passage: np.ndarray) -> np.ndarray:
+    def spread(self, per_text: np.ndarray) -> np.ndarray:
         """The transpose of `average`, which carries a gradient back to the buckets."""
-        per_pair = (per_passage / self._sizes)[self._passage] * self._weight
-        per_word = np.bincount(self._word, per_pair, self._words)
+        per_word = np.bincount(self._word, (per_text / self._sizes)[self._text], self._words)
         return np.bincount(self._bucket, per_word[self._owner])
 
-    def highest(self, per_bucket: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's passage with the highest average, the first on a tie, and that average."""
-        averages = self.average(per_bucket)
-        passages = np.lexsort((-averages, self.text))[np.diff(self.text, prepend=-1) > 0]
-        return passages, averages[passages]
+    def highest(self, per_bucket: np.ndarray, words: int) -> np.ndarray:
+        """The highest mean over any `words` words in a row; minus infinity for a shorter text."""
+        starts = np.flatnonzero(self._text[words - 1 :] == self._text[: 1 - words or None])
+        sums, sizes = (
+            np.r_[0, np.cumsum(per_word[self._word])]
+            for per_word in (self._word_sums(per_bucket), self._word_sizes)
+        )
+        means = (sums[starts + words] - sums[starts]) / (sizes[starts + words] - sizes[starts])
+        highest = np.full(self._texts, -np.inf)
+        np.maximum.at(highest, self._text[starts], means)
+        return highest
 
     def renumber(self, min_count: int) -> np.ndarray:
         """Return the buckets that occur often enough, and know them by their place from now on."""
@@ -104,8 +97,11 @@ class SubwordBags:
         self._owner, self._bucket = self._owner[kept], places[self._bucket[kept]]
         return np.flatnonzero(is_frequent)
 
-    def _passage_sums(self, per_word: np.ndarray) -> np.ndarray:
-        return np.bincount(self._passage, per_word[self._word] * self._weight, len(self.text))
+    def _word_sums(self, per_bucket: np.ndarray) -> np.ndarray:
+        return np.bincount(self._owner, per_bucket[self._bucket], self._words)
+
+    def _text_sums(self, per_word: np.ndarray) -> np.ndarray:
+        return np.bincount(self._text, per_word[self._word], self._texts)
 
 
 @dataclass(frozen=True)
@@ -118,12 +114,13 @@ class ToxicityModel:
     weights: np.ndarray
     bias: np.ndarray
 
-    def score(self, text: Column) -> Column:
-        """The probability that the whole text is toxic, from the text alone.
+    def assess(self, text: Column, passage_words: int = PASSAGE_WORDS) -> Column:
+        """The probability that a text is toxic, as `score`, from the mean of all its subwords.
 
-        A null or empty text has an empty bag and gets the score of the bias. Rows are scored one
-        by one, so repeats and other columns make no difference, and no rows give no rows. Every
-        passage of a long text is scored, and the most toxic one counts.
+        `passage_score` is the highest that the text or any `passage_words` words in a row of it
+        get. A null or empty text has an empty bag and gets the score of the bias, and the longest
+        text is read whole. Rows are scored one by one, so repeats and other columns make no
+        difference, and no rows give no rows.
         """
         # Averaging and the softmax's matrix are both linear, so tasks need one number per bucket.
         margins = np.zeros(2**self.settings.bucket_bits, np.float32)
@@ -131,10 +128,13 @@ class ToxicityModel:
         settings, bias = self.settings, _margin(self.bias)
 
         def probabilities(texts: pa.Array) -> pa.Array:
-            _, evidence = SubwordBags(texts, settings).highest(margins)
-            return pa.array(sigmoid(evidence + bias))
+            bags = SubwordBags(texts, settings)
+            whole = bags.average(margins)
+            worst = np.maximum(whole, bags.highest(margins, passage_words))
+            scores = [sigmoid(whole + bias), sigmoid(worst + bias)]
+            return pa.StructArray.from_arrays(scores, ["score", "passage_score"])
 
-        return map_texts(text, probabilities, "double")
+        return map_texts(text, probabilities, "score double, passage_score double")
 
 
 def train(
@@ -182,7 +182,7 @@ def fit(texts: pa.Array, labels: np.ndarray, settings: Settings = Settings()) ->
     bags = SubwordBags(texts, settings)
     buckets = bags.renumber(settings.min_count)
     share = 1 / max(len(labels), 1)
-    frequency = bags.spread(share / np.bincount(bags.text)[bags.text])
+    frequency = bags.spread(np.full(len(labels), share))
     # A subword's chance agreement with a class grows with the root of its frequency.
     penalty = settings.sparsity * np.sqrt(frequency * share)[:, None]
 
@@ -194,9 +194,7 @@ def fit(texts: pa.Array, labels: np.ndarray, settings: Settings = Settings()) ->
     for epoch in range(settings.epochs):
         shown = random.random(len(buckets)) >= settings.dropout
         margins = _margin(embeddings @ weights)
-        worst, evidence = bags.highest(shown * margins)
-        errors = np.zeros(len(bags.text))
-        errors[worst] = (sigmoid(evidence + _margin(bias)) - labels) * share
+        errors = (sigmoid(bags.average(shown * margins) + _margin(bias)) - labels) * share
         # The gradients of a two-way softmax's logits are opposites.
         by_bucket = np.outer(shown * bags.spread(errors), (-1, 1))
         pull = penalty * np.where(margins < 0, _EXCUSE_COST, 1)[:, None]
@@ -231,16 +229,7 @@ def _margin(logits: np.ndarray) -> np.ndarray:
     return logits[..., 1] - logits[..., 0]
 
 
-def _passages(text: np.ndarray, texts: int, most_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The text of each passage and the passage of each word. A text without words has one too."""
-    words = np.bincount(text, minlength=texts)
-    passages = np.maximum(-(-words // most_words), 1)
-    place = np.arange(len(text)) - (np.cumsum(words) - words)[text]
-    first = np.cumsum(passages) - passages
-    return owners(passages), first[text] + place * passages[text] // words[text]
-
-
-def _subwords(words: pa.Array, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
+def subwords(words: pa.Array, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
     """The word and the bucket of each `<word>` and of all its character n-grams."""
     marked = pc.binary_join_element_wise("<", words.cast(pa.string()), ">", "")
     lengths = pc.utf8_length(marked).to_numpy()

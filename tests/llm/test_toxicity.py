@@ -1,6 +1,7 @@
 """The insults here are made up for the tests."""
 
 import random
+import string
 import zlib
 
 import numpy as np
@@ -20,9 +21,9 @@ def insulting(seed, insults):
     return " ".join([samples.prose(seed), *random.Random(seed).choices(insults, k=3)])
 
 
-def scores(spark, model, texts):
+def scores(spark, model, texts, kind="score"):
     docs = samples.with_clashing_columns(samples.documents(spark, [(None, each) for each in texts]))
-    return np.array([row[0] for row in docs.select(model.score(F.col("text"))).collect()])
+    return np.array([row[0] for row in docs.select(model.assess(F.col("text"))[kind]).collect()])
 
 
 @pytest.fixture(scope="module")
@@ -49,22 +50,33 @@ def test_every_text_gets_a_score_from_all_of_it(spark, model):
 def test_clean_text_does_not_dilute_a_toxic_passage(spark, model):
     clean = samples.prose(1, words=20_000)
     rant = " ".join(insulting(at, INSULTS) for at in range(500, 512))
-    found = scores(spark, model, [f"{clean} {clean}", f"{clean} {rant} {clean}"])
+    found = scores(spark, model, [f"{clean} {clean}", f"{clean} {rant} {clean}"], "passage_score")
     assert found[0] < 0.5 < found[1]
 
 
-def test_a_chance_likeness_condemns_neither_a_short_text_nor_spam(spark, model):
-    texts = ["the number", "go ahead", samples.prose(1, words=300) + " number ahead" * 100]
-    assert scores(spark, model, texts).max() < 0.5
-
-
-def test_passages_are_even_and_ties_go_to_the_first():
-    texts = pa.array(["a " * 9, "", "b " * 4])
-    bags = toxicity.SubwordBags(texts, toxicity.Settings(passage_words=4))
-    ones = np.ones(len(bags.renumber(1)))
-    assert bags.text.tolist() == [0, 0, 0, 1, 2]
-    assert len(set(bags.average(ones)[:3])) == 1
-    assert bags.highest(ones)[0].tolist() == [0, 3, 4]
+def plain_score(model, words):
+    """The softmax of the mean embedding of every subword of every word, one by one."""
+    rows = dict(zip(model.buckets, model.embeddings))
+    plain = [word.lower().strip(string.punctuation) for word in words]
+    _, buckets = toxicity.subwords(pa.array(plain, pa.string()), model.settings)
+    grams = [max(len(word) + 3 - size, 0) for word in plain for size in model.settings.gram_lengths]
+    assert len(buckets) == len(words) + sum(grams)
+    mean = np.mean([rows.get(each, 0 * model.embeddings[0]) for each in buckets], axis=0)
+    odds = np.exp(mean @ model.weights + model.bias)
+    return odds[1] / odds.sum()
+
+
+def test_scores_are_plain_averages_of_the_text_and_of_its_worst_passage(spark, model):
+    spam = samples.prose(2, words=270) + " number" * 6
+    texts = ["The end.", samples.prose(1), spam, samples.prose(3, words=280) + " Numbskull! é"]
+    whole, worst = [], []
+    for words in map(str.split, texts):
+        passages = [words[at : at + 256] for at in range(len(words) - 255)]
+        whole.append(plain_score(model, words))
+        worst.append(max(plain_score(model, each) for each in [words, *passages]))
+    repeated = [f"{text} " * 9 for text in texts]
+    assert scores(spark, model, texts + repeated) == pytest.approx(whole * 2, rel=1e-3)
+    assert scores(spark, model, texts, "passage_score") == pytest.approx(worst, rel=1e-3)
 
 
 def test_spreading_a_gradient_is_the_transpose_of_averaging():
