@@ -7,16 +7,17 @@ on true labels that it was not fitted to, and the final score adds up the eviden
 """
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapledger.llm.logistic import Linear, calibrated, fit_logistic
+from lapledger.llm.logistic import Linear, calibrated, fit_logistic, log_loss
 from lapledger.llm.sampling import agreed_labels, bounded_sample, uniform
 from lapledger.operators.joins import Lookup
 from lapledger.runtime import stage
@@ -36,6 +37,9 @@ class Settings:
     of. Confident means a calibrated probability of `confidence`, and odds at least `min_evidence`
     times those of the prior. The pseudo-labels of a class together weigh at most `pseudo_weight`
     times its true labels, so they cannot shift the balance of the classes or outvote the truth.
+
+    Each sample ends with the whole row that brings it to `sample_buckets` set buckets. Each view
+    takes the one of `bucket_ridges` that does best on a fold of its training labels.
     """
 
     labelled_rows: int = 9_000
@@ -44,15 +48,21 @@ class Settings:
     confidence: float = 0.9
     min_evidence: float = 2.0
     pseudo_weight: float = 0.25
+    sample_buckets: int = 4_000_000
     ridge: float = 3.0
+    bucket_ridges: tuple[float, ...] = (3.0, 0.1, 0.003)
 
 
 class QualityModel(NamedTuple):
-    """A calibrated classifier per view, the prior log odds, and each view's pseudo-label count."""
+    """A calibrated classifier per view, the prior log odds, and each view's pseudo-label count.
+
+    `views` are those that it was trained on, staged, so scoring them reads no text again.
+    """
 
     classifiers: dict[str, Linear]
     prior: float
     received: dict[str, int]
+    views: DataFrame
 
     def score(self, views: DataFrame) -> DataFrame:
         """Each row's `doc_id`, its probability of being good, whether it is `kept`, and by view.
@@ -73,7 +83,7 @@ class QualityModel(NamedTuple):
 def co_train(
     views: DataFrame, labels: DataFrame, label: str = "quality", settings: Settings = Settings()
 ) -> QualityModel:
-    """Fit both classifiers on staged `document_views`, of which `labels` marks some as 0 or 1.
+    """Fit both classifiers on `document_views`, of which `labels` marks some as 0 or 1.
 
     A document takes the majority of its labels. One with a null id, or with null or tied labels, is
     unlabelled. Repeated rows count as often as they occur. Without labels every score is 0.5, and
@@ -82,25 +92,27 @@ def co_train(
     marked = Lookup(agreed_labels(labels, label), ["doc_id"], asked=views).join(views, "left")
     rows = stage(marked.withColumn("is_labelled", F.isnotnull("label")), "is_labelled")
     sample = bounded_sample(rows.where("is_labelled"), F.col("lot"), settings.labelled_rows)
-    known = sample.toArrow().sort_by([("label", "ascending"), ("lot", "ascending")])
+    known = _fetch(sample, VIEWS, settings).sort_by([("label", "ascending"), ("lot", "ascending")])
     counts = np.bincount(known["label"].to_numpy(), minlength=2)
     prior = float(np.log((counts[1] + 1) / (counts[0] + 1)))
     if not counts.all():
         logger.warning("the quality labels hold fewer than two classes, so scores are constant")
         constant = Linear(np.zeros(1), prior)
-        return QualityModel(dict.fromkeys(VIEWS, constant), prior, dict.fromkeys(VIEWS, 0))
+        return QualityModel(dict.fromkeys(VIEWS, constant), prior, dict.fromkeys(VIEWS, 0), rows)
 
     learners = {view: _Learner(known, view, settings) for view in VIEWS}
     for exchange in range(settings.exchanges):
         offered = _nominations(rows.where("NOT is_labelled"), learners, prior, settings)
         lot = uniform(F.lit(exchange), "lot")
-        drawn = bounded_sample(offered, lot, settings.nominations, ["pupil", "label"]).toArrow()
+        drawn = bounded_sample(offered, lot, settings.nominations, ["pupil", "label"])
+        drawn = _fetch(drawn, ["features"], settings)
         for view, learner in learners.items():
             learner.learn(drawn.filter(pc.field("pupil") == view).sort_by("lot"))
     return QualityModel(
         {view: learner.classifier for view, learner in learners.items()},
         prior,
         {view: learner.received for view, learner in learners.items()},
+        rows,
     )
 
 
@@ -108,31 +120,45 @@ class _Learner:
     """One view's training rows, true and pseudo-labelled, and its latest calibrated classifier."""
 
     def __init__(self, known: pa.Table, view: str, settings: Settings):
-        features, labels = _matrix(known[view].combine_chunks()), known["label"].to_numpy()
+        features, labels = known[view].combine_chunks(), known["label"].to_numpy()
         # The rows are sorted by label, so both parts get their share of each class.
         spared = np.arange(len(labels)) % _CALIBRATION_EVERY == 1
-        self._calibration = features[spared], labels[spared]
-        self._features, self._labels = features[~spared], labels[~spared]
+        self._calibration = fold, fold_labels = features.filter(spared), labels[spared]
+        self._features, self._labels = features.filter(~spared), labels[~spared]
         self._true_counts = np.bincount(self._labels, minlength=2)
         self._settings, self.received = settings, 0
-        self.classifier = self._fit()
+        self._bucket_ridge, self.classifier = min(
+            ((ridge, self._fit(ridge)) for ridge in settings.bucket_ridges),
+            key=lambda tried: log_loss(tried[1].log_odds(fold), fold_labels).sum(),
+        )
 
     def learn(self, nominated: pa.Table) -> None:
         if len(nominated):
-            self._features = np.r_[self._features, _matrix(nominated["features"].combine_chunks())]
+            more = nominated["features"].combine_chunks().cast(self._features.type)
+            self._features = pa.concat_arrays([self._features, more])
             self._labels = np.r_[self._labels, nominated["label"].to_numpy()]
             self.received += len(nominated)
-            self.classifier = self._fit()
+            self.classifier = self._fit(self._bucket_ridge)
 
-    def _fit(self) -> Linear:
+    def _fit(self, bucket_ridge: float) -> Linear:
         pseudo = self._labels[self._true_counts.sum() :]
         allowance = self._settings.pseudo_weight * self._true_counts
         each = np.minimum(1, allowance / np.maximum(np.bincount(pseudo, minlength=2), 1))
         importance = np.r_[np.ones(self._true_counts.sum()), each[pseudo]]
-        fitted = fit_logistic(self._features, self._labels, importance, self._settings.ridge)
+        ridges = self._settings.ridge, bucket_ridge
+        fitted = fit_logistic(self._features, self._labels, importance, *ridges)
         return calibrated(fitted, *self._calibration)
 
 
+def _fetch(sample: DataFrame, views: Sequence[str], settings: Settings) -> pa.Table:
+    """As many rows of a bounded sample as `sample_buckets` allows."""
+    size = sum(F.size(F.col(view)["buckets"]) for view in views)
+    in_turn = Window.partitionBy(F.isnull("lot")).orderBy("lot")
+    spent = F.sum(size).over(in_turn.rowsBetween(Window.unboundedPreceding, -1))
+    fits = F.zeroifnull("spent") < settings.sample_buckets
+    return sample.withColumn("spent", spent).where(fits).drop("spent").toArrow()
+
+
 def _nominations(
     unlabelled: DataFrame, learners: dict[str, _Learner], prior: float, settings: Settings
 ) -> DataFrame:
@@ -151,12 +177,8 @@ def _nominations(
 
 
 def _log_odds(classifier: Linear, view: str) -> Column:
-    return F.arrow_udf(lambda batch: pa.array(classifier.log_odds(_matrix(batch))), "double")(view)
+    return F.arrow_udf(lambda batch: pa.array(classifier.log_odds(batch)), "double")(view)
 
 
 def _probability(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
-
-
-def _matrix(features: pa.Array) -> np.ndarray:
-    return features.flatten().to_numpy().reshape(len(features), -1)

@@ -1,65 +1,153 @@
 """Logistic regression on a sample that fits in memory, and calibration of its scores."""
 
-from typing import NamedTuple
+from collections.abc import Callable
+from typing import NamedTuple, Self
 
 import numpy as np
+import pyarrow as pa
 
 _MAX_STEPS = 50
+_GRADIENT_STEPS = 12
 _SMALLEST_SPREAD = 0.01
 
 
+class Features(NamedTuple):
+    """A few dense `figures` per row, and the `buckets` that are set in it, row after row.
+
+    A row's buckets all have the same value, which makes them a vector of length 1.
+    """
+
+    figures: np.ndarray
+    buckets: np.ndarray
+    sizes: np.ndarray
+
+    @classmethod
+    def of(cls, rows: np.ndarray | pa.StructArray) -> Self:
+        """From a matrix of figures, or from rows with a list of `figures` and one of `buckets`."""
+        if isinstance(rows, np.ndarray):
+            return cls(rows, np.zeros(0, np.int64), np.zeros(len(rows), np.int64))
+        figures, buckets = rows.field("figures"), rows.field("buckets")
+        width = len(figures[0]) if len(rows) else 0
+        return cls(
+            figures.flatten().to_numpy().reshape(len(rows), width),
+            buckets.flatten().to_numpy().astype(np.int64),
+            buckets.value_lengths().to_numpy(),
+        )
+
+    def by_row(self, per_bucket: np.ndarray) -> np.ndarray:
+        filled, sums = np.flatnonzero(self.sizes), np.zeros(len(self.sizes))
+        starts = (np.cumsum(self.sizes) - self.sizes)[filled]
+        sums[filled] = np.add.reduceat(per_bucket.take(self.buckets, mode="clip"), starts)
+        return sums * self.values()
+
+    def by_bucket(self, per_row: np.ndarray) -> np.ndarray:
+        return np.bincount(self.buckets, np.repeat(per_row * self.values(), self.sizes))
+
+    def values(self) -> np.ndarray:
+        return np.maximum(self.sizes, 1) ** -0.5
+
+
 class Linear(NamedTuple):
-    """A model whose log odds are linear in the features."""
+    """A model whose log odds are linear in the features. The last bucket stands for all beyond."""
 
     weights: np.ndarray
     intercept: float
+    bucket_weights: np.ndarray = np.zeros(1, np.float32)
 
-    def log_odds(self, features: np.ndarray) -> np.ndarray:
-        return (features * self.weights).sum(axis=1) + self.intercept
+    def log_odds(self, rows: np.ndarray | pa.StructArray) -> np.ndarray:
+        if not len(rows):
+            return np.zeros(0)
+        features = Features.of(rows)
+        dense = (features.figures * self.weights).sum(axis=1)
+        return dense + features.by_row(self.bucket_weights) + self.intercept
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
+def log_loss(log_odds: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    return np.logaddexp(0, log_odds) - targets * log_odds
+
+
 def fit_logistic(
-    features: np.ndarray, targets: np.ndarray, importance: np.ndarray, ridge: float
+    rows: np.ndarray | pa.StructArray,
+    targets: np.ndarray,
+    importance: np.ndarray,
+    ridge: float,
+    bucket_ridge: float = 1.0,
 ) -> Linear:
-    """Newton's method on standardised features, with `importance` as the weight of each row.
+    """Newton's method on standardised figures and sparse buckets; `importance` weighs the rows.
 
-    `ridge` keeps the fit finite if the classes can be separated. No rows give even odds.
+    The ridges keep the fit finite if the classes can be separated. No rows give even odds.
     """
-    if not len(features):
-        return Linear(np.zeros(features.shape[1]), 0.0)
-    centre = features.mean(axis=0, dtype=float)
-    spread = np.maximum(features.std(axis=0, dtype=float), _SMALLEST_SPREAD)
-    design = np.c_[(features - centre) / spread, np.ones(len(features))]
-    penalty = np.r_[np.full(len(centre), ridge), 1e-3]
+    features = Features.of(rows)
+    if not len(rows):
+        return Linear(np.zeros(features.figures.shape[1]), 0.0)
+    centre = features.figures.mean(axis=0, dtype=float)
+    spread = np.maximum(features.figures.std(axis=0, dtype=float), _SMALLEST_SPREAD)
+    design = np.c_[(features.figures - centre) / spread, np.ones(len(rows))]
+    dense, buckets = design.shape[1], features.buckets.max(initial=-1) + 1
+    penalty = np.r_[np.full(len(centre), ridge), 1e-3, np.full(buckets, bucket_ridge)]
 
-    def loss(solution: np.ndarray) -> float:
-        log_odds = design @ solution
-        errors = np.logaddexp(0, log_odds) - targets * log_odds
-        return importance @ errors + penalty @ solution**2 / 2
+    def forward(solution: np.ndarray) -> np.ndarray:
+        return design @ solution[:dense] + features.by_row(solution[dense:])
 
-    solution = np.zeros(design.shape[1])
+    def backward(per_row: np.ndarray) -> np.ndarray:
+        return np.r_[design.T @ per_row, features.by_bucket(per_row)]
+
+    def loss(solution: np.ndarray) -> float:
+        return importance @ log_loss(forward(solution), targets) + penalty @ solution**2 / 2
+
+    def newton_step(gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+        # The figures' part of the Hessian is small enough to invert, the buckets' only by diagonal.
+        corner = np.linalg.inv(design.T * curvature @ design + np.diag(penalty[:dense]))
+        diagonal = features.by_bucket(curvature * features.values()) + bucket_ridge
+        return _conjugate_gradients(
+            lambda step: backward(curvature * forward(step)) + penalty * step,
+            lambda rest: np.r_[corner @ rest[:dense], rest[dense:] / diagonal],
+            gradient,
+        )
+
+    solution = np.zeros(len(penalty))
     for _ in range(_MAX_STEPS):
-        chance = sigmoid(design @ solution)
-        gradient = design.T @ (importance * (chance - targets)) + penalty * solution
-        scaled = design * np.sqrt(importance * chance * (1 - chance))[:, None]
-        step = np.linalg.solve(scaled.T @ scaled + np.diag(penalty), gradient)
-        if gradient @ step < 1e-6:
+        chance = sigmoid(forward(solution))
+        gradient = backward(importance * (chance - targets)) + penalty * solution
+        step, before = newton_step(gradient, importance * chance * (1 - chance)), loss(solution)
+        if gradient @ step < 1e-4 * before:
             break
-        while loss(solution - step) > loss(solution):
+        while loss(solution - step) > before:
             step /= 2
         solution -= step
-    weights = solution[:-1] / spread
-    return Linear(weights, float(solution[-1] - weights @ centre))
+    weights, sparse = solution[: dense - 1] / spread, np.r_[solution[dense:], 0].astype(np.float32)
+    return Linear(weights, float(solution[dense - 1] - weights @ centre), sparse)
 
 
-def calibrated(model: Linear, features: np.ndarray, labels: np.ndarray) -> Linear:
+def calibrated(model: Linear, rows: np.ndarray | pa.StructArray, labels: np.ndarray) -> Linear:
     """Rescale a model so that its odds hold on rows that it has not seen (Platt, 1999)."""
     positives, negatives = labels.sum(), len(labels) - labels.sum()
     targets = np.where(labels == 1, (positives + 1) / (positives + 2), 1 / (negatives + 2))
-    scale = fit_logistic(model.log_odds(features)[:, None], targets, np.ones(len(labels)), 0.1)
+    scale = fit_logistic(model.log_odds(rows)[:, None], targets, np.ones(len(labels)), 0.1)
     slope = float(scale.weights[0])
-    return Linear(slope * model.weights, slope * model.intercept + scale.intercept)
+    intercept = slope * model.intercept + scale.intercept
+    return Linear(slope * model.weights, intercept, slope * model.bucket_weights)
+
+
+def _conjugate_gradients(
+    multiply: Callable[[np.ndarray], np.ndarray],
+    roughly_divide: Callable[[np.ndarray], np.ndarray],
+    product: np.ndarray,
+) -> np.ndarray:
+    """Nearly the vector that `multiply` turns into `product`."""
+    solution, rest, direction = np.zeros(len(product)), product, roughly_divide(product)
+    first_error = error = rest @ direction
+    for _ in range(_GRADIENT_STEPS):
+        if error <= 1e-3 * first_error:
+            break
+        change = multiply(direction)
+        length = error / (direction @ change)
+        solution, rest = solution + length * direction, rest - length * change
+        divided, before = roughly_divide(rest), error
+        error = rest @ divided
+        direction = divided + error / before * direction
+    return solution

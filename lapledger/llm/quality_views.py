@@ -1,9 +1,11 @@
-"""The two views of a document that the quality classifier learns from, as fixed-size features.
+"""The two views of a document that the quality classifier learns from.
 
 The text view sees only the words and characters of the text. The metadata view sees only where the
-document came from and what its web page says about it.
+document came from and what its web page says about it. Each view has a few dense `figures`, and the
+`buckets` that its words or tags are hashed to, of which only those that occur take any room.
 """
 
+from functools import partial
 from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
@@ -11,13 +13,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapledger.llm.batches import map_texts, owners, raw_bytes, split_words
+from lapledger.llm.batches import changes, map_texts, owners, raw_bytes, split_words
 from lapledger.llm.sampling import uniform
-from lapledger.llm.text import let, occurrences, or_empty, places, words_of
+from lapledger.llm.text import occurrences, or_empty, words_of
 from lapledger.operators.joins import Lookup
 
-WORD_BUCKETS = 64
-TAG_BUCKETS = 64
+WORD_BUCKETS = 2**18
+TAG_BUCKETS = 2**18
+VIEW = "struct<figures: array<float>, buckets: array<int>>"
 
 # Digits, capitals, small letters and non-ASCII bytes each form a class. Other bytes stand alone.
 _MERGED = bytes.maketrans(
@@ -28,7 +31,12 @@ _BYTE_CLASS = np.unique(list(_MERGED), return_inverse=True)[1].astype(np.uint8)
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
-def document_views(docs: DataFrame, pages: DataFrame) -> DataFrame:
+def document_views(
+    docs: DataFrame,
+    pages: DataFrame,
+    word_buckets: int = WORD_BUCKETS,
+    tag_buckets: int = TAG_BUCKETS,
+) -> DataFrame:
     """Each row's `doc_id`, `text_view`, `metadata_view` and a repeatable random `lot`.
 
     `docs` has `text`, `lang`, `source` and `n_chars`, and `pages` has `doc_id`, `url` and `html`.
@@ -36,31 +44,31 @@ def document_views(docs: DataFrame, pages: DataFrame) -> DataFrame:
     their content alone. A null text is an empty one, and the longest text is read whole. Any other
     null is a feature of its own. Other columns are ignored, and no documents give no rows.
     """
+    text_view = map_texts(F.col("text"), partial(text_features, buckets=word_buckets), VIEW)
     described = docs.select(
         "doc_id",
         "lang",
         "source",
         "n_chars",
         uniform("doc_id", or_empty("text")).alias("lot"),
-        map_texts(F.col("text"), text_features, "array<float>").alias("text_view"),
+        text_view.alias("text_view"),
     )
     page_facts = pages.groupBy("doc_id").agg(F.min(_page_facts()).alias("page"))
     joined = Lookup(page_facts, ["doc_id"], asked=docs).join(described, "left")
-    return joined.select("doc_id", "lot", "text_view", _metadata_features().alias("metadata_view"))
+    metadata_view = _metadata_features(tag_buckets).alias("metadata_view")
+    return joined.select("doc_id", "lot", "text_view", metadata_view)
 
 
-def text_features(texts: pa.Array) -> pa.Array:
-    """The shares of hashed words and of byte classes, and measures of length and repetition."""
+def text_features(texts: pa.Array, buckets: int) -> pa.Array:
+    """The shares of byte classes, measures of length and repetition, and the words' buckets."""
     content, bounds = raw_bytes(texts)
     words, count = split_words(texts), len(texts)
     sizes, n_words = np.diff(bounds), np.bincount(words.text, minlength=count)
 
-    pairs = np.sort(words.text * len(words.distinct) + words.index)
-    is_first = np.diff(pairs, prepend=-1) != 0
+    is_first = changes(np.sort(words.text * len(words.distinct) + words.index))
     is_echo = (np.diff(words.index, prepend=-1) == 0) & (np.diff(words.text, prepend=-1) == 0)
     features = np.column_stack(
         [
-            _shares(words.text, _word_buckets(words.distinct)[words.index], count, WORD_BUCKETS),
             _shares(owners(sizes), _BYTE_CLASS[content], count, int(_BYTE_CLASS.max()) + 1),
             _shares(words.text, is_first, count, 2),
             _shares(words.text, is_echo, count, 2),
@@ -69,7 +77,13 @@ def text_features(texts: pa.Array) -> pa.Array:
         ]
     )
     starts = np.arange(count + 1, dtype=np.int32) * features.shape[1]
-    return pa.ListArray.from_arrays(starts, features.astype(np.float32).ravel())
+    figures = pa.ListArray.from_arrays(starts, features.astype(np.float32).ravel())
+
+    cells = np.sort(words.text * buckets + _word_buckets(words.distinct, buckets)[words.index])
+    text, bucket = np.divmod(cells[changes(cells)], buckets)
+    starts = np.searchsorted(text, np.arange(count + 1))
+    present = pa.ListArray.from_arrays(starts, bucket.astype(np.int32))
+    return pa.StructArray.from_arrays([figures, present], ["figures", "buckets"])
 
 
 def _shares(text: np.ndarray, kind: np.ndarray, texts: int, kinds: int) -> np.ndarray:
@@ -78,12 +92,12 @@ def _shares(text: np.ndarray, kind: np.ndarray, texts: int, kinds: int) -> np.nd
     return np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
 
 
-def _word_buckets(words: pa.Array) -> np.ndarray:
+def _word_buckets(words: pa.Array, buckets: int) -> np.ndarray:
     content, bounds = raw_bytes(words)
     place = np.arange(len(content)) - np.repeat(bounds[:-1], np.diff(bounds))
     terms = (content + 256 * place).astype(np.uint32) * _MULTIPLIER
     hashes = np.add.reduceat((terms ^ (terms >> 16)) * _MULTIPLIER, bounds[:-1], dtype=np.uint32)
-    return (hashes >> 16) % WORD_BUCKETS
+    return hashes.astype(np.int64) * buckets >> 32
 
 
 def _page_facts() -> Column:
@@ -93,7 +107,8 @@ def _page_facts() -> Column:
     host = F.lower(F.try_parse_url(url, F.lit("HOST")))
     tags = {
         "scheme": F.try_parse_url(url, F.lit("PROTOCOL")),
-        "site": F.substring_index(host, ".", -3),
+        "host": host,
+        "site": F.substring_index(host, ".", -2),
         "domain": F.substring_index(host, ".", -1),
         "has_query": url.contains("?"),
     }
@@ -104,10 +119,10 @@ def _page_facts() -> Column:
         F.sqrt(F.try_divide(occurrences(title, r"[^\p{L}\p{N} .,]"), F.length(title))),
         1 - F.try_divide(F.size(F.array_distinct(words_of(title))), F.size(words_of(title))),
     ]
-    return F.struct(_tag_buckets(tags).alias("tags"), F.struct(*figures).alias("figures"))
+    return F.struct(_tag_hashes(tags).alias("tags"), F.struct(*figures).alias("figures"))
 
 
-def _metadata_features() -> Column:
+def _metadata_features(buckets: int) -> Column:
     page = F.col("page")
     tags = {
         "lang": F.col("lang"),
@@ -115,15 +130,10 @@ def _metadata_features() -> Column:
         "size": F.floor(F.log2("n_chars")),
         "has_page": page.isNotNull(),
     }
-    buckets = F.concat(_tag_buckets(tags), F.coalesce(page["tags"], F.array()))
-    flags = let(
-        buckets,
-        lambda held: F.transform(places(F.lit(TAG_BUCKETS)), lambda at: F.array_contains(held, at)),
-    )
-    figures = F.transform(F.array("page.figures.*"), F.zeroifnull)
-    return F.concat(flags.cast("array<float>"), figures.cast("array<float>"))
+    hashes = F.concat(_tag_hashes(tags), F.coalesce(page["tags"], F.array()))
+    present = F.array_distinct(F.transform(hashes, lambda each: F.pmod(each, F.lit(buckets))))
+    return F.struct(F.transform(F.array("page.figures.*"), F.zeroifnull), present).cast(VIEW)
 
 
-def _tag_buckets(tags: dict[str, Column]) -> Column:
-    hashes = [F.hash(F.lit(name), value) for name, value in tags.items()]
-    return F.array(*[F.pmod(each, F.lit(TAG_BUCKETS)) for each in hashes])
+def _tag_hashes(tags: dict[str, Column]) -> Column:
+    return F.array(*[F.hash(F.lit(name), value) for name, value in tags.items()])

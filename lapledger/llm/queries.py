@@ -20,7 +20,6 @@ from lapledger.llm.substring_dedup import remove_repeats
 from lapledger.llm.tables import read_table
 from lapledger.llm.token_counts import token_count
 from lapledger.llm.vocabularies import SENTENCE_PIECES, piece_scores, vocabulary_path
-from lapledger.runtime import stage
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -48,9 +47,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     path = F.try_parse_url("url", F.lit("PATH"))
     doc_id = F.regexp_extract(path, r"/(\d+)(\.\w+|/)?$", 1).try_cast("long")
     pages = read_table(spark, data_dir, "pages").withColumn("doc_id", doc_id)
-    views = stage(document_views(read_table(spark, data_dir, "documents"), pages))
+    views = document_views(read_table(spark, data_dir, "documents"), pages)
     model = co_train(views, read_table(spark, data_dir, "labels").where(~is_held_out()))
-    return model.score(views).withColumn("held_out", is_held_out())
+    return model.score(model.views).withColumn("held_out", is_held_out())
 
 
 def packed_pieces(
@@ -72,9 +71,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being toxic, learnt from all labels but the held-out ones."""
     docs = read_table(spark, data_dir, "documents")
     model = toxicity.train(docs, read_table(spark, data_dir, "labels").where(~is_held_out()))
-    score = model.score(F.col("text"))
-    scored = docs.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    scored = docs.withColumns({"held_out": is_held_out(), "found": model.assess(F.col("text"))})
+    predicted = (F.col("found.score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", "held_out", "found.score", predicted, "found.passage_score")
 
 
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,17 @@
+import random
+
 import numpy as np
 import pytest
 
 from lapledger.llm import queries
 from lapledger.llm.co_training import Settings, co_train
 from lapledger.llm.logistic import Linear, calibrated, fit_logistic, sigmoid
-from lapledger.llm.quality_views import document_views
+from lapledger.llm.quality_views import VIEW, document_views
 from tests.llm import samples
 
 LABELS = "doc_id bigint, quality int"
 PAGES = "doc_id bigint, url string, html string"
-VIEWS = "doc_id bigint, lot double, text_view array<float>, metadata_view array<float>"
+VIEWS = f"doc_id bigint, lot double, text_view {VIEW}, metadata_view {VIEW}"
 
 
 def test_the_fit_and_the_calibration_recover_known_odds():
@@ -31,7 +33,8 @@ def test_a_view_with_too_few_labels_learns_from_the_other(spark):
     signs = 2 * truth[:, None] - 1
     faint = 0.2 * signs + rng.normal(size=(len(truth), 100))
     plain = 1.2 * signs + rng.normal(size=(len(truth), 2))
-    rows = zip(range(len(truth)), rng.random(len(truth)).tolist(), faint.tolist(), plain.tolist())
+    both = [[(figures, []) for figures in view.tolist()] for view in (faint, plain)]
+    rows = zip(range(len(truth)), rng.random(len(truth)).tolist(), *both)
     views = spark.createDataFrame(list(rows), VIEWS)
     labels = spark.createDataFrame(list(enumerate(truth[:60].tolist())), LABELS)
 
@@ -48,6 +51,74 @@ def test_a_view_with_too_few_labels_learns_from_the_other(spark):
     assert both > max(text, metadata)
 
 
+def plain_fit(matrix, targets, penalties, importance=1):
+    """Log odds as a function of a dense matrix, by Newton's method with the full Hessian."""
+    design, penalty = np.c_[matrix, np.ones(len(matrix))], np.diag([*penalties, 1e-3])
+    solution = np.zeros(design.shape[1])
+    for _ in range(30):
+        chance = sigmoid(design @ solution)
+        gradient = design.T @ (importance * (chance - targets)) + penalty @ solution
+        hessian = design.T * (importance * chance * (1 - chance)) @ design + penalty
+        solution -= np.linalg.solve(hessian, gradient)
+    return lambda rows: rows @ solution[:-1] + solution[-1]
+
+
+def test_an_exchange_matches_a_plain_dense_version(spark):
+    rng = np.random.default_rng(2)
+    truth, lots = rng.integers(2, size=400), rng.random(400)
+    figures = rng.normal(size=(2, 400)) + 1.5 * truth
+    buckets = rng.integers(6, size=(2, 400)) + 3 * truth
+    known = np.array(sorted(range(90), key=lambda at: (truth[at], lots[at])))
+    spared, fitted = known[1::3], np.delete(known, np.s_[1::3])
+    counts, unlabelled = np.bincount(truth[known]), np.arange(90, 400)
+    prior = np.log((counts[1] + 1) / (counts[0] + 1))
+
+    def log_odds(view, nominated=known[:0], pseudo=known[:0]):
+        rows, targets = np.r_[fitted, nominated], np.r_[truth[fitted], pseudo]
+        allowed = 0.25 * np.bincount(truth[fitted])[pseudo] / np.bincount(pseudo)[pseudo]
+        scaled = (figures[view] - figures[view, rows].mean()) / figures[view, rows].std()
+        matrix = np.c_[scaled, np.eye(9)[buckets[view]]]
+        importance = np.r_[np.ones(len(fitted)), np.minimum(allowed, 1)]
+        raw = plain_fit(matrix[rows], targets, [3] + [1] * 9, importance)(matrix)
+        raw = (raw[:, None] - raw[spared].mean()) / raw[spared].std()
+        bad, good = np.bincount(truth[spared])
+        softened = np.where(truth[spared], (good + 1) / (good + 2), 1 / (bad + 2))
+        return plain_fit(raw[spared], softened, [0.1])(raw)
+
+    expected = -prior
+    for teacher, pupil in ((0, 1), (1, 0)):
+        verdicts = log_odds(teacher)
+        sure = unlabelled[np.abs(verdicts[unlabelled]) >= np.log(9)]
+        expected = expected + log_odds(pupil, sure, (verdicts[sure] > 0).astype(int))
+
+    both = [zip(figures[at, :, None].tolist(), buckets[at, :, None].tolist()) for at in (0, 1)]
+    views = spark.createDataFrame(list(zip(range(400), lots.tolist(), *both)), VIEWS)
+    labels = spark.createDataFrame(list(enumerate(truth[:90].tolist())), LABELS)
+    model = co_train(views, labels, settings=Settings(exchanges=1, bucket_ridges=(1.0,)))
+    scores = model.score(views).toArrow().sort_by("doc_id")["score"].to_numpy()
+    assert min(model.received.values()) > 20
+    assert scores == pytest.approx(sigmoid(expected), abs=0.02)
+
+
+@pytest.mark.parametrize("telling", ["text_score", "metadata_score"])
+def test_thousands_of_words_or_of_hosts_alone_tell_good_from_bad(spark, telling):
+    rng = random.Random(0)
+    names = ["".join(rng.choices("abcdefghij", k=8)) for _ in range(4_000)]
+    truth = [rng.randrange(2) for _ in range(11_000)]
+    by_words = telling == "text_score"
+    # Made-up words and hosts, half of which occur only in good documents.
+    texts = [" ".join(rng.choices(names[good::2] if by_words else names, k=20)) for good in truth]
+    hosts = [rng.choice(names if by_words else names[good:2_000:2]) for good in truth]
+    pages = [(at, f"https://{host}.example/", "") for at, host in enumerate(hosts)]
+    docs = samples.documents(spark, enumerate(texts))
+    views = document_views(docs, spark.createDataFrame(pages, PAGES))
+    labels = spark.createDataFrame(list(enumerate(truth[:9_000])), LABELS)
+    model = co_train(views, labels, settings=Settings(exchanges=1))
+    result = model.score(model.views).toArrow().sort_by("doc_id")[9_000:]
+    for column in (telling, "score"):
+        assert np.mean((result[column].to_numpy() >= 0.5) == truth[9_000:]) > 0.93
+
+
 @pytest.fixture(scope="module")
 def odd_views(spark):
     texts = [*samples.ODD_TEXTS, samples.prose(1, words=800_000)]
