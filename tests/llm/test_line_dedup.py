@@ -1,11 +1,13 @@
 from contextlib import nullcontext
+from operator import itemgetter
 
 import pytest
 
 from lapledger.llm import queries, sql
 from lapledger.llm.line_dedup import drop_shared_lines
-from tests.compare import assert_same_table, rows_of
+from tests.compare import as_tuples, assert_same_table, rows_of
 from tests.llm import samples
+from tests.llm.brute_force import sha
 
 
 def cleaned(spark, rows, **options):
@@ -64,7 +66,14 @@ def test_no_documents_give_no_rows(spark):
     assert cleaned(spark, []) == []
 
 
-def test_the_query_matches_its_sql(spark, data_root):
-    data_dir = f"{data_root}/sf0.01"
+def test_the_query_matches_brute_force_and_its_sql(spark, data_root):
+    data_dir, seen, expected = f"{data_root}/sf0.01", set(), []
+    for row in sorted(samples.read_rows(data_dir, "documents"), key=itemgetter("doc_id")):
+        lines = (row["text"] or "").split("\n")
+        keys = [line.encode().strip().lower().decode() for line in lines]
+        kept = [line for line, key in zip(lines, keys) if len(key) < 10 or key not in seen]
+        expected.append((row["doc_id"], len(lines), len(lines) - len(kept), sha("\n".join(kept))))
+        seen.update(keys)
     result = queries.line_duplicates(spark, data_dir).toArrow()
+    assert sorted(as_tuples(result)) == expected
     assert_same_table(result, samples.run_sql(data_dir, sql.LINE_DUPLICATES))

@@ -44,11 +44,50 @@ def test_the_decisions_of_every_stage_take_effect(spark, tmp_path):
     assert Counter(row.doc_id for row in results["packing"] if row.start == 0) == mixed
 
 
-@pytest.mark.parametrize("name, apply", corpus_pipeline.STAGES)
-def test_each_stage_takes_odd_rows(spark, tmp_path, name, apply):
-    good = (None, samples.prose(1), None)
-    docs = samples.documents(spark, [*enumerate(samples.ODD_TEXTS), good, good])
-    assert any(row.doc_id is None for row in apply(spark, docs, str(tmp_path)).collect())
+GOOD, LONG = samples.prose(1, words=84), samples.prose(2, words=120_000)
+# A null id and source, repeated; an id with two texts; and a very long text with a copy.
+ODD_ROWS = [(None, GOOD, None), (None, GOOD, None), (20, LONG), (20, GOOD), (21, LONG)]
+ODD_ROWS += enumerate(samples.ODD_TEXTS)
+
+
+@pytest.fixture
+def from_odd_rows(spark, tmp_path):
+    docs = samples.with_clashing_columns(samples.documents(spark, ODD_ROWS))
+    return lambda apply: apply(spark, docs, str(tmp_path)).collect()
+
+
+def test_quality_rules_judge_each_odd_row_alone(from_odd_rows):
+    kept = from_odd_rows(corpus_pipeline.apply_quality_rules)
+    assert Counter(row[:2] for row in kept) == Counter(row[:2] for row in ODD_ROWS[:5])
+
+
+def test_line_dedup_keeps_every_odd_row(from_odd_rows):
+    expected = [(None, ""), (None, ""), (20, LONG), (20, GOOD), (21, "")]
+    expected += [(at, text or "") for at, text in enumerate(samples.ODD_TEXTS)]
+    cleaned = from_odd_rows(corpus_pipeline.dedup_lines)
+    assert Counter(row[:2] for row in cleaned) == Counter(expected)
+    assert all(row.n_chars == len(row.text) for row in cleaned)
+
+
+def test_near_dedup_keeps_one_of_each_group_of_odd_rows(from_odd_rows):
+    kept = from_odd_rows(corpus_pipeline.dedup_documents)
+    assert sorted(row.doc_id for row in kept) == [0, 5, 6, 8, 9, 10, 11, 20, 20]
+
+
+def test_mixing_takes_odd_rows_whole(from_odd_rows):
+    mixed = Counter(row[:2] for row in from_odd_rows(corpus_pipeline.mix_sources))
+    assert mixed.keys() <= {row[:2] for row in ODD_ROWS}
+    assert mixed.pop((None, GOOD)) == 2 * 3
+    assert mixed[20, LONG] == mixed[21, LONG] == max(mixed.values()) == 1
+
+
+def test_packing_places_every_token_of_odd_rows(from_odd_rows):
+    pieces = from_odd_rows(corpus_pipeline.pack_sequences)
+    firsts = [piece for piece in pieces if piece.start == 0]
+    assert Counter(piece.doc_id for piece in firsts) == Counter(row[0] for row in ODD_ROWS)
+    assert sum(piece.length for piece in pieces) == sum(piece.doc_tokens for piece in firsts)
+    assert {piece.doc_id for piece in pieces if piece.doc_tokens == 1} == {0, 1}
+    assert max(piece.offset + piece.length for piece in pieces) == 2048
 
 
 def test_no_documents_pass_through_every_stage(spark, tmp_path):
