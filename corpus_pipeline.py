@@ -3,6 +3,7 @@
 Each stage takes a session, the documents that the stage before kept, and the data folder. All but
 the last return the columns of `documents`, and drop any others. Their results are written to the
 shared folder and read back, so that a lost executor never repeats more than part of one stage.
+Every stage turns an empty table into an empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,14 +19,20 @@ from lapledger.runtime import stage
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a rule, as null and empty texts do. Repeated rows all stay."""
+    """Drop the documents that break a rule, as null and empty texts do.
+
+    Each row is judged alone on its whole text, however long, so repeated rows stay or go together.
+    A measure that equals its limit passes, and other null columns make no difference.
+    """
     return keep_well_formed(_documents(docs))
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop each shared line from all but its first document, and update `n_chars`.
 
-    Every row stays, even one that is left empty. A null text becomes an empty one.
+    Every row stays, even one that is left empty. A null text becomes an empty one, and every line
+    of a long one counts. Rows that tie on their id, repeated ones too, take nothing from each
+    other. A null id comes last.
     """
     cleaned = drop_shared_lines(_documents(docs))
     return _documents(cleaned.withColumn("n_chars", F.length("text")))
@@ -34,7 +41,8 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the smallest id, of each group of repeats and near duplicates.
 
-    All texts without words are one group.
+    A fingerprint covers the whole text, however long. Null texts and those without words are one
+    group. A null id comes last, and a tie on the id goes by a hash of the text.
     """
     return drop_near_duplicates(_documents(docs))
 
@@ -42,7 +50,9 @@ def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out or repeat whole documents, under their own ids, until each source has its share.
 
-    Rows without a source form one. A null or empty text has the size zero.
+    Rows without a source form one. A null or empty text has the size zero, and the longest is taken
+    whole or not at all. Each copy of a repeated row counts as a document. Such copies tie in the
+    draw, and as many of them are taken as the share has room for.
     """
     return _documents(repeat_copies(mix(with_sampling_keys(_documents(docs)))))
 
@@ -50,7 +60,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize every row, repeats included, and place its pieces in sequences of 2048 tokens.
 
-    A null or empty text is the end token alone.
+    A null or empty text is the end token alone, and a longer one than a sequence is cut into
+    pieces. A null id is carried along. Ties between pieces go by a hash of their rows.
     """
     return pack_documents(_documents(docs))
 

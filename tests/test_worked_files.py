@@ -199,3 +199,19 @@ def test_what_the_reports_would_drop_from_the_archive_is_counted(spark, tmp_path
         archive_tracks=[(1, 1, "North", "north")],
     )
     assert rows_of(quality.archive_integrity_checks(spark, folder)) == [(1, 2, 1, 1, 3, 3, 2, 1, 2)]
+
+
+def test_alias_groups(spark, tmp_path):
+    # A chain through a recoded name, a name that reads like a code, blanks, and another kind.
+    teams = [("R", "Red"), ("R", "Scarlet"), ("S", "Scarlet"), ("S", "Sun"), ("R", "Red")]
+    teams += [("B", "R"), ("B", "red"), ("", "Sun"), ("", "Lone"), (None, "Lone"), ("S", None)]
+    lines = [(at, "constructor", *pair) for at, pair in enumerate(teams)]
+    data_dir = write_tables(tmp_path, code_lines=[*lines, (99, "track", "R", "Red")])
+    assert rows_of(quality.alias_groups(spark, data_dir)) == [
+        ("constructor", "R", "B", 2, 1),
+        ("constructor", "Red", "R", 3, 2),
+        ("constructor", "Scarlet", "R", 3, 2),
+        ("constructor", "Sun", "R", 3, 2),
+        ("constructor", "red", "B", 2, 1),
+        ("track", "Red", "R", 1, 1),
+    ]
