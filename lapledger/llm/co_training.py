@@ -4,27 +4,28 @@ After Blum and Mitchell, "Combining labeled and unlabeled data with co-training"
 classifier sees the text and another the metadata. In each exchange, both score all unlabelled
 documents, and those that one is sure of become training rows for the other. Each view is calibrated
 on true labels that it was not fitted to, and the final score adds up the evidence of the two.
+
+The views are separate tables. Only row numbers, labels and scores pass between them, so their
+features are never shuffled.
 """
 
 import logging
-from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapledger.llm.logistic import Linear, calibrated, fit_logistic, log_loss
 from lapledger.llm.sampling import agreed_labels, bounded_sample, uniform
 from lapledger.operators.joins import Lookup
+from lapledger.operators.keyed import stack_labelled
 from lapledger.runtime import stage
 
 logger = logging.getLogger(__name__)
 
-VIEWS = ("text_view", "metadata_view")
 _CALIBRATION_EVERY = 3
 
 
@@ -53,35 +54,48 @@ class Settings:
     bucket_ridges: tuple[float, ...] = (3.0, 0.1, 0.003)
 
 
-class QualityModel(NamedTuple):
-    """A calibrated classifier per view, the prior log odds, and each view's pseudo-label count.
+class Views(NamedTuple):
+    """Two staged tables of the same documents: a unique `row`, `doc_id`, `lot` and `features`."""
+
+    text_view: DataFrame
+    metadata_view: DataFrame
+
+    @classmethod
+    def split(cls, rows: DataFrame) -> Self:
+        """From one table that has the features of each view in a column of its name."""
+        numbered = stage(rows.withColumn("row", F.monotonically_increasing_id()))
+        shared = "row", "doc_id", "lot"
+        return cls(*[numbered.selectExpr(*shared, f"{view} AS features") for view in cls._fields])
 
-    `views` are those that it was trained on, staged, so scoring them reads no text again.
-    """
+
+class QualityModel(NamedTuple):
+    """A calibrated classifier per view, the prior log odds, and each view's pseudo-label count."""
 
     classifiers: dict[str, Linear]
     prior: float
     received: dict[str, int]
-    views: DataFrame
 
-    def score(self, views: DataFrame) -> DataFrame:
+    def score(self, views: Views) -> DataFrame:
         """Each row's `doc_id`, its probability of being good, whether it is `kept`, and by view.
 
         Every row gets a score, repeated or not and whatever is null in it. Even odds keep it.
         """
-        text, metadata = (_log_odds(self.classifiers[view], view) for view in VIEWS)
-        both = text + metadata - self.prior
-        return views.select(
+        text, metadata = (
+            rows.select("row", "doc_id", _log_odds(self.classifiers[view]).alias(view))
+            for view, rows in views._asdict().items()
+        )
+        both = F.col("text_view") + F.col("metadata_view") - self.prior
+        return text.join(metadata.drop("doc_id"), "row").select(
             "doc_id",
             _probability(both).alias("score"),
             (both >= 0).alias("kept"),
-            _probability(text).alias("text_score"),
-            _probability(metadata).alias("metadata_score"),
+            _probability(F.col("text_view")).alias("text_score"),
+            _probability(F.col("metadata_view")).alias("metadata_score"),
         )
 
 
 def co_train(
-    views: DataFrame, labels: DataFrame, label: str = "quality", settings: Settings = Settings()
+    views: Views, labels: DataFrame, label: str = "quality", settings: Settings = Settings()
 ) -> QualityModel:
     """Fit both classifiers on `document_views`, of which `labels` marks some as 0 or 1.
 
@@ -89,38 +103,41 @@ def co_train(
     unlabelled. Repeated rows count as often as they occur. Without labels every score is 0.5, and
     with one class all scores lean to that class.
     """
-    marked = Lookup(agreed_labels(labels, label), ["doc_id"], asked=views).join(views, "left")
-    rows = stage(marked.withColumn("is_labelled", F.isnotnull("label")), "is_labelled")
-    sample = bounded_sample(rows.where("is_labelled"), F.col("lot"), settings.labelled_rows)
-    known = _fetch(sample, VIEWS, settings).sort_by([("label", "ascending"), ("lot", "ascending")])
-    counts = np.bincount(known["label"].to_numpy(), minlength=2)
-    prior = float(np.log((counts[1] + 1) / (counts[0] + 1)))
-    if not counts.all():
+    tables, ids = views._asdict(), views.text_view.drop("features")
+    rows = stage(Lookup(agreed_labels(labels, label), ["doc_id"], asked=ids).join(ids, "left"))
+    labelled, unlabelled = rows.dropna(subset="label"), rows.where("label IS NULL").drop("label")
+    known = stage(bounded_sample(labelled, F.col("lot"), settings.labelled_rows))
+    bad, good = known.agg(*[F.count_if(F.col("label") == each) for each in (0, 1)]).first()
+    prior = float(np.log((good + 1) / (bad + 1)))
+    if not (bad and good):
         logger.warning("the quality labels hold fewer than two classes, so scores are constant")
         constant = Linear(np.zeros(1), prior)
-        return QualityModel(dict.fromkeys(VIEWS, constant), prior, dict.fromkeys(VIEWS, 0), rows)
+        return QualityModel(dict.fromkeys(tables, constant), prior, dict.fromkeys(tables, 0))
 
-    learners = {view: _Learner(known, view, settings) for view in VIEWS}
+    learners = {view: _Learner(_fetch(tables[view], known, settings), settings) for view in tables}
     for exchange in range(settings.exchanges):
-        offered = _nominations(rows.where("NOT is_labelled"), learners, prior, settings)
+        verdicts = {
+            pupil: _verdicts(tables[teacher], learners[teacher].classifier, prior, settings)
+            for teacher, pupil in zip(tables, reversed(tables))
+        }
+        offered = stage(stack_labelled("pupil", verdicts).join(unlabelled, "row"))
         lot = uniform(F.lit(exchange), "lot")
-        drawn = bounded_sample(offered, lot, settings.nominations, ["pupil", "label"])
-        drawn = _fetch(drawn, ["features"], settings)
+        drawn = stage(bounded_sample(offered, lot, settings.nominations, ["pupil", "label"]))
         for view, learner in learners.items():
-            learner.learn(drawn.filter(pc.field("pupil") == view).sort_by("lot"))
+            learner.learn(_fetch(tables[view], drawn.where(F.col("pupil") == view), settings))
     return QualityModel(
         {view: learner.classifier for view, learner in learners.items()},
         prior,
         {view: learner.received for view, learner in learners.items()},
-        rows,
     )
 
 
 class _Learner:
     """One view's training rows, true and pseudo-labelled, and its latest calibrated classifier."""
 
-    def __init__(self, known: pa.Table, view: str, settings: Settings):
-        features, labels = known[view].combine_chunks(), known["label"].to_numpy()
+    def __init__(self, known: pa.Table, settings: Settings):
+        known = known.sort_by([("label", "ascending"), ("lot", "ascending")])
+        features, labels = known["features"].combine_chunks(), known["label"].to_numpy()
         # The rows are sorted by label, so both parts get their share of each class.
         spared = np.arange(len(labels)) % _CALIBRATION_EVERY == 1
         self._calibration = fold, fold_labels = features.filter(spared), labels[spared]
@@ -150,34 +167,28 @@ class _Learner:
         return calibrated(fitted, *self._calibration)
 
 
-def _fetch(sample: DataFrame, views: Sequence[str], settings: Settings) -> pa.Table:
-    """As many rows of a bounded sample as `sample_buckets` allows."""
-    size = sum(F.size(F.col(view)["buckets"]) for view in views)
+def _fetch(view: DataFrame, sample: DataFrame, settings: Settings) -> pa.Table:
+    """The features and labels of as many rows of a bounded sample as `sample_buckets` allows."""
+    rows = view.join(F.broadcast(sample.select("row", "label")), "row")
     in_turn = Window.partitionBy(F.isnull("lot")).orderBy("lot")
-    spent = F.sum(size).over(in_turn.rowsBetween(Window.unboundedPreceding, -1))
-    fits = F.zeroifnull("spent") < settings.sample_buckets
-    return sample.withColumn("spent", spent).where(fits).drop("spent").toArrow()
+    before = in_turn.rowsBetween(Window.unboundedPreceding, -1)
+    spent = F.zeroifnull(F.sum(F.size("features.buckets")).over(before))
+    fitting = rows.withColumn("spent", spent).where(F.col("spent") < settings.sample_buckets)
+    return fitting.select("lot", "label", "features").toArrow().sort_by("lot")
 
 
-def _nominations(
-    unlabelled: DataFrame, learners: dict[str, _Learner], prior: float, settings: Settings
-) -> DataFrame:
-    """Each confident verdict of a view, as a `label` for the `features` of its `pupil`."""
+def _verdicts(view: DataFrame, classifier: Linear, prior: float, settings: Settings) -> DataFrame:
+    """The `label` of each `row` that a view's classifier is confident of."""
     sure = np.log(settings.confidence / (1 - settings.confidence))
     evidence = np.log(settings.min_evidence)
     low, high = float(min(-sure, prior - evidence)), float(max(sure, prior + evidence))
-
-    verdicts = []
-    for teacher, pupil in (VIEWS, reversed(VIEWS)):
-        odds = _log_odds(learners[teacher].classifier, teacher)
-        label = F.when(odds >= high, 1).when(odds <= low, 0).alias("label")
-        features = F.col(pupil).alias("features")
-        verdicts.append(F.struct(F.lit(pupil).alias("pupil"), label, features))
-    return unlabelled.select("lot", F.inline(F.array(*verdicts))).where(F.isnotnull("label"))
+    odds, scored = F.col("odds"), stage(view.select("row", _log_odds(classifier).alias("odds")))
+    label = F.when(odds >= high, 1).when(odds <= low, 0)
+    return scored.select("row", label.alias("label")).dropna()
 
 
-def _log_odds(classifier: Linear, view: str) -> Column:
-    return F.arrow_udf(lambda batch: pa.array(classifier.log_odds(batch)), "double")(view)
+def _log_odds(classifier: Linear) -> Column:
+    return F.arrow_udf(lambda batch: pa.array(classifier.log_odds(batch)), "double")("features")
 
 
 def _probability(log_odds: Column) -> Column:

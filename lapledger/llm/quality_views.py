@@ -14,9 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.llm.batches import changes, map_texts, owners, raw_bytes, split_words
+from lapledger.llm.co_training import Views
 from lapledger.llm.sampling import uniform
 from lapledger.llm.text import occurrences, or_empty, words_of
-from lapledger.operators.joins import Lookup
+from lapledger.operators.joins import look_up
+from lapledger.runtime import stage
 
 WORD_BUCKETS = 2**18
 TAG_BUCKETS = 2**18
@@ -36,8 +38,8 @@ def document_views(
     pages: DataFrame,
     word_buckets: int = WORD_BUCKETS,
     tag_buckets: int = TAG_BUCKETS,
-) -> DataFrame:
-    """Each row's `doc_id`, `text_view`, `metadata_view` and a repeatable random `lot`.
+) -> Views:
+    """Both views of each row, with its `doc_id` and a repeatable random `lot`.
 
     `docs` has `text`, `lang`, `source` and `n_chars`, and `pages` has `doc_id`, `url` and `html`.
     A document without a page is described by its own columns. Of several pages, one is chosen by
@@ -45,18 +47,22 @@ def document_views(
     null is a feature of its own. Other columns are ignored, and no documents give no rows.
     """
     text_view = map_texts(F.col("text"), partial(text_features, buckets=word_buckets), VIEW)
-    described = docs.select(
-        "doc_id",
-        "lang",
-        "source",
-        "n_chars",
-        uniform("doc_id", or_empty("text")).alias("lot"),
-        text_view.alias("text_view"),
+    described = stage(
+        docs.select(
+            F.monotonically_increasing_id().alias("row"),
+            "doc_id",
+            "lang",
+            "source",
+            "n_chars",
+            uniform("doc_id", or_empty("text")).alias("lot"),
+            text_view.alias("features"),
+        )
     )
     page_facts = pages.groupBy("doc_id").agg(F.min(_page_facts()).alias("page"))
-    joined = Lookup(page_facts, ["doc_id"], asked=docs).join(described, "left")
-    metadata_view = _metadata_features(tag_buckets).alias("metadata_view")
-    return joined.select("doc_id", "lot", "text_view", metadata_view)
+    joined = look_up(described.drop("features"), page_facts, ["doc_id"], "left")
+    metadata = joined.withColumn("features", _metadata_features(tag_buckets))
+    columns = "row", "doc_id", "lot", "features"
+    return Views(described.select(*columns), stage(metadata.select(*columns)))
 
 
 def text_features(texts: pa.Array, buckets: int) -> pa.Array:

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from lapledger.llm import queries
-from lapledger.llm.co_training import Settings, co_train
+from lapledger.llm.co_training import Settings, Views, co_train
 from lapledger.llm.logistic import Linear, calibrated, fit_logistic, sigmoid
 from lapledger.llm.quality_views import VIEW, document_views
 from tests.llm import samples
@@ -35,7 +35,7 @@ def test_a_view_with_too_few_labels_learns_from_the_other(spark):
     plain = 1.2 * signs + rng.normal(size=(len(truth), 2))
     both = [[(figures, []) for figures in view.tolist()] for view in (faint, plain)]
     rows = zip(range(len(truth)), rng.random(len(truth)).tolist(), *both)
-    views = spark.createDataFrame(list(rows), VIEWS)
+    views = Views.split(spark.createDataFrame(list(rows), VIEWS))
     labels = spark.createDataFrame(list(enumerate(truth[:60].tolist())), LABELS)
 
     def accuracies(settings):
@@ -92,7 +92,7 @@ def test_an_exchange_matches_a_plain_dense_version(spark):
         expected = expected + log_odds(pupil, sure, (verdicts[sure] > 0).astype(int))
 
     both = [zip(figures[at, :, None].tolist(), buckets[at, :, None].tolist()) for at in (0, 1)]
-    views = spark.createDataFrame(list(zip(range(400), lots.tolist(), *both)), VIEWS)
+    views = Views.split(spark.createDataFrame(list(zip(range(400), lots.tolist(), *both)), VIEWS))
     labels = spark.createDataFrame(list(enumerate(truth[:90].tolist())), LABELS)
     model = co_train(views, labels, settings=Settings(exchanges=1, bucket_ridges=(1.0,)))
     scores = model.score(views).toArrow().sort_by("doc_id")["score"].to_numpy()
@@ -114,7 +114,7 @@ def test_thousands_of_words_or_of_hosts_alone_tell_good_from_bad(spark, telling)
     views = document_views(docs, spark.createDataFrame(pages, PAGES))
     labels = spark.createDataFrame(list(enumerate(truth[:9_000])), LABELS)
     model = co_train(views, labels, settings=Settings(exchanges=1))
-    result = model.score(model.views).toArrow().sort_by("doc_id")[9_000:]
+    result = model.score(views).toArrow().sort_by("doc_id")[9_000:]
     for column in (telling, "score"):
         assert np.mean((result[column].to_numpy() >= 0.5) == truth[9_000:]) > 0.93
 
@@ -131,8 +131,7 @@ def odd_views(spark):
         (None, "http://b.example/", ""),
     ]
     docs, pages = samples.documents(spark, rows), spark.createDataFrame(pages, PAGES)
-    views = document_views(*map(samples.with_clashing_columns, (docs, pages)))
-    return spark.createDataFrame(views.collect(), VIEWS)
+    return document_views(*map(samples.with_clashing_columns, (docs, pages)))
 
 
 def test_every_odd_row_gets_one_score(spark, odd_views):
