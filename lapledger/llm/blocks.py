@@ -21,7 +21,7 @@ class Blocks:
     """Rows with a non-null binary `text`, dealt into `count` blocks of about `block_bytes`.
 
     A block holds its rows by the column `order` and then by text, each with its `block` number.
-    Rows that are equal in both share a block, and a text longer than a block is never cut.
+    Rows that are equal in both share a block in any order, and a long text is never cut.
     """
 
     def __init__(self, rows: DataFrame, order: str, block_bytes: int):

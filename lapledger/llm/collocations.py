@@ -63,11 +63,11 @@ def collocations(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
     if settings.max_words < 2 or settings.min_count < 1:
         raise ValueError("a candidate needs at least two words and one occurrence")
     rows = docs.select(
-        "doc_id",
+        F.xxhash64("doc_id", "lang").alias("lot"),
         F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"),
         or_empty("text").cast("binary").alias("text"),
     )
-    counted = rows.drop("doc_id").mapInArrow(_count_words, "lang string, word binary, f bigint")
+    counted = rows.drop("lot").mapInArrow(_count_words, "lang string, word binary, f bigint")
     frequent = F.when(F.col("f") >= settings.min_count, F.col("f"))
     words, figures = measured(
         stage, counted.groupBy(_WORD).agg(F.sum("f").alias("f")), occurrences=F.sum(frequent)
@@ -163,7 +163,7 @@ def _count_phrases(
     ) -> Iterator[pa.RecordBatch]:
         yield count_tile(batches, key[0].as_py(), settings.min_count, 4 * settings.tile_phrases)
 
-    blocks = Blocks(rows, "doc_id", settings.block_bytes)
+    blocks = Blocks(rows, "lot", settings.block_bytes)
     # A block asks for a word once, so not even the commonest is a hot key in this join.
     asked = blocks.visit(ask, "lang string, word binary, slot int, block bigint")
     answers = asked.join(vocabulary, _WORD).select("block", "slot", "id")

@@ -88,6 +88,8 @@ def test_odd_rows_ties_and_long_texts_in_many_tiles_match_brute_force(spark):
     weights = [1 / place for place in range(1, len(words) + 1)]
     texts = [" ".join(rng.choices(words, weights, k=size)) for size in [60] * 90 + [150_000]]
     rows = [(text, rng.choice(["en", "", "und", None])) for text in texts]
+    # The last of these get the ids of the first, with the same texts in another language.
+    rows += [(text, lang) for lang in ("de", "fr") for text in texts[:50]]
     rows += [(text, "odd") for text in samples.ODD_TEXTS] * 3
     tiny = Settings(max_words=4, min_count=3, block_bytes=20_000, tile_phrases=2_000)
     assert rows_of(collocations(table(spark, rows), tiny)) == list(brute_force(rows, 4, 3))
