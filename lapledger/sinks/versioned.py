@@ -66,7 +66,7 @@ class VersionedTable:
         manifest = self._manifests.latest(before)
         folders, in_range = manifest.get("folders", {}), F.lit(True)
         if near is not None and folders:
-            touched, in_range = self._footprint(near, KeyRanges(*manifest["ranges"]))
+            touched, in_range = self._footprint(near, self._ranges(manifest))
             folders = {name: held for name, held in folders.items() if name in touched}
         return self._visible(self._newest(folders, in_range))
 
@@ -89,7 +89,7 @@ class VersionedTable:
             changes.append(cleared.select(*self.spec.key, F.lit(True).alias("_cleared")))
         versioned = stack(changes).withColumn("_version", F.lit(version).cast("long"))
 
-        ranges = KeyRanges(*stored.get("ranges", ([0], [])))
+        ranges = self._ranges(stored)
         added = self._write(versioned, version, ranges)
         folders = stored.get("folders", {})
         folders |= {name: [*folders.get(name, []), *new] for name, new in added.items()}
@@ -99,6 +99,11 @@ class VersionedTable:
             {"version": version, "ranges": ranges, "added": added, "folders": folders}
         )
 
+    def _ranges(self, manifest: dict) -> KeyRanges:
+        if manifest and self._has_ranges() and "ranges" not in manifest:
+            raise ValueError(f"{self.path} is not partitioned by key ranges; build it again")
+        return KeyRanges(*manifest.get("ranges", ([0], [])))
+
     def _partition(self, ranges: KeyRanges) -> Column:
         (column,) = self.spec.partition_by
         if self._has_ranges():
