@@ -22,10 +22,11 @@ _SLOT_BYTES = 8
 def collect_entries(belongs: Column) -> Column:
     """Aggregate the rows of a group for which `belongs` holds into a sparse list.
 
-    Positions must be distinct, which bounds the group by the size of the field.
+    Positions must be distinct, which bounds the group by the size of the field. Rows with a null
+    position are left out.
     """
     entry = F.struct(F.col("position").cast("long").alias("position"), *ID_FIELDS)
-    return F.sort_array(F.collect_list(F.when(belongs, entry)))
+    return F.sort_array(F.collect_list(F.when(belongs & F.isnotnull("position"), entry)))
 
 
 def text_bytes(sparse: str) -> Column:

@@ -73,18 +73,17 @@ def paired_entries(meetings: DataFrame) -> DataFrame:
     has_repeats = F.array_size(F.array_distinct(known)) < F.array_size(known)
     every_place = F.transform(finishers, lambda other, index: F.when(other == driver, index + 1))
     only_place = F.array(F.array_position(finishers, driver))
-    position = F.col("place")
-    if _is_sparse(meetings, "race_positions"):
-        position = F.element_at("race_positions", position.cast("int"))["position"]
-    return (
+    pairs = (
         list_entries(decoded.withColumn("has_repeats", has_repeats), "quali_positions")
         .withColumn("places", F.when(F.col("has_repeats"), every_place).otherwise(only_place))
-        .withColumn("place", F.explode_outer("places"))
-        .where(F.col("place") > 0)
+        .withColumn("race_position", F.explode_outer("places"))
+        .where(F.col("race_position") > 0)
         .withColumnRenamed("position", "quali_position")
-        .withColumn("race_position", position)
-        .drop("race_positions", "finishers", "has_repeats", "places", "place")
     )
+    if _is_sparse(meetings, "race_positions"):
+        entry = F.get("race_positions", F.col("race_position").cast("int") - 1)
+        pairs = pairs.withColumn("race_position", entry["position"])
+    return pairs.drop("race_positions", "finishers", "has_repeats", "places")
 
 
 def _is_sparse(meetings: DataFrame, list_column: str) -> bool:

@@ -1,7 +1,11 @@
 """Season files as an archive, and the master table, on made-up seasons worked out by hand."""
 
+from dataclasses import replace
+
 import pytest
 
+from lapledger.plans.feeds.build import build
+from lapledger.plans.feeds.records import Feeds
 from lapledger.plans.reports.publish import all_reports
 from lapledger.plans.results.bridge import bridge
 from lapledger.plans.results.queries import consolidate_race_history
@@ -71,6 +75,15 @@ def test_every_ranked_line_that_is_in_no_list_is_reported(bridged):
     ]
 
 
+def test_the_entry_rows_of_files_and_feeds_are_those_of_their_texts(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    from_files = bridge(SeasonFiles.read(spark, data_dir)).archive
+    for archive in (from_files, build(Feeds.read(spark, data_dir))):
+        from_texts = replace(archive, keeps_entries=False)
+        assert rows_of(archive.race_entries()) == rows_of(from_texts.race_entries())
+        assert rows_of(archive.qualifying_entries()) == rows_of(from_texts.qualifying_entries())
+
+
 def test_each_season_comes_whole_from_the_best_source_that_has_it(spark, tmp_path):
     archived = '[{"driver_id":"7","constructor_id":1},null,{"driver_id":8}]'
     requests = [("drivers", None), ("meetings", None), ("sessions", "101"), ("position", "6")]
