@@ -17,6 +17,8 @@ MAX_LIST_BYTES = 2**30
 
 _HOLE = "null,"
 _SLOT_BYTES = 8
+# More than an entry with two 64-bit ids and its comma can take.
+_MAX_ENTRY_BYTES = 80
 
 
 def collect_entries(belongs: Column) -> Column:
@@ -32,10 +34,16 @@ def collect_entries(belongs: Column) -> Column:
 def text_bytes(sparse: str) -> Column:
     """The size of a sparse list's text, worked out without writing a single hole."""
     entries = F.aggregate(sparse, F.lit(0), lambda total, each: total + F.length(_as_json(each)))
-    count, last = F.size(sparse), F.zeroifnull(F.try_element_at(sparse, F.lit(-1))["position"])
+    count, last = F.size(sparse), _last_position(sparse)
     return len("[]") + entries + F.greatest(count - 1, F.lit(0)) + (last - count) * len(_HOLE)
 
 
+def text_fits(sparse: str) -> Column:
+    """Whether a sparse list's text is within `MAX_LIST_BYTES`. A short one needs no measuring."""
+    is_short = _last_position(sparse) <= MAX_LIST_BYTES // _MAX_ENTRY_BYTES
+    return is_short | (text_bytes(sparse) <= MAX_LIST_BYTES)
+
+
 def encode_entries(sparse: str) -> Column:
     """A sparse list as stored text; null if that would take more than `MAX_LIST_BYTES`."""
 
@@ -44,7 +52,7 @@ def encode_entries(sparse: str) -> Column:
         return F.concat(F.repeat(F.lit(_HOLE), holes.cast("int")), _as_json(entry))
 
     elements = F.array_join(F.transform(sparse, after_its_holes), ",")
-    return F.when(text_bytes(sparse) <= MAX_LIST_BYTES, F.concat(F.lit("["), elements, F.lit("]")))
+    return F.when(text_fits(sparse), F.concat(F.lit("["), elements, F.lit("]")))
 
 
 def collect_ranked(position: Column, number: Column) -> Column:
@@ -71,6 +79,10 @@ def decode_list(column: str) -> Column:
     return object_array(column, _id_fields("bigint"), _read_entry)
 
 
+def _last_position(sparse: str) -> Column:
+    return F.zeroifnull(F.try_element_at(sparse, F.lit(-1))["position"])
+
+
 def _as_json(entry: Column) -> Column:
     fields = [F.concat(F.lit(f'"{field}":'), entry[field].cast("string")) for field in ID_FIELDS]
     return F.concat(F.lit("{"), F.concat_ws(",", *fields), F.lit("}"))

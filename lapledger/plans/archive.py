@@ -67,8 +67,9 @@ class Archive:
             if name == LIST_ENTRIES.name:
                 lists = table("race_results").unpivot(_MEETING, LIST_COLUMNS, "list_name", "list")
                 return list_entries(lists, "list")
-            texts = {column: encode_entries(column) for column in LIST_COLUMNS}
-            return table(name).withColumns(texts) if name == "race_results" else table(name)
+            if name != "race_results":
+                return table(name)
+            return table(name).withColumns({each: encode_entries(each) for each in LIST_COLUMNS})
 
         return cls(written_out, keeps_entries=True)
 

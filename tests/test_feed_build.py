@@ -6,7 +6,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from lapledger.functions.ranked_lists import encode_entries, text_bytes
+from lapledger.functions.ranked_lists import encode_entries, text_bytes, text_fits
 from lapledger.plans.archive import Archive
 from lapledger.plans.feeds.build import build
 from lapledger.plans.feeds.queries import (
@@ -254,3 +254,12 @@ def test_a_refresh_writes_only_the_touched_seasons_and_can_be_repeated(spark, tm
         ]
         written = ArchiveStore(spark, data_dir).table(BUILT_TABLES[-1]).read_version(version)
         assert rows_of(written.select("season_id")) == rows_of(seasons) == [(1,)]
+
+
+def test_a_text_fits_up_to_exactly_the_limit(spark):
+    # With its brackets, this entry takes 19 bytes, and each hole before it five.
+    last = (2**30 - 19) // 5 + 1
+    entry = "named_struct('position', id, 'driver_id', 123L, 'constructor_id', bigint(NULL))"
+    lists = spark.range(last, last + 2).selectExpr(f"array({entry}) AS list")
+    sizes = rows_of(lists.select(text_bytes("list"), text_fits("list")))
+    assert sizes == [(2**30, True), (2**30 + 5, False)]
