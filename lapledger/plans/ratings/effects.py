@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lapledger.operators.joins import Joiner, resident
 from lapledger.operators.keyed import stack
 from lapledger.plans.archive import Archive
-from lapledger.runtime import measured, stage
+from lapledger.runtime import Loop, measured, stage
 
 PENALTY = 20.0
 TOLERANCE = 0.002
@@ -66,15 +66,17 @@ def _solve(state: DataFrame, links_from: Joiner, penalty: float, tolerance: floa
     # The equations' matrix times the nudges: its diagonal gives the residual back.
     product = residual + F.col("from_partners")
     last_fit = last_step = None
+    loop = Loop(state.sparkSession)
     for _ in range(MAX_STEPS):
-        state, sums = measured(
-            stage,
-            _add_partner_sums(state.withColumn("nudge", nudge), links_from),
-            fit=F.sum(residual * nudge),
-            curvature=F.sum(product * nudge),
-            error=F.max(F.abs(residual)) / penalty,
-            smallest=F.min(F.abs("estimate")),
-        )
+        with loop.step():
+            state, sums = measured(
+                stage,
+                _add_partner_sums(state.withColumn("nudge", nudge), links_from),
+                fit=F.sum(residual * nudge),
+                curvature=F.sum(product * nudge),
+                error=F.max(F.abs(residual)) / penalty,
+                smallest=F.min(F.abs("estimate")),
+            )
         if not sums["error"] or sums["error"] <= max(tolerance * sums["smallest"], 1e-9):
             return state
         momentum = sums["fit"] / last_fit if last_fit else 0.0

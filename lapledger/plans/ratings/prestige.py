@@ -7,7 +7,7 @@ from lapledger.operators.joins import Lookup, look_up, resident
 from lapledger.operators.keyed import stack
 from lapledger.plans.archive import Archive
 from lapledger.plans.championship.rivalries import race_duels, race_fields
-from lapledger.runtime import measured, stage, stage_counted
+from lapledger.runtime import Loop, measured, stage, stage_counted
 
 DAMPING = 0.85
 ITERATIONS = 20
@@ -23,6 +23,7 @@ def prestige(archive: Archive, iterations: int = ITERATIONS, damping: float = DA
         return drivers.select("driver_name", F.lit(0.0).alias("score"))
 
     scores = drivers.select("node", F.lit(1 / count).alias("score"))
+    loop = Loop(drivers.sparkSession)
     with resident(_links(fields, drivers), "node") as links_from:
         for _ in range(iterations):
             received = (
@@ -30,7 +31,8 @@ def prestige(archive: Archive, iterations: int = ITERATIONS, damping: float = DA
                 .groupBy(F.col("target").alias("node"))
                 .agg((damping * F.sum(F.col("score") * F.col("share"))).alias("score"))
             )
-            received, figures = measured(stage, received, total=F.sum("score"))
+            with loop.step():
+                received, figures = measured(stage, received, total=F.sum("score"))
             # Whatever did not travel along a link, damped or held by the never beaten, is shared.
             scores = received.withColumn("score", F.col("score") + (1 - figures["total"]) / count)
     return drivers.join(scores, "node").drop("node")

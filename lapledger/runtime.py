@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from threading import Lock
 from typing import Any
@@ -20,6 +21,9 @@ from pyspark.sql import functions as F
 SLICE_ROWS_SETTING = "spark.lapledger.sliceRows"
 DEFAULT_SLICE_ROWS = 32_768
 
+# The folders that `stage` has made during the running step of a `Loop`.
+_STEP_FOLDERS: ContextVar[list[str]] = ContextVar("step_folders")
+
 
 def slice_rows(spark: SparkSession) -> int:
     """About how many rows of one key may stay together before the key is split over tasks."""
@@ -65,9 +69,35 @@ def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     spark = rows.sparkSession
     path = run_folder(spark, "stage")
     rows.write.parquet(path, partitionBy=list(partition_by))
+    _STEP_FOLDERS.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class Loop:
+    """Keeps the working space of an iterative job to two steps, however many it takes.
+
+    What a step stages can be read until the next step has ended, and is then removed. That covers
+    only the new folders that `stage` made in the step's own thread. Whatever was staged outside the
+    steps stays, as do the last step's tables, and a step that fails removes nothing.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._last_folders: list[str] = []
+
+    @contextmanager
+    def step(self) -> Iterator[None]:
+        folders = []
+        token = _STEP_FOLDERS.set(folders)
+        try:
+            yield
+        finally:
+            _STEP_FOLDERS.reset(token)
+        spent, self._last_folders = self._last_folders, folders
+        for folder in map(self._spark._jvm.org.apache.hadoop.fs.Path, spent):
+            folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute a small result once. Cheaper than `stage`, but Spark learns nothing of its size."""
     shared_folder(rows.sparkSession)

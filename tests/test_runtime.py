@@ -1,10 +1,12 @@
 """Where intermediate results go, on stand-ins for sessions that a test cannot start."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
-from lapledger.runtime import run_together, shared_folder, stage
+from lapledger.runtime import Loop, run_together, shared_folder, stage
 
 
 def session(master, **settings):
@@ -43,3 +45,31 @@ def test_staged_rows_are_read_from_the_shared_folder(spark):
 def test_a_failure_among_concurrent_actions_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, spark.range(3).count, lambda: 1 / 0)
+
+
+def folder_of(staged):
+    return Path(urlparse(staged.inputFiles()[0]).path).parent
+
+
+def test_a_loop_keeps_only_its_last_step_and_what_it_was_given(spark):
+    rows = stage(spark.range(3))
+    loop, folders = Loop(spark), [folder_of(rows)]
+    for _ in range(4):
+        with loop.step():
+            rows = stage(rows.selectExpr("id + 1 AS id"))
+        folders.append(folder_of(rows))
+    assert [folder.exists() for folder in folders] == [True, False, False, False, True]
+    assert sorted(row.id for row in rows.collect()) == [4, 5, 6]
+
+
+def test_a_loop_removes_nothing_on_a_failure_or_of_another_thread(spark):
+    loop = Loop(spark)
+    with loop.step():
+        own = stage(spark.range(3))
+        (foreign,) = run_together(spark, lambda: stage(spark.range(2)))
+    with pytest.raises(ZeroDivisionError), loop.step():
+        raise ZeroDivisionError
+    assert own.count() == 3
+    with loop.step():
+        stage(own)
+    assert not folder_of(own).exists() and foreign.count() == 2
