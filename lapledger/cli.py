@@ -144,9 +144,23 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> None:
     ArchiveStore(spark, options.store).publish(built, seasons_of(feeds))
 
 
+def _editions(spark: SparkSession, options: argparse.Namespace) -> None:
+    editions = ArchiveStore(spark, options.source).editions
+    if options.restore is not None:
+        editions.restore(options.restore)
+    for number, made_at, action in editions.history():
+        print(f"{number:6} {made_at} {action}")
+
+
+def _revisions(spark: SparkSession, options: argparse.Namespace) -> None:
+    _emit(ArchiveStore(spark, options.source).revisions(options.since, options.until), options)
+
+
 def _open_archive(spark: SparkSession, options: argparse.Namespace) -> Archive:
     if options.input == "store":
-        return ArchiveStore(spark, options.source).read()
+        return ArchiveStore(spark, options.source).read(options.edition)
+    if options.edition is not None:
+        raise SystemExit("lapledger: only an archive store has editions")
     if options.input == "tables":
         return Archive.read(spark, options.source)
     return as_archive(SeasonFiles.from_csv(spark, options.source))
@@ -174,7 +188,10 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = named_queries()[options.name](spark, options.source, **dict(options.set))
+    _emit(named_queries()[options.name](spark, options.source, **dict(options.set)), options)
+
+
+def _emit(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -238,10 +255,25 @@ def _parser() -> argparse.ArgumentParser:
     add("--season", type=int, help="build only this season id")
     add("--exact-session-names", action="store_true", help="never take a sprint for the main event")
 
+    add = command("editions", _editions, "list the editions of an archive store, or go back to one")
+    add("source", help="folder of the archive store")
+    add("--restore", type=int, metavar="EDITION", help="make this edition current again")
+
+    def add_output(add: Callable[..., object]) -> None:
+        add("--output", help="new folder to write the result to, as Parquet")
+        add("--rows", type=int, default=20, help="rows to print when there is no --output")
+
+    add = command("revisions", _revisions, "show the results that differ between two editions")
+    add("source", help="folder of the archive store")
+    add("since", type=int, help="the edition to compare with")
+    add("--until", type=int, help="the edition to compare, if not the current one")
+    add_output(add)
+
     add = command("report", _report, "write the eleven reports")
     add("source", help="archive store, data folder or folder of CSV files")
     add("output", help="folder that gets one subfolder per report")
     add("--input", choices=["store", "tables", "csv"], default="store", help="what the source is")
+    add("--edition", type=int, help="read the store as it was in this edition")
     add("--year", type=int, help="only the meetings of this year")
     add("--track", default=DEFAULT_TRACK, help="track to compare qualifying and race at")
     add("--top", type=int, default=TOP_COUNT, help="number of largest gains")
@@ -252,6 +284,7 @@ def _parser() -> argparse.ArgumentParser:
     add("source", help="archive store, data folder or folder of CSV files")
     add("statement")
     add("--input", choices=["store", "tables", "csv"], default="store", help="what the source is")
+    add("--edition", type=int, help="read the store as it was in this edition")
     add("--rows", type=int, default=20, help="rows to print")
 
     add = command("stream", _stream, "keep a table current from an inbox of Parquet files")
@@ -266,8 +299,7 @@ def _parser() -> argparse.ArgumentParser:
     add("name", choices=named_queries(), metavar="name", help="see the list command")
     add("source", help="data folder")
     add("--set", type=_parameter, nargs="+", default=[], metavar="NAME=VALUE", help="parameters")
-    add("--output", help="new folder to write the result to, as Parquet")
-    add("--rows", type=int, default=20, help="rows to print when there is no --output")
+    add_output(add)
 
     command("list", None, "list the named queries")
     return parser

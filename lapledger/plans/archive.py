@@ -28,6 +28,11 @@ def race_block() -> Column:
     return F.floor(F.col("race_id") / _RACES_PER_BLOCK)
 
 
+def entry_rows(meetings: DataFrame) -> DataFrame:
+    """The rows of `list_entries` for meetings whose lists are in any form."""
+    return list_entries(meetings.unpivot(_MEETING, LIST_COLUMNS, "list_name", "list"), "list")
+
+
 @dataclass(frozen=True)
 class Archive:
     """Four tables, each opened through `table` only when a query needs it.
@@ -65,8 +70,7 @@ class Archive:
 
         def written_out(name: str) -> DataFrame:
             if name == LIST_ENTRIES.name:
-                lists = table("race_results").unpivot(_MEETING, LIST_COLUMNS, "list_name", "list")
-                return list_entries(lists, "list")
+                return entry_rows(table("race_results"))
             if name != "race_results":
                 return table(name)
             return table(name).withColumns({each: encode_entries(each) for each in LIST_COLUMNS})
@@ -77,6 +81,10 @@ class Archive:
         """Only the meetings of one year; all of them for None."""
         return self.with_meetings(matching(self.race_results, year=year))
 
+    def for_seasons(self, seasons: DataFrame) -> Self:
+        """Only the rows of every table whose `season_id` is among `seasons`."""
+        return replace(self, table=lambda name: self.table(name).join(seasons, "season_id", "semi"))
+
     def decoded(self) -> Self:
         """With the stored lists decoded once and staged, for several queries to share."""
         meetings = self.with_whole_lists(self.race_results)
@@ -112,6 +120,12 @@ class Archive:
     def race_results(self) -> DataFrame:
         return self.table("race_results")
 
+    def all_entries(self) -> DataFrame:
+        """The entries of both lists, in the columns of `list_entries`."""
+        if not self.keeps_entries:
+            return entry_rows(self.race_results)
+        return self.table(LIST_ENTRIES.name).join(self.race_results, _MEETING, "semi")
+
     def qualifying_entries(self) -> DataFrame:
         return self._entries("quali_positions")
 

@@ -18,12 +18,20 @@ from lapledger.plans.archive import Archive
 from lapledger.plans.feeds import build, dimensions
 from lapledger.plans.feeds.records import Feeds
 from lapledger.plans.feeds.sessions import choose_sessions
-from lapledger.plans.feeds.store import ArchiveStore, build_and_store, refresh, seasons_of
+from lapledger.plans.feeds.store import (
+    BUILT_TABLES,
+    ArchiveStore,
+    build_and_store,
+    refresh,
+    seasons_of,
+)
 from lapledger.runtime import run_folder, run_together
 from lapledger.sources.downloads import read_downloads
 from lapledger.sources.responses import count_failed, log_skipped, staged_elements
 from lapledger.sources.tables import matching, read_input
 
+DEFAULT_CUT = "2025-11-01T00:00:00Z"
+
 
 def build_from_feeds(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, season_id: int | None = None
@@ -44,10 +52,7 @@ def build_from_responses(
 
 
 def refresh_built_seasons(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    cut: str = "2025-11-01T00:00:00Z",
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cut: str = DEFAULT_CUT
 ) -> DataFrame:
     """Store a build as it stood at `cut`, then rebuild only the seasons that later updates touch.
 
@@ -55,12 +60,12 @@ def refresh_built_seasons(
     Updates without a time count as old.
     """
     feeds, root = Feeds.read(spark, data_dir), output_dir or run_folder(spark, "build")
-    is_new = (F.col("recorded_at") >= F.lit(cut).cast("timestamp")).eqNullSafe(True)
-    first = build_and_store(replace(feeds, positions=feeds.positions.where(~is_new)), root)
+    earlier, new_updates = _split_at(feeds, cut)
+    first = build_and_store(earlier, root)
     meeting, lists = ["season_id", "race_id"], F.struct(*LIST_COLUMNS)
     before = first.race_results.select(*meeting, lists.alias("before"))
 
-    refreshed, seasons = refresh(feeds, feeds.positions.where(is_new), root)
+    refreshed, seasons = refresh(feeds, new_updates, root)
     touched = seasons.withColumn("touched", F.lit(True))
     marked = look_up(refreshed.race_results, touched, ["season_id"], "left")
     return marked.join(before, meeting).select(
@@ -71,6 +76,18 @@ def refresh_built_seasons(
     )
 
 
+def revised_results(spark: SparkSession, data_dir: str, cut: str = DEFAULT_CUT) -> DataFrame:
+    """Each qualifying and race position that the updates since `cut` have changed, and its points.
+
+    The build as it stood at `cut` is a new store's first edition, and its refresh the second.
+    """
+    feeds, root = Feeds.read(spark, data_dir), run_folder(spark, "build")
+    earlier, new_updates = _split_at(feeds, cut)
+    build_and_store(earlier, root)
+    refresh(feeds, new_updates, root)
+    return ArchiveStore(spark, root, BUILT_TABLES).revisions(since=1)
+
+
 def publish_built_seasons(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, publications: int = 2
 ) -> DataFrame:
@@ -140,3 +157,9 @@ def scan_position_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return updates.withColumn("recorded_at", instant("date")).select(
         "file_id", "element_no", "request_key", "driver_number", "position", "recorded_at"
     )
+
+
+def _split_at(feeds: Feeds, cut: str) -> tuple[Feeds, DataFrame]:
+    """The feeds as they stood at `cut`, and the updates since. One without a time counts as old."""
+    is_new = (F.col("recorded_at") >= F.lit(cut).cast("timestamp")).eqNullSafe(True)
+    return replace(feeds, positions=feeds.positions.where(~is_new)), feeds.positions.where(is_new)

@@ -105,6 +105,28 @@ SELECT season_id, race_id, fresh.quali_positions, fresh.race_positions,
        OR fresh.race_positions <> stored.race_positions AS changed
 FROM ({BUILT_MEETINGS}) fresh JOIN stored USING (season_id, race_id)"""
 
+_BUILT_ENTRIES = f"""
+SELECT season_id, race_id, if(wanted = 'Race', 'race_positions', 'quali_positions') AS list_name,
+       position, driver_id, constructor_id
+FROM ({MEETING_SLOTS}) JOIN (
+    SELECT seq, row_number() OVER (PARTITION BY season_id ORDER BY seq) AS race_id
+    FROM feed_meetings) USING (seq)
+WHERE driver_id IS NOT NULL"""
+
+REVISED_ENTRIES = f"""
+WITH old_updates AS (FROM feed_positions WHERE ({_IS_NEW}) IS NOT TRUE),
+stored AS (WITH feed_positions AS (FROM old_updates) FROM ({_BUILT_ENTRIES}))
+SELECT season_id, race_id, list_name, position,
+       CASE WHEN stored.driver_id IS NULL THEN 'filled' WHEN fresh.driver_id IS NULL THEN 'vacated'
+            WHEN stored.driver_id = fresh.driver_id THEN 'other_team' ELSE 'other_driver'
+       END AS change,
+       stored.driver_id AS old_driver_id, stored.constructor_id AS old_constructor_id,
+       fresh.driver_id AS new_driver_id, fresh.constructor_id AS new_constructor_id,
+       if(list_name = 'race_positions', {POINTS}, 0)::BIGINT AS points_moved
+FROM ({_BUILT_ENTRIES}) fresh FULL JOIN stored USING (season_id, race_id, list_name, position)
+WHERE stored.driver_id IS DISTINCT FROM fresh.driver_id
+   OR stored.constructor_id IS DISTINCT FROM fresh.constructor_id"""
+
 STANDINGS_FROM_FEEDS = f"""
 SELECT season_id, driver_id, driver_name, team_name AS constructor_name, count(*) AS races,
        count(*) FILTER (position <= 3) AS podium_count, sum({POINTS})::BIGINT AS total_points

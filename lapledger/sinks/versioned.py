@@ -9,7 +9,6 @@ split as they grow. A change then reads and compacts only the partitions that it
 stay small however long the history is.
 """
 
-import json
 import uuid
 from collections.abc import Mapping, Sequence
 
@@ -20,6 +19,7 @@ from lapledger.filesystem import FileSystem
 from lapledger.operators.keyed import stack
 from lapledger.schemas import TableSpec
 from lapledger.sinks.key_ranges import KeyRanges, cut_keys
+from lapledger.sinks.manifests import Manifests
 from lapledger.sinks.parquet import in_table_layout
 from lapledger.sources.tables import no_rows
 
@@ -52,7 +52,7 @@ class VersionedTable:
         self.path = f"{root}/{spec.name}"
         self._compact_every = compact_every
         self._files = FileSystem(spark, root)
-        self._manifests = _Manifests(self._files, f"{self.path}/_committed")
+        self._manifests = Manifests(self._files, f"{self.path}/_committed")
 
     def next_version(self) -> int:
         return self._manifests.latest().get("version", -1) + 1
@@ -76,14 +76,37 @@ class VersionedTable:
         added = manifest["added"] if manifest.get("version") == version else {}
         return self._visible(self._scan(added))
 
-    def commit(self, version: int, rows: DataFrame, cleared: DataFrame | None = None) -> None:
+    def changed_keys(self, before: int, other_before: int) -> DataFrame:
+        """At least the keys whose rows differ between the table's states before two versions.
+
+        Only the key columns are read, and only in folders that the two states do not share.
+        """
+        one, other = (
+            self._manifests.latest(version).get("folders", {}) for version in (before, other_before)
+        )
+        unshared = {}
+        for name in one.keys() | other.keys():
+            ours, theirs = ({*map(tuple, state.get(name, []))} for state in (one, other))
+            unshared[name] = sorted(ours ^ theirs)
+        return self._scan(unshared).select(*self.spec.key).distinct()
+
+    def commit(
+        self,
+        version: int,
+        rows: DataFrame,
+        cleared: DataFrame | None = None,
+        abandon_from: int | None = None,
+    ) -> None:
         """Store `rows` as `version`, unless it is stored already.
 
-        The keys in `cleared` lose their earlier rows even if `rows` has none for them.
+        The keys in `cleared` lose their earlier rows even if `rows` has none for them. Given
+        `abandon_from`, the change applies to the table as it was before that version.
         """
         stored = self._manifests.latest()
         if version <= stored.get("version", -1):
             return
+        if abandon_from is not None and abandon_from <= stored.get("version", -1):
+            stored = self._manifests.latest(abandon_from)
         changes = [in_table_layout(rows, self.spec).withColumn("_cleared", F.lit(False))]
         if cleared is not None and stored:
             changes.append(cleared.select(*self.spec.key, F.lit(True).alias("_cleared")))
@@ -198,44 +221,3 @@ class VersionedTable:
         if not paths:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*paths)
-
-
-class _Manifests:
-    """One small JSON file per version, in a tree with two digits of the version per level.
-
-    Finding a version lists at most a hundred names per level, however many versions there are.
-    """
-
-    _LEVELS = 5
-
-    def __init__(self, files: FileSystem, root: str):
-        self._files = files
-        self._root = root
-
-    def add(self, manifest: dict) -> None:
-        """The file is complete before it gets its name."""
-        *folders, name = self._steps(manifest["version"])
-        folder = "/".join([self._root, *folders])
-        incoming = f"{folder}/_incoming-{uuid.uuid4().hex}"
-        self._files.write_new(incoming, json.dumps(manifest))
-        self._files.move(incoming, f"{folder}/{name}")
-
-    def latest(self, before: int | None = None) -> dict:
-        """The last manifest, or the last before a version; empty if there is none."""
-        if before == 0:
-            return {}
-        path = self._last_up_to(self._root, self._steps((before or 100**self._LEVELS) - 1))
-        return json.loads(self._files.read_text(path)) if path else {}
-
-    def _last_up_to(self, path: str, limit: list[str]) -> str | None:
-        if not limit:
-            return path
-        for name in reversed(self._files.names(path)):
-            if not name.startswith(("_", ".")) and int(name) <= int(limit[0]):
-                rest = limit[1:] if name == limit[0] else ["99"] * len(limit[1:])
-                if found := self._last_up_to(f"{path}/{name}", rest):
-                    return found
-        return None
-
-    def _steps(self, version: int) -> list[str]:
-        return [f"{version // 100**level % 100:02d}" for level in reversed(range(self._LEVELS))]

@@ -50,6 +50,7 @@ SQL = {
     feeds.build_from_feeds: feeds_sql.BUILT_MEETINGS,
     feeds.build_from_responses: feeds_sql.MEETINGS_BUILT_FROM_RESPONSES,
     feeds.refresh_built_seasons: feeds_sql.REFRESHED_MEETINGS,
+    feeds.revised_results: feeds_sql.REVISED_ENTRIES,
     feeds.publish_built_seasons: feeds_sql.PUBLISHED_ROW_COUNTS,
     feeds.season_drivers: feeds_sql.SEASON_DRIVERS,
     feeds.chosen_sessions: feeds_sql.CHOSEN_SESSIONS,
