@@ -12,7 +12,8 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapledger.llm.merkle_tree import PROOF, Shape, descend, tiers
+from lapledger.llm.merkle_tree import PROOF, Shape, descend, in_subtrees, tiers
+from lapledger.operators.keyed import join_null_safe
 from lapledger.operators.ordered import row_number, scan
 from lapledger.runtime import stage
 
@@ -85,11 +86,24 @@ class Manifest:
     def root(self) -> str | None:
         return next((row.root for row in self.branches.select("root").take(1)), None)
 
-    def proofs(self) -> DataFrame:
-        """Each leaf's `doc_id`, `lang`, `leaf`, `subroot`, `root` and `proof`."""
-        return descend(self.shape, self.branches, self.leaves).selectExpr(
+    def proofs(self, of: DataFrame | None = None) -> DataFrame:
+        """Each leaf's `doc_id`, `lang`, `leaf`, `subroot`, `root` and `proof`.
+
+        Given `of`, only the leaves with one of its `doc_id`s are proven, and only their subtrees
+        are hashed. An id counts once, and one that is null or unknown gives no row.
+        """
+        branches, leaves = self.branches, self.leaves
+        if of is not None:
+            wanted = stage(of.select("doc_id").distinct())
+            leaves, place = in_subtrees(self.shape, leaves), ["tree", "subtree"]
+            needed = stage(leaves.join(wanted, "doc_id", "semi").select(place).distinct())
+            leaves = join_null_safe(leaves, needed, place, "semi").drop("subtree")
+            roots = needed.withColumnRenamed("subtree", "position")
+            branches = join_null_safe(branches, roots, roots.columns, "semi")
+        proven = descend(self.shape, branches, leaves).selectExpr(
             "doc_id", "tree AS lang", "digest AS leaf", "subroot", "root", "proof"
         )
+        return proven if of is None else proven.join(wanted, "doc_id", "semi")
 
     def verify(self, docs: DataFrame) -> DataFrame:
         """Hold `docs` against the manifest: the columns of `proofs`, and what became of each leaf.
@@ -97,29 +111,19 @@ class Manifest:
         `folded_root` is the root that the row now under the leaf's id gives with the recorded
         siblings, so a change fails just its own row. A row is `verified` if that is the root. Its
         `status` is `intact`, `changed`, `missing` from `docs`, or `added` there and without a leaf.
-        Rows that share an id, or have none, are paired in the order of their digests.
+        Of rows that share an id, or have none, the intact ones find their own leaves, and the rest
+        are paired in the order of their digests. Other columns are ignored.
         """
-        recorded, current = (
-            _numbered(rows, ["doc_id"], ["digest"], "copy").withColumn(
-                "key", F.struct("doc_id", "copy")
-            )
-            for rows in (self.leaves.withColumn("_row", F.col("position")), _digests(docs))
-        )
-        current = current.selectExpr("key", "digest AS replacement", "tree AS lang")
-        paired = stage(recorded.drop("doc_id", "copy").join(current, "key", "full"))
-        known, added = paired.where("digest IS NOT NULL"), paired.where("digest IS NULL")
-        folded = descend(self.shape, self.branches, known.withColumn("lang", F.col("tree")))
+        paired = _paired(_with_row(self.leaves), _digests(docs))
+        known = paired.where("old IS NOT NULL").selectExpr("old.*", "new.digest AS replacement")
+        added = paired.where("old IS NULL").select("new.doc_id", "new.tree")
+        folded = descend(self.shape, self.branches, known.drop("_row"))
 
         verified = (F.col("folded") == F.col("root")).eqNullSafe(True)
-        status = (
-            F.when(verified, "intact")
-            .when(F.isnull("digest"), "added")
-            .when(F.isnull("replacement"), "missing")
-            .otherwise("changed")
-        )
+        status = F.when(verified, "intact").otherwise(_difference("digest", "replacement"))
         return folded.unionByName(added, allowMissingColumns=True).select(
-            "key.doc_id",
-            "lang",
+            "doc_id",
+            F.col("tree").alias("lang"),
             F.col("digest").alias("leaf"),
             "subroot",
             "root",
@@ -129,6 +133,54 @@ class Manifest:
             status.alias("status"),
         )
 
+    def changes(self, later: Self) -> DataFrame:
+        """What sets another release apart: `doc_id`, `old_leaf`, `new_leaf` and a `status`.
+
+        Leaves are paired as in `verify`, and the intact ones give no row. No text is needed, and
+        the leaves of a language whose subroot is the same in both are not even shuffled.
+        """
+        ours, theirs = (each.branches.select("tree", "subroot") for each in (self, later))
+        same = stage(ours.intersect(theirs).select("tree"))
+        old, new = (
+            _with_row(join_null_safe(each.leaves, same, ["tree"], "anti")) for each in (self, later)
+        )
+        differing = _paired(old, new).where("old.digest IS DISTINCT FROM new.digest")
+        return differing.select(
+            F.coalesce("old.doc_id", "new.doc_id").alias("doc_id"),
+            F.col("old.digest").alias("old_leaf"),
+            F.col("new.digest").alias("new_leaf"),
+            _difference("old", "new").alias("status"),
+        )
+
+
+def _difference(old: str, new: str) -> Column:
+    return F.when(F.isnull(old), "added").when(F.isnull(new), "missing").otherwise("changed")
+
+
+def _paired(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Leaves as the structs `old` and `new`: equal ones together, and the rest by their ids."""
+    equal = _one_to_one(old, new, ["digest"], ["_row"])
+    lost = equal.where("new IS NULL").select("old.*")
+    gained = equal.where("old IS NULL").select("new.*")
+    rest = _one_to_one(lost, gained, ["doc_id"], ["digest", "_row"])
+    return equal.where("old IS NOT NULL AND new IS NOT NULL").union(rest)
+
+
+def _one_to_one(old: DataFrame, new: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """A full join in which rows with equal `keys` meet first with first, second with second."""
+    left, right = (
+        scan(rows, keys, order, copy=row_number()).select(
+            F.struct(*keys, "copy").alias("key"), F.struct(*rows.columns).alias(side)
+        )
+        for side, rows in (("old", old), ("new", new))
+    )
+    return stage(left.join(right, "key", "full").drop("key"))
+
+
+def _with_row(leaves: DataFrame) -> DataFrame:
+    """Equal leaves lie in one tree, so their positions tell them apart."""
+    return leaves.withColumn("_row", F.col("position"))
+
 
 def _digests(docs: DataFrame) -> DataFrame:
     """Staged, so that `_row` tells repeated rows apart in the same way whenever it is read."""

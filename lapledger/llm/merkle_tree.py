@@ -81,7 +81,7 @@ def tiers(shape: Shape, nodes: DataFrame) -> list[DataFrame]:
         return pa.table(columns, ["tree", "position", "digest"])
 
     while last_position or len(tiers) == 1:
-        subtrees = _in_subtrees(shape, tiers[-1].select("tree", "position", "digest"))
+        subtrees = in_subtrees(shape, tiers[-1].select("tree", "position", "digest"))
         schema = "tree string, position bigint, digest string"
         tiers.append(stage(subtrees.groupBy("tree", "subtree").applyInArrow(root_of, schema)))
         last_position = (last_position or 0) // shape.subtree_nodes
@@ -116,12 +116,13 @@ def descend(shape: Shape, above: DataFrame, nodes: DataFrame) -> DataFrame:
             columns["folded"] = pa.array(folded, pa.string())
         return pa.table(columns)
 
-    subtrees = _in_subtrees(shape, nodes).groupBy("tree", "subtree")
+    subtrees = in_subtrees(shape, nodes).groupBy("tree", "subtree")
     schema = StructType([*nodes.schema, *inherited, *added]).toNullable()
     return subtrees.cogroup(above.groupBy("tree", "position")).applyInArrow(walk, schema)
 
 
-def _in_subtrees(shape: Shape, nodes: DataFrame) -> DataFrame:
+def in_subtrees(shape: Shape, nodes: DataFrame) -> DataFrame:
+    """Add each node's `subtree`, which is also the position of that subtree's root."""
     return nodes.withColumn("subtree", F.expr(f"position div {shape.subtree_nodes}"))
 
 

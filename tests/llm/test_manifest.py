@@ -67,6 +67,46 @@ def test_a_saved_manifest_tells_what_became_of_each_document(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_a_change_is_not_blamed_on_rows_that_share_its_id(spark, doc_id):
+    rows = [(doc_id, f"text {at % 9}", "en", "web", 6) for at in range(12)]
+    # Made-up tampering: one row is edited, and one copy of a repeated row is lost.
+    later = [*rows[1:8], (doc_id, "edited", "en", "web", 6), *rows[9:]]
+    result = Manifest.build(table(spark, rows)).verify(table(spark, later))
+    statuses = rows_of(result.groupBy("status").count())
+    assert statuses == [("changed", 1), ("intact", 10), ("missing", 1)]
+    blamed = sorted((each.leaf,) for each in merkle_proofs([rows[0], rows[8]], 2))
+    assert rows_of(result.where("NOT verified").select("leaf")) == blamed
+
+
+def test_chosen_documents_get_the_same_proofs_as_all(spark):
+    rows = [(at % 37, f"text {at}", [None, "en"][at % 2], "web", 6) for at in range(40)]
+    manifest = Manifest.build(table(spark, rows), Shape(2, 2))
+    chosen = table(spark, [(at, None, None, None, None) for at in (2, 2, 20, 99, None)])
+    expected = rows_of(manifest.proofs().where("doc_id IN (2, 20)"))
+    assert rows_of(manifest.proofs(chosen)) == expected and len(expected) == 3
+    assert manifest.proofs(chosen.limit(0)).collect() == []
+
+
+def test_two_releases_are_compared_without_their_texts(spark):
+    same = [(at, "same", lang, "web", 4) for at, lang in enumerate([None, None, "de", "en"])]
+    edited, moved, lost = [(at, "old", "en", "web", 3) for at in (10, 11, None)]
+    revised = [(10, "new", "en", "web", 3), (11, "old", "fr", "web", 3), same[2]]
+    first = Manifest.build(table(spark, [*same, edited, moved, lost]))
+    second = Manifest.build(table(spark, [*same, *revised]))
+
+    def leaf(row):
+        return merkle_proofs([row], 2)[0].leaf
+
+    assert rows_of(first.changes(second)) == [
+        (None, leaf(lost), None, "missing"),
+        (2, None, leaf(same[2]), "added"),
+        (10, leaf(edited), leaf(revised[0]), "changed"),
+        (11, leaf(moved), leaf(revised[1]), "changed"),
+    ]
+    assert first.changes(first).collect() == []
+
+
 def test_a_lone_leaf_is_the_root_and_no_rows_have_none(spark):
     (only,) = Manifest.build(table(spark, [(12, "é", None, "", None)])).proofs().collect()
     assert only.leaf == only.subroot == only.root == sha("2:120:--2:é") and only.proof == []
