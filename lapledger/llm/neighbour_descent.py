@@ -34,7 +34,7 @@ from lapledger.llm.vectors import CODE_BITS, OFFERS, local_join, projection_code
 from lapledger.operators.graphs import connected_components
 from lapledger.operators.joins import Lookup, look_up
 from lapledger.operators.keyed import stack, stack_labelled
-from lapledger.runtime import measured, run_together, stage, stage_counted
+from lapledger.runtime import Loop, measured, run_together, stage, stage_counted
 from lapledger.sources.tables import no_rows
 
 logger = logging.getLogger(__name__)
@@ -98,18 +98,19 @@ class NeighbourDescent:
         )
         graph = no_rows(nodes.sparkSession, f"{OFFERS}, is_new boolean, floor float, rank int")
         is_listed_link = ~F.col("is_dense") & (F.col("cosine") >= sketches.may_link)
-        trees = range(self.first_trees)
+        trees, loop = range(self.first_trees), Loop(nodes.sparkSession)
 
         for number in range(self.max_passes + 1):
-            groups = [self._leaves(nodes, trees, audit.centres)]
-            groups += [_neighbourhoods(graph)] if number else []
-            offers = self._compare(stage(stack(groups)), sketches, graph)
-            graph, figures = measured(
-                stage,
-                self._improved(graph, offers, sketches.may_link),
-                found=F.count_if(is_listed_link),
-                new=F.count_if(is_listed_link & F.col("is_new")),
-            )
+            with loop.step():
+                groups = [self._leaves(nodes, trees, audit.centres)]
+                groups += [_neighbourhoods(graph)] if number else []
+                offers = self._compare(stage(stack(groups)), sketches, graph)
+                graph, figures = measured(
+                    stage,
+                    self._improved(graph, offers, sketches.may_link),
+                    found=F.count_if(is_listed_link),
+                    new=F.count_if(is_listed_link & F.col("is_new")),
+                )
             logger.info("pass %d: %d listed link ends, %d new", number, *figures.values())
             trees = range(trees.stop, trees.stop + self.trees_per_pass)
             has_settled = number and figures["new"] <= self.settled * max(figures["found"], 1)
