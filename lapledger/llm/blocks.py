@@ -2,8 +2,8 @@
 
 A first visit asks questions about a block's content, the rest of the corpus answers them, and the
 answers meet the block again. All visits of one plan read the same shuffle files, so only questions
-and answers move after that. A block is made and ordered by content alone, so every visit, also by a
-repeated task, sees the same bytes at the same places.
+and answers move after that. A block is made and ordered by content, or by numbers that were staged
+beforehand, so every visit, also by a repeated task, sees the same bytes at the same places.
 """
 
 import math
@@ -15,19 +15,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lapledger.llm.batches import one_batch
+from lapledger.operators.joins import look_up
+from lapledger.runtime import stage
+
+# What a row is taken to cost beside its text, so that empty texts fill blocks too.
+_ROW_BYTES = 64
 
 
 class Blocks:
     """Rows with a non-null binary `text`, dealt into `count` blocks of about `block_bytes`.
 
     A block holds its rows by the column `order` and then by text, each with its `block` number.
-    Rows that are equal in both share a block in any order, and a long text is never cut.
+    Rows that are equal in both come in any order. They share a block unless they would overfill it.
+    A long text is never cut.
     """
 
     def __init__(self, rows: DataFrame, order: str, block_bytes: int):
-        (size,) = rows.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()
+        rows = rows.withColumn("block", F.xxhash64(order, "text"))
+        alike = rows.groupBy("block").agg(
+            F.sum(F.octet_length("text") + _ROW_BYTES).alias("bytes"), F.count("*").alias("copies")
+        )
+        is_crowd = (F.col("copies") > 1) & (F.col("bytes") > block_bytes)
+        size, crowds = alike.agg(F.zeroifnull(F.sum("bytes")), F.count_if(is_crowd)).first()
+        if crowds:
+            rows = _dispersed(rows, stage(alike.where(is_crowd).select("block")))
         self.count = max(1, math.ceil(size / block_bytes))
-        self._rows = rows.withColumn("block", F.pmod(F.xxhash64(order, "text"), F.lit(self.count)))
+        self.schema = rows.schema
+        self._rows = rows.withColumn("block", F.pmod("block", F.lit(self.count)))
         self._order = [(order, "ascending"), ("text", "ascending")]
 
     def visit(self, work: Callable[[pa.RecordBatch], pa.Table], schema: str) -> DataFrame:
@@ -51,3 +65,14 @@ class Blocks:
     def _groups(self) -> GroupedData:
         # Fresh names tell the visits apart for the analyzer. Their shuffle is still the same.
         return self._rows.toDF(*self._rows.columns).groupBy("block")
+
+
+def _dispersed(rows: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Give each row whose hash in `block` is among `crowds` a hash of its own.
+
+    Nothing in their content tells these rows apart, so they alone are staged with a serial number.
+    """
+    marked = look_up(rows, crowds.withColumn("is_crowded", F.lit(True)), ["block"], "left")
+    crowded = marked.where("is_crowded").select(rows.columns)
+    numbered = stage(crowded.withColumn("block", F.xxhash64(F.monotonically_increasing_id())))
+    return marked.where("is_crowded IS NULL").select(rows.columns).union(numbered)

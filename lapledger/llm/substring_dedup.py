@@ -79,7 +79,7 @@ def remove_repeats(
     fragments = blocks.revisit(routes, cut_out, _FRAGMENTS)
     spans = fragments.repartition("route").sortWithinPartitions("route").mapInArrow(search, _SPANS)
     return unwrap(
-        blocks.revisit(spans, _cut, StructType([rows.schema["row"], *StructType.fromDDL(_CUT)])),
+        blocks.revisit(spans, _cut, StructType([blocks.schema["row"], *StructType.fromDDL(_CUT)])),
         text=F.make_valid_utf8(F.col("kept").cast("string")),
         n_bytes=F.col("n_bytes"),
         n_removed=F.col("n_bytes") - F.octet_length("kept"),

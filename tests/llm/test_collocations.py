@@ -95,6 +95,12 @@ def test_odd_rows_ties_and_long_texts_in_many_tiles_match_brute_force(spark):
     assert rows_of(collocations(table(spark, rows), tiny)) == list(brute_force(rows, 4, 3))
 
 
+def test_a_row_whose_copies_fill_many_blocks_counts_as_often_as_it_occurs(spark):
+    rows = [(7, "Hot dog stand, hot tea")] * 900 + [(at, samples.prose(at)) for at in range(40)]
+    found = collocations(samples.documents(spark, rows), Settings(min_count=3, block_bytes=9_000))
+    assert rows_of(found) == list(brute_force([(text, "en") for _, text in rows], 3, 3))
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     counts = [(10**15 - 1, 10**15, 10**15), (10**15,) * 3, (3 * 10**12, 9 * 10**12, 10**13 + 1)]
     rows = spark.createDataFrame(counts, "a bigint, l bigint, r bigint")

@@ -117,6 +117,12 @@ def test_rare_common_and_crowded_passages_match_brute_force(spark, size):
     assert_like_brute_force(spark, rows, size, tiny)
 
 
+def test_copies_of_a_row_in_many_blocks_take_nothing_from_each_other(spark):
+    first, second, third = (samples.prose(seed) for seed in range(3))
+    rows = [(1, first), *[(2, f"{first[:99]} {second}")] * 150, (3, second), *[(None, third)] * 90]
+    assert_like_brute_force(spark, rows, 50, Sizes(block_bytes=9_000))
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeats(samples.documents(spark, [])).collect() == []
 
