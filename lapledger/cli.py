@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from lapledger.filesystem import FileSystem
 from lapledger.functions.scoring import PODIUM_PLACES, POINTS_SCALE
 from lapledger.plans.archive import Archive
+from lapledger.plans.feeds.delivery import deliver_archive
 from lapledger.plans.feeds.records import Feeds
 from lapledger.plans.feeds.store import ArchiveStore, build_and_store, seasons_of
 from lapledger.plans.reports.gains import DEFAULT_TRACK, TOP_COUNT
 from lapledger.plans.reports.publish import all_reports, write_reports
 from lapledger.plans.results.bridge import as_archive
 from lapledger.plans.seasons.backfill import backfill
-from lapledger.plans.seasons.delivery import deliver, delivery_receipt
+from lapledger.plans.seasons.delivery import deliver, delivery_receipt, synchronize
 from lapledger.plans.seasons.files import SeasonFiles, read_lines
 from lapledger.plans.seasons.gaps import fill_gaps
 from lapledger.plans.seasons.load import load, replace_year
@@ -134,6 +135,16 @@ def _deliver(spark: SparkSession, options: argparse.Namespace) -> None:
     delivery_receipt(database).show(truncate=False)
 
 
+def _sync(spark: SparkSession, options: argparse.Namespace) -> None:
+    store, database = SeasonStore(spark, options.source), _open_database(spark, options)
+    synchronize(store, database, options.dry_run).sort("table_name", "action").show()
+
+
+def _deliver_archive(spark: SparkSession, options: argparse.Namespace) -> None:
+    store, database = ArchiveStore(spark, options.source), _open_database(spark, options)
+    deliver_archive(store, database, options.recheck).sort("table_name", "action").show()
+
+
 def _build(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.input == "tables":
         feeds = Feeds.read(spark, options.source)
@@ -244,6 +255,16 @@ def _parser() -> argparse.ArgumentParser:
     add("source", help="folder of the stored tables")
     add_database(add)
 
+    add = command("sync", _sync, "deliver, and also update mended facts and delete replaced ones")
+    add("source", help="folder of the stored tables")
+    add_database(add)
+    add("--dry-run", action="store_true", help="count the changes without making them")
+
+    add = command("deliver-archive", _deliver_archive, "bring a database up to an archive store")
+    add("source", help="folder of the archive store")
+    add_database(add)
+    add("--recheck", action="store_true", help="also compare the seasons that have not changed")
+
     add = command("import", _import, "bring a stored copy of a relational database up to date")
     add_database(add)
     add("store", help="folder of the copy")

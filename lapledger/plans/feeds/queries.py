@@ -16,6 +16,7 @@ from lapledger.operators.joins import look_up
 from lapledger.operators.keyed import stack_labelled
 from lapledger.plans.archive import Archive
 from lapledger.plans.feeds import build, dimensions
+from lapledger.plans.feeds.delivery import archive_receipt, deliver_archive
 from lapledger.plans.feeds.records import Feeds
 from lapledger.plans.feeds.sessions import choose_sessions
 from lapledger.plans.feeds.store import (
@@ -25,7 +26,8 @@ from lapledger.plans.feeds.store import (
     refresh,
     seasons_of,
 )
-from lapledger.runtime import run_folder, run_together
+from lapledger.runtime import run_folder, run_together, stage
+from lapledger.sinks.database import Database, embedded_database
 from lapledger.sources.downloads import read_downloads
 from lapledger.sources.responses import count_failed, log_skipped, staged_elements
 from lapledger.sources.tables import matching, read_input
@@ -107,6 +109,22 @@ def publish_built_seasons(
     return store.row_counts()
 
 
+def deliver_archive_to_database(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
+    """Deliver the archive and its list entries to a relational database, and confirm what arrived.
+
+    Without a `database`, this is a trial against an in-memory one, which needs a local session.
+    """
+    if database is None:
+        with embedded_database(spark) as trial:
+            return deliver_archive_to_database(spark, data_dir, trial)
+    store = ArchiveStore(spark, run_folder(spark, "archive"))
+    store.replace_seasons(Archive.read(spark, data_dir))
+    deliver_archive(store, database, recheck=True)
+    return stage(archive_receipt(database))
+
+
 def season_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each season's drivers with their last team and its constructor id."""
     return dimensions.drivers(read_input(spark, data_dir, "feed_drivers"))

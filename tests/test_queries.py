@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 from lapledger.cli import named_queries
 from lapledger.plans.championship import queries as championship
 from lapledger.plans.championship import sql as championship_sql
+from lapledger.plans.feeds import delivery_sql
 from lapledger.plans.feeds import queries as feeds
 from lapledger.plans.feeds import sql as feeds_sql
 from lapledger.plans.quality import queries as quality
@@ -52,6 +53,7 @@ SQL = {
     feeds.refresh_built_seasons: feeds_sql.REFRESHED_MEETINGS,
     feeds.revised_results: feeds_sql.REVISED_ENTRIES,
     feeds.publish_built_seasons: feeds_sql.PUBLISHED_ROW_COUNTS,
+    feeds.deliver_archive_to_database: delivery_sql.ARCHIVE_RECEIPT,
     feeds.season_drivers: feeds_sql.SEASON_DRIVERS,
     feeds.chosen_sessions: feeds_sql.CHOSEN_SESSIONS,
     feeds.final_positions: feeds_sql.FINAL_POSITIONS,
