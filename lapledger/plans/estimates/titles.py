@@ -1,74 +1,100 @@
 """Title chances at the halfway mark, by resampling the first half of each season.
 
 In each trial, every remaining round repeats one of the rounds so far. The draws are hashes, so the
-same input gives the same output. All the work is rows of season, round and trial, so neither a long
-season nor a large field has to fit in one task.
+same input gives the same output. A trial is played inside one row, on the points of its season's
+contenders, so no row per trial is ever joined, sorted or shuffled. The longer a season is and the
+more contenders it has, the more tasks its trials are spread over.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.operators.joins import look_up
-from lapledger.operators.keyed import stack
 from lapledger.plans.championship.progression import championship_rounds, round_scores
 from lapledger.runtime import shuffle_partitions, stage
 
 # The standard error of a chance is then at most 0.013.
 TRIALS = 1_500
-_ROUNDS_PER_BLOCK = 32
+_SUMS_PER_BLOCK = 2**22
 _DRIVER = ["season_id", "driver_id"]
 
 
 def title_chances(race_results: DataFrame, trials: int = TRIALS) -> DataFrame:
     """Each driver's expected share of the title, which drivers level on points divide."""
-    half, number = F.col("half"), F.col("round_no")
-    rounds = championship_rounds(race_results).withColumn("half", F.floor(F.col("rounds") / 2))
-    scores = stage(round_scores(rounds.where(number <= half)))
+    rounds = championship_rounds(race_results)
+    scores = stage(round_scores(rounds.where("round_no <= rounds div 2")))
     drivers = stage(_halfway_standings(scores))
 
-    trial = F.explode(F.sequence(F.lit(1), F.lit(trials))).alias("trial")
-    drawn = F.pmod(F.xxhash64("season_id", number, "trial"), half) + 1
-    # The rounds are few and each becomes many rows, so they are spread out before they do.
-    block = F.floor(number / _ROUNDS_PER_BLOCK)
-    draws = (
-        rounds.where((half > 0) & (number > half))
-        .select("season_id", "round_no", "half")
-        .repartition(shuffle_partitions(rounds.sparkSession), "season_id", block)
-        .select("*", trial)
-        .select("season_id", "trial", drawn.alias("round_no"))
-    )
-    gains = scores.where("round_points > 0").join(drivers.where("can_win"), _DRIVER)
-    gains = gains.select(*_DRIVER, "half_points", "round_no", "round_points")
-    # Only a driver who leads already can win a trial without scoring in it.
-    leaders = drivers.where("leads").select(*_DRIVER, "half_points", trial)
-    totals = (
-        stack([draws.join(stage(gains), ["season_id", "round_no"]), leaders])
-        .groupBy(*_DRIVER, "trial")
-        .agg((F.max("half_points") + F.zeroifnull(F.sum("round_points"))).alias("total"))
-    )
-
-    in_trial = Window.partitionBy("season_id", "trial")
+    top = F.array_max("totals")
+    level = F.size("totals") - F.size(F.array_remove("totals", top))
     titles = (
-        totals.withColumn("place", F.rank().over(in_trial.orderBy(F.desc("total"))))
-        .where("place = 1")
-        .withColumn("share", (1 / F.count("*").over(in_trial)).cast("decimal(18, 17)"))
-        .groupBy(*_DRIVER)
+        _final_totals(_first_halves(scores, drivers.where("can_win")), trials)
+        .withColumns({"top": top, "share": (1 / level).cast("decimal(18, 17)")})
+        .select("*", F.posexplode("totals").alias("index", "total"))
+        .where("total = top")
+        .groupBy("season_id", F.get("contenders", "index").alias("driver_id"))
         .agg(F.sum("share").cast("double").alias("titles"))
     )
     chance = (F.zeroifnull("titles") / trials).alias("title_chance")
-    rated = drivers.join(titles, _DRIVER, "left")
+    # These tables compress so well that Spark would broadcast millions of their rows.
+    rated = drivers.join(titles.hint("merge"), _DRIVER, "left")
     return rated.select(*_DRIVER, "half_points", "rounds_left", chance)
 
 
+def _first_halves(scores: DataFrame, contenders: DataFrame) -> DataFrame:
+    """Per season, the `contenders` and, in their order, `half_points` and each round's `gains`."""
+    scored = F.when(F.col("round_points") > 0, F.struct("driver_id", "round_points"))
+    played = (
+        scores.groupBy("season_id", "rounds", "round_no")
+        .agg(F.map_from_entries(F.collect_list(scored)).alias("points"))
+        .groupBy("season_id", "rounds")
+        .agg(F.collect_list(F.struct("round_no", "points")).alias("played"))
+    )
+    fields = contenders.groupBy("season_id").agg(
+        F.collect_list(F.struct("driver_id", "half_points")).alias("field")
+    )
+    field = F.col("field")
+
+    def gains(each: Column) -> Column:
+        return F.transform(field.driver_id, lambda driver: F.zeroifnull(each.points[driver]))
+
+    in_order = F.array_sort("played", lambda one, two: (one.round_no - two.round_no).cast("int"))
+    return played.join(fields.hint("merge"), "season_id").select(
+        "season_id",
+        "rounds",
+        field.driver_id.alias("contenders"),
+        field.half_points.alias("half_points"),
+        F.transform(in_order, gains).alias("gains"),
+    )
+
+
+def _final_totals(seasons: DataFrame, trials: int) -> DataFrame:
+    """One row per season and trial, with the `totals` on which its `contenders` end."""
+    half, first = F.size("gains").cast("long"), F.col("first")
+    per_block = F.ceil(_SUMS_PER_BLOCK / (half * F.size("contenders"))).cast("int")
+    block = F.sequence(first, F.least(first + per_block - 1, F.lit(trials)))
+
+    def after_round(totals: Column, number: Column) -> Column:
+        drawn = F.pmod(F.xxhash64("season_id", number, "trial"), half).cast("int")
+        return F.zip_with(totals, F.get("gains", drawn), lambda total, gain: total + gain)
+
+    totals = F.aggregate(F.sequence(half + 1, "rounds"), "half_points", after_round)
+    return (
+        seasons.withColumn("first", F.explode(F.sequence(F.lit(1), F.lit(trials), per_block)))
+        .repartition(shuffle_partitions(seasons.sparkSession), "season_id", "first")
+        .withColumn("trial", F.explode(block))
+        # The generator keeps the optimizer from playing a trial again for each use of its totals.
+        .select("season_id", "contenders", F.explode(F.array(totals)).alias("totals"))
+    )
+
+
 def _halfway_standings(scores: DataFrame) -> DataFrame:
-    """Who `leads`, and who `can_win` if every round left went as well as their best so far."""
+    """Who `can_win` if every round left went as well as their best so far."""
     left = F.ceil(F.col("rounds") / 2).alias("rounds_left")
     drivers = scores.groupBy(*_DRIVER, left).agg(
         F.sum("round_points").alias("half_points"), F.max("round_points").alias("best_round")
     )
     tops = drivers.groupBy("season_id").agg(F.max("half_points").alias("top"))
     return look_up(drivers, tops, ["season_id"]).selectExpr(
-        "*",
-        "half_points = top AS leads",
-        "half_points + rounds_left * best_round >= top AS can_win",
+        "*", "half_points + rounds_left * best_round >= top AS can_win"
     )

@@ -1,5 +1,6 @@
 """Sketches against exact counts, and models against held-out results."""
 
+import json
 import shutil
 from bisect import bisect_left, bisect_right
 from collections import Counter
@@ -12,9 +13,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapledger.plans.championship.sql import CHAMPIONSHIP_PROGRESSION
-from lapledger.plans.estimates import learning, queries, sketches
+from lapledger.plans.estimates import learning, queries, sketches, titles
 from lapledger.plans.results.sql import MEETING_ENTRIES, QUALIFYING_LAP_TIMES
 from tests.compare import as_tuples, assert_same_table, rows_of, run_sql
+from tests.plans import plan_of
 from tests.tables import write_tables
 
 
@@ -216,3 +218,24 @@ def test_title_chances_are_close_to_trying_every_second_half(spark, data_dir):
             assert chances[season, driver] == pytest.approx((points, left, chance), abs=tolerance)
             tried += 1
     assert tried > 200
+
+
+def test_trials_are_neither_broadcast_nor_shuffled(spark, monkeypatch):
+    # In season 1 the best of three drawn rounds decides, and in season 2 a split is a tie.
+    winners = {1: [7, 9, 7, 7, 7], 2: [7, 9, 9, 9], 3: [9, 7], 4: [7]}
+    meetings = [
+        (season, race, f"2030-0{race}", json.dumps([{"driver_id": car}, {"driver_id": 16 - car}]))
+        for season, cars in winners.items()
+        for race, car in enumerate(cars, 1)
+    ]
+    schema = "season_id long, race_id long, date string, race_positions string"
+    results = spark.createDataFrame(meetings, schema)
+    chances = titles.title_chances(results)
+    moved = [line for line in plan_of(chances).splitlines() if "Exchange" in line]
+    assert moved and not [line for line in moved if "Broadcast" in line or "trial" in line]
+
+    even, found = pytest.approx(0.5, abs=0.05), rows_of(chances)
+    undecided = [(season, car, 43, 4 - season, even) for season in (1, 2) for car in (7, 9)]
+    assert found == [*undecided, (3, 7, 18, 1, 0), (3, 9, 25, 1, 1)]
+    monkeypatch.setattr(titles, "_SUMS_PER_BLOCK", 27)
+    assert rows_of(titles.title_chances(results)) == found
