@@ -65,6 +65,9 @@ class _Salting:
     def copy(self, table: DataFrame) -> DataFrame:
         return self._with_salt(table, lambda salts: F.explode(F.sequence(F.lit(0), salts - 1)))
 
+    def merge(self, dealt: DataFrame, table: DataFrame) -> DataFrame:
+        return dealt.join(self.copy(table).hint("merge"), self.keys).drop("_salt")
+
     def _with_salt(self, rows: DataFrame, choose: Callable[[Column], Column]) -> DataFrame:
         if self.keys == self._plain_keys:
             return rows
@@ -101,15 +104,32 @@ def look_up(
     return Lookup(table, keys, rows).join(rows, how)
 
 
+class ShuffledJoin:
+    """Joins rows with the keys in `asked` to any table with few rows per key, never by broadcast.
+
+    A broadcast passes through Spark's driver, which a loop would pay for in every step. The hot
+    keys are looked for only once.
+    """
+
+    def __init__(self, asked: DataFrame, keys: Sequence[str]):
+        self._salting = _Salting(asked, keys)
+
+    def join(self, rows: DataFrame, table: DataFrame) -> DataFrame:
+        dealt = self._salting.deal(rows)
+        return self._salting.merge(dealt, table)
+
+
 @contextmanager
 def resident(rows: DataFrame, *keys: str) -> Iterator[Joiner]:
     """A function that joins `rows` to a table by `keys`, for a loop to call many times.
 
-    The rows are cached in their salted partitions, so each call shuffles only the table.
+    The rows are cached in their salted partitions and in key order, so each call shuffles and sorts
+    only the table. It is never broadcast, which would take it through Spark's driver every time.
     """
     spark = rows.sparkSession
     staged, count = stage_counted(rows)
     salting = _Salting(staged, keys)
     partitions = min(shuffle_partitions(spark), count // slice_rows(spark) + 2)
-    with cached(salting.deal(staged).repartition(partitions, *salting.keys)) as held:
-        yield lambda table: held.join(salting.copy(table), salting.keys).drop("_salt")
+    dealt = salting.deal(staged).repartition(partitions, *salting.keys)
+    with cached(dealt.sortWithinPartitions(*salting.keys)) as held:
+        yield lambda table: salting.merge(held, table)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapledger.operators.joins import Lookup, resident
+from lapledger.operators.joins import ShuffledJoin, resident
 from lapledger.runtime import Loop, stage
 
 ITERATIONS = 20
@@ -26,15 +26,15 @@ def fit_strengths(duels: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
     updated = (F.sum("won") + 1) / (2 / (F.max(own) + 1) + F.sum(F.col("met") / (own + other)))
     figures = F.sum("met").alias("duels"), F.sum("won").alias("wins")
 
-    loop = Loop(pairs.sparkSession)
+    loop, by_driver = Loop(pairs.sparkSession), ShuffledJoin(pairs, ["driver_name"])
     with resident(pairs, "opponent") as duels_against:
         drivers = pairs.groupBy("driver_name").agg(*figures, F.lit(1.0).alias("strength"))
         for _ in range(iterations):
             strengths = drivers.select("driver_name", "strength")
+            against = duels_against(strengths.toDF("opponent", "other"))
             with loop.step():
                 drivers = stage(
-                    Lookup(strengths.toDF("driver_name", "own"), ["driver_name"], pairs)
-                    .join(duels_against(strengths.toDF("opponent", "other")))
+                    by_driver.join(against, strengths.toDF("driver_name", "own"))
                     .groupBy("driver_name")
                     .agg(*figures, updated.alias("strength"))
                 )

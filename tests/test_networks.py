@@ -7,9 +7,11 @@ import pytest
 
 from lapledger.operators.graphs import connected_components
 from lapledger.plans.ratings.queries import driver_and_car_effects
+from lapledger.plans.ratings.strengths import fit_strengths
 from lapledger.plans.ratings.teammates import count_teammates
 from lapledger.plans.reports.sql import NAMED_ENTRIES
 from tests.compare import as_tuples, rows_of, run_sql
+from tests.plans import written_plans
 
 
 def test_components_of_a_long_chain_a_hub_and_loose_pairs(spark):
@@ -72,3 +74,14 @@ def test_effects_are_close_to_the_exact_ridge_solution(spark, data_root, awkward
         (*unknown, count) for unknown, count in zip(unknowns, design.sum(axis=0))
     ]
     np.testing.assert_allclose([row[3] for row in result], exact, rtol=0.01)
+
+
+def test_no_step_of_the_strengths_broadcasts_them(spark):
+    schema = "driver1 string, driver2 string, driver1_ahead long, driver2_ahead long"
+    with written_plans() as plans:
+        fitted = fit_strengths(spark.createDataFrame([("Ada", "Bo", 3, 1)], schema), iterations=2)
+    assert plans and not any("BroadcastExchange" in plan for plan in plans)
+    assert rows_of(fitted) == [
+        ("Ada", 4, 3, pytest.approx(1.4)),
+        ("Bo", 4, 1, pytest.approx(0.625)),
+    ]
