@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lapledger.operators.keyed import join_null_safe, stack
-from lapledger.runtime import checkpoint, measured, slice_rows
+from lapledger.runtime import checkpoint, measured, slice_rows, spread
 
 MAX_CUTS = 65_535
 
@@ -81,6 +81,7 @@ def scan_parts(
         return scan_parts(rows.distinct(), keys, order, False, rows_per_slice, **columns)
 
     def in_windows(part: DataFrame, group: Sequence[str]) -> DataFrame:
+        part = spread(part, cuts.estimated_rows, *group)
         window = Window.partitionBy(*group).orderBy(*order)
         if drop_copies:
             is_copy = reduce(and_, [F.lag(name).over(window) == F.col(name) for name in order])
@@ -117,6 +118,7 @@ class _Cuts(NamedTuple):
     points: DataFrame
     most: int
     hit_copies: bool
+    estimated_rows: int
 
 
 def _draw_cuts(
@@ -132,15 +134,16 @@ def _draw_cuts(
         .limit(MAX_CUTS)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_set("_place")).alias("_cuts"), F.count("*").alias("_draws"))
-        .where(F.col("_draws") > 1)
     )
+    is_cut = F.col("_draws") > 1
     points, figures = measured(
         checkpoint,
         drawn,
-        most=F.zeroifnull(F.max(F.size("_cuts"))),
+        most=F.zeroifnull(F.max(F.when(is_cut, F.size("_cuts")))),
         hit_copies=F.count_if(F.size("_cuts") < F.col("_draws")) > 0,
+        estimated_rows=F.zeroifnull(F.sum("_draws")) * spacing,
     )
-    return _Cuts(points.drop("_draws"), **figures)
+    return _Cuts(points.where(is_cut).drop("_draws"), **figures)
 
 
 def _find_slice(rows: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:

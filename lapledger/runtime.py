@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 SLICE_ROWS_SETTING = "spark.lapledger.sliceRows"
 DEFAULT_SLICE_ROWS = 32_768
+TASK_ROWS_SETTING = "spark.lapledger.taskRows"
+DEFAULT_TASK_ROWS = 500_000
 
 # The folders that `stage` has made during the running step of a `Loop`.
 _STEP_FOLDERS: ContextVar[list[str]] = ContextVar("step_folders")
@@ -34,6 +36,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread(rows: DataFrame, count: int, *keys: str) -> DataFrame:
+    """Partition about `count` rows by `keys` so that a task's share does not grow with them.
+
+    Spark sizes a shuffle's tasks by compressed bytes, and narrow rows take up to twenty times as
+    much memory once they are sorted and grouped. Rows that fit in one task are left as they are.
+    """
+    spark = rows.sparkSession
+    tasks = -(-count // int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+    return rows.repartition(max(tasks, shuffle_partitions(spark)), *keys) if tasks > 1 else rows
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
