@@ -20,6 +20,7 @@ from lapledger.runtime import (
     measured,
     shuffle_partitions,
     slice_rows,
+    spread,
     stage,
     stage_counted,
 )
@@ -114,8 +115,9 @@ class ShuffledJoin:
     def __init__(self, asked: DataFrame, keys: Sequence[str]):
         self._salting = _Salting(asked, keys)
 
-    def join(self, rows: DataFrame, table: DataFrame) -> DataFrame:
-        dealt = self._salting.deal(rows)
+    def join(self, rows: DataFrame, table: DataFrame, count: int = 0) -> DataFrame:
+        """Given about the `count` of the rows, a task's share of them is bounded too."""
+        dealt = spread(self._salting.deal(rows), count, *self._salting.keys)
         return self._salting.merge(dealt, table)
 
 

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapledger.operators.joins import look_up
+from lapledger.operators.joins import ShuffledJoin
 from lapledger.operators.keyed import stack
 from lapledger.operators.ordered import collapse_runs, running_max, scan_parts
 from lapledger.plans.timeline.updates import CAR, TIME_ORDER, usable
+from lapledger.runtime import measured, stage
 
 _QUARTERS = (1, 2, 3, 4)
 
@@ -47,10 +48,13 @@ def quarter_snapshots(updates: DataFrame) -> DataFrame:
     """Every car's latest position at the end of each quarter of its session.
 
     The four as-of lookups are four aggregates of one pass, so the log is neither copied nor sorted
-    by time.
+    by time. They do sort a task's rows by car, so the join deals the log into bounded tasks.
     """
     timed = usable(updates).withColumn("at", F.unix_micros("recorded_at"))
-    spans = timed.groupBy("session_key").agg(F.min("at").alias("start"), F.max("at").alias("stop"))
+    spans = timed.groupBy("session_key").agg(
+        F.min("at").alias("start"), F.max("at").alias("stop"), F.count("*").alias("updates")
+    )
+    spans, figures = measured(stage, spans, updates=F.zeroifnull(F.sum("updates")))
     cutoffs = {q: F.expr(f"start + (stop - start) * {q} div {len(_QUARTERS)}") for q in _QUARTERS}
     snapshots = [
         F.struct(
@@ -61,7 +65,8 @@ def quarter_snapshots(updates: DataFrame) -> DataFrame:
         for quarter, cutoff in cutoffs.items()
     ]
     return (
-        look_up(timed, spans, ["session_key"])
+        ShuffledJoin(timed, ["session_key"])
+        .join(timed, spans.drop("updates"), figures["updates"])
         .groupBy(*CAR, "start", "stop")
         .agg(F.array(*snapshots).alias("snapshots"))
         .select(*CAR, F.inline_outer("snapshots"))

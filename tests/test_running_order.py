@@ -1,10 +1,12 @@
 """The analyses of the position log keep their tasks small, however long the log is."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from lapledger.plans.timeline import running_order
-from tests.plans import setting
+from tests.plans import plan_of, setting
 
 UPDATES = 1_000_000
 
@@ -27,3 +29,11 @@ def test_stints_are_found_in_tasks_of_bounded_size(log):
     sizes = [size for _, size in per_task.collect()]
     assert sum(sizes) == UPDATES
     assert max(sizes) < 50_000
+
+
+def test_snapshots_sort_the_log_in_tasks_of_bounded_size(log):
+    snapshots = running_order.quarter_snapshots(log)
+    assert re.search(r"hashpartitioning\(session_key[^)]*, 50\)", plan_of(snapshots))
+    assert snapshots.count() == 1_000 * 10 * 4
+    one_car = snapshots.where("session_key = 0 AND driver_number = 0").orderBy("quarter_no")
+    assert [row.position for row in one_car.collect()] == [1, 2, 3, 1]
