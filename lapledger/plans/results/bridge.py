@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 from lapledger.functions.cells import UNKNOWN, rank
 from lapledger.functions.ranked_lists import ID_FIELDS, LIST_COLUMNS, collect_entries
 from lapledger.operators.joins import Lookup
-from lapledger.operators.keyed import first_row_per_key
 from lapledger.plans.archive import Archive
 from lapledger.plans.results.entries import ENTRY_KEY, identified
 from lapledger.plans.seasons.codes import code_names, file_pairs, join_by_kind
 from lapledger.plans.seasons.files import SeasonFiles
 from lapledger.runtime import stage
-from lapledger.schemas import FACT_TABLES, NAME_CELLS, RACE_RESULTS, TableSpec
+from lapledger.schemas import FACT_TABLES, NAME_CELLS, QUALIFYING_RESULTS, RACE_RESULTS, TableSpec
 
 logger = logging.getLogger(__name__)
 
@@ -67,8 +66,10 @@ def bridge(files: SeasonFiles) -> Bridged:
             joined = lookup.join(joined, "left")
         return joined
 
+    # A meeting is down to two rows per driver here, so one shuffle serves its slots and its lists.
     slots = (
         with_ids(entries, "driver", "constructor")
+        .repartition(*_MEETING)
         .groupBy(*_MEETING, "fact_table", "position")
         .agg(
             F.max("year").alias("year"),
@@ -99,11 +100,24 @@ def _is_race() -> Column:
 
 
 def _first_facts(facts: DataFrame) -> DataFrame:
-    """An entry's first fact in each table. Both take the year and team of the race, if any."""
-    firsts = first_row_per_key(identified(facts), ["fact_table", *ENTRY_KEY], "line")
-    entry = Window.partitionBy(*ENTRY_KEY)
-    shared = {name: F.max_by(name, _is_race()).over(entry) for name in ("year", "constructor_code")}
-    return firsts.withColumns(shared)
+    """An entry's first fact in each table. Both take the year and team of the race, if any.
+
+    Both tables go through one aggregate, which carries only the columns that the lists need.
+    """
+    fact = F.struct("file_id", "line_id", "position", "year", "constructor_code")
+    firsts = [F.min(F.when(F.col("fact_table") == name, fact)).alias(name) for name in _LISTS]
+    latest = F.coalesce(RACE_RESULTS.name, QUALIFYING_RESULTS.name)
+    shared = {name: latest[name] for name in ("year", "constructor_code")}
+    line = F.struct("fact_table", "fact.file_id", "fact.line_id").alias("line")
+    return (
+        identified(facts)
+        .groupBy(*ENTRY_KEY)
+        .agg(*firsts)
+        .withColumns(shared)
+        .unpivot([*ENTRY_KEY, *shared], list(_LISTS), "fact_table", "fact")
+        .where(F.isnotnull("fact"))
+        .select("fact_table", *ENTRY_KEY, *shared, "fact.position", line)
+    )
 
 
 def _numbered(entries: DataFrame, names: DataFrame, kind: str) -> DataFrame:

@@ -12,6 +12,7 @@ from lapledger.plans.results.queries import consolidate_race_history
 from lapledger.plans.seasons.files import SeasonFiles
 from tests.compare import rows_of
 from tests.examples import FILES, RESPONSES
+from tests.plans import written_plans
 from tests.tables import START, write_files, write_tables
 
 SEASON = {
@@ -130,3 +131,12 @@ def test_each_season_comes_whole_from_the_best_source_that_has_it(spark, tmp_pat
         (3, "feeds", []),
         (4, "responses", []),
     ]
+
+
+def test_lines_are_shuffled_once_into_entries_and_once_into_lists(spark, tmp_path):
+    files = SeasonFiles.from_csv(spark, write_files(tmp_path, SEASON))
+    with written_plans() as plans:
+        bridge(files)
+    shuffles = [line for plan in plans for line in plan.splitlines() if "hashpartitioning" in line]
+    assert sum("track_code" in line and "driver_code" in line for line in shuffles) == 1
+    assert not any("position" in line for line in shuffles)
