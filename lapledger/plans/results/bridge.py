@@ -59,10 +59,10 @@ def bridge(files: SeasonFiles) -> Bridged:
     names = code_names(file_pairs(files.codes))
     numbered = {kind: stage(_numbered(entries, names, kind)) for kind in NAME_CELLS}
 
-    def with_ids(rows: DataFrame, *kinds: str) -> DataFrame:
+    def with_ids(rows: DataFrame, *kinds: str, asked: DataFrame | None = None) -> DataFrame:
         joined = rows
         for kind in kinds:
-            lookup = Lookup(numbered[kind], ["season_id", f"{kind}_code"], asked=rows)
+            lookup = Lookup(numbered[kind], ["season_id", f"{kind}_code"], asked or rows)
             joined = lookup.join(joined, "left")
         return joined
 
@@ -91,8 +91,8 @@ def bridge(files: SeasonFiles) -> Bridged:
         .withColumns({"country_name": nothing, "location": nothing}),
         race_results=stage(_meetings(slots, numbered["track"])),
     )
-    ranked = with_ids(facts.dropna(subset="position"), "track", "driver")
-    return Bridged(Archive.from_sparse(sparse.table), _dropped(ranked, entries, slots))
+    unlisted = with_ids(_unlisted(facts, entries, slots), "track", "driver", asked=facts)
+    return Bridged(Archive.from_sparse(sparse.table), _with_reasons(unlisted))
 
 
 def _is_race() -> Column:
@@ -148,16 +148,21 @@ def _meetings(slots: DataFrame, tracks: DataFrame) -> DataFrame:
     )
 
 
-def _dropped(ranked: DataFrame, entries: DataFrame, slots: DataFrame) -> DataFrame:
+def _unlisted(facts: DataFrame, entries: DataFrame, slots: DataFrame) -> DataFrame:
+    """The facts with a position that hold no slot. Only these need their ids looked up."""
+    # Line numbers compress so well that Spark would broadcast millions of them.
+    return (
+        facts.dropna(subset="position")
+        .join(slots.select("line").hint("merge"), "line", "left_anti")
+        .join(entries.select("line", F.lit(True).alias("is_entry")).hint("merge"), "line", "left")
+    )
+
+
+def _with_reasons(unlisted: DataFrame) -> DataFrame:
     reason = (
         F.when((F.col("track_code") == UNKNOWN) | F.isnull("track_id"), "unknown_track")
         .when((F.col("driver_code") == UNKNOWN) | F.isnull("driver_id"), "unknown_driver")
         .when(F.isnull("is_entry"), "repeated_entry")
         .otherwise("position_taken")
     )
-    return (
-        ranked.join(slots.select("line"), "line", "left_anti")
-        .join(entries.select("line", F.lit(True).alias("is_entry")), "line", "left")
-        .withColumn("reason", reason)
-        .select(DROPPED_ENTRIES.columns)
-    )
+    return unlisted.withColumn("reason", reason).select(DROPPED_ENTRIES.columns)

@@ -12,7 +12,7 @@ from lapledger.plans.results.queries import consolidate_race_history
 from lapledger.plans.seasons.files import SeasonFiles
 from tests.compare import rows_of
 from tests.examples import FILES, RESPONSES
-from tests.plans import written_plans
+from tests.plans import plan_of, written_plans
 from tests.tables import START, write_files, write_tables
 
 SEASON = {
@@ -140,3 +140,17 @@ def test_lines_are_shuffled_once_into_entries_and_once_into_lists(spark, tmp_pat
     shuffles = [line for plan in plans for line in plan.splitlines() if "hashpartitioning" in line]
     assert sum("track_code" in line and "driver_code" in line for line in shuffles) == 1
     assert not any("position" in line for line in shuffles)
+
+
+def test_only_dropped_lines_have_their_ids_looked_up(spark, tmp_path):
+    dropped = bridge(SeasonFiles.from_csv(spark, write_files(tmp_path, SEASON))).dropped
+    # A plan lists its last step first.
+    later_steps, _ = plan_of(dropped).split("LeftAnti")
+    later_joins = [line for line in later_steps.splitlines() if "Join" in line]
+    assert all(any(code in join for join in later_joins) for code in ("track_code", "driver_code"))
+    assert rows_of(dropped.select("reason", "driver")) == [
+        ("position_taken", "Cy"),
+        ("repeated_entry", "Ada"),
+        ("unknown_driver", "Zed"),
+        ("unknown_track", "Ada"),
+    ]
