@@ -13,7 +13,7 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapledger.runtime import shuffle_partitions
+from lapledger.runtime import shuffle_partitions, stage
 
 MAX_EDITS = 2
 SEGMENTS = 8
@@ -25,12 +25,40 @@ def near_matches(probes: DataFrame, listed: DataFrame, keys: Sequence[str]) -> D
     Only rows that agree on `keys` pair up. Returns `keys`, `text`, `match` and `distance`.
     """
     every_shift = list(product((-1, 0, 1), repeat=MAX_EDITS))
-    index = _signatures(listed, keys, [(0, 0)]).withColumnRenamed("text", "match")
+    return _matches(_numbered(probes, keys), _numbered(listed, keys), keys, every_shift)
+
+
+def near_pairs(texts: DataFrame) -> DataFrame:
+    """Each pair of different texts that are at most two edits apart, as `text` < `match`.
+
+    A pair need only be found from one side: from the longer text, or if both are equally long,
+    from the one that gains a character before it loses one.
+    """
+    numbered = _numbered(texts, [])
+    found = _matches(numbered, numbered, [], [(0, 0), (0, 1), (1, 0), (1, 1), (1, -1)])
+    ends = F.least("text", "match").alias("text"), F.greatest("text", "match").alias("match")
+    return found.where(F.col("distance") > 0).select(*ends).distinct()
+
+
+def _numbered(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    distinct = texts.select(*keys, "text").distinct()
+    return stage(distinct.withColumn("text_no", F.monotonically_increasing_id()))
+
+
+def _matches(
+    probes: DataFrame, listed: DataFrame, keys: Sequence[str], shifts: Sequence[tuple[int, int]]
+) -> DataFrame:
+    """A text has up to 252 signatures, so they carry its number and only candidates get it back."""
+    index = _signatures(listed, keys, [(0, 0)]).withColumnRenamed("text_no", "match_no")
+    matches = listed.selectExpr("text_no AS match_no", "text AS match")
     return (
-        _signatures(probes, keys, every_shift)
+        _signatures(probes, keys, shifts)
         .join(index.hint("merge"), [*keys, "signature"])
-        .drop("signature")
+        .select("text_no", "match_no")
         .distinct()
+        .join(probes.hint("merge"), "text_no")
+        .join(matches.hint("merge"), "match_no")
+        .select(*keys, "text", "match")
         .withColumn("distance", F.explode(F.array(F.levenshtein("text", "match", MAX_EDITS))))
         .where(F.col("distance") >= 0)
     )
@@ -66,12 +94,10 @@ def _signatures(
         part(start(second + 1), length, total),
     )
     return (
-        texts.select(*keys, "text")
-        .distinct()
-        .repartition(shuffle_partitions(texts.sparkSession), "text")
+        texts.repartition(shuffle_partitions(texts.sparkSession), "text_no")
         .select("*", _each(shifts, "early_shift", "late_shift"))
         .withColumn("listed_length", F.length("text") - total)
         .where(length >= 0)
         .select("*", _each(list(combinations(range(SEGMENTS), MAX_EDITS)), "first", "second"))
-        .select(*keys, "text", signature.alias("signature"))
+        .select(*keys, "text_no", signature.alias("signature"))
     )

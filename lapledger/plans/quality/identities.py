@@ -18,7 +18,7 @@ from lapledger.functions.names import plain_spelling
 from lapledger.operators.graphs import connected_components
 from lapledger.operators.joins import Lookup, look_up
 from lapledger.operators.keyed import stack, stack_labelled
-from lapledger.operators.spelling import near_matches
+from lapledger.operators.spelling import near_pairs
 from lapledger.plans.seasons.codes import join_by_kind, name_codes
 from lapledger.runtime import stage
 
@@ -93,8 +93,7 @@ def _spelling_families(seen: DataFrame, codes: DataFrame) -> DataFrame:
         ]
     )
     clues = stage(clues.dropna().distinct())
-    similar = near_matches(clues, clues, []).where(F.col("text") < F.col("match"))
-    offered = look_up(clues, similar.select("text", "match"), ["text"])
+    offered = look_up(clues, near_pairs(clues), ["text"])
     backed = offered.join(clues.toDF("match", "clue"), ["match", "clue"])
     return connected_components(backed.select("text", "match"))
 
@@ -180,7 +179,11 @@ def _at_the_same_time(regulars: DataFrame, named: DataFrame) -> DataFrame:
     The seasons of one year run side by side. Within a season, numbers do only if they meet: twice,
     or once for different teams. A number that merely follows another is left out.
     """
-    present = Lookup(regulars.select(*_APPEARANCE, "label"), _APPEARANCE, named).join(named)
+    # A label with one number in a season meets no other there, so its mentions need no second look.
+    season = Window.partitionBy("label", "season_id")
+    several = F.min("car_no").over(season) < F.max("car_no").over(season)
+    contested = regulars.select(*_APPEARANCE, "label", several.alias("several")).where("several")
+    present = Lookup(stage(contested.drop("several")), _APPEARANCE, named).join(named)
     meetings = present.groupBy("label", "season_id", "source", "track").agg(
         F.count_distinct("car_no").alias("cars"), F.count_distinct("team_name").alias("teams")
     )
@@ -191,16 +194,16 @@ def _at_the_same_time(regulars: DataFrame, named: DataFrame) -> DataFrame:
     crowd = F.greatest(F.max(proven), F.lit(1)).alias("crowd")
     crowds = sizes.groupBy("label", "season_id").agg(crowd)
 
-    season = Window.partitionBy("label", "season_id")
     side_by_side = Window.partitionBy("label", "period").orderBy("car_no")
     period = F.coalesce(F.max("year").over(season).cast("string"), F.expr("'season ' || season_id"))
     return (
-        regulars.groupBy(*_STINT)
+        regulars.dropna(subset="season_id")
+        .groupBy(*_STINT)
         .agg(F.sum("mentions").alias("mentions"), F.max("year").alias("year"))
-        .join(crowds, ["label", "season_id"])
+        .join(crowds, ["label", "season_id"], "left")
         .withColumn("period", period)
         .withColumn("place", F.row_number().over(season.orderBy(F.desc("mentions"), "car_no")))
-        .where("place <= crowd")
+        .where("place <= coalesce(crowd, 1)")
         .withColumn("rank", F.dense_rank().over(side_by_side))
         .select(*_STINT, "period", "rank")
     )

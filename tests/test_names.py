@@ -2,14 +2,16 @@
 
 import random
 import string
+from itertools import combinations
 
 import pytest
 
-from lapledger.operators.spelling import near_matches
+from lapledger.operators.spelling import near_matches, near_pairs
 from lapledger.plans.quality.queries import resolve_driver_identities, suggest_name_codes
 from lapledger.plans.quality.sql import UNMAPPED_NAMES
 from lapledger.plans.seasons.sql import NAME_CODES
 from tests.compare import as_tuples, rows_of, run_sql
+from tests.plans import plan_of
 from tests.tables import write_tables
 
 
@@ -141,3 +143,22 @@ def test_changes_of_number_or_country_do_not_make_new_people(spark, tmp_path):
     for row in resolve_driver_identities(spark, data_dir).collect():
         people.setdefault(row.person_id, []).append(row.car_no)
     assert sorted(map(sorted, people.values())) == [[5, 5], [7, 8, 9], [30, 41], [31, 40]]
+
+
+def test_signatures_are_shuffled_without_their_texts(spark):
+    texts = spark.createDataFrame([("Ada Quick",), ("Ada Quack",)], "text string")
+    steps = plan_of(near_matches(texts, texts, []), "formatted").split("\n\n")
+    shuffles = [step for step in steps if "hashpartitioning(signature" in step]
+    assert shuffles and not any("text#" in step or "match#" in step for step in shuffles)
+
+
+def test_searching_from_one_side_misses_no_pair(spark):
+    texts = {"", "a", "ab", "ba"}
+    for base in ("abcde", "abcdefghi", "abcdefghijklmnopqrs"):
+        shorter = [base[:at] + base[at + 1 :] for at in range(len(base))]
+        for text in (base, *shorter):
+            texts |= {text, *[f"{text[:at]}é{text[at:]}" for at in range(len(text) + 1)]}
+    frame = spark.createDataFrame([(text,) for text in texts], "text string")
+    assert rows_of(near_pairs(frame)) == [
+        pair for pair in combinations(sorted(texts), 2) if within_two_edits(*pair)
+    ]
