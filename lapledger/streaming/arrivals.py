@@ -2,10 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
+from lapledger.operators.keyed import stack_labelled
+from lapledger.runtime import spread
 from lapledger.sinks.versioned import VersionedTable
 
+_SEQS_PER_BLOCK = 4_096
+
 
 def first_arrivals(
     batch: DataFrame, seen: VersionedTable, batch_id: int, identity: Sequence[str]
@@ -17,3 +22,23 @@ def first_arrivals(
     """
     earlier = seen.read(before=batch_id, near=batch)
     return batch.distinct().join(earlier, list(identity), "left_anti")
+
+
+def first_deliveries(batch: DataFrame, seen: VersionedTable, batch_id: int) -> DataFrame:
+    """The rows of `first_arrivals` by `seq`, for a single shuffle of the batch.
+
+    Updates that were sent together stay together, so that they compress well and a summary per
+    session shrinks them before it shuffles them again.
+    """
+    earlier = seen.read(before=batch_id, near=batch).select("seq").dropna()
+    both = stack_labelled("_is_new", {True: batch, False: earlier})
+    blocks = both.withColumn("_block", F.expr(f"seq div {_SEQS_PER_BLOCK}")).repartition("_block")
+    values = [column for column in batch.columns if column != "seq"]
+    seen_first = Window.partitionBy("_block", "seq").orderBy("_is_new", *values)
+    is_first_copy = F.row_number().over(seen_first) == F.rank().over(seen_first)
+    return (
+        spread(blocks, both.count(), "_block")
+        .withColumn("_is_first", F.first("_is_new").over(seen_first) & is_first_copy)
+        .where("_is_first")
+        .select(batch.columns)
+    )

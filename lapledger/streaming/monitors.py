@@ -7,11 +7,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapledger.operators.keyed import stack
+from lapledger.operators.keyed import stack, stack_labelled
 from lapledger.plans.timeline.updates import is_bad_position
 from lapledger.runtime import cached
 from lapledger.schemas import TableSpec
-from lapledger.streaming.arrivals import first_arrivals
+from lapledger.streaming.arrivals import first_deliveries
 from lapledger.streaming.job import StreamJob
 
 _MINUTE_MICROS = 60_000_000
@@ -36,7 +36,7 @@ class _FeedMonitor(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         seen, result = self.table(self.seen), self.table(self.result)
-        with cached(first_arrivals(batch, seen, batch_id, ["seq"])) as new:
+        with cached(first_deliveries(batch, seen, batch_id)) as new:
             seen.commit(batch_id, new)
             result.commit(batch_id, self.changes(new, partial(result.read, batch_id)))
 
@@ -49,7 +49,7 @@ class UpdateRates(_FeedMonitor):
     """Updates, active cars and bad positions per session in sliding windows.
 
     Counts of distinct cars cannot be added up, so a window also stores the numbers of its `cars`,
-    of which there are no more than in the field.
+    of which there are no more than in the field. They are sorted, so that they compress well.
     """
 
     window_minutes = 10
@@ -69,21 +69,22 @@ class UpdateRates(_FeedMonitor):
         key = list(self.result.key)
         start = _window(self.window_minutes, self.slide_minutes).start
         windowed = new.withColumn("window_start", start)
-        added = windowed.groupBy(key).agg(
-            F.count("*").alias("updates"),
-            F.count_if(is_bad_position()).alias("bad_positions"),
-            F.collect_set("driver_number").alias("cars"),
+        added = windowed.withColumns(
+            {"updates": F.lit(1), "bad_positions": is_bad_position().cast("int")}
         )
-        touched = stored_near(windowed).join(windowed.select(key).distinct(), key, "left_semi")
-        cars = F.array_distinct(F.flatten(F.collect_list("cars")))
+        cars = F.array_union(F.flatten(F.collect_list("cars")), F.collect_set("driver_number"))
+        # One aggregate both counts the new updates and merges them with the stored windows.
         return (
-            stack([touched, added])
+            stack_labelled("is_new", {False: stored_near(windowed), True: added})
             .groupBy(key)
             .agg(
                 F.sum("updates").alias("updates"),
                 F.sum("bad_positions").alias("bad_positions"),
-                cars.alias("cars"),
+                F.sort_array(cars).alias("cars"),
+                F.bool_or("is_new").alias("is_touched"),
             )
+            .where("is_touched")
+            .drop("is_touched")
             .withColumn("drivers", F.array_size("cars"))
         )
 

@@ -6,9 +6,11 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from lapledger.schemas import INPUT_SCHEMAS
 from lapledger.sinks.versioned import VersionedTable
-from lapledger.streaming import ingest, live, monitors
+from lapledger.streaming import arrivals, ingest, live, monitors
 from tests.compare import rows_of
+from tests.plans import plan_of
 from tests.tables import START, write_tables
 
 STATIC_TABLES = {
@@ -115,3 +117,20 @@ def test_a_resent_update_is_dropped_and_an_invalid_one_kept_aside(open_job):
     assert deliver((1, 3, 7, 1, at(0)), (2, 3, 7, 0, at(0))) == [(3, 7, at(0), 1)]
     assert deliver((3, 3, 7, 1, at(0)), (4, 3, 7, 2, at(0))) == [(3, 7, at(0), 1), (3, 7, at(0), 2)]
     assert rows_of(job.table(job.rejected).read().select("seq", "reason")) == [(2, "bad_position")]
+
+
+def test_update_rates_shuffle_a_batch_once_and_then_only_its_windows(spark, open_job):
+    job, deliver = open_job(monitors.UpdateRates)
+    known, other, late = (1, 3, 7, 1, at(0)), (2, 4, 7, 1, at(1)), (3, 3, 9, 0, at(6))
+    deliver(known, other)
+
+    batch = spark.createDataFrame([known, late, late], INPUT_SCHEMAS[job.input_name])
+    stored = job.table(job.result).read()
+    assert plan_of(job.changes(batch, lambda near: stored)).count("Exchange") == 1
+    new = arrivals.first_deliveries(batch, job.table(job.seen), 1)
+    assert plan_of(new).count("Exchange") == 1
+    assert rows_of(new) == [late]
+    assert rows_of(job.changes(new, lambda near: stored).select(job.read().columns)) == [
+        (3, at(0), 2, 2, 1),
+        (3, at(5), 1, 1, 1),
+    ]
