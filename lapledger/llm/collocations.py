@@ -13,14 +13,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapledger.llm.batches import raw_bytes, slices, to_blobs
 from lapledger.llm.blocks import Blocks
 from lapledger.llm.pair_tiles import PHRASE_COUNTS, TILE_ENTRIES, Tiling, count_tile
 from lapledger.llm.text import or_empty
-from lapledger.operators.joins import Lookup
+from lapledger.operators.joins import Lookup, look_up
 from lapledger.operators.keyed import stack
 from lapledger.operators.ordered import row_number, running_sum, scan
 from lapledger.runtime import measured, stage
@@ -49,12 +49,15 @@ class Settings:
     tile_phrases: int = 2**18
 
 
-def collocations(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
+def collocations(
+    docs: DataFrame, settings: Settings = Settings(), top: int | None = None
+) -> DataFrame:
     """Each language's collocations, with their `rank` from 1 by `score`, count and text.
 
     A `phrase` occurs `a` times among the `n` words of its `lang`. Cut in two, its parts occur `l`
     and `r` times, and its score is `a` squared over their product, in whole millionths. The cut
-    with the lowest score counts, the first on a tie.
+    with the lowest score counts, the first on a tie. Given `top`, all phrases are still counted and
+    scored, and each language's first so many are returned.
 
     Texts are read whole, with A to Z in lower case, and phrases do not cross punctuation or lines.
     A null text is empty, and a null language is `und`. A repeated row counts as often as it occurs.
@@ -82,8 +85,11 @@ def collocations(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
     )
     order = F.struct((-F.col("score")).alias("weaker"), (-F.col("f")).alias("rarer"), "phrase")
     kept = stage(kept.drop("ids", "longer")).withColumn("order", order)
+    if top is not None:
+        kept = stage(_contenders(kept, top))
     totals = Lookup(words.groupBy("lang").agg(F.sum("f").alias("n")), ["lang"], asked=kept)
-    return totals.join(scan(kept, ["lang"], ["order"], rank=row_number())).select(
+    ranked = scan(kept, ["lang"], ["order"], rank=row_number())
+    return totals.join(ranked if top is None else ranked.where(F.col("rank") <= top)).select(
         "lang", "rank", "phrase", F.col("f").alias("a"), "l", "r", "n", "score"
     )
 
@@ -218,3 +224,20 @@ def _surroundings(candidates: DataFrame) -> DataFrame:
     parts = F.array(*[F.slice("ids", start, F.size("ids") - 1) for start in (1, 2)])
     around = candidates.where(F.size("ids") > 2).select(F.explode(parts).alias("ids"), "f")
     return around.groupBy("ids").agg(F.max("f").alias("longer"))
+
+
+def _contenders(phrases: DataFrame, top: int) -> DataFrame:
+    """The phrases that fewer than `top` of their language outscore, with all that tie with them.
+
+    The window has a row per score, so at most `FULL_SCORE` and one, however many the phrases are.
+    """
+    by_score = Window.partitionBy("lang").orderBy(F.desc("score"))
+    lowest = (
+        phrases.groupBy("lang", "score")
+        .count()
+        .withColumn("ahead", F.sum("count").over(by_score) - F.col("count"))
+        .where(F.col("ahead") < top)
+        .groupBy("lang")
+        .agg(F.min("score").alias("lowest"))
+    )
+    return look_up(phrases, lowest, ["lang"]).where("score >= lowest").drop("lowest")

@@ -103,7 +103,7 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_collocations(spark: SparkSession, data_dir: str, count: int = 2_000) -> DataFrame:
     """Each language's strongest phrases of two or three words, with their counts and scores."""
-    return collocations(read_table(spark, data_dir, "documents")).where(F.col("rank") <= count)
+    return collocations(read_table(spark, data_dir, "documents"), top=count)
 
 
 def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from lapledger.llm import queries, sql
 from lapledger.llm.collocations import Settings, association, collocations
 from lapledger.llm.pair_tiles import Tiling, count_phrases, count_tile
+from lapledger.runtime import SLICE_ROWS_SETTING
 from tests.compare import assert_same_table, rows_of
 from tests.llm import samples
+from tests.plans import plan_of, setting
 
 
 def brute_force(rows, max_words, min_count):
@@ -118,3 +120,13 @@ def test_the_query_matches_its_sql(spark, data_root):
     result = queries.top_collocations(spark, data_dir).toArrow()
     assert len(result) > 1_000
     assert_same_table(result, samples.run_sql(data_dir, sql.TOP_COLLOCATIONS))
+
+
+def test_the_top_phrases_are_exact_without_ranking_all_the_others(spark):
+    # Each score is shared by two phrases, so the third place is one half of a tie.
+    rows = [(f"a{at} b{at}. " * 2 + f"a{at}. " * (at // 2), "en") for at in range(1_000)]
+    rows.append(("hot dog, hot dog", None))
+    with setting(spark, SLICE_ROWS_SETTING, "100"):
+        found = collocations(table(spark, rows), Settings(min_count=2), top=3)
+    assert "_cuts" not in plan_of(found)
+    assert rows_of(found) == [row for row in brute_force(rows, 3, 2) if row[1] <= 3]
